@@ -1,0 +1,39 @@
+"""Stored per-customer visit summaries that absorb new receipts without rereading the old ones."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from tillmark.operators import stores
+from tillmark.operators.activity import LATEST_FIRST, merge_activity
+from tillmark.plans.joins import with_keys_in
+from tillmark.plans.top import top_n
+from tillmark.session import side_by_side, stage
+from tillmark.sources.warehouse import Transaction
+
+_CUSTOMER = ["customer_id"]
+
+
+def absorb_receipts(
+    change: Transaction, owner: str, receipts: DataFrame, cards: DataFrame, start_over: bool = False
+) -> DataFrame:
+    """Add receipts that were not absorbed before; return their customers' new ``visit_summary``.
+
+    The state is two tables named after ``owner``: totals per customer and store, and each
+    customer's most recent receipts. ``start_over`` discards it first.
+    """
+    totals_table, recent_table = f"{owner}_store_totals", f"{owner}_recent_visits"
+    totals = stores.store_activity(receipts, cards)
+    recent = stores.recent_visits(receipts, cards)
+    write = change.replace
+    if totals_table in change and not start_over:
+        write = partial(change.upsert, keys=_CUSTOMER)
+        touched = stage(totals)
+        stored_totals = with_keys_in(change.read(totals_table), touched, _CUSTOMER)
+        totals = merge_activity(touched.unionByName(stored_totals), ["transaction_store_id"])
+        recent = recent.unionByName(with_keys_in(change.read(recent_table), touched, _CUSTOMER))
+        recent = top_n(recent, _CUSTOMER, LATEST_FIRST, stores.RECENT_RECEIPTS)
+    totals, recent = side_by_side(
+        change.spark, partial(write, totals_table, totals), partial(write, recent_table, recent)
+    )
+    return stores.visit_summary(totals, recent)

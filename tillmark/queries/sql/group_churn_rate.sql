@@ -1,0 +1,2 @@
+-- One measure of the groups mart.
+SELECT customer_id, group_id, group_churn_rate FROM groups

@@ -1,0 +1,9 @@
+-- Dates in order and days over days.
+-- let group_measures = group_measures_corrected
+SELECT
+    customer_id,
+    TIMESTAMP '2025-01-06' AS start_date,
+    TIMESTAMP '2025-02-03' AS end_date,
+    try_cast(by_days + added_visits AS BIGINT) AS required_transaction_count,
+    group_name, offer_discount_depth
+FROM offer_group JOIN sku_groups USING (group_id) JOIN usual_visits USING (customer_id)

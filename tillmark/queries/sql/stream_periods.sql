@@ -1,0 +1,2 @@
+-- The stream ends at the batch result.
+SELECT * FROM periods
