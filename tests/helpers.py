@@ -1,10 +1,13 @@
 """Building small inputs, and comparing results with expected rows or with their SQL definition."""
 
+import itertools
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +19,7 @@ from tillmark.queries.definitions import definition
 from tillmark.schemas import ALL_TABLES, ID, MONEY, QUANTITY, TEXT, TIME
 from tillmark.session import tune
 from tillmark.sources.tables import Tables
+from tillmark.sources.warehouse import Transaction
 
 ARROW_TYPES = {
     ID: pa.int64(),
@@ -43,6 +47,21 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return session
 
 
+@contextmanager
+def stop_at_write(table: str, after: int = 0):
+    """Break a job off just after it has written to a table, letting ``after`` such writes pass."""
+    write, writes = Transaction._add_part, itertools.count()
+
+    def write_and_stop(change, name, *arguments, **keywords):
+        written = write(change, name, *arguments, **keywords)
+        if name == table and next(writes) >= after:
+            raise InterruptedError(f"stopped after writing {table}")
+        return written
+
+    with patch.object(Transaction, "_add_part", write_and_stop):
+        yield
+
+
 def _typed(value, kind):
     if value is None or kind in (ID, TEXT):
         return value

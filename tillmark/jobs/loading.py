@@ -84,13 +84,16 @@ def import_folder(
     return not _was_refused(warehouse.snapshot(), delivery_id)
 
 
+def not_yet_logged(stored: Snapshot, rows: DataFrame) -> DataFrame:
+    """The rows that belong to no file in the delivery log."""
+    return rows.join(stored.read(DELIVERIES), _FILE, "left_anti") if DELIVERIES in stored else rows
+
+
 def judge_deliveries(
     stored: Snapshot, records: DataFrame, separator: str = TAB, tables: Sequence[str] | None = None
 ) -> DataFrame:
     """The typed records of the files not judged before, with ``reason`` and ``accepted``."""
-    if DELIVERIES in stored:
-        records = records.join(stored.read(DELIVERIES), _FILE, "left_anti")
-    typed = stage(conform(records, separator, tables))
+    typed = stage(conform(not_yet_logged(stored, records), separator, tables))
     checked = stage(with_reasons(typed, stored.base_tables(), tables or BASE_TABLES))
     verdicts = summarise(checked, ["delivery_id"], accepted="count(reason) = 0")
     return lookup(checked, verdicts, ["delivery_id"])
@@ -134,9 +137,7 @@ def quarantine_faults(
 
 def load_report(before: Snapshot, after: Snapshot) -> DataFrame:
     """Per base table: what the loads between two snapshots added and refused, and control figures."""
-    files = after.read(DELIVERIES)
-    if DELIVERIES in before:
-        files = files.join(before.read(DELIVERIES), _FILE, "left_anti")
+    files = not_yet_logged(before, after.read(DELIVERIES))
     counts = [
         project(before.read(name), table_name=quoted(name), rows_before="1L") for name in BASE_TABLES
     ]

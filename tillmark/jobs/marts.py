@@ -4,6 +4,7 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import quoted, stack, summarise
@@ -103,7 +104,7 @@ def backfill_segments(
     """Store the segments as they stood on each date, replacing only those dates' snapshots."""
     with warehouse.transaction() as change:
         snapshots = segment_trends.segment_history(tables or change.base_tables(), dates)
-        redone = warehouse.spark.createDataFrame([(day,) for day in dates], "as_of date")
+        redone = warehouse.spark.createDataFrame(pa.table({"as_of": dates})).coalesce(1)
         change.upsert(SEGMENT_HISTORY, snapshots, ["as_of"], delete=redone, partition_by=["as_of"])
 
 

@@ -37,6 +37,7 @@ from tillmark.sources.warehouse import Transaction, Warehouse
 
 VISIT_SUMMARY = "visit_summary"
 PROFILE_CHANGES = "profile_changes"
+JUDGED_RECORDS = "judged_records"
 
 _RECEIPT = ["transaction_id"]
 _CARD = ["customer_card_id"]
@@ -59,24 +60,36 @@ def refresh_marts(
     group marts are always refreshed together. Every batch appends the customers whose segment or
     primary store it changed to the table ``profile_changes``.
     """
-    refreshers, refreshed = [], []
-    if set(marts) & set(GROUP_MARTS):
-        refreshers.append(_refresh_group_marts)
-        refreshed += GROUP_MARTS
+    names = [*GROUP_MARTS] if set(marts) & set(GROUP_MARTS) else []
     if PROFILE in marts:
-        refreshers.append(_refresh_profile)
-        refreshed += [PROFILE, VISIT_SUMMARY]
+        names += [PROFILE, VISIT_SUMMARY]
+    stored = warehouse.snapshot()
+    if is_current(stored, JUDGED_RECORDS):
+        _build_missing(warehouse, names)
+        _apply(warehouse, loading.not_yet_logged(stored, stored.read(JUDGED_RECORDS)), names, batches)
     _, judged = side_by_side(
         warehouse.spark,
-        partial(_build_missing, warehouse, refreshed),
+        partial(_build_missing, warehouse, names),
         partial(loading.judge_deliveries, warehouse.snapshot(), records, separator),
     )
-    for batch in _in_batches(judged, batches):
+    if batches > 1:
+        # Judged again after a stop, the later batches would see the rows of the earlier ones.
+        with warehouse.transaction() as change:
+            judged = change.replace(JUDGED_RECORDS, judged)
+    _apply(warehouse, judged, names, batches)
+
+
+def _apply(warehouse: Warehouse, judged: DataFrame, names: Collection[str], batches: int) -> None:
+    refreshers = {GROUPS: _refresh_group_marts, PROFILE: _refresh_profile}
+    remaining = _in_batches(judged, batches)
+    while remaining:
         with warehouse.transaction() as change:
             before = change.base_tables()
-            added = loading.apply_deliveries(change, batch)
-            side_by_side(change.spark, *(partial(step, change, before, added) for step in refreshers))
-            note_inputs(change, refreshed, change.stamp(BASE_TABLES))
+            if added := loading.apply_deliveries(change, remaining.pop(0)):
+                steps = [step for name, step in refreshers.items() if name in names]
+                side_by_side(change.spark, *(partial(step, change, before, added) for step in steps))
+            note_inputs(change, names, change.stamp(BASE_TABLES))
+            note_inputs(change, [JUDGED_RECORDS], change.stamp(BASE_TABLES) if remaining else None)
 
 
 def _build_missing(warehouse: Warehouse, names: Collection[str]) -> None:

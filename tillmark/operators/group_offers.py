@@ -19,14 +19,14 @@ from tillmark.functions.exact import (
     rational,
 )
 from tillmark.operators.groups import AFFINITY, CHURN_RATE, DISCOUNT_SHARE
-from tillmark.operators.purchases import STEPS_PER_PERCENT
+from tillmark.operators.purchases import STEPS_PER_PERCENT, depth_of
 from tillmark.operators.targets import required_check, spend_basis, visit_targets
 from tillmark.plans.joins import lookup
 from tillmark.plans.top import top_n
 from tillmark.sources.tables import Tables
 from tillmark.terms import GroupLimits, SpendTarget, VisitTarget
 
-DEPTH = f"CAST(discount_steps * {1 / STEPS_PER_PERCENT} AS decimal(18,2))"
+DEPTH = depth_of("discount_steps")
 BEST_LIKED_FIRST = f"{ratio_key(*AFFINITY)} DESC, group_id"
 
 

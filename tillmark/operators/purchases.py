@@ -49,6 +49,11 @@ _LINE_TOTALS = {
 }
 
 
+def depth_of(steps: str) -> str:
+    """A number of discount steps in percent."""
+    return f"CAST({steps} * {1 / STEPS_PER_PERCENT} AS decimal(18,2))"
+
+
 def purchase_span(first_to_last: str, purchases: str) -> str:
     """The microseconds that a pair's purchases are spread over.
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, project, summarise
@@ -87,9 +88,12 @@ def segment_forecast(migration: DataFrame, start: date, months: int) -> DataFram
             moves[origin, destination] = moved
     moves += np.diag(moves.sum(axis=1) == 0)
     chances = moves / moves.sum(axis=1, keepdims=True)
-    rows = []
-    for months_ahead in range(1, months + 1):
-        customers = customers @ chances
-        rows += [(months_ahead, state, float(count)) for state, count in enumerate(customers)]
-    schema = "months_ahead int, customer_segment int, expected_customers double"
-    return migration.sparkSession.createDataFrame(rows, schema)
+    ahead = np.arange(1, months + 1, dtype=np.int32)
+    forecast = {
+        "months_ahead": np.repeat(ahead, states),
+        "customer_segment": np.tile(np.arange(states, dtype=np.int32), months),
+        "expected_customers": np.concatenate(
+            [customers @ np.linalg.matrix_power(chances, month) for month in ahead]
+        ),
+    }
+    return migration.sparkSession.createDataFrame(pa.table(forecast))

@@ -11,6 +11,7 @@ from tillmark.queries import (
     loading,
     marts,
     offers,
+    predictions,
     reports,
     streams,
 )
@@ -19,7 +20,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (loading, customers, marts, offers, campaigns, reports, streams)
+    for module in (loading, customers, marts, offers, campaigns, reports, predictions, streams)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

@@ -1,62 +1,18 @@
--- Control figures of every table after the load.
-WITH cells AS (
-    SELECT
-        'personal_information' AS table_name,
-        [
-            customer_surname IS NULL, customer_primary_email IS NULL, customer_primary_phone IS NULL
-        ] AS gaps,
-        NULL::DECIMAL(18, 2) AS money
-    FROM loaded_personal_information
-    UNION ALL
-    SELECT 'sku_groups', [group_name IS NULL], NULL FROM loaded_sku_groups
-    UNION ALL
-    SELECT 'cards', [customer_id IS NULL], NULL FROM loaded_cards
-    UNION ALL
-    SELECT 'product_grid', [sku_name IS NULL, group_id IS NULL], NULL FROM loaded_product_grid
-    UNION ALL
-    SELECT 'analysis_dates', [analysis_formation IS NULL], NULL FROM loaded_analysis_dates
-    UNION ALL
-    SELECT
-        'receipts',
-        [
-            customer_card_id IS NULL, transaction_summ IS NULL, transaction_datetime IS NULL,
-            transaction_store_id IS NULL
-        ],
-        transaction_summ
-    FROM loaded_receipts
-    UNION ALL
-    SELECT
-        'store_prices',
-        [sku_id IS NULL, sku_purchase_price IS NULL, sku_retail_price IS NULL],
-        list_sum([sku_purchase_price, sku_retail_price])
-    FROM loaded_store_prices
-    UNION ALL
-    SELECT
-        'receipt_lines',
-        [
-            transaction_id IS NULL, sku_id IS NULL, sku_amount IS NULL, sku_summ IS NULL,
-            sku_summ_paid IS NULL, sku_discount IS NULL
-        ],
-        list_sum([sku_summ, sku_summ_paid, sku_discount])
-    FROM loaded_receipt_lines
-), measured AS (
-    SELECT
-        table_name,
-        count(gaps) AS rows_after,
-        coalesce(sum(list_sum(gaps::INTEGER[])), 0)::BIGINT AS null_cells,
-        coalesce(sum(money), 0)::DECIMAL(18, 2) AS money_total
-    FROM (SELECT DISTINCT table_name FROM declared_columns) LEFT JOIN cells USING (table_name)
-    GROUP BY ALL
-), delivered AS (
+-- Control figures of every table before and after the load.
+WITH delivered AS (
     SELECT table_name, delivery_id IN (SELECT delivery_id FROM import_rejects) AS refused
     FROM import_records
     WHERE line_no > 1
 )
 SELECT
     table_name,
-    rows_after - count(*) FILTER (NOT refused) AS rows_before,
+    earlier.row_count AS rows_before,
     count(*) FILTER (NOT refused) AS rows_added,
     count(*) FILTER (refused) AS rows_refused,
-    rows_after, null_cells, money_total
-FROM measured LEFT JOIN delivered USING (table_name)
-GROUP BY table_name, rows_after, null_cells, money_total
+    later.row_count AS rows_after,
+    later.null_cells,
+    later.money_total
+FROM export_all AS earlier
+JOIN loaded_table_figures AS later USING (table_name)
+LEFT JOIN delivered USING (table_name)
+GROUP BY ALL

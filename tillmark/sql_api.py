@@ -113,7 +113,8 @@ def _average_check() -> str:
         SELECT customer_id, {required_check(_argument("k"))}, group_name, offer_discount_depth
         FROM ({_named_picks()}) JOIN basis USING (customer_id)
         UNION ALL
-        SELECT NULL, NULL, NULL, NULL
+        -- Every column raises, so that no filter in the calling query can prune the check.
+        SELECT raise_error(fault), raise_error(fault), raise_error(fault), raise_error(fault)
         FROM faults
         WHERE IF(fault IS NULL, false, raise_error(fault))"""
 
