@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -33,6 +34,7 @@ SPARK_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_nt
 # Makes small inputs take the paths of large ones, in a time zone with daylight saving.
 AS_IF_LARGE = {
     HOT_KEY_ROWS: "40",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.optimizer.windowGroupLimitThreshold": "2",
     "spark.sql.session.timeZone": "Europe/Berlin",
@@ -50,7 +52,7 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
 @contextmanager
 def stop_at_write(table: str, after: int = 0):
     """Break a job off just after it has written to a table, letting ``after`` such writes pass."""
-    write, writes = Transaction._add_part, itertools.count()
+    write, writes = Transaction._write, itertools.count()
 
     def write_and_stop(change, name, *arguments, **keywords):
         written = write(change, name, *arguments, **keywords)
@@ -58,7 +60,7 @@ def stop_at_write(table: str, after: int = 0):
             raise InterruptedError(f"stopped after writing {table}")
         return written
 
-    with patch.object(Transaction, "_add_part", write_and_stop):
+    with patch.object(Transaction, "_write", write_and_stop):
         yield
 
 
@@ -139,3 +141,14 @@ def assert_as_defined(name: str, data_dir, columns: list[tuple[str, str]], rows)
     kinds = [str(kind).lower() for kind in result.types]
     assert columns == [(c, SPARK_NAMES.get(kind, kind)) for c, kind in zip(result.columns, kinds)]
     assert_rows(rows, result.fetchall())
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().sparkPlan().toString()
+
+
+def assert_scalable(plan: str) -> None:
+    """No join without keys, no window over all rows, and no Python call per row."""
+    unpartitioned = r"windowspecdefinition\(([^,]+ (ASC|DESC) |specifiedwindowframe)"
+    found = re.search(f"CartesianProduct|NestedLoopJoin|BatchEvalPython|{unpartitioned}", plan)
+    assert not found, plan[found.start() : found.end() + 300]

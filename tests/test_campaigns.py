@@ -2,13 +2,15 @@
 
 import math
 import random
+import statistics
 from collections import Counter
+from datetime import datetime
 from fractions import Fraction
 
 import pytest
 
-from tests.helpers import assert_rows, defined, rows_of
-from tillmark.operators import campaigns, group_offers, groups
+from tests.helpers import assert_rows, defined, make_tables, rows_of
+from tillmark.operators import campaigns, experiments, group_offers, groups
 from tillmark.operators.allocation import allocate_coupons
 from tillmark.queries import campaigns as runs
 from tillmark.session import stage
@@ -68,7 +70,7 @@ def test_the_draw_is_balanced_and_depends_only_on_the_seed(spark):
     profile = picks.selectExpr("customer_id", "nullif(customer_id % 3, 0) AS customer_segment")
 
     def held_back(rows, seed):
-        arms = campaigns.control_group(rows, profile, percent=10, seed=seed)
+        arms = experiments.control_group(rows, profile, percent=10, seed=seed)
         return {row.customer_id for row in arms.where("arm = 'control'").collect()}
 
     held = held_back(picks, seed=1)
@@ -76,6 +78,47 @@ def test_the_draw_is_balanced_and_depends_only_on_the_seed(spark):
     assert held == held_back(picks.repartition(5), seed=1) != held_back(picks, seed=2)
 
 
+def test_a_planted_effect_is_measured_against_each_customers_own_past(spark, tmp_path):
+    dice, arms, receipts, changes = random.Random(5), [], [], {}
+    for customer in range(600):
+        segment, arm = [1, None][customer % 2], "control" if customer % 5 == 0 else "offer"
+        usual = dice.randrange(1000)
+        change = dice.randrange(-5, 6) + 20 * (segment == 1 and arm == "offer")
+        if customer % 50 == 7:
+            change = 0
+        else:
+            spent = {"2023-12-21": 999, "2023-12-22": usual, "2024-01-01": usual + change}
+            spent |= {"2024-01-02": None, "2024-01-11": 999, None: 999}
+            receipts += [(customer, total, time, 1) for time, total in spent.items()]
+        arms.append((customer, segment, arm))
+        for level in ((segment, "segment"), (None, "campaign")):
+            changes.setdefault(level, {"offer": [], "control": []})[arm].append(change)
+    tables = make_tables(
+        spark,
+        tmp_path,
+        cards=[(customer, customer) for customer, _, _ in arms],
+        receipts=[(number, *receipt) for number, receipt in enumerate(receipts)],
+    )
+    arms = spark.createDataFrame(
+        [*arms, (600, 2, "offer")], "customer_id long, customer_segment int, arm string"
+    )
+    changes[None, "campaign"]["offer"].append(0)
+    expected = [(2, "segment", 1, 0, 0.0, None, None, None)]
+    for level, by_arm in changes.items():
+        offer, control = map(statistics.fmean, by_arm.values())
+        error = math.sqrt(sum(statistics.variance(arm) / len(arm) for arm in by_arm.values()))
+        expected.append((*level, *map(len, by_arm.values()), offer, control, offer - control, error))
+    found = experiments.campaign_effect(arms, tables, datetime(2024, 1, 1), datetime(2024, 1, 11))
+    assert_rows(found, expected)
+    assert found.where("customer_segment = 1").first().effect == pytest.approx(20, abs=1)
+
+
+def test_a_campaign_that_was_never_sent_shows_no_effect(spark, data_root):
+    found = runs.campaign_effect(spark, str(data_root / "sf0.01"))
+    overall = found.where("report_level = 'campaign'").first()
+    assert overall.control_customers > 20 and abs(overall.effect) < 3 * overall.standard_error
+
+
 def test_a_sweep_of_more_combinations_than_fit_one_mask(spark, awkward_dir):
     mart = stage(groups.groups(Tables.from_folder(spark, awkward_dir)))
     swept = campaigns.parameter_sweep(mart, [1, 2, 3, 5, 9], [20, 40, 60, 100], [5, 10, 30, 50.5])

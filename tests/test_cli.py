@@ -50,3 +50,26 @@ def test_wrong_terms_fail_before_any_work(tmp_path, capsys):
         run("offers", tmp_path / "warehouse", "--campaign", tmp_path / "campaign.toml")
     assert "Incorrect method" in capsys.readouterr().err
     assert not (tmp_path / "warehouse").exists()
+
+
+def test_administration_on_linked_tables(spark, tmp_path, capsys):
+    # The form is made up for the test.
+    inputs = {"signups": [(1, "D", None, None, None)], "card_edits": [(1, "2024-01-01", "DELETE", 31, None)]}
+    tables, warehouse = write_tables(tmp_path / "tables", **SMALL_SHOP, **inputs), tmp_path / "w"
+    run("init", warehouse, "--tables", tables, "--link")
+    run("enrol", warehouse, f"{tables}/signups.parquet")
+    run("edit-cards", warehouse, f"{tables}/card_edits.parquet")
+    run("update", warehouse, "cards", "customer_card_id = 12", "customer_id=2")
+    run("delete", warehouse, "personal_information", "customer_id = 3")
+    run("stream", warehouse, "customer_activity", tables)
+    run("compact", warehouse, "cards")
+    assert f"{warehouse}/cards/" in capsys.readouterr().out
+    statement = """SELECT customer_id, receipt_count
+        FROM personal_information LEFT JOIN customer_activity USING (customer_id)"""
+    run("sql", warehouse, statement, "--output", tmp_path / "result")
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), [(1, 2), (2, 3), (4, None)])
+
+
+def test_every_run_is_listed_with_its_purpose(capsys):
+    run("list")
+    assert all(len(line.split()) > 4 for line in capsys.readouterr().out.splitlines())

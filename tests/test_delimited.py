@@ -1,6 +1,7 @@
 """Exports read back without loss, and files on disk load like delivered records."""
 
 import csv
+import itertools
 from pathlib import Path
 
 import pytest
@@ -34,7 +35,17 @@ def test_any_text_survives_an_export(spark, tmp_path_factory, texts, separator):
     assert_rows(delimited.read_export(spark, *export), rows)
 
 
-def test_a_backup_restores_every_table_and_has_a_header_in_every_file(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("separator", [",", "\\"])
+def test_every_short_run_of_special_characters_survives(spark, tmp_path, separator):
+    special = 'a",\\ \r\n\x00'
+    texts = ["".join(run) for length in range(5) for run in itertools.product(special, repeat=length)]
+    rows = [(n, text, 1) for n, text in enumerate(texts)]
+    export = "product_grid", str(tmp_path / "export"), "CSV", separator
+    backup.export_table(make_tables(spark, tmp_path, product_grid=rows), *export)
+    assert_rows(delimited.read_export(spark, *export), rows)
+
+
+def test_a_backup_restores_every_table_and_heads_every_file(spark, awkward_dir, tmp_path):
     small_blocks = configured(spark, {"spark.sql.files.maxPartitionBytes": "1500"})
     tables = Tables.from_folder(small_blocks, awkward_dir)
     backup.export_tables(tables, str(tmp_path), "TSV", ",")

@@ -130,6 +130,33 @@ def test_rows_appended_with_keys_respect_constraints(spark, warehouse, tmp_path)
     assert_rows(warehouse.read("cards"), [*SMALL_SHOP["cards"], (32, 1), (33, 2), (34, 3)])
 
 
+def test_updates_and_deletes_by_hand_keep_the_constraints(spark, warehouse, tmp_path):
+    loading.create_tables(warehouse, make_tables(spark, tmp_path, **SMALL_SHOP))
+    for assignment, message in [
+        ({"customer_id": "9"}, "must be found in personal_information"),
+        ({"customer_card_id": "9"}, "Cannot set customer_card_id"),
+    ]:
+        with pytest.raises(ValueError, match=message):
+            maintenance.update_rows(warehouse, "cards", "true", **assignment)
+    with pytest.raises(ValueError, match="cards still refers"):
+        maintenance.delete_rows(warehouse, "personal_information", "customer_id = 3")
+    assert maintenance.update_rows(warehouse, "cards", "customer_id = 3", customer_id="NULL") == 1
+    assert maintenance.delete_rows(warehouse, "personal_information", "customer_id = 3") == 1
+    assert maintenance.delete_rows(warehouse, "cards", "customer_id > 2") == 0
+    assert_rows(warehouse.read("cards"), [(11, 1), (12, 1), (21, 2), (31, None)])
+    assert warehouse.read("personal_information").count() == 2
+
+
+def test_changing_one_line_leaves_the_rest_of_its_receipt(spark, warehouse, tmp_path):
+    loading.create_tables(warehouse, make_tables(spark, tmp_path, **SMALL_SHOP))
+    assert maintenance.delete_rows(warehouse, "receipt_lines", "sku_id = 201") == 2
+    maintenance.update_rows(warehouse, "receipt_lines", "sku_id = 102", sku_amount="sku_amount * 3")
+    assert_rows(
+        warehouse.read("receipt_lines").select("transaction_id", "sku_id", "sku_amount"),
+        [(1, 101, 2), (2, 101, 1), (2, 102, 3), (3, 101, 1), (4, 101, 1), (5, 101, 1)],
+    )
+
+
 def test_a_backfill_replaces_only_its_own_dates(warehouse, tables):
     january, february = date(2024, 1, 1), date(2024, 2, 1)
     marts.backfill_segments(warehouse, [january, february], tables)

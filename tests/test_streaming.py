@@ -9,49 +9,27 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_chain
 from tests.helpers import AS_IF_LARGE, assert_rows, configured, defined, write_table
+from tillmark.jobs.marts import rebuild_marts
 from tillmark.queries.streams import QUARTER_GOAL
 from tillmark.sources.tables import Tables
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming import customers, marts, proximity, receipts
-from tillmark.streaming.runner import read_stream
+from tillmark.streaming.catalog import start_stream
+from tillmark.streaming.runner import await_all
 
 STREAMED = ("import_records", "receipts", "receipt_lines")
 
-# Per job: the table that it keeps, and how to start it from a warehouse, streams and static tables.
+# The streaming job behind each ready-made run.
 JOBS = {
-    "stream_import_receipts": (
-        receipts.NEW_RECEIPTS,
-        lambda w, s, t: receipts.import_receipts(w, s["import_records"], t.receipts, ","),
-    ),
-    "stream_store_daily_totals": (
-        receipts.DAILY_TOTALS,
-        lambda w, s, t: [receipts.store_daily_totals(w, s["receipts"], t.cards)],
-    ),
-    "stream_customer_activity": (
-        customers.ACTIVITY,
-        lambda w, s, t: [customers.customer_activity(w, s["receipts"], t)],
-    ),
-    "stream_primary_store": (
-        customers.PRIMARY_STORES,
-        lambda w, s, t: [customers.primary_stores(w, s["receipts"], t.cards)],
-    ),
-    "stream_visit_goal_progress": (
-        customers.GOAL_PROGRESS,
-        lambda w, s, t: [customers.visit_goal_progress(w, s["receipts"], t.cards)],
-    ),
-    "stream_purchase_history": (
-        marts.HISTORY,
-        lambda w, s, t: [marts.purchase_history(w, s["receipts"], s["receipt_lines"], t)],
-    ),
-    "stream_periods": (marts.PERIODS, lambda w, s, t: [marts.periods(w, s["receipt_lines"], t)]),
-    "stream_card_misuse_alerts": (
-        proximity.MISUSE_ALERTS,
-        lambda w, s, t: [proximity.card_misuse_alerts(w, s["receipts"])],
-    ),
-    "stream_shopping_trips": (
-        proximity.SHOPPING_TRIPS,
-        lambda w, s, t: [proximity.shopping_trips(w, s["receipts"], t.cards)],
-    ),
+    "stream_import_receipts": receipts.NEW_RECEIPTS,
+    "stream_store_daily_totals": receipts.DAILY_TOTALS,
+    "stream_customer_activity": customers.ACTIVITY,
+    "stream_primary_store": customers.PRIMARY_STORES,
+    "stream_visit_goal_progress": customers.GOAL_PROGRESS,
+    "stream_purchase_history": marts.HISTORY,
+    "stream_periods": marts.PERIODS,
+    "stream_card_misuse_alerts": proximity.MISUSE_ALERTS,
+    "stream_shopping_trips": proximity.SHOPPING_TRIPS,
 }
 
 
@@ -72,7 +50,8 @@ class UnreliableWarehouse(Warehouse):
 
 
 def run_with_restarts(spark, name, data_dir, folder) -> Warehouse:
-    tables, warehouse = Tables.from_folder(spark, data_dir), UnreliableWarehouse(spark, folder / "out")
+    tables = Tables.from_folder(spark, data_dir)
+    warehouse = UnreliableWarehouse(spark, folder / "out")
     if name == "stream_visit_goal_progress":
         customers.set_visit_goals(warehouse, tables, QUARTER_GOAL)
     rows = awkward_chain(seed=1)
@@ -82,12 +61,11 @@ def run_with_restarts(spark, name, data_dir, folder) -> Warehouse:
     def arrive(*portions: slice):
         for table in STREAMED:
             for portion in portions:
-                write_table(folder / table / f"{portion.start}.parquet", table, rows[table][portion])
+                path = folder / f"{table}.parquet" / f"{portion.start}.parquet"
+                write_table(path, table, rows[table][portion])
 
     def catch_up():
-        streams = {table: read_stream(spark, table, folder / table, 1) for table in STREAMED}
-        for query in reversed(JOBS[name][1](warehouse, streams, tables)):
-            query.awaitTermination()
+        await_all(start_stream(JOBS[name], warehouse, folder, tables, files_per_batch=1))
 
     arrive(slice(30, None, 2), slice(31, None, 2))
     for stop in ("after the commit", "before the commit"):
@@ -102,7 +80,8 @@ def run_with_restarts(spark, name, data_dir, folder) -> Warehouse:
 @pytest.fixture(scope="module")
 def outcomes(request, spark, awkward_dir, tmp_path_factory):
     """The selected jobs, several at a time, as small inputs leave most cores idle."""
-    names = [i.callspec.params["name"] for i in request.session.items if i.path == request.path]
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
     with ThreadPoolExecutor(max_workers=5) as pool:
         yield {
             name: pool.submit(
@@ -119,7 +98,7 @@ def outcomes(request, spark, awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_a_restarted_stream_ends_at_its_definition(outcomes, awkward_dir, name):
     expected = defined(name, awkward_dir)
-    kept = outcomes[name].result().read(JOBS[name][0])
+    kept = outcomes[name].result().read(JOBS[name])
     assert_rows(kept.select(*expected[0]), [tuple(row.values()) for row in expected])
 
 
@@ -141,3 +120,19 @@ def test_only_lines_without_a_receipt_keep_waiting(spark, outcomes, awkward_dir,
     orphans = tables.receipt_lines.join(tables.receipts, "transaction_id", "left_anti")
     waiting = outcomes[name].result().read(marts.WAITING_LINES)
     assert_rows(waiting, orphans.where("transaction_id IS NOT NULL"))
+
+
+def test_a_stream_refuses_a_mart_that_a_rebuild_made(spark, warehouse, awkward_dir):
+    tables = Tables.from_folder(spark, awkward_dir)
+    rebuild_marts(warehouse, [marts.PERIODS], tables=tables)
+    with pytest.raises(ValueError, match="not made by this stream"):
+        start_stream(marts.PERIODS, warehouse, awkward_dir, tables)
+
+
+def test_streams_can_share_a_warehouse(spark, warehouse, awkward_dir):
+    tables = Tables.from_folder(spark, awkward_dir)
+    names = ["stream_primary_store", "stream_card_misuse_alerts", "stream_store_daily_totals"]
+    await_all([start_stream(JOBS[name], warehouse, awkward_dir, tables)[0] for name in names])
+    for name in names:
+        expected = [tuple(row.values()) for row in defined(name, awkward_dir)]
+        assert_rows(warehouse.read(JOBS[name]), expected)

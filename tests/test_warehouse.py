@@ -30,7 +30,7 @@ def test_a_failed_transaction_leaves_no_trace(warehouse, frame):
         raise RuntimeError("stopped")
     assert list(warehouse.snapshot()) == ["prices"]
     assert_rows(warehouse.read("prices"), [(1, 1)])
-    assert len(warehouse.unused_folders()) == 2
+    assert len(warehouse.unused_paths()) == 2
 
 
 def test_a_snapshot_outlives_a_rebuild(warehouse, frame):
@@ -51,6 +51,33 @@ def test_the_second_of_two_concurrent_commits_fails(warehouse, frame):
     assert_rows(warehouse.read("prices"), [(2, 2)])
 
 
+def test_concurrent_commits_clash_only_over_tables_that_they_use(warehouse, frame):
+    with warehouse.transaction() as slow:
+        slow.replace("prices", frame([(1, 1)]))
+        with warehouse.transaction() as quick:
+            quick.replace("other", frame([(2, 2)]))
+    assert set(warehouse.snapshot()) == {"prices", "other"}
+    with pytest.raises(FileExistsError, match="other"), warehouse.transaction() as slow:
+        slow.replace("prices", slow.read("other"))
+        with warehouse.transaction() as quick:
+            quick.append("other", frame([(3, 3)]))
+    assert_rows(warehouse.read("prices"), [(1, 1)])
+
+
+def test_a_linked_table_changes_without_touching_its_files(warehouse, frame, tmp_path):
+    outside = tmp_path / "outside"
+    frame([(1, 1), (2, 2)]).write.parquet(str(outside))
+    before = {path: path.read_bytes() for path in outside.iterdir()}
+    with warehouse.transaction() as change:
+        change.link("prices", str(outside), {"key": "int", "value": "int"})
+        change.upsert("prices", frame([(2, 5)]), ["key"])
+        assert_rows(change.read("prices"), [(1, 1), (2, 5)])
+        change.compact("prices")
+    assert_rows(warehouse.read("prices"), [(1, 1), (2, 5)])
+    assert before == {path: path.read_bytes() for path in outside.iterdir()}
+    assert not any("outside" in path for path in warehouse.unused_paths())
+
+
 def test_rows_of_another_type_are_refused(warehouse, frame):
     with pytest.raises(TypeError), warehouse.transaction() as change:
         change.replace("prices", frame([(1, 1)]))
@@ -59,7 +86,7 @@ def test_rows_of_another_type_are_refused(warehouse, frame):
 
 @pytest.mark.parametrize("partition_by", [[], ["key"]])
 def test_any_mix_of_appends_upserts_and_deletes(warehouse, frame, monkeypatch, partition_by):
-    monkeypatch.setattr(storage, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(storage, "MAX_CHANGE_FOLDERS", 3)
     dice, keys, expected = random.Random(1), [None, 1, 2, 3, 4, 5], []
     for step in range(10):
         rows = [(key, step) for key in dice.choices(keys, k=dice.randrange(4))]
@@ -84,4 +111,5 @@ def test_staged_rows_lie_in_the_sessions_checkpoint_folder(spark, tmp_path):
     }
     staged = session.stage(configured(spark, settings).range(5))
     assert staged.count() == 5
-    assert all(Path(f.removeprefix("file://")).is_relative_to(tmp_path) for f in staged.inputFiles())
+    for file in staged.inputFiles():
+        assert Path(file.removeprefix("file://")).is_relative_to(tmp_path)

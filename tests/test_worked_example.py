@@ -152,6 +152,10 @@ def test_wrong_spending_targets_fail(tables, arguments, message):
             [(1, LAST, FIRST, -126_438, "dairy", 7)],
         ),
         ("offer_cross_sell(2, 20, 1, 100, 100)", [(1, "cheese", 7), (2, "milk", 29)]),
+        ("target_check(2, NULL, NULL, 2, 1.2)", [(1, 27), (2, 12), (3, None)]),
+        ("group_margin_last_days(20)", [(1, 1, 14), (1, 2, 0)]),
+        ("group_margin_last_n(0)", []),
+        ("group_margin_last_n(NULL) WHERE group_id = 2", [(1, 2, 2)]),
         ("(SELECT count(*) FROM periods JOIN sku_groups USING (group_id))", [(3,)]),
     ],
 )

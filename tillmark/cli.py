@@ -3,7 +3,8 @@
 import argparse
 import logging
 import tomllib
-from collections.abc import Sequence
+from argparse import Namespace
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -16,50 +17,74 @@ from tillmark.functions.fields import TAB
 from tillmark.jobs import backup, loading, maintenance, marts, offers, refresh
 from tillmark.queries.catalog import QUERIES
 from tillmark.queries.standard import CAMPAIGN
-from tillmark.schemas import BASE_TABLES
+from tillmark.schemas import BASE_TABLES, RAW_INPUTS
 from tillmark.session import tune
 from tillmark.sources.delimited import read_inbox
 from tillmark.sources.tables import Tables
 from tillmark.sources.warehouse import Warehouse
+from tillmark.streaming.catalog import STREAMS, start_stream
+from tillmark.streaming.customers import set_visit_goals
+from tillmark.streaming.runner import await_all
 from tillmark.terms import Campaign, MarginWindow
 
+# Each command's function, which returns an exit status or None, and the arguments that it takes.
+_COMMANDS: dict[str, tuple[Callable[[Namespace], int | None], Sequence[str]]] = {}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    spark = tune(SparkSession.builder.appName("tillmark").getOrCreate())
-    return options.command(spark, options) or 0
+    logging.getLogger("tillmark").setLevel(logging.INFO)
+    return options.command(options) or 0
 
 
 def read_campaign(path: str) -> Campaign:
     """The standard campaign with the terms that a TOML file sets, in a table per kind of terms."""
-    sections = tomllib.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal)
     try:
+        sections = tomllib.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal)
         terms = {name: replace(getattr(CAMPAIGN, name), **own) for name, own in sections.items()}
-    except (AttributeError, TypeError, ValueError) as fault:
+    except (AttributeError, OSError, TypeError, ValueError) as fault:
         raise argparse.ArgumentTypeError(f"{path}: {fault}") from None
     return replace(CAMPAIGN, **terms)
 
 
-def _init(spark: SparkSession, options: argparse.Namespace) -> None:
+def _command(usage: str) -> Callable:
+    """Register a function under the first word of ``usage``; the others name ``_ARGUMENTS``."""
+    name, *arguments = usage.split()
+
+    def register(function: Callable) -> Callable:
+        _COMMANDS[name] = function, arguments
+        return function
+
+    return register
+
+
+@_command("init warehouse --tables --link")
+def _init(options: Namespace) -> None:
     """Create the base tables, empty or from a folder of Parquet tables."""
-    content = Tables.from_folder(spark, options.tables) if options.tables else None
-    loading.create_tables(Warehouse(spark, options.warehouse), content)
+    warehouse = _warehouse(options)
+    if not options.tables:
+        loading.create_tables(warehouse)
+    elif options.link:
+        loading.link_tables(warehouse, options.tables)
+    else:
+        loading.create_tables(warehouse, Tables.from_folder(warehouse.spark, options.tables))
 
 
-def _import(spark: SparkSession, options: argparse.Namespace) -> int:
+@_command("import warehouse path --table --format --separator")
+def _import(options: Namespace) -> int:
     """Append a folder of <table>.<format> files, or one file, whole or not at all."""
-    warehouse = Warehouse(spark, options.warehouse)
     files = options.path, options.format, options.separator
     if options.table:
-        return 0 if loading.import_file(warehouse, options.table, *files) else 1
-    return 0 if loading.import_folder(warehouse, *files) else 1
+        return 0 if loading.import_file(_warehouse(options), options.table, *files) else 1
+    return 0 if loading.import_folder(_warehouse(options), *files) else 1
 
 
-def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+@_command("export warehouse path --table --format --separator")
+def _export(options: Namespace) -> None:
     """Write all base tables, or one, as delimited text."""
-    tables = Warehouse(spark, options.warehouse).snapshot().base_tables()
+    tables = _warehouse(options).snapshot().base_tables()
     files = options.path, options.format, options.separator
     if options.table:
         backup.export_table(tables, options.table, *files)
@@ -67,44 +92,133 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
         backup.export_tables(tables, *files)
 
 
-def _stamp(spark: SparkSession, options: argparse.Namespace) -> None:
+@_command("enrol warehouse rows")
+def _enrol(options: Namespace) -> None:
+    """Register the people behind signup forms and issue a card to each."""
+    maintenance.enrol_customers(_warehouse(options), _raw_input(options, "signups"))
+
+
+@_command("correct warehouse inbox --separator")
+def _correct(options: Namespace) -> None:
+    """Let delivered customers and prices replace the stored ones."""
+    warehouse = _warehouse(options)
+    records = read_inbox(warehouse.spark, options.inbox)
+    maintenance.upsert_customers(warehouse, records, options.separator)
+    maintenance.upsert_prices(warehouse, records, options.separator)
+
+
+@_command("edit-cards warehouse rows")
+def _edit_cards(options: Namespace) -> None:
+    """Apply a log of inserts, updates and deletes to the cards."""
+    maintenance.merge_card_edits(_warehouse(options), _raw_input(options, "card_edits"))
+
+
+@_command("update warehouse table condition assignments")
+def _update(options: Namespace) -> None:
+    """Set columns in the rows that meet a condition, unless that breaks a constraint."""
+    assignments = dict(assignment.split("=", 1) for assignment in options.assignments)
+    rows = _warehouse(options), options.table, options.condition
+    print(f"Updated {maintenance.update_rows(*rows, **assignments)} row(s)")
+
+
+@_command("delete warehouse table condition")
+def _delete(options: Namespace) -> None:
+    """Delete the rows that meet a condition, unless another table refers to them."""
+    deleted = maintenance.delete_rows(_warehouse(options), options.table, options.condition)
+    print(f"Deleted {deleted} row(s)")
+
+
+@_command("stamp warehouse --time")
+def _stamp(options: Namespace) -> None:
     """Set the analysis time."""
-    maintenance.set_analysis_time(Warehouse(spark, options.warehouse), options.time)
+    maintenance.set_analysis_time(_warehouse(options), options.time)
 
 
-def _marts(spark: SparkSession, options: argparse.Namespace) -> None:
+@_command("marts warehouse --margin --margin-size")
+def _marts(options: Namespace) -> None:
     """Rebuild the four marts."""
     margin = MarginWindow(options.margin, options.margin_size)
-    marts.mart_report(marts.rebuild_marts(Warehouse(spark, options.warehouse), margin=margin)).show()
+    marts.mart_report(marts.rebuild_marts(_warehouse(options), margin=margin)).show()
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+@_command("refresh warehouse inbox --separator --batches")
+def _refresh(options: Namespace) -> None:
     """Load an inbox's new deliveries and merge them into the marts."""
-    records = read_inbox(spark, options.inbox)
-    refresh.refresh_marts(Warehouse(spark, options.warehouse), records, options.separator)
+    warehouse = _warehouse(options)
+    records = read_inbox(warehouse.spark, options.inbox)
+    refresh.refresh_marts(warehouse, records, options.separator, batches=options.batches)
 
 
-def _offers(spark: SparkSession, options: argparse.Namespace) -> None:
+@_command("offers warehouse --inbox --separator --campaign --corrected --output")
+def _offers(options: Namespace) -> None:
     """Load any new deliveries, rebuild the marts that are behind and publish the three offers."""
+    warehouse = _warehouse(options)
+    records = read_inbox(warehouse.spark, options.inbox) if options.inbox else None
     published = offers.deliveries_to_offers(
-        Warehouse(spark, options.warehouse),
-        options.campaign,
-        read_inbox(spark, options.inbox) if options.inbox else None,
-        options.separator,
-        corrected=options.corrected,
+        warehouse, options.campaign, records, options.separator, corrected=options.corrected
     )
     _deliver(published, options.output)
 
 
-def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a SQL statement on the tables, marts and offer functions."""
-    sql_api.register(Warehouse(spark, options.warehouse).snapshot())
-    _deliver(spark.sql(options.statement), options.output)
+@_command("goals warehouse --campaign")
+def _goals(options: Namespace) -> None:
+    """Fix the visit goals that the stream visit_goal_progress tracks."""
+    warehouse = _warehouse(options)
+    set_visit_goals(warehouse, warehouse.snapshot().base_tables(), options.campaign.visits)
+
+
+@_command("stream warehouse job arrivals --every")
+def _stream(options: Namespace) -> None:
+    """Keep a table current as files arrive; the warehouse's base tables are the static side."""
+    warehouse = _warehouse(options)
+    static = warehouse.snapshot().base_tables()
+    await_all(start_stream(options.job, warehouse, options.arrivals, static, options.every))
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+@_command("compact warehouse stored")
+def _compact(options: Namespace) -> None:
+    """Rewrite tables as one folder each, and print the paths that are no longer in use."""
+    warehouse = _warehouse(options)
+    for name in options.stored:
+        with warehouse.transaction() as change:
+            change.compact(name)
+    print(*warehouse.unused_paths(), sep="\n")
+
+
+@_command("sql warehouse statement --output")
+def _sql(options: Namespace) -> None:
+    """Run a SQL statement on the stored tables and, once there are marts, the offer functions."""
+    stored = _warehouse(options).snapshot()
+    sql_api.register_other_tables(stored)
+    if all(mart in stored for mart in marts.MARTS):
+        sql_api.register(stored)
+    _deliver(stored.spark.sql(options.statement), options.output)
+
+
+@_command("run name tables --output")
+def _run(options: Namespace) -> None:
     """Start a ready-made run on a folder of Parquet tables."""
-    _deliver(QUERIES[options.name](spark, options.tables), options.output)
+    _deliver(QUERIES[options.name](_session(options), options.tables), options.output)
+
+
+@_command("list")
+def _list(_: Namespace) -> None:
+    """List the ready-made runs."""
+    for name, query in QUERIES.items():
+        print(f"{name:32}{query.__doc__.splitlines()[0]}")
+
+
+def _session(options: Namespace) -> SparkSession:
+    builder = SparkSession.builder.appName("tillmark").config("spark.ui.enabled", options.spark_ui)
+    return tune(builder.getOrCreate())
+
+
+def _warehouse(options: Namespace) -> Warehouse:
+    return Warehouse(_session(options), options.warehouse)
+
+
+def _raw_input(options: Namespace, table: str) -> DataFrame:
+    return _session(options).read.schema(RAW_INPUTS[table].ddl).parquet(options.rows)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -116,41 +230,37 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 _ARGUMENTS = {
     "warehouse": {"help": "the warehouse's root folder"},
+    "tables": {"help": "a folder with a <table>.parquet per table"},
+    "link": {"action": "store_true", "help": "read the tables where they are instead of copying"},
     "path": {"help": "a folder for all tables, or one table's file or folder"},
     "inbox": {"help": "a folder of deliveries, each in a numbered subfolder"},
-    "statement": {},
-    "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
-    "tables": {"help": "a folder with a <table>.parquet per table"},
+    "rows": {"help": "a Parquet file or folder"},
     "table": {"choices": list(BASE_TABLES)},
     "format": {"default": "TSV", "choices": ["CSV", "TSV"]},
     "separator": {"default": TAB, "help": "the separator of CSV files; a tab by default"},
+    "batches": {"type": int, "default": 1, "help": "the commits to spread the deliveries over"},
+    "condition": {"help": "a SQL condition"},
+    "assignments": {"nargs": "+", "metavar": "column=expression"},
     "time": {"type": datetime.fromisoformat, "help": "by default the current time"},
     "margin": {"default": "all", "choices": ["all", "last_days", "last_n"]},
     "margin-size": {"type": int, "help": "the days or purchases that the margin covers"},
     "campaign": {"type": read_campaign, "default": CAMPAIGN, "help": "a TOML file of offer terms"},
     "corrected": {"action": "store_true", "help": "use the corrected formulas"},
+    "job": {"choices": STREAMS, "metavar": "job", "help": "one of %(choices)s"},
+    "arrivals": {"help": "a folder with a <table>.parquet subfolder per streamed table"},
+    "every": {"help": "an interval such as '1 minute'; without it, stop once caught up"},
+    "stored": {"nargs": "*", "metavar": "table"},
+    "statement": {},
+    "name": {"choices": list(QUERIES), "metavar": "name", "help": "see the command list"},
     "output": {"help": "a new folder for the result as Parquet; without it, show the first rows"},
 }
-_COMMANDS = {
-    "init": (_init, "warehouse", "--tables"),
-    "import": (_import, "warehouse", "path", "--table", "--format", "--separator"),
-    "export": (_export, "warehouse", "path", "--table", "--format", "--separator"),
-    "stamp": (_stamp, "warehouse", "--time"),
-    "marts": (_marts, "warehouse", "--margin", "--margin-size"),
-    "refresh": (_refresh, "warehouse", "inbox", "--separator"),
-    "offers": (
-        _offers,
-        *("warehouse", "--inbox", "--separator", "--campaign", "--corrected", "--output"),
-    ),
-    "sql": (_sql, "warehouse", "statement", "--output"),
-    "run": (_run, "name", "tables", "--output"),
-}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillmark")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (command, *arguments) in _COMMANDS.items():
+    for name, (command, arguments) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for argument in arguments:

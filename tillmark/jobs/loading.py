@@ -2,7 +2,7 @@
 
 Besides the base tables these jobs keep two of their own:
 
-- ``deliveries``: one row per file that was judged, with its records, its faults and whether its
+- ``deliveries``: one row per file that was judged, with its number of ``records`` and whether its
   delivery was ``accepted``. A judged file is skipped from then on, which makes every load
   repeatable; a repaired delivery is sent under a new id.
 - ``quarantine``: the faulty records, with the reasons.
@@ -14,22 +14,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillmark.functions.columns import derive, project, quoted, stack, summarise
+from tillmark.functions.columns import derive, named, project, quoted, stack, summarise
 from tillmark.functions.fields import TAB, separator_for
 from tillmark.operators.audits import table_fingerprints
 from tillmark.operators.conform import conform, typed_rows
-from tillmark.operators.validation import rejects, with_reasons
-from tillmark.plans.joins import lookup
+from tillmark.operators.validation import faulty_records
+from tillmark.plans.joins import with_keys_in, without_keys_in
 from tillmark.schemas import BASE_TABLES
 from tillmark.session import side_by_side, stage
 from tillmark.sources import delimited
-from tillmark.sources.tables import Tables
+from tillmark.sources.tables import Tables, parquet_path
 from tillmark.sources.warehouse import Snapshot, Transaction, Warehouse
 
 DELIVERIES = "deliveries"
 QUARANTINE = "quarantine"
 TYPED_RECORDS = "typed_records"
 
+_DELIVERY = ["delivery_id"]
 _FILE = ["delivery_id", "table_name"]
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,19 @@ def create_tables(
         side_by_side(spark, *(partial(change.replace, name, content[name]) for name in missing))
 
 
+def link_tables(
+    warehouse: Warehouse, folder: str, names: Sequence[str] = tuple(BASE_TABLES)
+) -> None:
+    """Create the base tables that the warehouse lacks on top of a folder of Parquet tables.
+
+    Nothing is copied, so the folder must stay as it is. Later changes are kept in the warehouse.
+    """
+    with warehouse.transaction() as change:
+        for name in names:
+            if name not in change:
+                change.link(name, parquet_path(folder, name), BASE_TABLES[name].columns)
+
+
 def import_deliveries(
     warehouse: Warehouse,
     records: DataFrame,
@@ -58,8 +72,7 @@ def import_deliveries(
     for those tables are looked at, and faults elsewhere in their deliveries do not matter.
     """
     with warehouse.transaction() as change:
-        judged = judge_deliveries(change, records, separator, tables)
-        apply_deliveries(change, judged)
+        append_deliveries(change, screen_deliveries(change, records, separator, tables))
 
 
 def import_file(
@@ -76,7 +89,7 @@ def import_file(
 def import_folder(
     warehouse: Warehouse, folder: str, file_format: str, separator: str = TAB
 ) -> bool:
-    """Append a folder of ``<table>.<format>`` files or a backup. Returns whether it was accepted."""
+    """Append a backup or a folder of ``<table>.<format>`` files. Returns whether it went in."""
     separator = separator_for(file_format, separator)
     delivery_id = _next_delivery_id(warehouse.snapshot())
     records = delimited.read_delivery(warehouse.spark, folder, file_format, delivery_id)
@@ -89,38 +102,35 @@ def not_yet_logged(stored: Snapshot, rows: DataFrame) -> DataFrame:
     return rows.join(stored.read(DELIVERIES), _FILE, "left_anti") if DELIVERIES in stored else rows
 
 
-def judge_deliveries(
-    stored: Snapshot, records: DataFrame, separator: str = TAB, tables: Sequence[str] | None = None
+def screen_deliveries(
+    change: Transaction,
+    records: DataFrame,
+    separator: str = TAB,
+    tables: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The typed records of the files not judged before, with ``reason`` and ``accepted``."""
-    typed = stage(conform(not_yet_logged(stored, records), separator, tables))
-    checked = stage(with_reasons(typed, stored.base_tables(), tables or BASE_TABLES))
-    verdicts = summarise(checked, ["delivery_id"], accepted="count(reason) = 0")
-    return lookup(checked, verdicts, ["delivery_id"])
-
-
-def apply_deliveries(change: Transaction, judged: DataFrame) -> dict[str, DataFrame]:
-    """Append accepted records, quarantine faulty ones and log every file.
-
-    Returns the new rows of the tables that got any.
-    """
-    judged_files, _ = side_by_side(
+    """Refuse the new deliveries that have a fault, and return the typed records of the others."""
+    typed = stage(conform(not_yet_logged(change, records), separator, tables))
+    faults = faulty_records(typed, change.base_tables(), tables or BASE_TABLES)
+    faults = change.upsert(QUARANTINE, faults, _FILE)
+    refused, accepted = side_by_side(
         change.spark,
-        partial(change.append, DELIVERIES, _file_log(judged)),
-        partial(change.upsert, QUARANTINE, rejects(judged), _FILE),
+        lambda: _log_files(change, with_keys_in(typed, faults, _DELIVERY), accepted=False),
+        lambda: stage(without_keys_in(typed, faults, _DELIVERY).drop("record_text")),
     )
-    known = judged_files.where(judged_files.table_name.isin(list(BASE_TABLES)))
-    appends = {}
-    for table, accepted, files in known.groupBy("table_name", "accepted").count().collect():
-        if accepted:
-            appends[table] = partial(change.append, table, typed_rows(judged.where("accepted"), table))
-        else:
-            log.warning("Refused %d file(s) for %s; see the table %s", files, table, QUARANTINE)
-    return dict(zip(appends, side_by_side(change.spark, *appends.values())))
+    for table, count in refused.items():
+        log.warning("Refused %d file(s) for %s; see the table %s", count, table, QUARANTINE)
+    return accepted
+
+
+def append_deliveries(change: Transaction, accepted: DataFrame) -> dict[str, DataFrame]:
+    """Log screened deliveries and append their records; return the new rows of each table."""
+    tables = _log_files(change, accepted, accepted=True)
+    appends = (partial(change.append, table, typed_rows(accepted, table)) for table in tables)
+    return dict(zip(tables, side_by_side(change.spark, *appends)))
 
 
 def store_typed_records(warehouse: Warehouse, typed: DataFrame) -> DataFrame:
-    """Store conformed records for inspection: a folder per base table, and one for the malformed."""
+    """Store conformed records for inspection: a folder per table, and one for the malformed."""
     sorted_out = derive(typed, typed_as="IF(status = 'ok', table_name, 'malformed')")
     with warehouse.transaction() as change:
         return change.replace(TYPED_RECORDS, sorted_out, partition_by=["typed_as"])
@@ -130,18 +140,22 @@ def quarantine_faults(
     warehouse: Warehouse, records: DataFrame, tables: Tables, separator: str = TAB
 ) -> DataFrame:
     """A dry run: quarantine and return the records that would stop a load into ``tables``."""
-    checked = with_reasons(stage(conform(records, separator)), tables)
+    faults = faulty_records(stage(conform(records, separator)), tables)
     with warehouse.transaction() as change:
-        return change.upsert(QUARANTINE, rejects(checked), _FILE)
+        return change.upsert(QUARANTINE, faults, _FILE)
 
 
 def load_report(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Per base table: what the loads between two snapshots added and refused, and control figures."""
+    """Per base table: the rows added and refused between two snapshots, and control figures."""
     files = not_yet_logged(before, after.read(DELIVERIES))
     counts = [
-        project(before.read(name), table_name=quoted(name), rows_before="1L") for name in BASE_TABLES
+        project(before.read(name), table_name=quoted(name), rows_before="count(*)")
+        for name in BASE_TABLES
     ]
-    outcomes = {"rows_added": "IF(accepted, records, 0)", "rows_refused": "IF(accepted, 0, records)"}
+    outcomes = {
+        "rows_added": "IF(accepted, records, 0)",
+        "rows_refused": "IF(accepted, 0, records)",
+    }
     totals = summarise(
         stack([*counts, project(files, "table_name", **outcomes)]),
         ["table_name"],
@@ -157,12 +171,16 @@ def load_report(before: Snapshot, after: Snapshot) -> DataFrame:
     )
 
 
-def _file_log(judged: DataFrame) -> DataFrame:
-    return summarise(judged, [*_FILE, "accepted"], records="count(*)", faults="count(reason)")
+def _log_files(change: Transaction, records: DataFrame, accepted: bool) -> dict[str, int]:
+    """Add the records' files to the delivery log; return their number for each base table."""
+    files = summarise(records, _FILE, accepted=str(accepted), records="count(*)")
+    per_table = named(**{name: f"count_if(table_name = '{name}')" for name in BASE_TABLES})
+    counts = change.append(DELIVERIES, files).agg(*per_table).first()
+    return {table: count for table, count in counts.asDict().items() if count}
 
 
 def _next_delivery_id(stored: Snapshot) -> int:
-    """Loads by hand count down from -1, so that they never take the number of a store's delivery."""
+    """Loads by hand count down from -1, so that they never take a store's delivery number."""
     if DELIVERIES not in stored:
         return -1
     return stored.read(DELIVERIES).selectExpr("least(min(delivery_id), 0) - 1").first()[0]

@@ -1,4 +1,4 @@
-"""Changes to the base tables other than loads: enrolment, corrections and card administration."""
+"""Changes to the base tables other than loads: enrolment, corrections and edits by hand."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,16 +6,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillmark.functions.columns import project
+from tillmark.functions.columns import derive, project
 from tillmark.functions.fields import TAB
 from tillmark.functions.times import moment
 from tillmark.operators import merges
 from tillmark.operators.conform import conform
 from tillmark.operators.validation import rejects
-from tillmark.schemas import CUSTOMER_DETAILS, base_table
+from tillmark.plans.joins import with_keys_in
+from tillmark.schemas import CUSTOMER_DETAILS, TableSchema, base_table
 from tillmark.session import side_by_side, stage
 from tillmark.sources.tables import Tables
-from tillmark.sources.warehouse import Snapshot, Warehouse
+from tillmark.sources.warehouse import Snapshot, Transaction, Warehouse
 
 ENROLMENTS = "enrolments"
 REJECTED_SIGNUPS = "rejected_signups"
@@ -24,6 +25,13 @@ UNUSABLE_PRICE_RECORDS = "unusable_price_records"
 REFUSED_CARD_EDITS = "refused_card_edits"
 DECIDING_CARD_EDITS = "deciding_card_edits"
 
+# In tables without a primary key, the rows that share these columns are rewritten together.
+_REWRITTEN_BY = {
+    "store_prices": merges.PRICE_KEY,
+    "receipt_lines": ["transaction_id"],
+    "analysis_dates": ["analysis_formation"],
+}
+
 
 def set_analysis_time(warehouse: Warehouse, now: datetime | None = None) -> None:
     """Make ``now``, by default the current wall-clock time, the only analysis time."""
@@ -49,17 +57,42 @@ def append_with_keys(
     with warehouse.transaction() as change:
         last_id = {schema.primary_key: _last_id(change, table)}
         keyed = stage(merges.number_rows(rows, order, **last_id))
-        for column in schema.required:
-            if not keyed.where(f"{column} IS NULL").isEmpty():
-                raise ValueError(f"{table}.{column} must not be null")
-        for column, parent in schema.parents.items():
-            named = keyed.where(f"{column} IS NOT NULL").select(column).distinct()
-            if not named.join(change.read(parent), column, "left_anti").isEmpty():
-                raise ValueError(f"{table}.{column} must be found in {parent}")
+        _require_valid(change, schema, keyed)
         change.append(table, keyed)
     return keyed
 
 
+def update_rows(warehouse: Warehouse, table: str, condition: str, **assignments: str) -> int:
+    """Set columns to SQL expressions in the rows that meet a SQL condition; return their number.
+
+    Raises ``ValueError``, and changes nothing, if a constraint would break. Keys cannot be set.
+    """
+    schema = base_table(table)
+    if fixed := set(assignments) - (set(schema.columns) - set(_rewrite_key(schema))):
+        raise ValueError(f"Cannot set {', '.join(sorted(fixed))} in {table}")
+    values = {name: f"CAST({sql} AS {schema.columns[name]})" for name, sql in assignments.items()}
+    with warehouse.transaction() as change:
+        updated = stage(derive(change.read(table).where(condition), **values))
+        _require_valid(change, schema, updated)
+        _exchange_rows(change, schema, condition, old=updated, new=updated)
+    return updated.count()
+
+
+def delete_rows(warehouse: Warehouse, table: str, condition: str) -> int:
+    """Delete the rows that meet a SQL condition; return their number.
+
+    Raises ``ValueError``, and deletes nothing, if another table still refers to one of them.
+    """
+    schema = base_table(table)
+    with warehouse.transaction() as change:
+        deleted = stage(change.read(table).where(condition))
+        for child in schema.children:
+            if not change.read(child).join(deleted, schema.primary_key, "left_semi").isEmpty():
+                raise ValueError(f"{child} still refers to these rows of {table}")
+        _exchange_rows(change, schema, condition, old=deleted, new=deleted.limit(0))
+    return deleted.count()
+
+
 def enrol_customers(warehouse: Warehouse, signups: DataFrame) -> DataFrame:
     """Register the person behind each form and issue one card to each; return the new customers.
 
@@ -152,3 +185,26 @@ def merge_card_edits(warehouse: Warehouse, edits: DataFrame, tables: Tables | No
 def _last_id(stored: Snapshot, table: str) -> int:
     key = base_table(table).primary_key
     return stored.read(table).selectExpr(f"coalesce(max({key}), 0)").first()[0]
+
+
+def _require_valid(stored: Snapshot, schema: TableSchema, rows: DataFrame) -> None:
+    for column in schema.required:
+        if not rows.where(f"{column} IS NULL").isEmpty():
+            raise ValueError(f"{schema.name}.{column} must not be null")
+    for column, parent in schema.parents.items():
+        named = rows.where(f"{column} IS NOT NULL").select(column).distinct()
+        if not named.join(stored.read(parent), column, "left_anti").isEmpty():
+            raise ValueError(f"{schema.name}.{column} must be found in {parent}")
+
+
+def _rewrite_key(schema: TableSchema) -> list[str]:
+    return [schema.primary_key] if schema.primary_key else _REWRITTEN_BY[schema.name]
+
+
+def _exchange_rows(
+    change: Transaction, schema: TableSchema, condition: str, old: DataFrame, new: DataFrame
+) -> None:
+    """Put ``new`` in place of the rows that meet the condition, whose keys are in ``old``."""
+    key = _rewrite_key(schema)
+    kept = with_keys_in(change.read(schema.name), old, key).where(f"({condition}) IS NOT TRUE")
+    change.upsert(schema.name, new.unionByName(kept), key, delete=old)

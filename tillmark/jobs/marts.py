@@ -61,11 +61,11 @@ def rebuild_marts(
     return warehouse.snapshot()
 
 
-def rebuild_stale_marts(warehouse: Warehouse, marts: Collection[str] = MARTS) -> None:
+def write_stale_marts(change: Transaction, marts: Collection[str] = MARTS) -> None:
     """Rebuild those marts that are missing or older than the warehouse's base tables."""
-    stored = warehouse.snapshot()
-    if stale := [name for name in marts if not is_current(stored, name)]:
-        rebuild_marts(warehouse, stale, stored_margin_window(stored))
+    if stale := [name for name in marts if not is_current(change, name)]:
+        _write_marts(change, change.base_tables(), stale, stored_margin_window(change))
+        note_inputs(change, stale, change.stamp(BASE_TABLES))
 
 
 def note_inputs(change: Transaction, names: Collection[str], stamp: str | None) -> None:

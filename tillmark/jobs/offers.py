@@ -9,11 +9,13 @@ from tillmark.functions.fields import TAB
 from tillmark.jobs import loading, marts
 from tillmark.operators import campaigns
 from tillmark.operators.cross_sell import cross_sell_offers
+from tillmark.operators.experiments import control_group
 from tillmark.operators.group_offers import (
     average_check_offers,
     pick_groups,
     visit_frequency_offers,
 )
+from tillmark.operators.targets import require_overlap
 from tillmark.session import side_by_side, stage
 from tillmark.sources.delimited import write_delimited
 from tillmark.sources.tables import Tables
@@ -31,6 +33,7 @@ OFFER_KINDS = {
 
 
 def offer_table(kind: str) -> str:
+    """The warehouse table that holds the published offers of one kind."""
     return f"{kind}_offers"
 
 
@@ -50,9 +53,11 @@ def deliveries_to_offers(
     loading.create_tables(warehouse, initial)
     if records is not None:
         loading.import_deliveries(warehouse, records, separator)
-    marts.rebuild_stale_marts(
-        warehouse, [*marts.MARTS, marts.CORRECTED_GROUPS] if corrected else marts.MARTS
-    )
+    with warehouse.transaction() as change:
+        # The one argument that depends on the data is checked before the expensive step.
+        require_overlap(change.read("receipts"), campaign.spend)
+        needed = [*marts.MARTS, marts.CORRECTED_GROUPS] if corrected else marts.MARTS
+        marts.write_stale_marts(change, needed)
     publish_offers(warehouse, campaign, corrected)
     return published_offers(warehouse.snapshot())
 
@@ -63,17 +68,20 @@ def publish_offers(warehouse: Warehouse, campaign: Campaign, corrected: bool = F
         tables = change.base_tables()
         profile = change.read(marts.PROFILE)
         groups = change.read(marts.CORRECTED_GROUPS if corrected else marts.GROUPS)
-        offers = {
-            "average_check": average_check_offers(
-                tables, groups, campaign.spend, campaign.group, corrected
+        builders = {
+            "average_check": partial(
+                average_check_offers, tables, groups, campaign.spend, campaign.group
             ),
-            "visit_frequency": visit_frequency_offers(
-                tables, profile, groups, campaign.visits, campaign.group, corrected
+            "visit_frequency": partial(
+                visit_frequency_offers, tables, profile, groups, campaign.visits, campaign.group
             ),
-            "cross_sell": cross_sell_offers(tables, profile, groups, campaign.cross_sell, corrected),
+            "cross_sell": partial(cross_sell_offers, tables, profile, groups, campaign.cross_sell),
         }
-        writes = (partial(change.replace, offer_table(kind), rows) for kind, rows in offers.items())
-        side_by_side(warehouse.spark, *writes)
+
+        def publish(kind: str) -> None:
+            change.replace(offer_table(kind), builders[kind](corrected=corrected))
+
+        side_by_side(warehouse.spark, *(partial(publish, kind) for kind in builders))
 
 
 def published_offers(stored: Snapshot) -> DataFrame:
@@ -117,6 +125,6 @@ def assign_arms(
     """Draw the control group of a group offer, and store the assignment for later evaluation."""
     with warehouse.transaction() as change:
         picks = pick_groups(change.read(marts.GROUPS), limits)
-        arms = campaigns.control_group(picks, change.read(marts.PROFILE), control_percent, seed)
+        arms = control_group(picks, change.read(marts.PROFILE), control_percent, seed)
         change.replace(CAMPAIGN_ARMS, arms)
     return warehouse.read(CAMPAIGN_ARMS)

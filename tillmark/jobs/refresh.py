@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillmark.functions.columns import project, stack
+from tillmark.functions.columns import derive, project, stack
 from tillmark.functions.fields import TAB
 from tillmark.jobs import loading
 from tillmark.jobs.marts import (
@@ -23,8 +23,8 @@ from tillmark.jobs.marts import (
     PROFILE,
     is_current,
     note_inputs,
-    rebuild_stale_marts,
     stored_margin_window,
+    write_stale_marts,
 )
 from tillmark.jobs.visit_state import absorb_receipts
 from tillmark.operators import groups, purchases, segments
@@ -37,7 +37,7 @@ from tillmark.sources.warehouse import Transaction, Warehouse
 
 VISIT_SUMMARY = "visit_summary"
 PROFILE_CHANGES = "profile_changes"
-JUDGED_RECORDS = "judged_records"
+SCREENED_RECORDS = "screened_records"
 
 _RECEIPT = ["transaction_id"]
 _CARD = ["customer_card_id"]
@@ -63,64 +63,66 @@ def refresh_marts(
     names = [*GROUP_MARTS] if set(marts) & set(GROUP_MARTS) else []
     if PROFILE in marts:
         names += [PROFILE, VISIT_SUMMARY]
+    _finish_stopped_refresh(warehouse, names, batches)
+    with warehouse.transaction() as change:
+        _, accepted = side_by_side(
+            warehouse.spark,
+            partial(_build_missing, change, names),
+            partial(loading.screen_deliveries, change, records, separator),
+        )
+        # Screened again after a stop, a delivery would be compared with different rows.
+        accepted = change.replace(SCREENED_RECORDS, accepted)
+        note_inputs(change, [SCREENED_RECORDS], change.stamp(BASE_TABLES))
+    _apply(warehouse, accepted, names, batches)
+
+
+def _finish_stopped_refresh(warehouse: Warehouse, names: Collection[str], batches: int) -> None:
     stored = warehouse.snapshot()
-    if is_current(stored, JUDGED_RECORDS):
-        _build_missing(warehouse, names)
-        _apply(warehouse, loading.not_yet_logged(stored, stored.read(JUDGED_RECORDS)), names, batches)
-    _, judged = side_by_side(
-        warehouse.spark,
-        partial(_build_missing, warehouse, names),
-        partial(loading.judge_deliveries, warehouse.snapshot(), records, separator),
-    )
-    if batches > 1:
-        # Judged again after a stop, the later batches would see the rows of the earlier ones.
+    if is_current(stored, SCREENED_RECORDS):
         with warehouse.transaction() as change:
-            judged = change.replace(JUDGED_RECORDS, judged)
-    _apply(warehouse, judged, names, batches)
+            _build_missing(change, names)
+        left_over = loading.not_yet_logged(stored, stored.read(SCREENED_RECORDS))
+        _apply(warehouse, left_over, names, batches)
 
 
-def _apply(warehouse: Warehouse, judged: DataFrame, names: Collection[str], batches: int) -> None:
+def _apply(warehouse: Warehouse, accepted: DataFrame, names: Collection[str], batches: int) -> None:
     refreshers = {GROUPS: _refresh_group_marts, PROFILE: _refresh_profile}
-    remaining = _in_batches(judged, batches)
+    steps = [step for name, step in refreshers.items() if name in names]
+    remaining = _in_batches(accepted, batches)
     while remaining:
         with warehouse.transaction() as change:
             before = change.base_tables()
-            if added := loading.apply_deliveries(change, remaining.pop(0)):
-                steps = [step for name, step in refreshers.items() if name in names]
-                side_by_side(change.spark, *(partial(step, change, before, added) for step in steps))
-            note_inputs(change, names, change.stamp(BASE_TABLES))
-            note_inputs(change, [JUDGED_RECORDS], change.stamp(BASE_TABLES) if remaining else None)
+            if added := loading.append_deliveries(change, remaining.pop(0)):
+                side_by_side(change.spark, *(partial(s, change, before, added) for s in steps))
+            stamp = change.stamp(BASE_TABLES)
+            note_inputs(change, names, stamp)
+            note_inputs(change, [SCREENED_RECORDS], stamp if remaining else None)
 
 
-def _build_missing(warehouse: Warehouse, names: Collection[str]) -> None:
-    rebuild_stale_marts(warehouse, [name for name in GROUP_MARTS if name in names])
-    if PROFILE not in names:
+def _build_missing(change: Transaction, names: Collection[str]) -> None:
+    write_stale_marts(change, [name for name in GROUP_MARTS if name in names])
+    if PROFILE not in names or (is_current(change, PROFILE) and is_current(change, VISIT_SUMMARY)):
         return
-    with warehouse.transaction() as change:
-        if not (is_current(change, PROFILE) and is_current(change, VISIT_SUMMARY)):
-            tables = change.base_tables()
-            summary = absorb_receipts(
-                change, VISIT_SUMMARY, tables.receipts, tables.cards, start_over=True
-            )
-            summary = change.replace(VISIT_SUMMARY, summary)
-            profile = segments.profile_from_summary(summary, tables.analysis_time)
-            profile = change.replace(PROFILE, profile)
-            change.append(PROFILE_CHANGES, segments.profile_changes(profile, profile.limit(0)))
-            note_inputs(change, [PROFILE, VISIT_SUMMARY], change.stamp(BASE_TABLES))
-
-
-def _in_batches(judged: DataFrame, batches: int) -> list[DataFrame]:
-    """Consecutive ranges of delivery ids with about equally many accepted deliveries."""
+    tables = change.base_tables()
+    summary = absorb_receipts(change, VISIT_SUMMARY, tables.receipts, tables.cards, start_over=True)
+    summary = change.replace(VISIT_SUMMARY, summary)
+    profile = change.replace(PROFILE, segments.profile_from_summary(summary, tables.analysis_time))
+    change.append(PROFILE_CHANGES, segments.profile_changes(profile, profile.limit(0)))
+    note_inputs(change, [PROFILE, VISIT_SUMMARY], change.stamp(BASE_TABLES))
+
+
+def _in_batches(accepted: DataFrame, batches: int) -> list[DataFrame]:
+    """Consecutive ranges of delivery ids with about equally many deliveries."""
     if batches == 1:
-        return [judged]
+        return [accepted]
     shares = ", ".join(str(number / batches) for number in range(1, batches + 1))
-    accepted = judged.where("accepted").select("delivery_id").distinct()
-    ends = accepted.selectExpr(f"percentile_approx(delivery_id, array({shares}))").first()[0]
+    deliveries = accepted.select("delivery_id").distinct()
+    ends = deliveries.selectExpr(f"percentile_approx(delivery_id, array({shares}))").first()[0]
     ranges = []
     for end in sorted(set(ends or []))[:-1]:
-        ranges.append(judged.where(f"delivery_id <= {end}"))
-        judged = judged.where(f"delivery_id > {end}")
-    return [*ranges, judged]
+        ranges.append(accepted.where(f"delivery_id <= {end}"))
+        accepted = accepted.where(f"delivery_id > {end}")
+    return [*ranges, accepted]
 
 
 def _refresh_profile(change: Transaction, before: Tables, added: NewRows) -> None:
@@ -141,31 +143,32 @@ def _refresh_profile(change: Transaction, before: Tables, added: NewRows) -> Non
 
 
 def _refresh_group_marts(change: Transaction, before: Tables, added: NewRows) -> None:
+    """Redo the history of affected receipts, add to periods, and redo their customers' groups."""
     after = change.base_tables()
     now, margin = after.analysis_time, stored_margin_window(change)
-    time_moved = "analysis_dates" in added and now != before.analysis_time
-    receipts = _affected_receipts(after, added)
-    if receipts is not None:
-        lines = after.receipt_lines.join(receipts, _RECEIPT, "left_semi")
-        affected = after.replace(receipts=receipts, receipt_lines=stage(lines))
-        history, periods = side_by_side(
+    if causes := _causes_of_change(after, added):
+        receipt_ids = stage(stack(cause.select(*_RECEIPT) for cause in causes).distinct())
+        lines = stage(_matched_lines_of(receipt_ids, before, added))
+        history = purchases.history_of_lines(lines, after.store_prices)
+        *_, customers = side_by_side(
             change.spark,
-            lambda: change.upsert(HISTORY, purchases.purchase_history(affected), _RECEIPT),
-            lambda: _merge_periods(change, _newly_matched_lines(before, affected, added)),
+            lambda: change.upsert(HISTORY, history, _RECEIPT),
+            lambda: _add_to_periods(change, lines.where("is_new")),
+            lambda: stage(lines.select(*_CUSTOMER).distinct()),
         )
-        customers = stack(part.select(*_CUSTOMER) for part in (history, periods))
-        history = with_keys_in(change.read(HISTORY), customers, _CUSTOMER)
-        periods = with_keys_in(change.read(PERIODS), customers, _CUSTOMER)
-        change.upsert(GROUPS, groups.groups_from_marts(history, periods, now, margin), _CUSTOMER)
-    if time_moved and margin.method == "last_days":
+        own = (change.read(m).join(customers, _CUSTOMER, "left_semi") for m in (HISTORY, PERIODS))
+        change.upsert(GROUPS, groups.groups_from_marts(*own, now, margin), _CUSTOMER)
+    if "analysis_dates" not in added or now == before.analysis_time:
+        return
+    if margin.method == "last_days":
         whole = change.read(HISTORY), change.read(PERIODS)
         change.replace(GROUPS, groups.groups_from_marts(*whole, now, margin))
-    elif time_moved:
+    else:
         change.replace(GROUPS, groups.with_churn(change.read(GROUPS), now))
 
 
-def _affected_receipts(after: Tables, added: NewRows) -> DataFrame | None:
-    """The receipts, old or new, whose history rows or periods the added rows can change."""
+def _causes_of_change(after: Tables, added: NewRows) -> list[DataFrame]:
+    """Rows that name the receipts, old or new, whose history or periods the added rows affect."""
     receipts, lines = after.receipts, after.receipt_lines
     causes = [added[table] for table in ("receipts", "receipt_lines") if table in added]
     if "cards" in added:
@@ -173,33 +176,33 @@ def _affected_receipts(after: Tables, added: NewRows) -> DataFrame | None:
     if "product_grid" in added:
         causes.append(lines.join(added["product_grid"], "sku_id", "left_semi"))
     if "store_prices" in added:
-        prices = added["store_prices"].select(*_PRICE).distinct()
+        prices = added["store_prices"]
         sold = with_keys_in(lines, prices, ["sku_id"])
         sold = sold.join(with_keys_in(receipts, prices, ["transaction_store_id"]), _RECEIPT)
         causes.append(with_keys_in(sold, prices, _PRICE))
-    if not causes:
-        return None
-    ids = stack(cause.select(*_RECEIPT) for cause in causes).distinct()
-    return stage(receipts.join(ids, _RECEIPT, "left_semi"))
-
-
-def _newly_matched_lines(before: Tables, affected: Tables, added: NewRows) -> DataFrame:
-    """The matched lines that periods have not counted yet: new ones, and old ones that waited."""
-    old_lines = before.receipt_lines.join(affected.receipts, _RECEIPT, "left_semi")
-    waited = purchases.matched_lines(affected.replace(receipt_lines=old_lines))
-    conditions = ["false"]
-    for table in ("receipts", "cards", "product_grid"):
-        if table in added:
-            key = BASE_TABLES[table].primary_key
-            waited = waited.join(project(added[table], key, **{f"new_{table}": "true"}), key, "left")
-            conditions.append(f"new_{table}")
-    parts = [waited.where(" OR ".join(conditions))]
-    if "receipt_lines" in added:
-        parts.append(purchases.matched_lines(affected.replace(receipt_lines=added["receipt_lines"])))
-    return stack(parts)
-
-
-def _merge_periods(change: Transaction, lines: DataFrame) -> DataFrame:
-    fresh = stage(purchases.periods_of_lines(lines))
-    stored = change.read(PERIODS).join(fresh, list(PAIR), "left_semi")
-    return change.upsert(PERIODS, purchases.merge_periods(fresh.unionByName(stored)), PAIR)
+    return causes
+
+
+def _matched_lines_of(receipt_ids: DataFrame, before: Tables, added: NewRows) -> DataFrame:
+    """Some receipts' matched lines. A line ``is_new`` if it, or any row that it needs, is."""
+
+    def marked(table: str) -> DataFrame:
+        old = derive(before[table], **{f"new_{table}": "false"})
+        if table not in added:
+            return old
+        return old.unionByName(derive(added[table], **{f"new_{table}": "true"}))
+
+    receipts = marked("receipts").join(receipt_ids, _RECEIPT).join(marked("cards"), _CARD)
+    lines = marked("receipt_lines").join(receipt_ids, _RECEIPT)
+    return project(
+        lines.join(marked("product_grid"), "sku_id").join(receipts, _RECEIPT),
+        *BASE_TABLES["receipt_lines"].columns,
+        *(*PAIR, "transaction_datetime", "transaction_store_id"),
+        is_new="new_receipt_lines OR new_receipts OR new_cards OR new_product_grid",
+    )
+
+
+def _add_to_periods(change: Transaction, lines: DataFrame) -> None:
+    stored = with_keys_in(change.read(PERIODS), lines, PAIR)
+    merged = purchases.merge_periods(purchases.periods_of_lines(lines).unionByName(stored))
+    change.upsert(PERIODS, merged, PAIR)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tillmark.functions.columns import summarise
 from tillmark.functions.exact import cents, ratio
 from tillmark.functions.times import MICROS_PER_DAY, micros_between
+from tillmark.plans.ordered import hot_keys
 from tillmark.plans.top import top_n
 
 # An undated receipt counts as the latest.
@@ -38,15 +39,17 @@ DAYS_PER_VISIT = f"{ratio(VISIT_SPAN, 'receipt_count')} / {MICROS_PER_DAY}"
 
 
 def visits(receipts: DataFrame, cards: DataFrame) -> DataFrame:
-    """Receipts on known cards, with the card's ``customer_id``, which is null if it has no owner."""
+    """Receipts on known cards, with the card's ``customer_id``, null if it has no owner."""
     return receipts.join(cards.select("customer_card_id", "customer_id"), "customer_card_id")
 
 
 def owned(cards: DataFrame) -> DataFrame:
+    """Cards that belong to a customer."""
     return cards.where("customer_id IS NOT NULL")
 
 
 def dated(receipts: DataFrame) -> DataFrame:
+    """Receipts with a time."""
     return receipts.where("transaction_datetime IS NOT NULL")
 
 
@@ -66,6 +69,12 @@ def merge_activity(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summarise(parts, ["customer_id", *by], **MERGED_TOTALS)
 
 
+def hot_customers(receipts: DataFrame, cards: DataFrame) -> list[int]:
+    """The few customers with too many receipts to follow through time in one task."""
+    per_card = summarise(receipts, ["customer_card_id"], receipt_count="count(*)")
+    return hot_keys(visits(per_card, cards), "customer_id", weight="receipt_count")
+
+
 def latest_visits(receipts: DataFrame, cards: DataFrame, n: int) -> DataFrame:
     """Every customer's latest ``n`` receipts over all their cards."""
     per_card = top_n(receipts, ["customer_card_id"], LATEST_FIRST, n)

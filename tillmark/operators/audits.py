@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, project, quoted, stack, summarise
-from tillmark.functions.exact import cents, money, money_total
+from tillmark.functions.exact import cents, money, money_total, product, ratio
 from tillmark.functions.times import moment
+from tillmark.operators.merges import PRICE_KEY
 from tillmark.operators.purchases import price_totals
+from tillmark.plans.joins import lookup
 from tillmark.schemas import BASE_TABLES, MONEY, TEXT, TIME, TableSchema
 from tillmark.sources.tables import Tables
 
@@ -20,6 +22,23 @@ def table_fingerprints(tables: Tables, count_distinct: bool = False) -> DataFram
     )
 
 
+def analysis_coverage(tables: Tables) -> DataFrame:
+    """The analysis time beside the times of the receipts.
+
+    A time before the last receipt makes churn rates negative, and one long after it inflates them.
+    """
+    now = moment(tables.analysis_time)
+    return summarise(
+        tables.receipts,
+        [],
+        analysis_formation=now,
+        first_receipt="min(transaction_datetime)",
+        last_receipt="max(transaction_datetime)",
+        later_receipts=f"count_if(transaction_datetime > {now})",
+        undated_receipts="count_if(transaction_datetime IS NULL)",
+    )
+
+
 def receipt_problems(tables: Tables) -> DataFrame:
     """Receipts whose total disagrees with their lines; segments use one and margins the other."""
     per_receipt = summarise(
@@ -51,15 +70,14 @@ def receipt_problems(tables: Tables) -> DataFrame:
 
 def price_coverage(tables: Tables) -> DataFrame:
     """Per store, the paid value that the history loses to missing prices or counts repeatedly."""
-    keys = ["transaction_store_id", "sku_id"]
     sold = summarise(
         tables.receipt_lines.join(tables.receipts, "transaction_id"),
-        keys,
+        PRICE_KEY,
         lines="count(*)",
         paid=money(f"sum({cents('sku_summ_paid')})"),
     )
     return summarise(
-        sold.join(price_totals(tables.store_prices), keys, "left"),
+        sold.join(price_totals(tables.store_prices), PRICE_KEY, "left"),
         ["transaction_store_id"],
         line_count="sum(lines)",
         unpriced_lines="sum(IF(price_rows IS NULL, lines, 0))",
@@ -70,6 +88,45 @@ def price_coverage(tables: Tables) -> DataFrame:
     )
 
 
+def price_problems(store_prices: DataFrame, max_deviation_percent: int) -> DataFrame:
+    """Prices that mislead cross-sell offers, which go to the largest or an unknown margin.
+
+    One row per store and SKU with the first ``problem`` that applies: ``'missing_price'``,
+    ``'conflicting_prices'``, ``'below_cost'``, or ``'far_from_chain'`` if the shelf price strays
+    from the mean of the SKU's positive shelf prices by more than the given percentage.
+    """
+    listed = project(
+        store_prices.where("sku_id IS NOT NULL"),
+        *PRICE_KEY,
+        cost=cents("sku_purchase_price"),
+        retail=cents("sku_retail_price"),
+    )
+    shelf = summarise(
+        listed,
+        PRICE_KEY,
+        price_rows="count(*)",
+        is_missing="bool_or(cost IS NULL OR retail IS NULL)",
+        conflicts="min(cost) != max(cost) OR min(retail) != max(retail)",
+        cost="max(cost)",
+        retail="max(retail)",
+    )
+    chain = summarise(listed.where("retail > 0"), ["sku_id"], total="sum(retail)", n="count(*)")
+    deviation = product(100, f"abs({product('retail', 'n')} - total)")
+    return project(
+        lookup(shelf, chain, ["sku_id"], "left"),
+        *PRICE_KEY,
+        problem=f"""CASE
+            WHEN is_missing THEN 'missing_price'
+            WHEN conflicts THEN 'conflicting_prices'
+            WHEN retail < cost THEN 'below_cost'
+            WHEN {deviation} > {product(max_deviation_percent, "total")} THEN 'far_from_chain'
+        END""",
+        price_rows="price_rows",
+        highest_retail_price=money("retail"),
+        chain_retail_price=ratio("total", "100 * n"),
+    ).where("problem IS NOT NULL")
+
+
 def _fingerprint(rows: DataFrame, schema: TableSchema, count_distinct: bool) -> DataFrame:
     if count_distinct:
         rows = summarise(rows, list(schema.columns), copies="count(*)")

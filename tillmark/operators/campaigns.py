@@ -1,4 +1,4 @@
-"""Planning a campaign: tuning thresholds, explaining and replaying offers, and choosing whom to send."""
+"""Planning a campaign: tuning thresholds, explaining and replaying offers, choosing recipients."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -20,7 +20,7 @@ from tillmark.functions.exact import (
     rational,
     rounded_quotient,
 )
-from tillmark.functions.times import moment, within
+from tillmark.functions.times import within
 from tillmark.operators import group_offers
 from tillmark.operators.activity import activity, owned, visits
 from tillmark.operators.groups import groups as build_groups
@@ -143,12 +143,8 @@ def exclusion_reasons(tables: Tables, groups: DataFrame, limits: GroupLimits) ->
 def backtest(
     tables: Tables, target: SpendTarget, limits: GroupLimits, start: datetime, end: datetime
 ) -> DataFrame:
-    """Make average-receipt offers as of ``start``, and count who met them unprompted before ``end``."""
-    spark = tables.receipts.sparkSession
-    past = tables.replace(
-        receipts=tables.receipts.where(f"transaction_datetime < {moment(start)}"),
-        analysis_dates=spark.sql(f"SELECT {moment(start)} AS analysis_formation"),
-    )
+    """Make average-receipt offers as of ``start``, and count who met them unprompted by ``end``."""
+    past = tables.as_of(start)
     picks = group_offers.named_picks(build_groups(past), tables.sku_groups, limits)
     offers = stage(
         picks.join(spend_basis(past, target), "customer_id").select(
@@ -236,25 +232,3 @@ def select_within_budget(picks: DataFrame, budget_percent: Number) -> DataFrame:
         selection_rank="selection_rank",
         running_cost=money("running_cents"),
     )
-
-
-def control_group(picks: DataFrame, profile: DataFrame, percent: int, seed: int) -> DataFrame:
-    """Hold back exactly ``percent`` of the picks in every segment, rounded half up.
-
-    The draw is a hash of the seed and the customer, so it repeats whatever the order of the rows.
-    """
-    stratum = ["customer_segment"]
-    drawn = project(
-        picks.join(profile, "customer_id"),
-        *("customer_id", "group_id", "customer_segment"),
-        draw=f"xxhash64({seed:d}, customer_id)",
-    )
-    ranked = in_order(drawn, stratum, ["draw", "customer_id"]).running(
-        place=Running("sum", "1", stratum, Frame.THROUGH),
-        size=Running("sum", "1", stratum, Frame.ALL),
-    )
-    return project(
-        ranked.rows(),
-        *("customer_id", "group_id", "customer_segment"),
-        arm=f"IF(place <= (size * {percent:d} + 50) DIV 100, 'control', 'offer')",
-    )

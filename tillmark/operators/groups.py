@@ -15,16 +15,24 @@ offers compare them with thresholds exactly.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, project, stack, summarise
 from tillmark.functions.exact import cents, cost_sum, product, ratio
 from tillmark.functions.times import micros, moment
-from tillmark.operators.activity import owned, visits
+from tillmark.operators.activity import hot_customers, owned
 from tillmark.operators.margins import MARGIN, with_margin_window
-from tillmark.operators.purchases import PAIR, purchase_history, purchase_span, receipt_groups
-from tillmark.plans.ordered import Frame, Running, in_order_per_key
+from tillmark.operators.purchases import (
+    PAIR,
+    matched_lines,
+    priced_lines,
+    purchase_history,
+    purchase_span,
+    receipt_groups,
+)
+from tillmark.plans.ordered import Frame, Ordered, Running, hot_keys, in_order_per_key
 from tillmark.schemas import COST_TOTAL
 from tillmark.sources.tables import Tables
 from tillmark.terms import MarginWindow
@@ -43,16 +51,17 @@ GROUPS_COLUMNS = (
 # The measures of a mart row as (numerator, denominator).
 AFFINITY = ("purchases", "span_purchases")
 CHURN_RATE = (product("idle_micros", "purchases"), "span_micros")
-STABILITY = ("IF(gaps = 0, 1, gap_deviation)", f"IF(gaps = 0, 1, {product('span_micros', 'gaps')})")
+STABILITY = (
+    "IF(gaps = 0, 1, gap_deviation)",
+    f"IF(gaps = 0, 1, {product('span_micros', 'gaps')})",
+)
 DISCOUNT_SHARE = ("discounted_purchases", "purchases")
 
 _CUSTOMER = ("customer_id",)
 
-_HISTORY_AMOUNTS = {
+_MARGINS = {
     "margin": f"CAST({MARGIN} AS {COST_TOTAL})",
     "list_margin": f"CAST(group_summ - group_cost AS {COST_TOTAL})",
-    "list_cents": cents("group_summ"),
-    "paid_cents": cents("group_summ_paid"),
 }
 _MERGED_ENTRIES = {
     "purchases": "sum(purchases)",
@@ -71,7 +80,7 @@ _MERGED_ENTRIES = {
 def groups(
     tables: Tables, margin: MarginWindow = MarginWindow(), corrected: bool = False
 ) -> DataFrame:
-    """The groups mart, in a single pass over the receipt lines.
+    """The groups mart, straight from the receipt lines.
 
     The programme's formulas count lines as purchases and report the share paid as the "average
     discount". With ``corrected`` they count receipts, and report the share not paid.
@@ -95,7 +104,9 @@ def groups_from_marts(
         at=micros("transaction_datetime"),
         history_rows="1L",
         span_weight="1L",
-        **_HISTORY_AMOUNTS,
+        list_cents=cents("group_summ"),
+        paid_cents=cents("group_summ_paid"),
+        **_MARGINS,
     )
     # A period's bounds may be unpriced purchases, which the history lacks; they enter as markers.
     bounds = project(
@@ -110,27 +121,29 @@ def groups_from_marts(
         history_rows="0L",
         span_weight="0L",
     )
-    totals = _follow_timelines(stack([bought, bounds]), census=history)
-    return with_margin_window(_as_mart(totals, now, corrected=False), history, margin, now)
+    timelines = in_order_per_key(
+        stack([bought, bounds]),
+        _CUSTOMER,
+        ["at"],
+        hot=hot_keys(history, "customer_id"),
+        merge_ties=_merge_simultaneous,
+    )
+    mart = _as_mart(_follow(timelines), now, corrected=False)
+    return with_margin_window(mart, history, margin, now)
 
 
 def pair_totals(tables: Tables, corrected: bool = False) -> DataFrame:
     """The whole numbers behind the measures, for every pair of the periods mart."""
-    cards = owned(tables.cards)
-    rows = receipt_groups(tables.replace(cards=cards), priced_only=False)
-    rows = derive(rows, history_rows="IF(in_history, 1L, 0L)", span_weight="IF(in_history, 1L, 0L)")
-    if corrected:
-        place = "row_number() OVER (PARTITION BY transaction_id ORDER BY in_history DESC, group_id)"
-        rows = derive(
-            rows,
-            purchases="1L",
-            discounted_purchases="least(discounted_purchases, 1L)",
-            span_weight=f"IF({place} = 1, span_weight, 0L)",
-        )
-    timeline = derive(rows, at=micros("transaction_datetime"), **_HISTORY_AMOUNTS)
-    return _follow_timelines(
-        timeline.select(*PAIR, "at", *_MERGED_ENTRIES), census=visits(tables.receipts, cards)
+    lines = matched_lines(tables.replace(cards=owned(tables.cards)))
+    timelines = in_order_per_key(
+        priced_lines(lines, tables.store_prices, "left"),
+        _CUSTOMER,
+        ["at"],
+        hot=hot_customers(tables.receipts, tables.cards),
+        condense=partial(_entries_of_lines, corrected=corrected),
+        merge_ties=_merge_simultaneous,
     )
+    return _follow(timelines)
 
 
 def with_churn(mart: DataFrame, now: datetime | None) -> DataFrame:
@@ -139,16 +152,30 @@ def with_churn(mart: DataFrame, now: datetime | None) -> DataFrame:
     return derive(idle, group_churn_rate=ratio(*CHURN_RATE))
 
 
-def _follow_timelines(timeline: DataFrame, census: DataFrame) -> DataFrame:
-    ordered = in_order_per_key(
-        timeline,
-        _CUSTOMER,
-        ["at"],
-        census=census,
-        merge_ties=lambda entries: summarise(entries, [*PAIR, "at"], **_MERGED_ENTRIES),
-    )
+def _entries_of_lines(priced: DataFrame, corrected: bool) -> DataFrame:
+    """One timeline entry per receipt and group."""
+    counts = dict.fromkeys(["history_rows", "span_weight"], "IF(in_history, 1L, 0L)")
+    if corrected:
+        place = """row_number() OVER (
+            PARTITION BY customer_id, transaction_id ORDER BY in_history DESC, group_id)"""
+        counts |= {
+            "purchases": "1L",
+            "discounted_purchases": "least(discounted_purchases, 1L)",
+            "span_weight": f"IF(in_history AND {place} = 1, 1L, 0L)",
+        }
+    at = micros("transaction_datetime")
+    entries = derive(receipt_groups(priced), at=at, **counts, **_MARGINS)
+    return entries.select(*PAIR, "at", *_MERGED_ENTRIES)
+
+
+def _merge_simultaneous(entries: DataFrame) -> DataFrame:
+    return summarise(entries, [*PAIR, "at"], **_MERGED_ENTRIES)
+
+
+def _follow(timelines: Ordered) -> DataFrame:
+    """Annotate every entry with its place in time, then total the entries per pair."""
     dated_weight = "IF(at IS NULL, 0, span_weight)"
-    followed = ordered.running(
+    followed = timelines.running(
         weight_before=Running("sum", dated_weight, _CUSTOMER, Frame.SMALLER),
         weight_through=Running("sum", dated_weight, _CUSTOMER, Frame.THROUGH),
         previous_at=Running("max", "IF(history_rows > 0, at, NULL)", PAIR, Frame.PRECEDING),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillmark.functions.columns import project, summarise
+from tillmark.functions.columns import derive, project, stack, summarise
 from tillmark.functions.contacts import canonical_email, canonical_phone
 from tillmark.operators.segments import customer_profile
 from tillmark.plans.components import component_roots
@@ -12,6 +12,8 @@ from tillmark.sources.tables import Tables
 
 MAX_HOLDERS = 20
 
+_CONTACT = ["kind", "value"]
+
 
 def identity_clusters(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Every customer with the lowest id and the size of the cluster they are linked into.
@@ -20,14 +22,11 @@ def identity_clusters(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> D
     Each holder is linked to the value's lowest holder only, which connects the same clusters as
     linking every two of them.
     """
-    email = canonical_email("customer_primary_email")
-    phone = canonical_phone("customer_primary_phone")
-    contacts = project(
-        customers, "customer_id", f"stack(2, 'email', {email}, 'phone', {phone}) AS (kind, value)"
-    ).where("value != ''")
-    shared = summarise(contacts, ["kind", "value"], holders="count(*)", parent="min(customer_id)")
-    links = lookup(contacts, shared.where(f"holders BETWEEN 2 AND {max_holders:d}"), ["kind", "value"])
-    roots = component_roots(project(links.where("customer_id > parent"), "parent", node="customer_id"))
+    contacts = _contacts(customers, "customer_id")
+    shared = summarise(contacts, _CONTACT, holders="count(*)", parent="min(customer_id)")
+    links = lookup(contacts, shared.where(f"holders BETWEEN 2 AND {max_holders:d}"), _CONTACT)
+    edges = project(links.where("customer_id > parent"), "parent", node="customer_id")
+    roots = component_roots(edges)
     members = project(
         customers.join(project(roots, "parent", customer_id="node"), "customer_id", "left"),
         "customer_id",
@@ -43,7 +42,7 @@ def identity_clusters(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> D
 
 
 def merged_profile(tables: Tables) -> DataFrame:
-    """The customer mart with each cluster as one customer; cards of strangers count as ownerless."""
+    """The customer mart with each cluster as one customer; strangers' cards count as ownerless."""
     clusters = stage(identity_clusters(tables.personal_information))
     pooled = tables.cards.join(clusters, "customer_id", "left")
     profile = customer_profile(
@@ -58,3 +57,40 @@ def merged_profile(tables: Tables) -> DataFrame:
         "customer_segment",
         "customer_primary_store",
     )
+
+
+def repeated_signups(
+    signups: DataFrame, customers: DataFrame, max_holders: int = MAX_HOLDERS
+) -> DataFrame:
+    """The forms that would register somebody a second time, to be looked at before enrolment.
+
+    A form is listed if it shares an email address or a phone number with a customer or with a
+    lower-numbered form, and names the lowest of each. Placeholders match nobody.
+    """
+    forms = _contacts(signups, "form_id")
+    shared = summarise(
+        stack([forms, _contacts(customers, "customer_id")]),
+        _CONTACT,
+        holders="count(*)",
+        customer_id="min(customer_id)",
+        first_form="min(form_id)",
+    )
+    matches = derive(
+        lookup(forms, shared.where(f"holders BETWEEN 2 AND {max_holders:d}"), _CONTACT),
+        earlier_form="nullif(first_form, form_id)",
+    )
+    return summarise(
+        matches.where("customer_id IS NOT NULL OR earlier_form IS NOT NULL"),
+        ["form_id"],
+        customer_id="min(customer_id)",
+        earlier_form_id="min(earlier_form)",
+        matched_by="IF(count(*) > 1, 'both', min(kind))",
+    )
+
+
+def _contacts(people: DataFrame, id_column: str) -> DataFrame:
+    """One row per person and canonical, non-empty email address or phone number."""
+    email = canonical_email("customer_primary_email")
+    phone = canonical_phone("customer_primary_phone")
+    both = f"stack(2, 'email', {email}, 'phone', {phone}) AS (kind, value)"
+    return project(people, id_column, both).where("value != ''")

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from tillmark.functions.columns import derive, project, stack, summarise
 from tillmark.functions.exact import cents, money, product, ratio, ratio_is
 from tillmark.functions.times import MICROS_PER_DAY, micros_between, month_of
-from tillmark.operators.activity import activity, dated, owned, visits
+from tillmark.operators.activity import activity, dated, hot_customers, owned, visits
 from tillmark.operators.merges import ASSIGNS_OWNER
 from tillmark.operators.segments import MEDIUM_CHURN_UP_TO
 from tillmark.plans.joins import lookup
-from tillmark.plans.ordered import Frame, Running, in_order_per_key
+from tillmark.plans.ordered import Frame, Running, hot_keys, in_order_per_key
 from tillmark.sources.tables import Tables
 
 _CUSTOMER = ["customer_id"]
@@ -43,15 +43,14 @@ def churn_comebacks(tables: Tables) -> DataFrame:
     """The receipts that ended an absence long enough to put a customer in the high churn class."""
     time = "transaction_datetime"
     dated_visits = visits(dated(tables.receipts), owned(tables.cards))
-    # Of simultaneous receipts only the first can end an absence.
-    instants = summarise(
-        dated_visits,
-        [*_CUSTOMER, time],
-        transaction_id="min(transaction_id)",
-        receipts="count(*)",
+    timelines = in_order_per_key(
+        dated_visits.select("customer_id", time, "transaction_id"),
+        _CUSTOMER,
+        [time, "transaction_id"],
+        hot=hot_customers(tables.receipts, tables.cards),
     )
-    followed = in_order_per_key(instants, _CUSTOMER, [time], census=dated_visits).running(
-        earlier_receipts=Running("sum", "receipts", _CUSTOMER, Frame.PRECEDING),
+    followed = timelines.running(
+        earlier_receipts=Running("sum", "1", _CUSTOMER, Frame.PRECEDING),
         first_visit=Running("min", time, _CUSTOMER, Frame.PRECEDING),
         last_visit=Running("max", time, _CUSTOMER, Frame.PRECEDING),
     )
@@ -88,8 +87,9 @@ def spend_by_owner_at_time(tables: Tables, card_edits: DataFrame) -> DataFrame:
     spending = summarise(
         receipts, [*_CARD, "at"], receipts="count(*)", spent=f"sum({cents('transaction_summ')})"
     )
-    census = stack([receipts.where("was_edited").select(*_CARD), card_edits.select(*_CARD)])
-    timeline = in_order_per_key(stack([spending, transfers]), _CARD, ["at"], census).running(
+    entries = stack([receipts.where("was_edited").select(*_CARD), card_edits.select(*_CARD)])
+    hot = hot_keys(entries, "customer_card_id")
+    timeline = in_order_per_key(stack([spending, transfers]), _CARD, ["at"], hot).running(
         in_force=Running("max", "edit", _CARD, Frame.THROUGH)
     )
     credits = project(

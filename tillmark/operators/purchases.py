@@ -11,7 +11,6 @@ from tillmark.functions.exact import cents, cost_sum, money, ratio
 from tillmark.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between
 from tillmark.operators.activity import visits
 from tillmark.plans.joins import lookup
-from tillmark.schemas import MONEY_TOTAL
 from tillmark.sources.tables import Tables
 
 PAIR = ("customer_id", "group_id")
@@ -87,37 +86,41 @@ def price_totals(store_prices: DataFrame) -> DataFrame:
         store_prices,
         ["transaction_store_id", "sku_id"],
         price_rows="count(*)",
-        summed_cost=f"CAST(sum(sku_purchase_price) AS {MONEY_TOTAL})",
+        summed_cost=money(f"sum({cents('sku_purchase_price')})"),
     )
 
 
-def receipt_groups(tables: Tables, priced_only: bool = True) -> DataFrame:
+def priced_lines(lines: DataFrame, store_prices: DataFrame, how: str = "inner") -> DataFrame:
+    """Matched lines with their ``price_totals``; a left join keeps the unpriced ones."""
+    return lookup(lines, price_totals(store_prices), ["transaction_store_id", "sku_id"], how)
+
+
+def receipt_groups(priced: DataFrame, *receipt_columns: str) -> DataFrame:
     """One row per receipt and product group: the history's sums, line counts and discounts.
 
-    Unless ``priced_only``, unpriced lines take part in the counts, and ``in_history`` tells whether
-    the row has a priced line at all.
+    Unpriced lines take part only in the counts and discounts; ``in_history`` tells whether the row
+    has a priced line at all. ``receipt_columns`` are kept besides the customer and the time.
     """
-    lines = lookup(
-        _with_cents(matched_lines(tables)),
-        price_totals(tables.store_prices),
-        ["transaction_store_id", "sku_id"],
-        "inner" if priced_only else "left",
-    )
-    receipt = ["transaction_id", "customer_id", "transaction_datetime", "transaction_store_id"]
-    return summarise(
-        lines,
-        [*receipt, "group_id"],
+    totals = summarise(
+        _with_cents(priced),
+        ["transaction_id", "customer_id", "transaction_datetime", *receipt_columns, "group_id"],
         group_cost=cost_sum("summed_cost * sku_amount"),
-        group_summ=money("sum(price_rows * list_cents)"),
-        group_summ_paid=money(f"sum(price_rows * {cents('sku_summ_paid')})"),
+        list_cents="sum(price_rows * list_cents)",
+        paid_cents=f"sum(price_rows * {cents('sku_summ_paid')})",
         in_history="count(price_rows) > 0",
         **_LINE_TOTALS,
     )
+    return derive(totals, group_summ=money("list_cents"), group_summ_paid=money("paid_cents"))
 
 
 def purchase_history(tables: Tables) -> DataFrame:
     """The purchase history mart: cost, list value and paid value per receipt and group."""
-    return receipt_groups(tables).select(*HISTORY_COLUMNS)
+    return history_of_lines(matched_lines(tables), tables.store_prices)
+
+
+def history_of_lines(lines: DataFrame, store_prices: DataFrame) -> DataFrame:
+    """The purchase history from matched lines."""
+    return receipt_groups(priced_lines(lines, store_prices)).select(*HISTORY_COLUMNS)
 
 
 def periods(tables: Tables) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, project, stack, summarise
-from tillmark.operators.conform import per_table
+from tillmark.operators.conform import RECORD_COLUMNS, per_table
 from tillmark.plans.joins import lookup
 from tillmark.schemas import BASE_TABLES, TableSchema
+from tillmark.session import stage
 from tillmark.sources.tables import Tables
 
 REJECT_COLUMNS = ("record_id", "delivery_id", "table_name", "line_no", "reason", "record_text")
@@ -16,10 +17,13 @@ _KEYED = [schema for schema in BASE_TABLES.values() if schema.primary_key]
 # Keys of all tables travel together as (domain, key), the domain being the table's number.
 _DOMAINS = {schema.name: number for number, schema in enumerate(_KEYED)}
 _KEY = ["domain", "key"]
+_DELIVERED_KEY = [*_KEY, "delivery_id"]
 
 
-def with_reasons(typed: DataFrame, stored: Tables, tables: Iterable[str] = BASE_TABLES) -> DataFrame:
-    """Add ``reason``: the first fault for which a typed record would stop a load, or null.
+def faulty_records(
+    typed: DataFrame, stored: Tables, tables: Iterable[str] = BASE_TABLES
+) -> DataFrame:
+    """The typed records that would stop a load, each with the first ``reason`` that applies.
 
     After a bad status come ``'missing_value'``, ``'duplicate_key'`` (the key is stored or in an
     earlier well-formed record) and ``'unknown_reference'`` (the parent is neither stored nor in the
@@ -29,24 +33,26 @@ def with_reasons(typed: DataFrame, stored: Tables, tables: Iterable[str] = BASE_
     lacks_value = per_table(
         {s.name: " OR ".join([*(f"{c} IS NULL" for c in s.required), "false"]) for s in schemas}
     )
-    if any(schema.primary_key or schema.parents for schema in schemas):
-        typed = typed.join(_key_faults(typed, stored, schemas), "record_id", "left")
-    else:
-        typed = derive(typed, repeats_key="CAST(NULL AS boolean)")
-    return derive(
+    judged = derive(
         typed,
-        reason=f"""CASE
-            WHEN status != 'ok' THEN status
-            WHEN {lacks_value} THEN 'missing_value'
-            WHEN repeats_key THEN 'duplicate_key'
-            WHEN NOT repeats_key THEN 'unknown_reference'
-        END""",
-    ).drop("repeats_key")
+        reason=f"CASE WHEN status != 'ok' THEN status WHEN {lacks_value} THEN 'missing_value' END",
+    )
+    if not any(schema.primary_key or schema.parents for schema in schemas):
+        return rejects(judged)
+    # Faulty keys are rare, so once Spark knows their size it need not shuffle the records.
+    faulty_keys = stage(_faulty_keys(_mentions(typed, schemas), stored, schemas))
+    suspects = _mentions(judged.where("reason IS NULL"), schemas).join(faulty_keys, _DELIVERED_KEY)
+    key_faults = summarise(
+        suspects.where("IF(defines, is_stored OR record_id > first_record, is_unknown)"),
+        RECORD_COLUMNS,
+        reason="IF(bool_or(defines), 'duplicate_key', 'unknown_reference')",
+    )
+    return rejects(judged).unionByName(key_faults)
 
 
-def rejects(checked: DataFrame) -> DataFrame:
-    """The faulty records of ``with_reasons``, as a sender needs them to repair a file."""
-    return checked.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
+def rejects(judged: DataFrame) -> DataFrame:
+    """The records with a ``reason``, as a sender needs them to repair a file."""
+    return judged.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
 
 
 def constraint_violations(tables: Tables) -> DataFrame:
@@ -60,29 +66,25 @@ def constraint_violations(tables: Tables) -> DataFrame:
     return stack(reports)
 
 
-def _key_faults(typed: DataFrame, stored: Tables, schemas: list[TableSchema]) -> DataFrame:
-    """The records that repeat a key (``repeats_key``) or else name an unknown parent."""
-    mentions = _mentions(typed, schemas)
-    per_delivery = summarise(
-        mentions, [*_KEY, "delivery_id"], delivered_in="min(IF(defines, record_id, NULL))"
-    )
-    per_key = summarise(mentions, _KEY, first_record="min(IF(defines, record_id, NULL))")
+def _faulty_keys(mentions: DataFrame, stored: Tables, schemas: list[TableSchema]) -> DataFrame:
+    """Per delivery, the keys that it repeats, and those that it refers to but nobody has."""
+    defining_record = "IF(defines, record_id, NULL)"
+    per_key = summarise(mentions, _KEY, first_record=f"min({defining_record})")
+    per_delivery = summarise(mentions, _DELIVERED_KEY, last_record=f"max({defining_record})")
     involved = {name for s in schemas for name in (s.name, *s.parents.values())}
     stored_keys = stack(
-        project(stored[s.name], domain=str(_DOMAINS[s.name]), key=s.primary_key, is_stored="true")
+        project(stored[s.name], domain=str(_DOMAINS[s.name]), key=s.primary_key, found="true")
         for s in _KEYED
         if s.name in involved
     )
     # Deliveries are small beside the tables, so stored keys are filtered by them, not the reverse.
-    stored_keys = stored_keys.join(per_key, _KEY, "left_semi")
-    judged = lookup(mentions, per_key.join(stored_keys, _KEY, "left"), _KEY)
-    judged = lookup(judged, per_delivery, [*_KEY, "delivery_id"])
-    faulty = judged.where(
-        """IF(defines,
-            is_stored IS NOT NULL OR record_id > first_record,
-            is_stored IS NULL AND delivered_in IS NULL)"""
-    )
-    return summarise(faulty, ["record_id"], repeats_key="bool_or(defines)")
+    stored_keys = stored_keys.join(per_key.select(*_KEY), _KEY)
+    return project(
+        lookup(per_delivery, per_key.join(stored_keys, _KEY, "left"), _KEY),
+        *(*_DELIVERED_KEY, "first_record", "last_record"),
+        is_stored="found IS NOT NULL",
+        is_unknown="found IS NULL AND last_record IS NULL",
+    ).where("is_unknown OR last_record > first_record OR (is_stored AND last_record IS NOT NULL)")
 
 
 def _mentions(typed: DataFrame, schemas: list[TableSchema]) -> DataFrame:
@@ -98,15 +100,14 @@ def _mentions(typed: DataFrame, schemas: list[TableSchema]) -> DataFrame:
             )
             mentioned[schema.name] = f"array({', '.join(structs)})"
     well_formed = typed.where("status = 'ok'")
-    mentions = project(well_formed, "record_id", "delivery_id", f"inline({per_table(mentioned)})")
+    mentions = project(well_formed, *RECORD_COLUMNS, f"inline({per_table(mentioned)})")
     return mentions.where("key IS NOT NULL")
 
 
 def _key_violations(tables: Tables, parent: TableSchema) -> DataFrame:
     """The constraints on one primary key and on all columns that refer to it, in one shuffle."""
     key = parent.primary_key
-    children = [s.name for s in BASE_TABLES.values() if s.parents.get(key) == parent.name]
-    names = [parent.name, *children]
+    names = [parent.name, *parent.children]
     values = stack(project(tables[name], key, origin=str(n)) for n, name in enumerate(names))
     uses = summarise(
         values, [key], **{f"in_{name}": f"count_if(origin = {n})" for n, name in enumerate(names)}
@@ -116,7 +117,7 @@ def _key_violations(tables: Tables, parent: TableSchema) -> DataFrame:
         (parent.name, key, "primary_key"): f"sum(IF({key} IS NULL, 0, greatest({own} - 1, 0)))",
         (parent.name, key, "not_null"): f"sum(IF({key} IS NULL, {own}, 0))",
     }
-    for child in children:
+    for child in parent.children:
         counts[child, key, "foreign_key"] = f"sum(IF({key} IS NULL OR {own} > 0, 0, in_{child}))"
     return _report(uses, counts)
 

@@ -12,6 +12,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     match_nulls: bool = False,
+    where: str = "true",
 ) -> DataFrame:
     """Join rows to a summary on equal keys, in a shape whose hot keys Spark can split.
 
@@ -19,15 +20,32 @@ def lookup(
     summary that was grouped by the join keys is not shuffled again, which silently turns the split
     off. Null-safe equality hashes differently from grouping, so it turns the split back on, and it
     costs nothing when the summary proves small enough for Spark to broadcast.
+    ``where`` is a further condition for a match.
     """
     if not match_nulls:
         summary = summary.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     aliases = {key: f"_lookup_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    joined = rows.join(summary.withColumnsRenamed(aliases), F.expr(condition), how)
+    same_key = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
+    condition = F.expr(f"{same_key} AND ({where})")
+    joined = rows.join(summary.withColumnsRenamed(aliases), condition, how)
     return joined.drop(*aliases.values())
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``; null equals null."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi", match_nulls=True)
+
+
+def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``; null equals null."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti", match_nulls=True)
+
+
+def from_lowest(rows: DataFrame, column: str, others: DataFrame, value: str = "") -> DataFrame:
+    """The rows whose id or date is not below the lowest in ``others``, or the lowest ``value``.
+
+    The bound is a literal, so Parquet skips the older part of a table that grew in arrival order,
+    and a micro-batch pays for how late its rows are instead of for the whole history.
+    """
+    lowest = others.selectExpr(f"min({value or column})").first()[0]
+    return rows.where(F.col(column) >= F.lit(lowest))

@@ -22,10 +22,9 @@ SLICE = "_slice"
 
 # Session setting: the number of rows from which one key is spread over several tasks.
 HOT_KEY_ROWS = "spark.tillmark.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 25_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 
-# A key outside this many largest holds under a ten-thousandth of the rows, which one task can take.
-_MAX_HOT_KEYS = 10_000
+Step = Callable[[DataFrame], DataFrame]
 
 
 class Frame(Enum):
@@ -52,6 +51,7 @@ class Running:
     frame: Frame
 
     def combine(self, *parts: str) -> str:
+        """The measure over the union of disjoint parts, given its value in each."""
         if self.fold == "sum":
             return " + ".join(f"coalesce({part}, 0)" for part in parts)
         if len(parts) == 1:
@@ -71,8 +71,8 @@ class Ordered:
     whole: DataFrame | None = None
     sliced: DataFrame | None = None
 
-    def map(self, step: Callable[[DataFrame], DataFrame]) -> Ordered:
-        """Apply a step that treats every key on its own, such as a projection or an aggregation."""
+    def map(self, step: Step) -> Ordered:
+        """Apply a projection, aggregation or other step that treats every key on its own."""
         return replace(
             self,
             whole=None if self.whole is None else step(self.whole),
@@ -88,6 +88,7 @@ class Ordered:
         )
 
     def rows(self) -> DataFrame:
+        """The rows of all keys."""
         return stack(part.drop(SLICE) for part in (self.whole, self.sliced) if part is not None)
 
     def _run_whole(self, measures: dict[str, Running]) -> DataFrame:
@@ -112,42 +113,51 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     return Ordered(order, sliced=_cut(rows, [*keys, *order]))
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def in_order_per_key(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    census: DataFrame | None = None,
-    merge_ties: Callable[[DataFrame], DataFrame] | None = None,
+    hot: Sequence[int] | None = None,
+    condense: Step = _unchanged,
+    merge_ties: Step = _unchanged,
 ) -> Ordered:
     """Prepare rows that form many sequences, slicing only those of hot keys.
 
-    The first key must be a non-null id. ``census`` is a cheaper frame in which that id is about as
-    frequent as in ``rows``. Rows that tie in the order share a slice; if there can be many,
-    ``merge_ties`` must aggregate them.
+    The first key must be a non-null id. ``hot`` lists its hot values, for callers that can find
+    them more cheaply than from ``rows``. ``condense`` is an aggregation within keys that comes
+    first; it shares its shuffle with the windows. Rows that tie in the order share a slice, so if
+    there can be many, ``merge_ties`` must aggregate them.
     """
-    hot = hot_keys(rows if census is None else census, keys[0])
+    hot = hot_keys(rows, keys[0]) if hot is None else hot
     if not hot:
-        return Ordered(order, whole=rows)
-    rows = stage(rows)
+        return Ordered(order, whole=condense(rows.repartition(*keys)))
     is_hot = f"{keys[0]} IN ({', '.join(map(str, hot))})"
-    crowded = rows.where(is_hot)
-    if merge_ties:
-        crowded = merge_ties(crowded)
-    return Ordered(order, rows.where(f"NOT {is_hot}"), _cut(crowded, [*keys, *order]))
+    return Ordered(
+        order,
+        whole=condense(rows.where(f"NOT {is_hot}").repartition(*keys)),
+        sliced=_cut(merge_ties(condense(rows.where(is_hot))), [*keys, *order]),
+    )
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """The non-null ids that occur too often for one task."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    counts = rows.where(f"{key} IS NOT NULL").groupBy(key).count().where(f"count >= {limit}")
-    largest = counts.orderBy("count", ascending=False).limit(_MAX_HOT_KEYS)
-    return [row[key] for row in largest.collect()]
+def hot_keys(rows: DataFrame, key: str, weight: str = "1") -> list[int]:
+    """The non-null ids with too many rows for one task; each row stands for ``weight`` rows.
+
+    With w tasks only the 2w largest ids can hold half a task's fair share, which bounds the list.
+    """
+    spark = rows.sparkSession
+    too_many = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    sizes = summarise(rows.where(f"{key} IS NOT NULL"), [key], size=f"sum({weight})")
+    largest = sizes.where(f"size >= {too_many}").orderBy("size", ascending=False)
+    return [row[key] for row in largest.take(2 * shuffle_width(spark))]
 
 
 def _cut(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number the range partitions of the rows. Staging fixes the sampled cuts for all readers."""
-    ranged = rows.repartitionByRange(2 * shuffle_width(rows.sparkSession), *order)
-    return stage(derive(ranged, **{SLICE: "spark_partition_id()"}))
+    return stage(derive(rows.repartitionByRange(*order), **{SLICE: "spark_partition_id()"}))
 
 
 def _window(measure: Running, order: Sequence[str]) -> str:

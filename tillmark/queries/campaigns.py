@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.jobs.marts import CORRECTED_GROUPS, GROUPS, PROFILE, rebuild_marts
 from tillmark.jobs.offers import assign_arms, write_contact_list
-from tillmark.operators import campaigns, group_offers
+from tillmark.operators import campaigns, experiments, group_offers
 from tillmark.operators.allocation import allocate_coupons
 from tillmark.operators.cross_sell import cross_sell_offers
 from tillmark.queries.standard import (
@@ -80,6 +80,17 @@ def campaign_control_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_arms(warehouse, GROUP_LIMITS, CONTROL_PERCENT, CONTROL_SEED)
 
 
+def campaign_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the arms as of the start of the last quarter, and compare their spend in it.
+
+    No offer was sent then, so this shows how large an effect must be to stand out from chance.
+    """
+    warehouse, tables = scratch_warehouse(spark), open_tables(spark, data_dir)
+    rebuild_marts(warehouse, [PROFILE, GROUPS], tables=tables.as_of(QUARTER_START))
+    arms = assign_arms(warehouse, GROUP_LIMITS, CONTROL_PERCENT, CONTROL_SEED)
+    return experiments.campaign_effect(arms, tables, QUARTER_START, QUARTER_END)
+
+
 def capped_offer_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group offers when each group has coupons for only 3 percent of the customers."""
     _, marts = stored_marts(spark, data_dir, GROUPS)

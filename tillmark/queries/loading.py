@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.columns import project
 from tillmark.jobs import backup, loading, maintenance
-from tillmark.operators import audits, validation
+from tillmark.operators import audits, identity, validation
 from tillmark.operators.conform import conform, conformance_report, typed_rows
 from tillmark.operators.merges import PRICE_KEY
 from tillmark.queries.standard import (
@@ -12,18 +12,19 @@ from tillmark.queries.standard import (
     open_input,
     open_tables,
     scratch_warehouse,
-    stored_copy,
+    stored_tables,
 )
 from tillmark.schemas import BASE_TABLES
 from tillmark.session import scratch_folder, stage
 from tillmark.sources.delimited import read_export
 from tillmark.sources.tables import Tables
 
+MAX_PRICE_DEVIATION_PERCENT = 25
+
 
 def analysis_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The "now" of the analysis: the earliest recorded analysis time."""
-    stamps = open_tables(spark, data_dir).analysis_dates
-    return stamps.selectExpr("min(analysis_formation) AS analysis_formation")
+    """The "now" of the analysis, and how many receipts are later than that or undated."""
+    return audits.analysis_coverage(open_tables(spark, data_dir))
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts table after appending every faultless delivered receipts file."""
-    warehouse = stored_copy(spark, data_dir, "receipts", "cards")
+    warehouse = stored_tables(spark, data_dir, copied=["receipts"])
     records = open_input(spark, data_dir, "import_records")
     loading.import_deliveries(warehouse, records, CSV_SEPARATOR, ["receipts"])
     return warehouse.read("receipts")
@@ -59,9 +60,10 @@ def import_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every faultless delivery into all base tables, and give control figures per table."""
-    warehouse = stored_copy(spark, data_dir, *BASE_TABLES)
+    warehouse = stored_tables(spark, data_dir, copied=list(BASE_TABLES))
     before = warehouse.snapshot()
-    loading.import_deliveries(warehouse, open_input(spark, data_dir, "import_records"), CSV_SEPARATOR)
+    records = open_input(spark, data_dir, "import_records")
+    loading.import_deliveries(warehouse, records, CSV_SEPARATOR)
     return loading.load_report(before, warehouse.snapshot())
 
 
@@ -82,13 +84,19 @@ def export_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_with_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrol the signups under consecutive new customer ids, each with one new card."""
-    warehouse = stored_copy(spark, data_dir, "personal_information", "cards")
+    warehouse = stored_tables(spark, data_dir, copied=["personal_information", "cards"])
     return maintenance.enrol_customers(warehouse, open_input(spark, data_dir, "signups"))
 
 
+def repeated_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signups whose email address or phone number a customer or an earlier form has too."""
+    customers = open_tables(spark, data_dir).personal_information
+    return identity.repeated_signups(open_input(spark, data_dir, "signups"), customers)
+
+
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers after merging the delivered customer records, with what happened to each."""
-    warehouse = stored_copy(spark, data_dir, "personal_information")
+    warehouse = stored_tables(spark, data_dir, copied=["personal_information"])
     records = open_input(spark, data_dir, "import_records")
     changes = maintenance.upsert_customers(warehouse, records, CSV_SEPARATOR)
     merged = warehouse.read("personal_information")
@@ -97,7 +105,7 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_list_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store prices after merging the delivered price lists, with what happened to each row."""
-    warehouse = stored_copy(spark, data_dir, "store_prices", "product_grid")
+    warehouse = stored_tables(spark, data_dir, copied=["store_prices"])
     records = open_input(spark, data_dir, "import_records")
     changes = maintenance.upsert_prices(warehouse, records, CSV_SEPARATOR)
     return _with_change_kind(warehouse.read("store_prices"), changes, PRICE_KEY, otherwise="kept")
@@ -105,7 +113,7 @@ def price_list_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_edits_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards after applying the administrators' edits, with the edit that decided each."""
-    warehouse = stored_copy(spark, data_dir, "cards")
+    warehouse = stored_tables(spark, data_dir, copied=["cards"])
     edits = open_input(spark, data_dir, "card_edits")
     maintenance.merge_card_edits(warehouse, edits, open_tables(spark, data_dir))
     deciding = warehouse.read(maintenance.DECIDING_CARD_EDITS)
@@ -123,6 +131,12 @@ def price_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.price_coverage(open_tables(spark, data_dir))
 
 
+def price_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store prices that are missing, conflicting, below cost or far from the chain's."""
+    prices = open_tables(spark, data_dir).store_prices
+    return audits.price_problems(prices, MAX_PRICE_DEVIATION_PERCENT)
+
+
 def _with_change_kind(
     table: DataFrame, changes: DataFrame, keys: list[str], otherwise: str
 ) -> DataFrame:

@@ -13,10 +13,9 @@ from tillmark.queries.standard import (
     CSV_SEPARATOR,
     open_input,
     open_tables,
-    stored_copy,
     stored_marts,
+    stored_tables,
 )
-from tillmark.schemas import BASE_TABLES
 from tillmark.terms import MarginWindow
 
 LAST_DAYS = MarginWindow("last_days", 90)
@@ -52,7 +51,7 @@ def materialize_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_group_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups mart after merging the deliveries into the three group marts in two batches."""
-    warehouse = stored_copy(spark, data_dir, *BASE_TABLES)
+    warehouse = stored_tables(spark, data_dir)
     records = open_input(spark, data_dir, "import_records")
     refresh.refresh_marts(warehouse, records, CSV_SEPARATOR, marts.GROUP_MARTS, batches=2)
     return marts.read_mart(warehouse.snapshot(), marts.GROUPS)
@@ -60,7 +59,7 @@ def refresh_group_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who are new, or change segment or store, when the deliveries are merged."""
-    warehouse = stored_copy(spark, data_dir, *BASE_TABLES)
+    warehouse = stored_tables(spark, data_dir)
     records = open_input(spark, data_dir, "import_records")
     refresh.refresh_marts(warehouse, records, CSV_SEPARATOR, [marts.PROFILE])
     return warehouse.read(refresh.PROFILE_CHANGES)

@@ -1,6 +1,6 @@
 -- Churn classes by the time since the last visit over the time per visit.
 WITH away AS (
-    SELECT *, (epoch_us((FROM analysis_date)) - epoch_us(last_visit))::HUGEINT AS idle
+    SELECT *, (epoch_us((FROM analysis_time)) - epoch_us(last_visit))::HUGEINT AS idle
     FROM customer_totals
     WHERE customer_id IS NOT NULL
 )

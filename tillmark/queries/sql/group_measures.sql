@@ -24,7 +24,7 @@ WITH counted AS (
 )
 SELECT
     *,
-    (epoch_us((FROM analysis_date)) - epoch_us(latest))::HUGEINT * n AS overdue,
+    (epoch_us((FROM analysis_time)) - epoch_us(latest))::HUGEINT * n AS overdue,
     n / nullif(around, 0) AS group_affinity_index,
     deviation / deviation_unit AS group_stability_index
 FROM totalled

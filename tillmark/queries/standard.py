@@ -1,10 +1,11 @@
 """The standard campaign, and the set-up that the ready-made runs share."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.jobs.loading import create_tables
+from tillmark.jobs.loading import create_tables, link_tables
 from tillmark.jobs.marts import rebuild_marts
 from tillmark.session import scratch_folder, tune
 from tillmark.sources.tables import Tables, read_parquet
@@ -41,21 +42,25 @@ CSV_SEPARATOR = ","
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The base tables of an input folder."""
     return Tables.from_folder(tune(spark), data_dir)
 
 
 def open_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the raw inputs: delivered records, signups or card edits."""
     return read_parquet(tune(spark), data_dir, table)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse that lasts as long as the Spark application."""
     return Warehouse(tune(spark), scratch_folder(spark))
 
 
-def stored_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A scratch warehouse with copies of some base tables, since the inputs are never changed."""
+def stored_tables(spark: SparkSession, data_dir: str, copied: Sequence[str] = ()) -> Warehouse:
+    """A scratch warehouse with copies of some base tables and links to the others."""
     warehouse = scratch_warehouse(spark)
-    create_tables(warehouse, open_tables(spark, data_dir), names)
+    create_tables(warehouse, open_tables(spark, data_dir), copied)
+    link_tables(warehouse, data_dir)
     return warehouse
 
 

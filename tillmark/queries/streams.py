@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.jobs.marts import HISTORY, PERIODS, read_mart
+from tillmark.operators.purchases import PERIODS_COLUMNS
 from tillmark.queries.standard import (
     CSV_SEPARATOR,
     QUARTER_END,
@@ -10,9 +10,10 @@ from tillmark.queries.standard import (
     open_tables,
     scratch_warehouse,
 )
-from tillmark.sources import files
+from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming import customers, marts, proximity, receipts
-from tillmark.streaming.runner import read_stream
+from tillmark.streaming.catalog import start_stream
+from tillmark.streaming.runner import await_all
 from tillmark.terms import VisitTarget
 
 QUARTER_GOAL = VisitTarget(QUARTER_START, QUARTER_END, add=1)
@@ -20,75 +21,55 @@ QUARTER_GOAL = VisitTarget(QUARTER_START, QUARTER_END, add=1)
 
 def stream_import_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new receipt among the delivered records, once, with the number of times it was sent."""
-    warehouse, tables = scratch_warehouse(spark), open_tables(spark, data_dir)
-    records = _stream(spark, data_dir, "import_records")
-    for query in receipts.import_receipts(warehouse, records, tables.receipts, CSV_SEPARATOR):
-        query.awaitTermination()
-    return warehouse.read(receipts.NEW_RECEIPTS)
+    return _caught_up(receipts.NEW_RECEIPTS, scratch_warehouse(spark), data_dir)
 
 
 def stream_store_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's receipts, revenue and loyalty customers per day."""
-    warehouse, tables = scratch_warehouse(spark), open_tables(spark, data_dir)
-    arriving = _stream(spark, data_dir, "receipts")
-    receipts.store_daily_totals(warehouse, arriving, tables.cards).awaitTermination()
-    return warehouse.read(receipts.DAILY_TOTALS)
+    return _caught_up(receipts.DAILY_TOTALS, scratch_warehouse(spark), data_dir)
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's average receipt, visit frequency and churn rate."""
-    warehouse, tables = scratch_warehouse(spark), open_tables(spark, data_dir)
-    arriving = _stream(spark, data_dir, "receipts")
-    customers.customer_activity(warehouse, arriving, tables).awaitTermination()
-    return warehouse.read(customers.ACTIVITY).select(*customers.ACTIVITY_COLUMNS)
+    activity = _caught_up(customers.ACTIVITY, scratch_warehouse(spark), data_dir)
+    return activity.select(*customers.ACTIVITY_COLUMNS)
 
 
 def stream_primary_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's recent, top and primary store."""
-    warehouse, tables = scratch_warehouse(spark), open_tables(spark, data_dir)
-    arriving = _stream(spark, data_dir, "receipts")
-    customers.primary_stores(warehouse, arriving, tables.cards).awaitTermination()
-    return warehouse.read(customers.PRIMARY_STORES)
+    return _caught_up(customers.PRIMARY_STORES, scratch_warehouse(spark), data_dir)
 
 
 def stream_visit_goal_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's visits toward one more than usual in the last quarter."""
-    warehouse, tables = scratch_warehouse(spark), open_tables(spark, data_dir)
-    customers.set_visit_goals(warehouse, tables, QUARTER_GOAL)
-    arriving = _stream(spark, data_dir, "receipts")
-    customers.visit_goal_progress(warehouse, arriving, tables.cards).awaitTermination()
-    return warehouse.read(customers.GOAL_PROGRESS)
+    warehouse = scratch_warehouse(spark)
+    customers.set_visit_goals(warehouse, open_tables(spark, data_dir), QUARTER_GOAL)
+    return _caught_up(customers.GOAL_PROGRESS, warehouse, data_dir)
 
 
 def stream_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase history mart, from separate streams of receipts and lines."""
-    warehouse, tables = scratch_warehouse(spark), open_tables(spark, data_dir)
-    arriving, lines = (_stream(spark, data_dir, name) for name in ("receipts", "receipt_lines"))
-    marts.purchase_history(warehouse, arriving, lines, tables).awaitTermination()
-    return read_mart(warehouse.snapshot(), HISTORY)
+    return _caught_up(marts.HISTORY, scratch_warehouse(spark), data_dir)
 
 
 def stream_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods mart, from a stream of lines."""
-    warehouse, tables = scratch_warehouse(spark), open_tables(spark, data_dir)
-    marts.periods(warehouse, _stream(spark, data_dir, "receipt_lines"), tables).awaitTermination()
-    return read_mart(warehouse.snapshot(), PERIODS)
+    return _caught_up(marts.PERIODS, scratch_warehouse(spark), data_dir).select(*PERIODS_COLUMNS)
 
 
 def stream_card_misuse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts whose card was used at another store within the 15 minutes before."""
-    warehouse = scratch_warehouse(spark)
-    proximity.card_misuse_alerts(warehouse, _stream(spark, data_dir, "receipts")).awaitTermination()
-    return warehouse.read(proximity.MISUSE_ALERTS)
+    return _caught_up(proximity.MISUSE_ALERTS, scratch_warehouse(spark), data_dir)
 
 
 def stream_shopping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopping trips: a customer's receipts at one store with gaps of at most 30 minutes."""
-    warehouse, tables = scratch_warehouse(spark), open_tables(spark, data_dir)
-    arriving = _stream(spark, data_dir, "receipts")
-    proximity.shopping_trips(warehouse, arriving, tables.cards).awaitTermination()
-    return warehouse.read(proximity.SHOPPING_TRIPS)
+    trips = _caught_up(proximity.SHOPPING_TRIPS, scratch_warehouse(spark), data_dir)
+    return trips.drop(proximity.LAST_DAY)
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_stream(spark, table, files.join(data_dir, f"{table}.parquet"))
+def _caught_up(job: str, warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The table that a job keeps, once the job has read all that the input folder holds."""
+    static = open_tables(warehouse.spark, data_dir)
+    await_all(start_stream(job, warehouse, data_dir, static, separator=CSV_SEPARATOR))
+    return warehouse.read(job)

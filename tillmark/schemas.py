@@ -28,9 +28,16 @@ class TableSchema:
 
     @property
     def ddl(self) -> str:
+        """The columns as a Spark schema string."""
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
 
+    @property
+    def children(self) -> list[str]:
+        """The base tables with a foreign key to this one."""
+        return [name for name, other in BASE_TABLES.items() if self.name in other.parents.values()]
+
     def columns_of(self, kind: str) -> list[str]:
+        """The columns of one type."""
         return [column for column, declared in self.columns.items() if declared == kind]
 
 
@@ -141,6 +148,7 @@ ALL_TABLES = BASE_TABLES | RAW_INPUTS
 
 
 def base_table(name: str) -> TableSchema:
+    """The schema of a base table; raises ``ValueError`` for any other name."""
     if name not in BASE_TABLES:
         raise ValueError(f"Unknown table {name!r}; expected one of {', '.join(BASE_TABLES)}")
     return BASE_TABLES[name]

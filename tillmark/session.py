@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     # Split a skewed join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ids and amounts compress tenfold, so even a few megabytes of Parquet are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Streaming state grows with the customers, so it is kept off the heap and saved as changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +33,9 @@ _scratch_lock = threading.Lock()
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's default settings wherever the session has no value of its own."""
-    for key, value in DEFAULT_SETTINGS.items():
+    # A cluster may still be gaining executors, so it never gets fewer partitions than Spark's 200.
+    partitions = max(2 * spark.sparkContext.defaultParallelism, 1 if _is_local(spark) else 200)
+    for key, value in (DEFAULT_SETTINGS | {SHUFFLE_PARTITIONS: str(partitions)}).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -38,7 +43,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which one step's work should be spread."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
@@ -52,11 +57,15 @@ def scratch_folder(spark: SparkSession) -> str:
         return files.join(_scratch_roots[key], uuid.uuid4().hex)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_local(spark):
         raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return tempfile.gettempdir()
 

@@ -1,10 +1,12 @@
 """CSV and TSV files: lossless exports, and delivered files as raw records.
 
-Files are read as lines of text, because Spark's CSV reader skips the blank lines that stand for
-all-null rows, forgives stray quotes and cannot split a file that may hold quoted line breaks.
+Deliveries are read as lines of text. Spark's CSV reader would skip the blank lines that stand for
+all-null rows, could not tell a sender which line is at fault, and cannot share a file among tasks
+if it may hold quoted line breaks.
 """
 
 import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,9 @@ from tillmark.sources import files
 _EDITION = "edition-"
 _COMPLETE = "_COMPLETE"
 
+# An exported file with text columns is read back by one task, so its length is limited.
+_RECORDS_PER_FILE = 2_000_000
+
 
 def table_path(folder: str, table: str, file_format: str) -> str:
     """Where a table's file, or folder of files, lies in a delivery or a backup."""
@@ -46,19 +51,23 @@ def write_delimited(
     if len(rows.columns) == 1:
         _write_single_column(text, edition, separator)
     else:
-        text.write.partitionBy(*partition_by).csv(
-            edition,
-            sep=separator.replace("\\", "\\\\"),
-            header=True,
-            escape='"',
-            lineSep="\n",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+        writer = text.write.partitionBy(*partition_by)
+        writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(edition, **_dialect(separator))
     files.publish_text(spark, files.join(edition, _COMPLETE), "")
     return edition
 
 
+def _dialect(separator: str) -> dict:
+    return {
+        "sep": separator.replace("\\", "\\\\"),
+        "header": True,
+        "escape": '"',
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+
+
 def _write_single_column(text: DataFrame, folder: str, separator: str) -> None:
     """A null in a table's only column is a blank line, which the CSV writer would leave out."""
     (name,) = text.columns
@@ -92,11 +101,13 @@ def read_export(
     separator = separator_for(file_format, separator)
     path = current_files(spark, folder)
     if schema.columns_of(TEXT):
-        records = _numbered_records(spark, schema, [path], "0").where("line_no > 1")
-    else:
-        # Without text columns every line is a record, and only a header can equal the header.
-        lines = spark.read.text(path, lineSep="\n").toDF("record_text")
-        records = lines.where(f"record_text != {quoted(separator.join(schema.columns))}")
+        # By default the reader takes quoted empty text for null and drops quoted NUL characters.
+        lossless = {"nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}
+        options = _dialect(separator) | lossless
+        return spark.read.csv(path, schema.ddl, multiLine=True, mode="FAILFAST", **options)
+    # Without text columns every line is a record, and only a header can equal the header.
+    lines = spark.read.text(path, lineSep="\n").toDF("record_text")
+    records = lines.where(f"record_text != {quoted(separator.join(schema.columns))}")
     split = project(records, "record_text", raw=fields.split_record("record_text", separator))
     texts = {f"text_{i}": fields.field_text(f"get(raw, {i})") for i in range(len(schema.columns))}
     failure = f"raise_error(concat('Malformed {table} record: ', record_text))"
@@ -134,7 +145,7 @@ def read_delivery(
 
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """The raw records of all deliveries laid out as ``<inbox>/<number>/<table>.csv`` or ``.tsv``."""
+    """The raw records of deliveries laid out as ``<inbox>/<number>/<table>.csv`` or ``.tsv``."""
     layout = quoted(r"/(\d+)/\w+\.([ct]sv)(/[^/]+)?\z")
     delivery_id = f"regexp_extract(file_path, {layout}, 1)"
     file_format = f"upper(regexp_extract(file_path, {layout}, 2))"

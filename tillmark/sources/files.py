@@ -1,11 +1,16 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename a file onto an existing one, but a local file system replaces it.
+_publishing = threading.Lock()
+
 
 def join(folder: str, *names: str) -> str:
+    """A path or URI below a folder."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
@@ -14,6 +19,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its file system, so that it means the same to every later job."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
     system, location = _resolve(spark, pattern)
@@ -28,6 +39,7 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
@@ -36,17 +48,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all; never replace an existing one."""
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file that appears whole or not at all. Returns false if the path is taken."""
     system, location = _resolve(spark, path)
+    if system.exists(location):
+        return False
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    with _publishing:
+        if not system.exists(location) and system.rename(draft, location):
+            return True
+    if not system.exists(location):
+        raise OSError(f"Could not publish {path}")
+    return False
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -8,13 +8,19 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.functions.times import moment
 from tillmark.schemas import ALL_TABLES, base_table
 from tillmark.sources import files
 
 
+def parquet_path(folder: str, table: str) -> str:
+    """Where a table lies in a folder of Parquet tables, as one file or a folder of files."""
+    return files.join(folder, f"{table}.parquet")
+
+
 def read_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read ``<folder>/<table>.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(ALL_TABLES[table].ddl).parquet(files.join(folder, f"{table}.parquet"))
+    """Read one of a folder's Parquet tables with its declared schema."""
+    return spark.read.schema(ALL_TABLES[table].ddl).parquet(parquet_path(folder, table))
 
 
 class _Table:
@@ -44,6 +50,7 @@ class Tables:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Tables:
+        """The tables of a folder with a ``<table>.parquet`` for each."""
         return cls(lambda name: read_parquet(spark, folder, name))
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -53,6 +60,12 @@ class Tables:
         """The same tables, with some exchanged for other frames."""
         return Tables(lambda name: frames[name] if name in frames else self[name])
 
+    def as_of(self, now: datetime) -> Tables:
+        """The tables for replaying a past moment: only earlier receipts, and that analysis time."""
+        stamp = self.receipts.sparkSession.sql(f"SELECT {moment(now)} AS analysis_formation")
+        earlier = self.receipts.where(f"transaction_datetime < {moment(now)}")
+        return self.replace(receipts=earlier, analysis_dates=stamp)
+
     @cached_property
     def analysis_time(self) -> datetime | None:
         """The "now" of the analysis: the earliest recorded time, if there is any."""

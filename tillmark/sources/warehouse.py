@@ -1,9 +1,9 @@
 """A folder of Parquet tables that change together or not at all.
 
-Every write goes to a new folder. A numbered JSON file lists the folders that make up each table,
-and publishing the next such file is the commit. A job that stops half way therefore leaves no
-trace that readers can see, and a reader keeps its snapshot while a job runs. Nothing is ever
-deleted here; ``Warehouse.unused_folders`` tells a retention job what it may remove.
+A load touches eight tables and a rebuild four, and overwriting them in place would expose half a
+load to readers, or leave one behind after a stop. So every write goes to a new folder, a numbered
+JSON file lists the folders that make up each table, and publishing the next such file is the
+commit. Nothing is deleted here; ``Warehouse.unused_paths`` tells a retention job what may go.
 """
 
 from __future__ import annotations
@@ -11,23 +11,42 @@ from __future__ import annotations
 import copy
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.functions.columns import project, stack
+from tillmark.functions.columns import derive, project, stack, summarise
 from tillmark.plans.joins import lookup
 from tillmark.sources import files
 from tillmark.sources.tables import Tables
 
 _COMMITS = "_commits"
-_DELETED = "_deleted"
 
-# A table is rewritten in one piece once reading it has to resolve this many upserts.
-MAX_PENDING_UPSERTS = 12
+# Appended and upserted rows carry the number of their write. In an upsert, ``_live`` is true for
+# the new rows of a key and false for a key that is only deleted.
+_CHANGE_COLUMNS = "_write bigint, _live boolean"
+
+# From this many folders on, a table's appends and upserts are gathered into one.
+MAX_CHANGE_FOLDERS = 16
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class _Listing:
+    """Where a table's rows lie: a ``base`` folder, and the ``changes`` made since."""
+
+    columns: dict[str, str]
+    partition_by: list[str]
+    base: str
+    changes: list[str] = field(default_factory=list)
+    writes: int = 0
+    upsert_keys: list[str] = field(default_factory=list)
 
 
 class Snapshot:
@@ -36,12 +55,14 @@ class Snapshot:
     ``notes`` holds small facts that were committed with them, such as a stream's last batch.
     """
 
-    def __init__(self, spark: SparkSession, root: str, state: dict[str, Any]):
+    def __init__(
+        self, spark: SparkSession, root: str, tables: dict[str, _Listing], notes: dict[str, Any]
+    ):
         self.spark = spark
-        self.version: int = state["version"]
-        self.notes: dict[str, Any] = state["notes"]
+        self.notes = notes
         self._root = root
-        self._tables: dict[str, dict[str, Any]] = state["tables"]
+        self._tables = tables
+        self.tables_read: set[str] = set()
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -50,64 +71,70 @@ class Snapshot:
         return iter(self._tables)
 
     def read(self, name: str) -> DataFrame:
-        if name not in self:
-            raise KeyError(f"No table {name!r} in {self._root}")
-        return self._read(self._tables[name])
+        """A table's current rows."""
+        table = self._listing(name)
+        return _live_rows(table, self._not_displaced(table, [table.base, *table.changes]))
 
     def base_tables(self) -> Tables:
         """The base tables as they are now, whatever is written afterwards."""
-        state = {"version": self.version, "notes": self.notes, "tables": dict(self._tables)}
-        return Tables(Snapshot(self.spark, self._root, state).read)
+        frozen = copy.copy(self)
+        frozen._tables = dict(self._tables)
+        return Tables(frozen.read)
 
     def folders(self, names: Iterable[str]) -> list[str]:
-        """The folders that hold some tables, relative to the warehouse."""
-        return [part["folder"] for name in names for part in self._tables[name]["parts"]]
+        """The folders that hold some tables; those inside the warehouse are relative to it."""
+        listings = map(self._listing, names)
+        return [folder for table in listings for folder in (table.base, *table.changes)]
 
     def stamp(self, names: Iterable[str]) -> str:
         """A value that changes whenever one of the named tables is written."""
         return hashlib.sha256(" ".join(self.folders(names)).encode()).hexdigest()
 
-    def _read(self, table: dict[str, Any]) -> DataFrame:
-        """Every part's rows, less those whose key a later upsert has written or deleted."""
-        parts = table["parts"]
-        paths = [files.join(self._root, part["folder"]) for part in parts]
-        if not table["partition_by"] and not any(part["upsert"] for part in parts):
-            return self.spark.read.schema(table["schema"]).parquet(*paths)
-        live, later_keys = [], []
-        for part, path in reversed(list(zip(parts, paths))):
-            written = self.spark.read.schema(f"{table['schema']}, {_DELETED} boolean").parquet(path)
-            rows = written.where(f"{_DELETED} IS NULL") if part["upsert"] else written
-            if later_keys:
-                displaced = stack(later_keys).distinct()
-                rows = lookup(rows, displaced, table["keys"], "left_anti", match_nulls=True)
-            live.append(rows)
-            if part["upsert"]:
-                later_keys.append(written.select(*table["keys"]))
-        return stack(live).select(*table["columns"])
+    def _listing(self, name: str) -> _Listing:
+        if name not in self:
+            raise KeyError(f"No table {name!r} in {self._root}")
+        self.tables_read.add(name)
+        return self._tables[name]
+
+    def _scan(self, table: _Listing, folders: Sequence[str]) -> DataFrame:
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in table.columns.items())
+        reader = self.spark.read.schema(f"{columns}, {_CHANGE_COLUMNS}")
+        paths = [folder if ":" in folder else files.join(self._root, folder) for folder in folders]
+        return stack(map(reader.parquet, paths)) if table.partition_by else reader.parquet(*paths)
+
+    def _not_displaced(self, table: _Listing, folders: Sequence[str]) -> DataFrame:
+        """The rows of some folders, less those whose key a later upsert has written or deleted."""
+        rows = self._scan(table, folders)
+        if not table.upsert_keys:
+            return rows
+        upserts = self._scan(table, table.changes).where("_live IS NOT NULL")
+        last = summarise(upserts, table.upsert_keys, _last_write="max(_write)")
+        is_older = "coalesce(_write, 0) < _last_write"
+        return lookup(rows, last, table.upsert_keys, "left_anti", match_nulls=True, where=is_older)
 
 
 class Transaction(Snapshot):
     """Changes on top of a snapshot. Reads see them at once, and everyone else after the commit.
 
-    Every write returns the rows it was given, read back from where they now lie.
+    Every write returns the rows it was given, read back from where they now lie. Different tables
+    may be written side by side.
     """
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of a table."""
-        empty = {
-            "columns": rows.columns,
-            "schema": _ddl(rows),
-            "partition_by": list(partition_by),
-            "keys": [],
-            "parts": [],
-        }
-        return self._add_part(name, empty, rows, keys=[])
+        base = self._write(name, rows, partition_by)
+        self._tables[name] = _Listing(dict(rows.dtypes), list(partition_by), base)
+        return self.read(name)
+
+    def link(self, name: str, path: str, columns: dict[str, str]) -> None:
+        """Make existing Parquet files the content of a table. They are only ever read."""
+        self._tables[name] = _Listing(columns, [], files.full_uri(self.spark, path))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be."""
         if name not in self:
             return self.replace(name, rows)
-        return self._add_part(name, self._tables[name], self._aligned(name, rows), keys=[])
+        return self._add_change(name, self._aligned(name, rows))
 
     def upsert(
         self,
@@ -124,77 +151,111 @@ class Transaction(Snapshot):
         """
         if name not in self:
             return self.replace(name, rows, partition_by)
-        table = self._tables[name]
-        pending = sum(part["upsert"] for part in table["parts"])
-        if pending >= MAX_PENDING_UPSERTS or (pending and table["keys"] != list(keys)):
+        if self._tables[name].upsert_keys not in ([], list(keys)):
             self.compact(name)
-        change = self._aligned(name, rows)
+        change = derive(self._aligned(name, rows), _live="true")
         if delete is not None:
-            change = stack([change, project(delete, *keys, **{_DELETED: "true"})])
-        return self._add_part(name, self._tables[name], change, keys)
+            change = stack([change, project(delete, *keys, _live="false")])
+        return self._add_change(name, change, keys)
 
     def compact(self, name: str) -> DataFrame:
-        """Rewrite a table as a single folder."""
-        return self.replace(name, self.read(name), self._tables[name]["partition_by"])
+        """Rewrite a table as a single folder of plain Parquet."""
+        return self.replace(name, self.read(name), self._tables[name].partition_by)
 
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
-        table = self._tables[name]
-        rows = project(rows, *table["columns"])
-        if _ddl(rows) != table["schema"]:
-            raise TypeError(f"Table {name!r} holds ({table['schema']}), not ({_ddl(rows)})")
+        columns = self._tables[name].columns
+        rows = project(rows, *columns)
+        if dict(rows.dtypes) != columns:
+            raise TypeError(f"Table {name!r} holds {columns}, not {dict(rows.dtypes)}")
         return rows
 
-    def _add_part(
-        self, name: str, table: dict[str, Any], rows: DataFrame, keys: Sequence[str]
-    ) -> DataFrame:
-        part = {"folder": files.join(name, uuid.uuid4().hex), "upsert": bool(keys)}
-        path = files.join(self._root, part["folder"])
-        rows.write.parquet(path, partitionBy=table["partition_by"] or None)
-        parts = [*table["parts"], part]
-        self._tables[name] = table | {"keys": list(keys or table["keys"]), "parts": parts}
-        return self._read(table | {"keys": list(keys), "parts": [part]})
+    def _add_change(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        table = self._tables[name]
+        earlier = table.changes
+        if len(earlier) >= MAX_CHANGE_FOLDERS:
+            earlier = [self._write(name, self._not_displaced(table, earlier), table.partition_by)]
+        number = table.writes + 1
+        folder = self._write(name, derive(rows, _write=f"{number}L"), table.partition_by)
+        self._tables[name] = replace(
+            table,
+            changes=[*earlier, folder],
+            writes=number,
+            upsert_keys=list(keys or table.upsert_keys),
+        )
+        return _live_rows(self._tables[name], self._scan(table, [folder]))
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        folder = files.join(name, uuid.uuid4().hex)
+        rows.write.parquet(files.join(self._root, folder), partitionBy=list(partition_by) or None)
+        return folder
 
 
-def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+def _live_rows(table: _Listing, rows: DataFrame) -> DataFrame:
+    return project(rows.where("_live IS NOT FALSE") if table.upsert_keys else rows, *table.columns)
 
 
 class Warehouse:
-    """Stored tables under one root folder, for one writing job at a time and any readers."""
+    """Stored tables under one root folder, for any number of readers.
+
+    Jobs that use different tables, such as several streams, may run at the same time.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.root, self._latest_state())
+        """The tables as of the last commit."""
+        _, tables, notes = self._last_commit()
+        return Snapshot(self.spark, self.root, tables, notes)
 
     def read(self, name: str) -> DataFrame:
+        """One table as of the last commit."""
         return self.snapshot().read(name)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the changes of a block if it ends without an error.
 
-        Raises ``FileExistsError`` if another job has committed in the meantime.
+        Raises ``FileExistsError`` if another job has meanwhile changed what the block used.
         """
-        before = self._latest_state()
-        state = copy.deepcopy(before)
-        yield Transaction(self.spark, self.root, state)
-        if state != before:
-            state["version"] += 1
-            path = files.join(self.root, _COMMITS, f"{state['version']:012d}.json")
-            files.publish_text(self.spark, path, json.dumps(state))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or uncommitted writes; safe to remove while no job is running."""
+        version, tables, notes = self._last_commit()
+        new_tables, new_notes = dict(tables), dict(notes)
+        change = Transaction(self.spark, self.root, new_tables, new_notes)
+        yield change
+        written, noted = _differing(new_tables, tables), _differing(new_notes, notes)
+        if not written and not noted:
+            return
+        last_tables, last_notes = tables, notes
+        while not self._publish(version + 1, last_tables | written, last_notes | noted):
+            version, last_tables, last_notes = self._last_commit()
+            theirs = {*_differing(last_tables, tables), *_differing(last_notes, notes)}
+            if clashes := theirs & {*written, *noted, *change.tables_read}:
+                raise FileExistsError(f"Another job has changed {', '.join(sorted(clashes))}")
+        log.info("Commit %d wrote %s", version + 1, ", ".join(sorted(written)) or "no table")
+
+    def unused_paths(self) -> list[str]:
+        """Superseded or uncommitted folders, and old commits; safe to remove while no job runs."""
         snapshot = self.snapshot()
         in_use = set(snapshot.folders(snapshot))
         found = files.glob(self.spark, files.join(self.root, "[a-z]*", "[0-9a-f]" * 32))
-        return [path for path in found if "/".join(path.split("/")[-2:]) not in in_use]
+        commits = files.glob(self.spark, files.join(self.root, _COMMITS, "*.json"))
+        return [p for p in found if "/".join(p.split("/")[-2:]) not in in_use] + commits[:-1]
+
+    def _publish(self, version: int, tables: dict[str, _Listing], notes: dict[str, Any]) -> bool:
+        listings = {name: asdict(table) for name, table in tables.items()}
+        text = json.dumps({"version": version, "tables": listings, "notes": notes})
+        path = files.join(self.root, _COMMITS, f"{version:012d}.json")
+        return files.publish_text(self.spark, path, text)
 
-    def _latest_state(self) -> dict[str, Any]:
+    def _last_commit(self) -> tuple[int, dict[str, _Listing], dict[str, Any]]:
         path = files.last_match(self.spark, files.join(self.root, _COMMITS, "*.json"))
         if path is None:
-            return {"version": 0, "notes": {}, "tables": {}}
-        return json.loads(files.read_text(self.spark, path))
+            return 0, {}, {}
+        commit = json.loads(files.read_text(self.spark, path))
+        tables = {name: _Listing(**table) for name, table in commit["tables"].items()}
+        return commit["version"], tables, commit["notes"]
+
+
+def _differing(new: dict, old: dict) -> dict:
+    return {name: entry for name, entry in new.items() if entry != old.get(name)}

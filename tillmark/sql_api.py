@@ -4,173 +4,267 @@ After ``register``::
 
     SELECT * FROM customer_profile WHERE customer_segment = 27;
     SELECT * FROM offer_average_check(2, NULL, NULL, 10, 1.15, 3, 70, 30);
-    SELECT * FROM offer_visit_frequency(
-        TIMESTAMP_NTZ '2025-01-06', TIMESTAMP_NTZ '2025-02-03', 2, 3, 70, 30);
+    SELECT * FROM offer_visit_frequency(DATE '2025-01-06', DATE '2025-02-03', 2, 3, 70, 30);
     SELECT * FROM offer_cross_sell(
-        n_groups => 3, max_churn => 3, max_stability => 0.9, max_sku_share => 5, margin_share => 30);
+        n_groups => 3, max_churn => 3, max_stability => 0.9, max_sku_share => 5,
+        margin_share => 30);
 
-The offers are SQL table functions that Spark inlines into the calling query. They are put together
-from the same tests and orderings as the DataFrame operators.
+The steps of the offers can be called too: ``target_check``, ``target_visits``, ``offer_group``,
+``cross_sell_sku``, ``group_margin_last_days`` and ``group_margin_last_n``.
+
+All are SQL table functions that Spark inlines into the calling query. They are put together from
+the same tests and orderings as the DataFrame operators, and read the views
+``customer_profile_exact`` and ``groups_exact``, which add the whole numbers behind each ratio.
 """
 
-from tillmark.functions.exact import Rational
+from functools import partial
+from typing import NamedTuple
+
+from tillmark.functions.exact import Rational, cost_sum
 from tillmark.functions.times import day_of, micros_between
 from tillmark.jobs.marts import GROUPS, MARTS, PROFILE, read_mart
 from tillmark.operators import cross_sell, group_offers
 from tillmark.operators.activity import LATEST_FIRST, RECEIPT_TOTALS
+from tillmark.operators.cross_sell import BEST_MARGIN_FIRST, UNIT_MARGIN
 from tillmark.operators.group_offers import BEST_LIKED_FIRST, DEPTH
+from tillmark.operators.margins import MARGIN
+from tillmark.operators.purchases import IS_KNOWN_PAIR
 from tillmark.operators.targets import required_check, usual_visits
-from tillmark.schemas import BASE_TABLES
+from tillmark.schemas import BASE_TABLES, COST_TOTAL, MONEY_TOTAL
+from tillmark.session import side_by_side
 from tillmark.sources.tables import Tables
 from tillmark.sources.warehouse import Snapshot
 from tillmark.terms import BY_LATEST_RECEIPTS, BY_PERIOD, GroupLimits
 
-_NUMBER = "decimal(18,9)"
-_NUMBER_UNITS = 10**9
+
+class _TableFunction(NamedTuple):
+    parameters: str
+    columns: str
+    body: str
 
 
 def register(stored: Snapshot, tables: Tables | None = None) -> None:
-    """Create temporary views of the base tables and marts, and the three offer functions.
+    """Create temporary views of the base tables and marts, and the table functions.
 
     ``tables`` stands in for base tables that are kept outside the warehouse.
     """
-    tables = tables or stored.base_tables()
+    spark, tables = stored.spark, tables or stored.base_tables()
     for name in BASE_TABLES:
         tables[name].createOrReplaceTempView(name)
     for name in MARTS:
         read_mart(stored, name).createOrReplaceTempView(name)
     for name in (PROFILE, GROUPS):
         stored.read(name).createOrReplaceTempView(f"{name}_exact")
-    for definition in (_average_check(), _visit_frequency(), _cross_sell()):
-        stored.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+    statements = (
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({function.parameters})"
+        f" RETURNS TABLE ({function.columns}) RETURN {function.body}"
+        for name, function in _FUNCTIONS.items()
+    )
+    side_by_side(spark, *(partial(spark.sql, statement) for statement in statements))
 
 
-def _argument(name: str) -> Rational:
-    return Rational(f"({name} * {_NUMBER_UNITS})", str(_NUMBER_UNITS))
+def register_other_tables(stored: Snapshot) -> None:
+    """Create temporary views of all stored tables but the marts, such as ``quarantine``."""
+    for name in set(stored) - set(MARTS):
+        stored.read(name).createOrReplaceTempView(name)
 
 
-_GROUP_PARAMETERS = f"max_churn {_NUMBER}, max_discount_share {_NUMBER}, margin_share {_NUMBER}"
+def _numbers(*names: str) -> str:
+    return ", ".join(f"{name} decimal(18,9)" for name in names)
 
 
-def _named_picks() -> str:
-    limits = GroupLimits(*map(_argument, ("max_churn", "max_discount_share", "margin_share")))
-    return f"""
-        SELECT customer_id, group_name, {DEPTH} AS offer_discount_depth
-        FROM (
-            SELECT *, row_number() OVER (
-                PARTITION BY customer_id ORDER BY {BEST_LIKED_FIRST}) AS place
-            FROM groups_exact
-            WHERE {group_offers.qualifies(limits)}
-        ) JOIN sku_groups USING (group_id)
-        WHERE place = 1"""
-
-
-def _average_check() -> str:
-    return f"""offer_average_check(
-            method int, first_date date, last_date date, n int, k {_NUMBER}, {_GROUP_PARAMETERS})
-        RETURNS TABLE (
-            customer_id bigint, required_check_measure double, group_name string,
-            offer_discount_depth decimal(18,2))
-        RETURN
-        WITH latest AS (
-            SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {LATEST_FIRST}) AS place
-            FROM receipts JOIN cards USING (customer_card_id)
-        ), counted AS (
-            SELECT customer_id, transaction_summ
-            FROM receipts JOIN cards USING (customer_card_id)
-            WHERE method = {BY_PERIOD} AND transaction_datetime
-                BETWEEN CAST(first_date AS timestamp_ntz) AND CAST(last_date AS timestamp_ntz)
-            UNION ALL
-            SELECT customer_id, transaction_summ
-            FROM latest
-            WHERE method = {BY_LATEST_RECEIPTS} AND place <= n
-        ), basis AS (
-            SELECT
-                customer_id,
-                {RECEIPT_TOTALS["total_cents"]} AS total_cents,
-                {RECEIPT_TOTALS["summed_receipts"]} AS summed_receipts
-            FROM counted
-            GROUP BY customer_id
-        ), faults AS (
-            SELECT CASE
-                WHEN method IS NULL OR method NOT IN ({BY_PERIOD}, {BY_LATEST_RECEIPTS})
-                THEN 'Incorrect method'
-                WHEN method = {BY_LATEST_RECEIPTS} AND coalesce(n, 0) <= 0
-                THEN 'Incorrect transaction count'
-            END AS fault
-            UNION ALL
-            SELECT IF(
-                coalesce(first_date > last_date, true) OR last_date < earliest OR first_date > latest,
-                'Incorrect date interval', NULL)
-            FROM (
-                SELECT
-                    {day_of("min(transaction_datetime)")} AS earliest,
-                    {day_of("max(transaction_datetime)")} AS latest
-                FROM receipts
-            )
-            WHERE method = {BY_PERIOD}
-        )
-        SELECT customer_id, {required_check(_argument("k"))}, group_name, offer_discount_depth
-        FROM ({_named_picks()}) JOIN basis USING (customer_id)
+def _exact(name: str) -> Rational:
+    return Rational(f"({name} * {10**9})", str(10**9))
+
+
+_GROUP_LIMITS = ("max_churn", "max_discount_share", "margin_share")
+_SPEND_PARAMETERS = f"method int, first_date date, last_date date, n int, {_numbers('k')}"
+_VISIT_PARAMETERS = "first_date timestamp_ntz, last_date timestamp_ntz, added_visits int"
+_SKU_PARAMETERS = f"n_groups int, {_numbers('max_churn', 'max_stability', 'max_sku_share')}"
+
+_DEPTH_COLUMN = "offer_discount_depth decimal(18,2)"
+_MARGIN_COLUMNS = f"customer_id bigint, group_id bigint, group_margin {COST_TOTAL}"
+_SPEND_COLUMNS = "customer_id bigint, required_check_measure double"
+_VISIT_COLUMNS = """
+    customer_id bigint, start_date timestamp_ntz, end_date timestamp_ntz,
+    required_transaction_count bigint"""
+
+_PICKED_GROUPS = f"""
+    SELECT customer_id, group_id, {DEPTH} AS offer_discount_depth
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {BEST_LIKED_FIRST}) AS place
+        FROM groups_exact
+        WHERE {group_offers.qualifies(GroupLimits(*map(_exact, _GROUP_LIMITS)))}
+    )
+    WHERE place = 1"""
+
+_SPEND_TARGETS = f"""
+    WITH latest AS (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {LATEST_FIRST}) AS place
+        FROM receipts JOIN cards USING (customer_card_id)
+        WHERE customer_id IS NOT NULL
+    ), counted AS (
+        SELECT customer_id, transaction_summ
+        FROM receipts JOIN cards USING (customer_card_id)
+        WHERE method = {BY_PERIOD} AND transaction_datetime
+            BETWEEN CAST(first_date AS timestamp_ntz) AND CAST(last_date AS timestamp_ntz)
         UNION ALL
-        -- Every column raises, so that no filter in the calling query can prune the check.
-        SELECT raise_error(fault), raise_error(fault), raise_error(fault), raise_error(fault)
-        FROM faults
-        WHERE IF(fault IS NULL, false, raise_error(fault))"""
-
-
-def _visit_frequency() -> str:
-    backwards = micros_between("last_date", "first_date")
-    return f"""offer_visit_frequency(
-            first_date timestamp_ntz, last_date timestamp_ntz, added_visits int, {_GROUP_PARAMETERS})
-        RETURNS TABLE (
-            customer_id bigint, start_date timestamp_ntz, end_date timestamp_ntz,
-            required_transaction_count bigint, group_name string, offer_discount_depth decimal(18,2))
-        RETURN
+        SELECT customer_id, transaction_summ
+        FROM latest
+        WHERE method = {BY_LATEST_RECEIPTS} AND place <= n
+        UNION ALL
+        SELECT customer_id, NULL FROM cards WHERE method = {BY_LATEST_RECEIPTS}
+    )
+    SELECT customer_id, {required_check(_exact("k"))} AS required_check_measure
+    FROM (
         SELECT
-            customer_id, last_date, first_date,
-            {usual_visits(backwards, corrected=False)} + added_visits,
-            group_name, offer_discount_depth
-        FROM ({_named_picks()}) JOIN customer_profile_exact USING (customer_id)"""
-
-
-def _cross_sell() -> str:
-    best_margin_first = cross_sell.BEST_MARGIN_FIRST
-    return f"""offer_cross_sell(
-            n_groups int, max_churn {_NUMBER}, max_stability {_NUMBER}, max_sku_share {_NUMBER},
-            margin_share {_NUMBER})
-        RETURNS TABLE (customer_id bigint, sku_name string, offer_discount_depth decimal(18,2))
-        RETURN
-        WITH steady AS (
-            SELECT *, row_number() OVER (
-                PARTITION BY customer_id ORDER BY {BEST_LIKED_FIRST}) AS liking
-            FROM groups_exact
-            WHERE {cross_sell.is_steady(_argument("max_churn"), _argument("max_stability"))}
-        ), eligible AS (
+            customer_id,
+            {RECEIPT_TOTALS["total_cents"]} AS total_cents,
+            {RECEIPT_TOTALS["summed_receipts"]} AS summed_receipts
+        FROM counted
+        GROUP BY customer_id
+    )"""
+
+# Added to a result with a raising expression in every column, so that no filter or projection in
+# the calling query can prune the check.
+_WRONG_SPEND_ARGUMENTS = f"""
+    SELECT raise_error(fault) AS failure
+    FROM (
+        SELECT CASE
+            WHEN method IS NULL OR method NOT IN ({BY_PERIOD}, {BY_LATEST_RECEIPTS})
+            THEN 'Incorrect method'
+            WHEN method = {BY_LATEST_RECEIPTS} AND coalesce(n, 0) <= 0
+            THEN 'Incorrect transaction count'
+        END AS fault
+        UNION ALL
+        SELECT IF(
+            coalesce(first_date > last_date, true) OR last_date < earliest OR first_date > latest,
+            'Incorrect date interval', NULL)
+        FROM (
             SELECT
-                transaction_store_id, group_id AS shelf_group, sku_id,
-                {cross_sell.UNIT_MARGIN} AS unit_margin
-            FROM store_prices
-            JOIN product_grid USING (sku_id)
-            JOIN (SELECT group_id, count(*) AS group_skus FROM product_grid GROUP BY group_id)
-                USING (group_id)
-            WHERE {cross_sell.catalogue_share_passes(_argument("max_sku_share"))}
-                AND transaction_store_id IS NOT NULL
-        ), shelves AS (
-            SELECT *, row_number() OVER (
-                PARTITION BY transaction_store_id, shelf_group ORDER BY {best_margin_first}) AS place
-            FROM eligible
-        ), candidates AS (
-            SELECT customer_id, transaction_store_id, sku_id, discount_steps, row_number() OVER (
-                PARTITION BY customer_id ORDER BY {best_margin_first}) AS choice
-            FROM steady
-            JOIN customer_profile USING (customer_id)
-            JOIN shelves
-                ON customer_primary_store <=> transaction_store_id AND group_id <=> shelf_group
-            WHERE liking <= n_groups AND place = 1
+                {day_of("min(transaction_datetime)")} AS earliest,
+                {day_of("max(transaction_datetime)")} AS latest
+            FROM receipts
         )
-        SELECT customer_id, sku_name, {DEPTH}
-        FROM candidates
+        WHERE method = {BY_PERIOD}
+    )
+    WHERE IF(fault IS NULL, false, raise_error(fault))"""
+
+_PICKED_SKUS = f"""
+    WITH steady AS (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {BEST_LIKED_FIRST}) AS liking
+        FROM groups_exact
+        WHERE {cross_sell.is_steady(_exact("max_churn"), _exact("max_stability"))}
+    ), eligible AS (
+        SELECT transaction_store_id, group_id AS shelf_group, sku_id, {UNIT_MARGIN} AS unit_margin
+        FROM store_prices
+        JOIN product_grid USING (sku_id)
+        JOIN (SELECT group_id, count(*) AS group_skus FROM product_grid GROUP BY group_id)
+            USING (group_id)
+        WHERE {cross_sell.catalogue_share_passes(_exact("max_sku_share"))}
+            AND transaction_store_id IS NOT NULL
+    ), shelves AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY transaction_store_id, shelf_group ORDER BY {BEST_MARGIN_FIRST}) AS place
+        FROM eligible
+    ), candidates AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY customer_id ORDER BY {BEST_MARGIN_FIRST}) AS choice
+        FROM steady
+        JOIN customer_profile USING (customer_id)
+        JOIN shelves ON customer_primary_store <=> transaction_store_id AND group_id <=> shelf_group
+        WHERE liking <= n_groups AND place = 1
+    )
+    SELECT customer_id, sku_id, group_id, transaction_store_id, unit_margin, discount_steps
+    FROM candidates
+    WHERE choice = 1"""
+
+
+def _visit_targets(start: str, end: str) -> str:
+    usual = usual_visits(micros_between(start, end), corrected=False)
+    return f"""
+        SELECT
+            customer_id, {start} AS start_date, {end} AS end_date,
+            {usual} + added_visits AS required_transaction_count
+        FROM customer_profile_exact"""
+
+
+_FUNCTIONS = {
+    "offer_average_check": _TableFunction(
+        f"{_SPEND_PARAMETERS}, {_numbers(*_GROUP_LIMITS)}",
+        f"{_SPEND_COLUMNS}, group_name string, {_DEPTH_COLUMN}",
+        f"""SELECT customer_id, required_check_measure, group_name, offer_discount_depth
+        FROM ({_PICKED_GROUPS})
+        JOIN sku_groups USING (group_id)
+        JOIN ({_SPEND_TARGETS}) USING (customer_id)
+        UNION ALL
+        SELECT failure, failure, failure, failure FROM ({_WRONG_SPEND_ARGUMENTS})""",
+    ),
+    "offer_visit_frequency": _TableFunction(
+        f"{_VISIT_PARAMETERS}, {_numbers(*_GROUP_LIMITS)}",
+        f"{_VISIT_COLUMNS}, group_name string, {_DEPTH_COLUMN}",
+        f"""SELECT
+            customer_id, start_date, end_date, required_transaction_count, group_name,
+            offer_discount_depth
+        FROM ({_PICKED_GROUPS})
+        JOIN sku_groups USING (group_id)
+        JOIN ({_visit_targets("last_date", "first_date")}) USING (customer_id)""",
+    ),
+    "offer_cross_sell": _TableFunction(
+        f"{_SKU_PARAMETERS}, {_numbers('margin_share')}",
+        f"customer_id bigint, sku_name string, {_DEPTH_COLUMN}",
+        f"""SELECT customer_id, sku_name, {DEPTH}
+        FROM ({_PICKED_SKUS})
         JOIN store_prices USING (transaction_store_id, sku_id)
         JOIN product_grid USING (sku_id)
-        WHERE choice = 1 AND {cross_sell.price_allows_depth(_argument("margin_share"))}"""
+        WHERE {cross_sell.price_allows_depth(_exact("margin_share"))}""",
+    ),
+    "target_check": _TableFunction(
+        _SPEND_PARAMETERS,
+        _SPEND_COLUMNS,
+        f"""SELECT * FROM ({_SPEND_TARGETS})
+        UNION ALL
+        SELECT failure, failure FROM ({_WRONG_SPEND_ARGUMENTS})""",
+    ),
+    "target_visits": _TableFunction(
+        _VISIT_PARAMETERS, _VISIT_COLUMNS, _visit_targets("first_date", "last_date")
+    ),
+    "offer_group": _TableFunction(
+        _numbers(*_GROUP_LIMITS),
+        f"customer_id bigint, group_id bigint, {_DEPTH_COLUMN}",
+        _PICKED_GROUPS,
+    ),
+    "cross_sell_sku": _TableFunction(
+        _SKU_PARAMETERS,
+        f"""customer_id bigint, sku_id bigint, group_id bigint, customer_primary_store bigint,
+        unit_margin {MONEY_TOTAL}""",
+        f"SELECT * EXCEPT (discount_steps) FROM ({_PICKED_SKUS})",
+    ),
+    "group_margin_last_days": _TableFunction(
+        "days int",
+        _MARGIN_COLUMNS,
+        f"""SELECT customer_id, group_id, {cost_sum(MARGIN)}
+        FROM purchase_history
+        WHERE date_add({day_of("transaction_datetime")}, days)
+            >= (SELECT {day_of("min(analysis_formation)")} FROM analysis_dates)
+        GROUP BY customer_id, group_id""",
+    ),
+    "group_margin_last_n": _TableFunction(
+        "n int",
+        _MARGIN_COLUMNS,
+        f"""WITH latest AS (
+            SELECT *, row_number() OVER (
+                PARTITION BY customer_id, group_id ORDER BY {LATEST_FIRST}) AS place
+            FROM purchase_history
+        ), counted AS (
+            SELECT * EXCEPT (place) FROM latest
+            WHERE place <= IF(n < 0, raise_error('The number of purchases is negative'), n)
+            UNION ALL
+            SELECT * FROM purchase_history WHERE n IS NULL
+        )
+        SELECT customer_id, group_id, {cost_sum(MARGIN)}
+        FROM counted
+        WHERE {IS_KNOWN_PAIR}
+        GROUP BY customer_id, group_id""",
+    ),
+}

@@ -10,11 +10,12 @@ from tillmark.functions.exact import cost_sum
 from tillmark.jobs.marts import HISTORY, PERIODS
 from tillmark.operators import purchases
 from tillmark.operators.activity import owned, visits
+from tillmark.plans.joins import from_lowest, with_keys_in
 from tillmark.schemas import MONEY_TOTAL
 from tillmark.session import side_by_side, stage
 from tillmark.sources.tables import Tables
 from tillmark.sources.warehouse import Transaction, Warehouse
-from tillmark.streaming.runner import maintain
+from tillmark.streaming.runner import maintain, require_own_table
 
 ARRIVED_RECEIPTS = "arrived_receipts"
 WAITING_LINES = "waiting_lines"
@@ -41,17 +42,19 @@ def purchase_history(
         arrived = change.read(ARRIVED_RECEIPTS)
         ready = new_lines = batch.where("NOT is_receipt").select(*lines.columns)
         if WAITING_LINES in change:
-            released = change.read(WAITING_LINES).join(new_receipts, _RECEIPT, "left_semi")
+            released = stage(change.read(WAITING_LINES).join(new_receipts, _RECEIPT, "left_semi"))
+            change.upsert(WAITING_LINES, released.limit(0), _RECEIPT, delete=released)
             ready = new_lines.unionByName(released)
-            done = released.select(*_RECEIPT).distinct()
-            change.upsert(WAITING_LINES, released.limit(0), _RECEIPT, delete=done)
-        additions = purchases.purchase_history(static.replace(receipts=arrived, receipt_lines=ready))
+            arrived = from_lowest(arrived, "transaction_id", ready)
+        matched = purchases.match_lines(ready, visits(arrived, static.cards), static.product_grid)
+        additions = purchases.history_of_lines(matched, static.store_prices)
         side_by_side(
             change.spark,
             partial(_add_to_history, change, additions),
             partial(change.append, WAITING_LINES, new_lines.join(arrived, _RECEIPT, "left_anti")),
         )
 
+    require_own_table(warehouse, HISTORY)
     both = stack(
         [
             derive(receipts, is_receipt="true"),
@@ -65,10 +68,12 @@ def periods(
     warehouse: Warehouse, lines: DataFrame, static: Tables, every: str | None = None
 ) -> StreamingQuery:
     """Keep the periods mart by running its batch aggregation as a stateful one."""
+    require_own_table(warehouse, PERIODS)
     # Stateful queries run without adaptive execution, so the join on the hot card is done up front.
     card_visits = visits(static.receipts, owned(static.cards))
     card_visits = stage(card_visits.select("transaction_id", "customer_id", "transaction_datetime"))
-    mart = purchases.periods_of_lines(purchases.match_lines(lines, card_visits, static.product_grid))
+    matched = purchases.match_lines(lines, card_visits, static.product_grid)
+    mart = purchases.periods_of_lines(matched)
 
     def apply_batch(change: Transaction, changed: DataFrame) -> None:
         change.upsert(PERIODS, changed, purchases.PAIR)
@@ -79,10 +84,9 @@ def periods(
 def _add_to_history(change: Transaction, additions: DataFrame) -> None:
     if HISTORY in change:
         additions = stage(additions)
-        touched = additions.select(*_RECEIPT).distinct()
-        stored = change.read(HISTORY).join(touched, _RECEIPT, "left_semi")
+        recent = from_lowest(change.read(HISTORY), "transaction_id", additions)
         additions = summarise(
-            additions.unionByName(stored),
+            additions.unionByName(with_keys_in(recent, additions, _RECEIPT)),
             ["customer_id", "transaction_id", "transaction_datetime", "group_id"],
             group_cost=cost_sum("group_cost"),
             group_summ=f"CAST(sum(group_summ) AS {MONEY_TOTAL})",

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.functions.columns import summarise
-from tillmark.functions.times import interval
+from tillmark.functions.columns import derive, summarise
+from tillmark.functions.times import day_of, interval
 from tillmark.operators.activity import located, owned, visits
 from tillmark.operators.proximity import (
     SHOPPER,
@@ -16,7 +16,7 @@ from tillmark.operators.proximity import (
     card_conflicts,
     merge_trips,
 )
-from tillmark.plans.joins import lookup
+from tillmark.plans.joins import from_lowest, lookup
 from tillmark.session import stage
 from tillmark.sources.warehouse import Transaction, Warehouse
 from tillmark.streaming.runner import maintain
@@ -25,6 +25,11 @@ CARD_SWIPES = "card_swipes"
 MISUSE_ALERTS = "card_misuse_alerts"
 SHOPPING_TRIPS = "shopping_trips"
 
+# Stored swipes and trips carry the date on which they end, by which Parquet skips old ones.
+LAST_DAY = "last_day"
+
+_TIME = "transaction_datetime"
+
 
 def card_misuse_alerts(
     warehouse: Warehouse,
@@ -40,14 +45,13 @@ def card_misuse_alerts(
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
         is_first = CARD_SWIPES not in change
-        new = change.append(CARD_SWIPES, batch)
+        new = change.append(CARD_SWIPES, derive(batch, **{LAST_DAY: day_of(_TIME)}))
         if is_first:
             alerts = card_conflicts(new, max_apart)
         else:
-            time = "transaction_datetime"
             # The examined slots end within two lengths of a new receipt, and look back by as much.
             card = ["customer_card_id"]
-            around = _around(change.read(CARD_SWIPES), new, card, time, time, 2 * max_apart)
+            around = _around(change.read(CARD_SWIPES), new, card, _TIME, _TIME, 2 * max_apart)
             alerts = card_conflicts(stage(around), max_apart, near=new)
         change.upsert(MISUSE_ALERTS, alerts, ["transaction_id"])
 
@@ -71,7 +75,8 @@ def shopping_trips(
             stored = change.read(SHOPPING_TRIPS)
             reopened = stage(_around(stored, trips, SHOPPER, "trip_start", "trip_end", max_gap))
             trips = trips.unionByName(reopened)
-        change.upsert(SHOPPING_TRIPS, merge_trips(trips, max_gap), TRIP, delete=reopened)
+        merged = derive(merge_trips(trips, max_gap), **{LAST_DAY: day_of("trip_end")})
+        change.upsert(SHOPPING_TRIPS, merged, TRIP, delete=reopened)
 
     return maintain(located(receipts), warehouse, SHOPPING_TRIPS, apply_batch, every)
 
@@ -83,4 +88,5 @@ def _around(
     ranges = summarise(new, keys, new_from=f"min({start})", new_to=f"max({end})")
     reach = interval(margin)
     touches = f"{end} >= new_from - {reach} AND {start} <= new_to + {reach}"
-    return lookup(stored, ranges, keys).where(touches).select(*stored.columns)
+    recent = from_lowest(stored, LAST_DAY, new, day_of(f"{start} - {reach}"))
+    return lookup(recent, ranges, keys, "left_semi", where=touches).drop(LAST_DAY)

@@ -11,7 +11,7 @@ from tillmark.functions.fields import TAB
 from tillmark.functions.times import day_of
 from tillmark.operators.conform import conform
 from tillmark.operators.validation import rejects
-from tillmark.plans.joins import lookup, with_keys_in
+from tillmark.plans.joins import from_lowest, lookup, with_keys_in
 from tillmark.schemas import BASE_TABLES
 from tillmark.session import side_by_side, stage
 from tillmark.sources import files
@@ -55,7 +55,9 @@ def import_receipts(
     )
 
     def apply_batch(change: Transaction, changed: DataFrame) -> None:
-        new = stage(changed).join(known_receipts, "transaction_id", "left_anti")
+        changed = stage(changed)
+        known = from_lowest(known_receipts, "transaction_id", changed)
+        new = changed.join(known, "transaction_id", "left_anti")
         change.upsert(NEW_RECEIPTS, new, ["transaction_id"])
 
     folder = files.join(warehouse.root, RECEIPT_QUARANTINE)
@@ -69,7 +71,7 @@ def import_receipts(
 def store_daily_totals(
     warehouse: Warehouse, receipts: DataFrame, cards: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep receipts, revenue and loyalty customers per store and day; late receipts amend their day.
+    """Keep each store's daily receipts, revenue and customers; late receipts amend their day.
 
     A table of the customers already seen on each day makes the distinct count additive.
     """
@@ -83,9 +85,12 @@ def store_daily_totals(
         first_seen = spending.where("customer_id IS NOT NULL").select(*_STORE_DAY, "customer_id")
         parts = [derive(spending, loyalty_receipts="IF(customer_id IS NULL, 0, receipt_count)")]
         if DAILY_TOTALS in change:
-            seen = with_keys_in(change.read(DAILY_CUSTOMERS), spending, _STORE_DAY)
+            seen, so_far = (
+                from_lowest(change.read(table), "business_date", spending)
+                for table in (DAILY_CUSTOMERS, DAILY_TOTALS)
+            )
             first_seen = lookup(first_seen, seen, seen.columns, "left_anti", match_nulls=True)
-            parts.append(with_keys_in(change.read(DAILY_TOTALS), spending, _STORE_DAY))
+            parts.append(with_keys_in(so_far, spending, _STORE_DAY))
         parts.append(derive(change.append(DAILY_CUSTOMERS, first_seen), customers="1L"))
         totals = summarise(
             stack(parts),

@@ -1,6 +1,6 @@
 """Reading tables as streams, and committing every micro-batch to a warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -52,7 +52,7 @@ def maintain(
     The batch number is committed with the changes. A batch that Spark repeats after a failure is
     recognised by it and not applied again.
     """
-    note = f"last_batch_of_{job}"
+    note = _last_batch_note(job)
 
     def commit_once(batch: DataFrame, number: int) -> None:
         with warehouse.transaction() as change:
@@ -65,3 +65,24 @@ def maintain(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_once)
     return start(writer, warehouse, job, every)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def require_own_table(warehouse: Warehouse, job: str) -> None:
+    """Refuse to stream into a table that a batch job built, whose rows would then count twice."""
+    stored = warehouse.snapshot()
+    if job in stored and _last_batch_note(job) not in stored.notes:
+        raise ValueError(f"{job} in {warehouse.root} was not made by this stream")
+
+
+def _last_batch_note(job: str) -> str:
+    return f"last_batch_of_{job}"

@@ -20,6 +20,12 @@ def _require_numbers(terms: object, *names: str) -> None:
             raise ValueError(f"{name} must be a number, not {getattr(terms, name)!r}") from None
 
 
+def _require_type(terms: object, kind: type, *names: str) -> None:
+    for name in names:
+        if not isinstance(value := getattr(terms, name), kind):
+            raise ValueError(f"{name} must be of type {kind.__name__}, not {value!r}")
+
+
 @dataclass(frozen=True)
 class MarginWindow:
     """The purchases that make up a group's margin.
@@ -59,7 +65,7 @@ class SpendTarget:
             if self.first is None or self.last is None or self.first > self.last:
                 raise ValueError(f"Incorrect date interval: {self.first} to {self.last}")
         elif self.method == BY_LATEST_RECEIPTS:
-            if self.n is None or self.n <= 0:
+            if not isinstance(self.n, int) or self.n <= 0:
                 raise ValueError(f"Incorrect transaction count: {self.n}")
         else:
             raise ValueError(f"Incorrect method: {self.method}")
@@ -73,6 +79,10 @@ class VisitTarget:
     last: datetime
     add: int
 
+    def __post_init__(self) -> None:
+        _require_type(self, date, "first", "last")
+        _require_type(self, int, "add")
+
 
 @dataclass(frozen=True)
 class GroupLimits:
@@ -98,6 +108,7 @@ class CrossSellLimits:
 
     def __post_init__(self) -> None:
         _require_numbers(self, "max_churn", "max_stability", "max_sku_share", "margin_share")
+        _require_type(self, int, "n_groups")
         if self.n_groups < 0:
             raise ValueError("The number of groups must not be negative")
 
