@@ -9,7 +9,8 @@ from decimal import Decimal
 
 from tillmark.schemas import BASE_TABLES
 
-NAMES = ["Ada", " ada ", "Ёжик", 'say "hi"', "a,b", "a\tb", "two\nlines", "cr\r\nlf", "", "NULL", "\\"]
+NAMES = ["Ada", " ada ", "Ёжик", 'say "hi"', "a,b", "a\tb", "two\nlines", "cr\r\nlf"]
+NAMES += ["", "NULL", "\\"]
 CUSTOMERS, CARDS, GROUPS, SKUS, RECEIPTS = 60, 80, 5, 130, 1500
 # Ids from here on are unknown to the base tables at first, and some are delivered later.
 LATER = 5000
@@ -43,9 +44,11 @@ class _Chain:
 
     def personal_information(self, key, _=0.0):
         number = self.dice.randrange(70)
-        email = self.pick(f"u{number}@x.test", f" U{number}@X.test", "none@x.test", "none@x.test", "")
-        phone = self.pick(f"+999 {self.dice.randrange(25)}", f"999-{self.dice.randrange(25)}", "n/a")
-        return key, self.pick(*NAMES), self.maybe(self.pick(*NAMES)), self.maybe(email), self.maybe(phone)
+        email = self.pick(f"u{number}@x.test", f" U{number}@X.test", *["none@x.test"] * 2, "")
+        spaced, dashed = f"+999 {self.dice.randrange(25)}", f"999-{self.dice.randrange(25)}"
+        phone = self.pick(spaced, dashed, "n/a")
+        name, surname = self.pick(*NAMES), self.maybe(self.pick(*NAMES))
+        return key, name, surname, self.maybe(email), self.maybe(phone)
 
     def sku_groups(self, key, _=0.0):
         return key, self.maybe(self.pick(*NAMES), 0.2)
@@ -60,7 +63,8 @@ class _Chain:
     def store_prices(self, _, dangling=0.0, sku=None):
         retail = self.pick(*[10, 12] * 10, 0, -10)
         sku = self.maybe(sku or self.sku(dangling), 0.01)
-        return self.dice.randrange(4), sku, self.maybe(self.pick(1, 2, 3, 5), 0.01), self.maybe(retail, 0.01)
+        store, cost = self.dice.randrange(4), self.maybe(self.pick(1, 2, 3, 5), 0.01)
+        return store, sku, cost, self.maybe(retail, 0.01)
 
     def receipts(self, key, dangling=0.0):
         card = self.pick(1, self.known(20), self.known(CARDS, dangling))
@@ -88,7 +92,8 @@ class _Chain:
         if value is None:
             return ""
         if isinstance(value, datetime):
-            return value.strftime(self.pick("%d.%m.%Y %H:%M:%S.%f", "%-d.%-m.%Y %-H:%M", "%Y.%m.%d %H:%M"))
+            spellings = "%d.%m.%Y %H:%M:%S.%f", "%-d.%-m.%Y %-H:%M", "%Y.%m.%d %H:%M"
+            return value.strftime(self.pick(*spellings))
         if not isinstance(value, str):
             return self.pick(*["{}"] * 8, " {} ", '"{}"').format(value)
         if value and not set(value) & {separator, '"', "\n", "\r"}:

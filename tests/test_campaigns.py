@@ -58,7 +58,8 @@ def test_allocation_when_refusals_cascade_and_affinities_tie(spark, percent):
 def test_a_tenth_of_every_segment_is_held_back(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     arms = rows_of(runs.campaign_control_group(spark, data_dir))
-    segment = {r["customer_id"]: r["customer_segment"] for r in defined("customer_segment", data_dir)}
+    segments = defined("customer_segment", data_dir)
+    segment = {row["customer_id"]: row["customer_segment"] for row in segments}
     picks = [(row["customer_id"], row["group_id"]) for row in defined("offer_group", data_dir)]
     assert_rows([row[:3] for row in arms], [(*pick, segment[pick[0]]) for pick in picks])
     held = Counter(row[2] for row in arms if row[3] == "control")
@@ -107,7 +108,8 @@ def test_a_planted_effect_is_measured_against_each_customers_own_past(spark, tmp
     for level, by_arm in changes.items():
         offer, control = map(statistics.fmean, by_arm.values())
         error = math.sqrt(sum(statistics.variance(arm) / len(arm) for arm in by_arm.values()))
-        expected.append((*level, *map(len, by_arm.values()), offer, control, offer - control, error))
+        sizes = map(len, by_arm.values())
+        expected.append((*level, *sizes, offer, control, offer - control, error))
     found = experiments.campaign_effect(arms, tables, datetime(2024, 1, 1), datetime(2024, 1, 11))
     assert_rows(found, expected)
     assert found.where("customer_segment = 1").first().effect == pytest.approx(20, abs=1)

@@ -54,7 +54,10 @@ def test_wrong_terms_fail_before_any_work(tmp_path, capsys):
 
 def test_administration_on_linked_tables(spark, tmp_path, capsys):
     # The form is made up for the test.
-    inputs = {"signups": [(1, "D", None, None, None)], "card_edits": [(1, "2024-01-01", "DELETE", 31, None)]}
+    inputs = {
+        "signups": [(1, "D", None, None, None)],
+        "card_edits": [(1, "2024-01-01", "DELETE", 31, None)],
+    }
     tables, warehouse = write_tables(tmp_path / "tables", **SMALL_SHOP, **inputs), tmp_path / "w"
     run("init", warehouse, "--tables", tables, "--link")
     run("enrol", warehouse, f"{tables}/signups.parquet")

@@ -25,7 +25,9 @@ def written_lines(folder: str) -> list[str]:
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(st.lists(TEXTS, min_size=150, max_size=300), st.sampled_from(",\t;"))
-@example(["", None, "NULL", " ", "\r", "a\r", "\r\n", "\n", '"', '""', "\\", '\\"', "#", "\x00"], ",")
+@example(
+    ["", None, "NULL", " ", "\r", "a\r", "\r\n", "\n", '"', '""', "\\", '\\"', "#", "\x00"], ","
+)
 def test_any_text_survives_an_export(spark, tmp_path_factory, texts, separator):
     folder = tmp_path_factory.mktemp("texts")
     rows = [(n, "name", text, text, text) for n, text in enumerate(texts)]
@@ -38,7 +40,7 @@ def test_any_text_survives_an_export(spark, tmp_path_factory, texts, separator):
 @pytest.mark.parametrize("separator", [",", "\\"])
 def test_every_short_run_of_special_characters_survives(spark, tmp_path, separator):
     special = 'a",\\ \r\n\x00'
-    texts = ["".join(run) for length in range(5) for run in itertools.product(special, repeat=length)]
+    texts = ["".join(run) for n in range(5) for run in itertools.product(special, repeat=n)]
     rows = [(n, text, 1) for n, text in enumerate(texts)]
     export = "product_grid", str(tmp_path / "export"), "CSV", separator
     backup.export_table(make_tables(spark, tmp_path, product_grid=rows), *export)
@@ -71,7 +73,8 @@ def test_the_written_form_of_values(spark, tmp_path):
         "analysis_dates": ["03.01.2025 06:18:07.25", ""],
     }
     for table, lines in expected.items():
-        assert written_lines(backup.export_table(tables, table, tmp_path / table, "CSV", ",")) == lines
+        folder = backup.export_table(tables, table, tmp_path / table, "CSV", ",")
+        assert written_lines(folder) == lines
 
 
 def test_an_export_supersedes_the_last_but_a_stopped_one_does_not(spark, tmp_path):
@@ -92,7 +95,8 @@ def test_a_damaged_export_fails_to_read(spark, tmp_path):
 
 
 def test_records_are_numbered_across_blocks_line_breaks_and_line_ends(spark, tmp_path):
-    records = ["group_id,group_name", *(f'{n},"row\r\n""{n}""\n"' for n in range(60)), "", "60,last"]
+    multiline = [f'{n},"row\r\n""{n}""\n"' for n in range(60)]
+    records = ["group_id,group_name", *multiline, "", "60,last"]
     (tmp_path / "groups.csv").write_bytes("\r\n".join(records).encode())
     small_blocks = configured(spark, {"spark.sql.files.maxPartitionBytes": "100"})
     found = delimited.read_file(small_blocks, "sku_groups", tmp_path / "groups.csv", "CSV")

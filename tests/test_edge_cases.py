@@ -18,7 +18,7 @@ def days_ago(days: float) -> datetime:
 
 @pytest.fixture
 def chain(spark, tmp_path):
-    """Tables from receipts (card, total, time, store); card 0 has no owner and card n belongs to n."""
+    """Tables from receipts (card, total, time, store); card n belongs to n, and 0 to nobody."""
 
     def build(receipts, **others):
         rows = {
@@ -42,11 +42,17 @@ def test_class_sizes_among_a_hundred_different_customers(chain):
 
 
 def test_ownerless_cards_and_null_averages_take_part_in_the_ranking(chain):
-    tables = chain([(0, 5, NOW, 1), (1, 10, NOW, 1), (2, 5, NOW, 1), (2, 15, NOW, 1), (3, None, NOW, 1)])
+    totals = [(0, 5), (1, 10), (2, 5), (2, 15), (3, None)]
+    tables = chain([(card, total, NOW, 1) for card, total in totals])
     ranked = segments.rank_customers(activity(tables.receipts, tables.cards), segments.SPEND)
     assert_rows(
         ranked,
-        [(None, 5, 0.25, "Low"), (1, 10, 0.75, "Medium"), (2, 10, 0.75, "Medium"), (3, None, 1, "High")],
+        [
+            (None, 5, 0.25, "Low"),
+            (1, 10, 0.75, "Medium"),
+            (2, 10, 0.75, "Medium"),
+            (3, None, 1, "High"),
+        ],
     )
 
 

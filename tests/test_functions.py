@@ -80,7 +80,8 @@ SPELLINGS = {
 @pytest.mark.parametrize("kind", SPELLINGS)
 def test_only_declared_spellings_are_parsed(spark, kind):
     texts = list(SPELLINGS[kind])
-    assert dict(zip(texts, evaluate(spark, fields.parse_value("x", kind), texts))) == SPELLINGS[kind]
+    values = evaluate(spark, fields.parse_value("x", kind), texts)
+    assert dict(zip(texts, values)) == SPELLINGS[kind]
 
 
 @pytest.mark.parametrize("separator", [",", "\t", "|", "\\", "'", "]"])

@@ -31,7 +31,9 @@ def filled(warehouse, tables):
     return warehouse
 
 
-def test_a_run_stopped_at_every_stage_publishes_the_same_offers(warehouse, tables, records, awkward_dir):
+def test_a_run_stopped_at_every_stage_publishes_the_same_offers(
+    warehouse, tables, records, awkward_dir
+):
     def run():
         return offers.deliveries_to_offers(warehouse, CAMPAIGN, records, ",", initial=tables)
 
@@ -76,7 +78,7 @@ def test_a_resumed_refresh_refuses_what_an_unbroken_one_refuses(spark, warehouse
         (3, "receipts", "9,41,1,,1"),
         (4, "sku_groups", "7,again"),
     ]
-    rows = [(n, delivery, table, "CSV", 2, text) for n, (delivery, table, text) in enumerate(delivered)]
+    rows = [(n, sent, table, "CSV", 2, text) for n, (sent, table, text) in enumerate(delivered)]
     records = spark.createDataFrame(rows, RAW_INPUTS["import_records"].ddl)
     loading.create_tables(warehouse, make_tables(spark, tmp_path, **SMALL_SHOP))
     with stop_at_write("cards", after=1), pytest.raises(InterruptedError):
@@ -125,7 +127,8 @@ def test_rows_appended_with_keys_respect_constraints(spark, warehouse, tmp_path)
     loading.create_tables(warehouse, make_tables(spark, tmp_path, **SMALL_SHOP))
     owners = spark.range(3, 0, -1).toDF("customer_id")
     with pytest.raises(ValueError, match="must be found in personal_information"):
-        maintenance.append_with_keys(warehouse, "cards", owners.union(spark.range(9, 10)), ["customer_id"])
+        with_stranger = owners.union(spark.range(9, 10))
+        maintenance.append_with_keys(warehouse, "cards", with_stranger, ["customer_id"])
     maintenance.append_with_keys(warehouse, "cards", owners, ["customer_id"])
     assert_rows(warehouse.read("cards"), [*SMALL_SHOP["cards"], (32, 1), (33, 2), (34, 3)])
 

@@ -147,13 +147,13 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, sample):
     assert len(suggested & after) > 1.1 * len(naive & after)
 
 
-def test_recommendations_cover_all_that_is_left_without_a_store_or_group(spark, warehouse, tmp_path):
+def test_recommendations_are_complete_without_a_store_or_group(spark, warehouse, tmp_path):
     tables = make_tables(
         spark,
         tmp_path,
         cards=[(1, 1), (2, 2), (3, 3)],
         product_grid=[(1, None, 1), (2, None, None), (3, None, 2), (4, None, 2)],
-        receipts=[(1, 1, 1, "2024-01-01", None), (2, 2, 1, "2024-01-01", 7), (3, 3, 1, "2024-01-01", 8)],
+        receipts=[(n, n, 1, "2024-01-01", store) for n, store in [(1, None), (2, 7), (3, 8)]],
         receipt_lines=[(r, sku, 1, 1, 1, 0) for r, sku in [(1, 1), (2, 2), (3, 1), (3, 2), (3, 3)]],
     )
     recommendations.train_recommender(warehouse, tables, datetime(2024, 2, 1))
@@ -250,7 +250,8 @@ def test_uplift_finds_who_responds_although_treatment_is_not_random(spark, wareh
     for customer in range(1500):
         is_regular = customer % 2 == 0
         treated = dice.random() < (0.7 if is_regular else 0.3)
-        earlier = [-dice.uniform(0 if is_regular else 60, 240) for _ in range(18 if is_regular else 6)]
+        latest, count = (0, 18) if is_regular else (60, 6)
+        earlier = [-dice.uniform(latest, 240) for _ in range(count)]
         later = [dice.uniform(0, 90)] * ((6 if is_regular else 2 * treated) + dice.randrange(2))
         receipts += [(customer, 10, start + timedelta(days=day), 1) for day in earlier + later]
         arms.append((customer, treated))
@@ -267,3 +268,11 @@ def test_uplift_finds_who_responds_although_treatment_is_not_random(spark, wareh
     assert abs(regular.uplift_summ.mean()) < 4
     assert lapsed.uplift_summ.mean() == pytest.approx(20, abs=4)
     assert (lapsed.response == "persuadable").all()
+
+
+def test_uplift_finds_next_to_nobody_if_the_arms_are_meaningless(spark, warehouse, sample):
+    tables, start, horizon = Tables.from_folder(spark, sample), datetime(2024, 7, 1), timedelta(90)
+    arms = tables.personal_information.selectExpr("customer_id", "hash(customer_id) > 0 AS treated")
+    uplift.train_uplift(warehouse, tables, arms, start, horizon)
+    found = uplift.predict_uplift(warehouse, tables, start, horizon).toPandas()
+    assert found.response.isin(["persuadable", "put_off"]).mean() < 0.2

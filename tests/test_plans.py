@@ -4,10 +4,17 @@ import random
 
 import pytest
 
-from tests.helpers import AS_IF_LARGE, assert_rows, configured, rows_of
+from tests.helpers import (
+    AS_IF_LARGE,
+    assert_rows,
+    assert_scalable,
+    configured,
+    physical_plan,
+    rows_of,
+)
 from tillmark.functions.columns import derive, summarise
 from tillmark.plans.components import component_roots
-from tillmark.plans.joins import lookup
+from tillmark.plans.joins import from_lowest, lookup, numbered_copies
 from tillmark.plans.ordered import SLICE, Frame, Running, in_order, in_order_per_key
 from tillmark.plans.top import top_n
 
@@ -71,3 +78,24 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     frame = spark.createDataFrame([(max(e), min(e)) for e in edges], "node long, parent long")
     expected = [(node, min(part)) for part in (chain, star, cycle) for node in sorted(part)[1:]]
     assert_rows(component_roots(frame), expected)
+
+
+def test_repeated_rows_are_never_broadcast(spark):
+    copies = numbered_copies(spark.range(10), "place", "1000000")
+    shelves = spark.range(10**9).selectExpr("int(id) AS place")
+    assert "Broadcast" not in physical_plan(lookup(copies, shelves, ["place"]))
+
+
+def test_a_batchs_lowest_key_reaches_the_scan_of_a_table_with_upserts(spark, warehouse):
+    with warehouse.transaction() as change:
+        change.replace("receipts", spark.range(100))
+        batch = change.upsert("receipts", spark.range(90, 110), ["id"])
+        recent = from_lowest(change.read_for("receipts", batch, ["id"]), "id", batch)
+    assert "GreaterThanOrEqual(id,90)" in physical_plan(recent) and recent.count() == 20
+
+
+def test_the_plan_check_notices_what_it_should(skewed):
+    unpartitioned = [skewed.selectExpr(f"sum(value) OVER ({by})") for by in ("", "ORDER BY id")]
+    for frame in (*unpartitioned, skewed.crossJoin(skewed)):
+        with pytest.raises(AssertionError):
+            assert_scalable(physical_plan(frame))

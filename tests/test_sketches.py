@@ -15,7 +15,8 @@ def data_dir(request, data_root, awkward_dir):
 
 
 def test_approximate_classes_differ_only_next_to_a_limit(spark, data_dir):
-    found = {row.customer_id: row for row in customers.approx_customer_segments(spark, data_dir).collect()}
+    estimates = customers.approx_customer_segments(spark, data_dir).collect()
+    found = {row.customer_id: row for row in estimates}
     for scale, name in zip(SCALES, ("customer_check_segment", "customer_frequency_segment")):
         exact = defined(name, data_dir)
         assert set(found) == {row["customer_id"] for row in exact} - {None}

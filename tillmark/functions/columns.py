@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 
 def _aliased(expressions: dict[str, str]) -> list[str]:
-    return [f"{sql} AS `{name}`" for name, sql in expressions.items()]
+    # A column aliased to its own name can make Spark's optimizer fail on a window over a union.
+    return [
+        f"`{name}`" if sql == name else f"{sql} AS `{name}`" for name, sql in expressions.items()
+    ]
 
 
 def named(**expressions: str) -> list[Column]:
+    """SQL expressions as named columns."""
     return [F.expr(sql) for sql in _aliased(expressions)]
 
 
@@ -22,7 +26,7 @@ def project(rows: DataFrame, /, *kept: str, **expressions: str) -> DataFrame:
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns. Every expression sees the columns of ``rows`` as they were."""
-    return project(rows, **({name: f"`{name}`" for name in rows.columns} | expressions))
+    return project(rows, **({name: name for name in rows.columns} | expressions))
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:

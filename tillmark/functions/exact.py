@@ -33,10 +33,12 @@ def rational(number: Number) -> Rational:
 
 
 def cents(amount: str) -> str:
+    """Money as a whole number of cents, which Spark adds up faster than a wide decimal."""
     return f"CAST(({amount}) * 100 AS bigint)"
 
 
 def money(whole_cents: str) -> str:
+    """Whole cents as a total of money."""
     return f"CAST(CAST({whole_cents} AS decimal(18,0)) * 0.01 AS {MONEY_TOTAL})"
 
 

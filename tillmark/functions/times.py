@@ -22,6 +22,7 @@ def moment(value: date | datetime | None) -> str:
 
 
 def duration_micros(duration: timedelta) -> int:
+    """A duration in whole microseconds."""
     return duration // timedelta(microseconds=1)
 
 
@@ -50,6 +51,7 @@ def within(timestamp: str, start: date | datetime, end: date | datetime) -> str:
 
 
 def day_of(timestamp: str) -> str:
+    """A timestamp's calendar day."""
     return f"CAST({timestamp} AS date)"
 
 

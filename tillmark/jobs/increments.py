@@ -1,12 +1,16 @@
-"""Stored per-customer visit summaries that absorb new receipts without rereading the old ones."""
+"""Stored summaries that absorb new rows without rereading the old ones.
+
+The refresh job and the streams share these steps.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillmark.operators import stores
+from tillmark.jobs.marts import PERIODS
+from tillmark.operators import purchases, stores
 from tillmark.operators.activity import LATEST_FIRST, merge_activity
-from tillmark.plans.joins import with_keys_in
+from tillmark.operators.purchases import PAIR
 from tillmark.plans.top import top_n
 from tillmark.session import side_by_side, stage
 from tillmark.sources.warehouse import Transaction
@@ -29,11 +33,20 @@ def absorb_receipts(
     if totals_table in change and not start_over:
         write = partial(change.upsert, keys=_CUSTOMER)
         touched = stage(totals)
-        stored_totals = with_keys_in(change.read(totals_table), touched, _CUSTOMER)
+        stored_totals = change.read_for(totals_table, touched, _CUSTOMER)
         totals = merge_activity(touched.unionByName(stored_totals), ["transaction_store_id"])
-        recent = recent.unionByName(with_keys_in(change.read(recent_table), touched, _CUSTOMER))
+        recent = recent.unionByName(change.read_for(recent_table, touched, _CUSTOMER))
         recent = top_n(recent, _CUSTOMER, LATEST_FIRST, stores.RECENT_RECEIPTS)
     totals, recent = side_by_side(
         change.spark, partial(write, totals_table, totals), partial(write, recent_table, recent)
     )
     return stores.visit_summary(totals, recent)
+
+
+def add_to_periods(change: Transaction, lines: DataFrame) -> None:
+    """Merge matched lines that it has not counted yet into the periods mart."""
+    periods = purchases.periods_of_lines(lines)
+    if PERIODS in change:
+        fresh = stage(periods)
+        periods = purchases.merge_periods(fresh.unionByName(change.read_for(PERIODS, fresh, PAIR)))
+    change.upsert(PERIODS, periods, PAIR)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from tillmark.functions.columns import derive, project, stack
 from tillmark.functions.fields import TAB
 from tillmark.jobs import loading
+from tillmark.jobs.increments import absorb_receipts, add_to_periods
 from tillmark.jobs.marts import (
     GROUP_MARTS,
     GROUPS,
@@ -26,7 +27,6 @@ from tillmark.jobs.marts import (
     stored_margin_window,
     write_stale_marts,
 )
-from tillmark.jobs.visit_state import absorb_receipts
 from tillmark.operators import groups, purchases, segments
 from tillmark.operators.purchases import PAIR
 from tillmark.plans.joins import with_keys_in
@@ -149,15 +149,13 @@ def _refresh_group_marts(change: Transaction, before: Tables, added: NewRows) ->
     if causes := _causes_of_change(after, added):
         receipt_ids = stage(stack(cause.select(*_RECEIPT) for cause in causes).distinct())
         lines = stage(_matched_lines_of(receipt_ids, before, added))
-        history = purchases.history_of_lines(lines, after.store_prices)
-        *_, customers = side_by_side(
+        history, _ = side_by_side(
             change.spark,
-            lambda: change.upsert(HISTORY, history, _RECEIPT),
-            lambda: _add_to_periods(change, lines.where("is_new")),
-            lambda: stage(lines.select(*_CUSTOMER).distinct()),
+            partial(_redo_history, change, lines, after.store_prices),
+            partial(add_to_periods, change, lines.where("is_new")),
         )
-        own = (change.read(m).join(customers, _CUSTOMER, "left_semi") for m in (HISTORY, PERIODS))
-        change.upsert(GROUPS, groups.groups_from_marts(*own, now, margin), _CUSTOMER)
+        periods = change.read_for(PERIODS, lines, _CUSTOMER)
+        change.upsert(GROUPS, groups.groups_from_marts(history, periods, now, margin), _CUSTOMER)
     if "analysis_dates" not in added or now == before.analysis_time:
         return
     if margin.method == "last_days":
@@ -202,7 +200,7 @@ def _matched_lines_of(receipt_ids: DataFrame, before: Tables, added: NewRows) ->
     )
 
 
-def _add_to_periods(change: Transaction, lines: DataFrame) -> None:
-    stored = with_keys_in(change.read(PERIODS), lines, PAIR)
-    merged = purchases.merge_periods(purchases.periods_of_lines(lines).unionByName(stored))
-    change.upsert(PERIODS, merged, PAIR)
+def _redo_history(change: Transaction, lines: DataFrame, store_prices: DataFrame) -> DataFrame:
+    """Replace the history of the lines' receipts; return the whole history of their customers."""
+    change.upsert(HISTORY, purchases.history_of_lines(lines, store_prices), _RECEIPT)
+    return stage(change.read_for(HISTORY, lines.where("customer_id IS NOT NULL"), _CUSTOMER))

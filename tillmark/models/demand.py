@@ -1,4 +1,4 @@
-"""A daily baseline of each product group's sales: its level, times the weekday, times the season."""
+"""A daily baseline of each product group's sales: level times weekday times season."""
 
 from datetime import date, timedelta
 
@@ -33,8 +33,11 @@ def forecast_group_demand(tables: Tables, start: date, days: int) -> DataFrame:
         "season": f"ago BETWEEN {YEAR_DAYS - days + 1} AND {YEAR_DAYS}",
         "before_season": f"ago BETWEEN {YEAR_DAYS + 1} AND {YEAR_DAYS + LEVEL_DAYS}",
     }
-    weekdays = {f"day_{n}": f"ago <= {YEAR_DAYS} AND weekday(business_date) = {n}" for n in range(7)}
-    chain = summarise(past, [], **_lines_in(windows | weekdays), age="coalesce(max(ago), 1)").first()
+    weekdays = {
+        f"day_{n}": f"ago <= {YEAR_DAYS} AND weekday(business_date) = {n}" for n in range(7)
+    }
+    totals = _lines_in(windows | weekdays)
+    chain = summarise(past, [], **totals, age="coalesce(max(ago), 1)").first()
 
     recent_share = chain.recent / max(chain.last_year, 1)
     growth = f"(recent + {_PRIOR_LINES}) / (last_year * {recent_share!r}D + {_PRIOR_LINES})"

@@ -24,7 +24,7 @@ _STEPS = 100 * STEPS_PER_PERCENT
 
 
 def ordinary_sales(lines: DataFrame) -> DataFrame:
-    """Lines that are no return, gift or surcharge, with their discount ``rate`` and ``quantity``."""
+    """Lines that are no return, gift or surcharge, with their ``rate`` and ``quantity``."""
     return derive(
         lines.where("sku_amount > 0 AND sku_summ > 0 AND sku_discount BETWEEN 0 AND sku_summ"),
         rate=f"{cents('sku_discount')} / {cents('sku_summ')}",
@@ -51,7 +51,7 @@ def best_depths(tables: Tables) -> DataFrame:
     """Per customer and group, the discount depth with the highest expected margin per purchase.
 
     At rate r a customer buys a + b * r units and each earns price * (1 - r) - cost, with a and b
-    fitted on their own lines and drawn toward the group's. The product peaks at a single rate, which
+    fitted on their own lines and drawn toward the group's. The product peaks at one rate, which
     is kept within the rates seen in the group. It is compared with no discount, and with the
     smallest past discount that the rule-based offers repeat.
     """
@@ -87,7 +87,7 @@ def best_depths(tables: Tables) -> DataFrame:
 
 
 def _pair_moments(tables: Tables) -> DataFrame:
-    """Per customer and group: mean price and cost of a unit, and the moments of rate and quantity."""
+    """Per pair: the mean price and cost of a unit, and the moments of rate and quantity."""
     shelf = ["transaction_store_id", "sku_id"]
     costs = summarise(tables.store_prices, shelf, unit_cost="avg(double(sku_purchase_price))")
     sales = matched_lines(tables.replace(receipt_lines=ordinary_sales(tables.receipt_lines)))

@@ -1,7 +1,5 @@
 """Generalised linear models that are fitted by MLlib, stored as a table and scored in SQL."""
 
-from __future__ import annotations
-
 import math
 from dataclasses import dataclass
 
@@ -9,8 +7,9 @@ import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillmark.functions.columns import project
+from tillmark.functions.columns import named
 from tillmark.sources.warehouse import Warehouse
 
 INTERCEPT = "intercept"
@@ -18,22 +17,25 @@ INTERCEPT = "intercept"
 _INVERSE_LINKS = {"binomial": "1 / (1 + exp(-({})))", "poisson": "exp({})", "gaussian": "({})"}
 _ALMOST_NOTHING = 1e-6
 
+Coefficients = dict[str, float]
+
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A ``"binomial"``, ``"poisson"`` or ``"gaussian"`` model over named, never null SQL features."""
+    """A binomial, Poisson or Gaussian model over named SQL features that are never null."""
 
     name: str
     family: str
     features: dict[str, str]
     ridge: float = 1e-4
 
-    def fit(self, rows: DataFrame, label: str, weight: str = "1") -> dict[str, float]:
+    def fit(self, rows: DataFrame, label: str, weight: str = "1") -> Coefficients:
         """Learn one coefficient per feature, and an intercept."""
         vector = f"array({', '.join(f'double({sql})' for sql in self.features.values())})"
-        examples = project(rows, label=f"double({label})", weight=f"double({weight})", values=vector)
-        examples = examples.select("label", "weight", array_to_vector("values").alias("features"))
-        examples.persist()
+        examples = rows.select(
+            *named(label=f"double({label})", weight=f"double({weight})"),
+            array_to_vector(F.expr(vector)).alias("features"),
+        ).persist()
         try:
             low, high = examples.selectExpr("min(label)", "max(label)").first()
             if low == high:
@@ -47,20 +49,11 @@ class LinearModel:
         # The last digits depend on the order in which tasks finish.
         return {name: round(float(value), 8) for name, value in found.items()}
 
-    def prediction(self, coefficients: dict[str, float]) -> str:
+    def prediction(self, coefficients: Coefficients) -> str:
         """The model's estimate as a SQL expression."""
         terms = {INTERCEPT: "1", **self.features}
-        score = " + ".join(f"{coefficients[name]!r}D * double({sql})" for name, sql in terms.items())
-        return _INVERSE_LINKS[self.family].format(score)
-
-    def store(self, warehouse: Warehouse, coefficients: dict[str, float]) -> None:
-        table = pa.table({"feature": list(coefficients), "coefficient": list(coefficients.values())})
-        with warehouse.transaction() as change:
-            change.replace(self.name, warehouse.spark.createDataFrame(table).coalesce(1))
-
-    def stored_prediction(self, warehouse: Warehouse) -> str:
-        """``prediction`` with the coefficients that were stored last."""
-        return self.prediction(dict(warehouse.read(self.name).collect()))
+        weighted = (f"{coefficients[name]!r}D * double({sql})" for name, sql in terms.items())
+        return _INVERSE_LINKS[self.family].format(" + ".join(weighted))
 
     def _intercept_for(self, only_label: float | None) -> float:
         """The intercept that predicts the single label seen, or stays neutral if none was."""
@@ -68,3 +61,23 @@ class LinearModel:
             return only_label or 0.0
         odds_against = 1 - only_label if self.family == "binomial" else 1
         return math.log(max(only_label, _ALMOST_NOTHING) / max(odds_against, _ALMOST_NOTHING))
+
+
+def store_models(warehouse: Warehouse, table: str, fits: dict[str, Coefficients]) -> None:
+    """Store the coefficients of models that belong together, by model name, as one table."""
+    rows = [
+        {"model": model, "feature": feature, "coefficient": coefficient}
+        for model, coefficients in fits.items()
+        for feature, coefficient in coefficients.items()
+    ]
+    with warehouse.transaction() as change:
+        change.replace(table, change.spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1))
+
+
+def stored_predictions(warehouse: Warehouse, table: str, *models: LinearModel) -> list[str]:
+    """Each model's ``prediction`` with the coefficients that were stored last."""
+    rows = warehouse.read(table).collect()
+    return [
+        model.prediction({row.feature: row.coefficient for row in rows if row.model == model.name})
+        for model in models
+    ]

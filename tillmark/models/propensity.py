@@ -19,41 +19,52 @@ from tillmark.models.features import (
     pair_histories,
     usual_visits,
 )
-from tillmark.models.linear import LinearModel
+from tillmark.models.linear import LinearModel, store_models, stored_predictions
 from tillmark.session import side_by_side, stage
 from tillmark.sources.tables import Tables
 from tillmark.sources.warehouse import Warehouse
 
+CHURN_MODEL = "churn_model"
+SPEND_MODEL = "spend_model"
+REPURCHASE_MODEL = "repurchase_model"
+
 _TRUST = "visits / (visits + 3)"
 
-CHURN = LinearModel("churn_model", "binomial", CUSTOMER_FEATURES)
-REPURCHASE = LinearModel("repurchase_model", "binomial", PAIR_FEATURES)
+CHURN = LinearModel("churn", "binomial", CUSTOMER_FEATURES)
+REPURCHASE = LinearModel("repurchase", "binomial", PAIR_FEATURES)
 # Spend is visits times the check. The first model gives the pace relative to the customer's usual
 # one; the second draws the average check of a customer with few visits toward the chain's.
-PACE = LinearModel("pace_model", "poisson", CUSTOMER_FEATURES)
+PACE = LinearModel("pace", "poisson", CUSTOMER_FEATURES)
 CHECK = LinearModel(
-    "check_model", "gaussian", {"own_check": f"{_TRUST} * {AVERAGE_CHECK}", "trust": _TRUST}
+    "check", "gaussian", {"own_check": f"{_TRUST} * {AVERAGE_CHECK}", "trust": _TRUST}
 )
 
 
-def train_churn(warehouse: Warehouse, tables: Tables, cut_off: datetime, horizon: timedelta) -> None:
+def train_churn(
+    warehouse: Warehouse, tables: Tables, cut_off: datetime, horizon: timedelta
+) -> None:
+    """Learn by logistic regression who stays away."""
     examples = customer_histories(tables, cut_off - horizon, horizon)
-    CHURN.store(warehouse, CHURN.fit(examples, "later_visits = 0"))
+    store_models(warehouse, CHURN_MODEL, {CHURN.name: CHURN.fit(examples, "later_visits = 0")})
 
 
 def predict_churn(
     warehouse: Warehouse, tables: Tables, cut_off: datetime, horizon: timedelta
 ) -> DataFrame:
     """The chance that a customer has no receipt in the period."""
+    (chance,) = stored_predictions(warehouse, CHURN_MODEL, CHURN)
     return project(
         customer_histories(tables, cut_off, horizon),
         "customer_id",
         churned="later_visits = 0",
-        churn_probability=f"round({CHURN.stored_prediction(warehouse)}, 9)",
+        churn_probability=f"round({chance}, 9)",
     )
 
 
-def train_spend(warehouse: Warehouse, tables: Tables, cut_off: datetime, horizon: timedelta) -> None:
+def train_spend(
+    warehouse: Warehouse, tables: Tables, cut_off: datetime, horizon: timedelta
+) -> None:
+    """Learn how often customers come, and how much they spend when they do."""
     examples = stage(customer_histories(tables, cut_off - horizon, horizon))
     usual, returned = usual_visits(horizon), examples.where("later_visits > 0")
     pace, check = side_by_side(
@@ -61,15 +72,14 @@ def train_spend(warehouse: Warehouse, tables: Tables, cut_off: datetime, horizon
         lambda: PACE.fit(examples, f"later_visits / {usual}", weight=usual),
         lambda: CHECK.fit(returned, "later_cents / (100 * later_visits)", weight="later_visits"),
     )
-    PACE.store(warehouse, pace)
-    CHECK.store(warehouse, check)
+    store_models(warehouse, SPEND_MODEL, {PACE.name: pace, CHECK.name: check})
 
 
 def predict_spend(
     warehouse: Warehouse, tables: Tables, cut_off: datetime, horizon: timedelta
 ) -> DataFrame:
     """The total that a customer is expected to spend in the period."""
-    pace, check = (model.stored_prediction(warehouse) for model in (PACE, CHECK))
+    pace, check = stored_predictions(warehouse, SPEND_MODEL, PACE, CHECK)
     return project(
         customer_histories(tables, cut_off, horizon),
         "customer_id",
@@ -81,16 +91,18 @@ def predict_spend(
 def train_repurchase(
     warehouse: Warehouse, tables: Tables, cut_off: datetime, horizon: timedelta
 ) -> None:
-    examples = pair_histories(tables, cut_off - horizon, horizon)
-    REPURCHASE.store(warehouse, REPURCHASE.fit(examples, "bought_again"))
+    """Learn by logistic regression which groups customers buy again."""
+    fit = REPURCHASE.fit(pair_histories(tables, cut_off - horizon, horizon), "bought_again")
+    store_models(warehouse, REPURCHASE_MODEL, {REPURCHASE.name: fit})
 
 
 def predict_repurchase(
     warehouse: Warehouse, tables: Tables, cut_off: datetime, horizon: timedelta
 ) -> DataFrame:
     """The chance that a customer buys, in the period, a group that they have bought before."""
+    (chance,) = stored_predictions(warehouse, REPURCHASE_MODEL, REPURCHASE)
     return project(
         pair_histories(tables, cut_off, horizon),
         *("customer_id", "group_id", "bought_again"),
-        probability=f"round({REPURCHASE.stored_prediction(warehouse)}, 9)",
+        probability=f"round({chance}, 9)",
     )

@@ -15,7 +15,7 @@ from tillmark.functions.columns import derive, project, stack, summarise
 from tillmark.functions.times import MICROS_PER_DAY, micros_between, moment
 from tillmark.operators.activity import located, owned, visits
 from tillmark.operators.purchases import PAIR, matched_lines
-from tillmark.plans.joins import lookup
+from tillmark.plans.joins import lookup, numbered_copies
 from tillmark.plans.top import top_n
 from tillmark.session import side_by_side, stage
 from tillmark.sources.tables import Tables
@@ -35,14 +35,12 @@ _HOME_MEMORY_DAYS = 120
 _STORE = "transaction_store_id"
 # A shelf is a store's group, a whole store, or the whole chain, which guarantees a full list.
 _SHELF = ["scope", _STORE, "group_id"]
+_BEST_FIRST = "score DESC, sku_id"
 
 
 def train_recommender(warehouse: Warehouse, tables: Tables, cut_off: datetime) -> None:
     """Learn and store shelves and tastes from the purchases before the cut-off."""
-    past = tables.replace(
-        receipts=tables.receipts.where(f"transaction_datetime < {moment(cut_off)}"),
-        cards=owned(tables.cards),
-    )
+    past = tables.as_of(cut_off).replace(cards=owned(tables.cards))
     purchases = stage(summarise(matched_lines(past), [*PAIR, "sku_id", _STORE], lines="count(*)"))
     with warehouse.transaction() as change:
         side_by_side(
@@ -55,19 +53,17 @@ def train_recommender(warehouse: Warehouse, tables: Tables, cut_off: datetime) -
 
 def recommend(stored: Snapshot, n: int) -> DataFrame:
     """Every customer's ``n`` best products among those that only others have bought."""
-    wanted = derive(stored.read(TASTES), place=f"explode(sequence(1, int(bought) + {n:d}))")
+    wanted = numbered_copies(stored.read(TASTES), "place", f"bought + {n:d}")
     candidates = project(
         lookup(wanted, stored.read(SHELVES), [*_SHELF, "place"], match_nulls=True),
         *("customer_id", "sku_id"),
         score="round(liking * weight, 9)",
     )
-    merged = summarise(
-        stack([candidates, derive(stored.read(BOUGHT), is_known="true")]),
-        ["customer_id", "sku_id"],
-        score="max(score)",
-        is_new="count(is_known) = 0",
-    )
-    best = top_n(merged.where("is_new"), ["customer_id"], "score DESC, sku_id", n, "suggestion_rank")
+    # A product can be on three of a customer's shelves, so their best 3n rows hold the best n.
+    unbought = candidates.join(stored.read(BOUGHT), ["customer_id", "sku_id"], "left_anti")
+    leading = top_n(unbought, ["customer_id"], _BEST_FIRST, 3 * n)
+    merged = summarise(leading, ["customer_id", "sku_id"], score="max(score)")
+    best = top_n(merged, ["customer_id"], _BEST_FIRST, n, "suggestion_rank")
     return best.select("customer_id", "suggestion_rank", "sku_id", "score")
 
 

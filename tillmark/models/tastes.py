@@ -54,7 +54,7 @@ def taste_clusters(warehouse: Warehouse, tables: Tables, k: int, seed: int = 0)
         "share": pa.array([share for mean in means.values() for share in mean], pa.float64()),
     }
     with warehouse.transaction() as change:
-        change.replace(TASTE_CENTRES, warehouse.spark.createDataFrame(pa.table(centres)).coalesce(1))
+        change.replace(TASTE_CENTRES, change.spark.createDataFrame(pa.table(centres)).coalesce(1))
     renumbered = derive(
         assigned, cluster_no=f"int(array_position({_array(list(means), 'int')}, cluster_no) - 1)"
     )
@@ -97,7 +97,8 @@ def lookalikes(tables: Tables, n: int, block_size: int = 512) -> DataFrame:
         .groupBy("lead", "block")
         .applyInArrow(_block_search(n), "customer_id long, neighbour_id long, similarity double")
     )
-    found = found.repartition("customer_id").distinct()
+    pair = ["customer_id", "neighbour_id"]
+    found = summarise(found.repartition("customer_id"), pair, similarity="max(similarity)")
     best = top_n(found, ["customer_id"], "similarity DESC, neighbour_id", n, "neighbour_rank")
     return best.select("customer_id", "neighbour_rank", "neighbour_id", "similarity")
 
@@ -110,8 +111,7 @@ def _block_search(n: int) -> Callable[[pa.Table], pa.Table]:
         axes, columns = np.unique(group_ids.flatten().to_numpy(), return_inverse=True)
         counts = np.zeros((len(customers), len(axes)))
         counts[group_ids.value_parent_indices().to_numpy(), columns] = lines.flatten().to_numpy()
-        # Products of whole numbers are exact, so a pair has the same cosine in every block.
-        dots = np.einsum("ig,jg->ij", counts, counts)
+        dots = counts @ counts.T
         cosines = np.minimum(dots / np.sqrt(np.outer(dots.diagonal(), dots.diagonal())), 1.0)
         np.fill_diagonal(cosines, -1.0)
         kept = min(n, len(customers) - 1)
@@ -159,11 +159,13 @@ def _fill_clusters(
         )
         coordinates = project(assigned, "cluster_no", "posexplode(point) AS (axis, share)")
         means: dict[int, list[float]] = {}
-        for row in sorted(summarise(coordinates, ["cluster_no", "axis"], mean="avg(share)").collect()):
+        averages = summarise(coordinates, ["cluster_no", "axis"], mean="avg(share)")
+        for row in sorted(averages.collect()):
             means.setdefault(row.cluster_no, []).append(row.mean)
         if len(means) == k:
             return assigned, means
-        farthest = assigned.where("gap > 0").orderBy(["gap", "customer_id"], ascending=False).first()
+        off_centre = assigned.where("gap > 0")
+        farthest = off_centre.orderBy(["gap", "customer_id"], ascending=False).first()
         if farthest is None:
             return assigned, means
         centres = [*(centres[number] for number in means), farthest.point]

@@ -4,9 +4,13 @@ This is the R-learner of Nie and Wager (Biometrika, 2021). One model explains sp
 was treated, from what was known beforehand. The effect is then fitted on what the two leave
 unexplained, so that customers who are simply more likely to be treated do not pass for responsive
 ones.
+
+Effects are small beside the noise in spend. The effect is therefore fitted separately on several
+disjoint folds of the customers: their mean is the estimate, and their spread its standard error.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -18,15 +22,23 @@ from tillmark.models.features import (
     customer_histories,
     usual_visits,
 )
-from tillmark.models.linear import LinearModel
+from tillmark.models.linear import Coefficients, LinearModel, store_models, stored_predictions
 from tillmark.operators.activity import owned, visits
 from tillmark.session import side_by_side, stage
 from tillmark.sources.tables import Tables
 from tillmark.sources.warehouse import Warehouse
 
-SPEND = LinearModel("uplift_spend_model", "poisson", CUSTOMER_FEATURES)
-TREATMENT = LinearModel("uplift_treatment_model", "binomial", CUSTOMER_FEATURES)
-EFFECT = LinearModel("uplift_effect_model", "gaussian", CUSTOMER_FEATURES, ridge=0.3)
+UPLIFT_MODEL = "uplift_model"
+
+FOLDS = 8
+# Student's t for 95 percent confidence from that many folds.
+_STANDARD_ERRORS = 2.365
+
+SPEND = LinearModel("spend", "poisson", CUSTOMER_FEATURES)
+TREATMENT = LinearModel("treatment", "binomial", CUSTOMER_FEATURES)
+EFFECTS = [
+    LinearModel(f"effect_{fold}", "gaussian", CUSTOMER_FEATURES, ridge=0.3) for fold in range(FOLDS)
+]
 
 # A change in spend below this share of a customer's usual spend is not acted on.
 NOTICEABLE = 0.05
@@ -35,7 +47,7 @@ LOYAL = 0.5
 
 
 def discount_exposure(tables: Tables, start: datetime, end: datetime) -> DataFrame:
-    """A stand-in for a campaign's arms: ``treated`` if more lines than usual were discounted.
+    """Arms observed in the receipts: ``treated`` if more lines than usual were discounted.
 
     Customers chose those purchases themselves, so effects learned from this are only indications.
     Prefer the arms of a campaign with a control group once there is one.
@@ -50,7 +62,7 @@ def discount_exposure(tables: Tables, start: datetime, end: datetime) -> DataFra
 def train_uplift(
     warehouse: Warehouse, tables: Tables, arms: DataFrame, start: datetime, horizon: timedelta
 ) -> None:
-    """Learn from ``arms`` (``customer_id``, ``treated``) and the spend in the period from ``start``."""
+    """Learn from ``arms`` (``customer_id``, ``treated``) and the spend from ``start`` on."""
     examples = _with_usual_spend(tables, start, horizon).join(arms, "customer_id")
     examples = stage(
         derive(examples.where("usual > 0"), kept="greatest(later_cents, 0) / (100 * usual)")
@@ -65,33 +77,48 @@ def train_uplift(
         extra_spend=f"kept - {SPEND.prediction(spend)}",
         extra_treatment=f"int(treated) - {TREATMENT.prediction(treatment)}",
     ).where("abs(extra_treatment) > 0.01")
-    effect = EFFECT.fit(
-        unexplained, "extra_spend / extra_treatment", weight="sqrt(usual) * pow(extra_treatment, 2)"
-    )
-    for model, coefficients in ((SPEND, spend), (TREATMENT, treatment), (EFFECT, effect)):
-        model.store(warehouse, coefficients)
+
+    def fit_effect(fold: int) -> Coefficients:
+        return EFFECTS[fold].fit(
+            unexplained.where(f"pmod(xxhash64(customer_id), {FOLDS}) = {fold}"),
+            "extra_spend / extra_treatment",
+            weight="sqrt(usual) * pow(extra_treatment, 2)",
+        )
+
+    effects = side_by_side(warehouse.spark, *(partial(fit_effect, fold) for fold in range(FOLDS)))
+    names = [model.name for model in (SPEND, TREATMENT, *EFFECTS)]
+    store_models(warehouse, UPLIFT_MODEL, dict(zip(names, [spend, treatment, *effects])))
 
 
 def predict_uplift(
     warehouse: Warehouse, tables: Tables, start: datetime, horizon: timedelta
 ) -> DataFrame:
-    """Per customer: the spend expected without an offer, what one adds, and the kind of response."""
-    spend, treatment, effect = (m.stored_prediction(warehouse) for m in (SPEND, TREATMENT, EFFECT))
+    """Per customer: the spend expected without an offer, what one adds, and the kind of response.
+
+    Only an effect that stands out from its standard error makes a customer ``'persuadable'`` or
+    ``'put_off'``. The others are a ``'sure_thing'`` or a ``'lost_cause'``.
+    """
+    spend, treatment, *effects = stored_predictions(
+        warehouse, UPLIFT_MODEL, SPEND, TREATMENT, *EFFECTS
+    )
+    folds = {model.name: effect for model, effect in zip(EFFECTS, effects)}
+    scored = derive(_with_usual_spend(tables, start, horizon), **folds)
+    spread = " + ".join(f"pow({fold} - effect, 2)" for fold in folds)
     scored = derive(
-        _with_usual_spend(tables, start, horizon),
-        untreated=f"greatest({spend} - {treatment} * {effect}, 0D)",
-        effect=effect,
+        derive(scored, effect=f"({' + '.join(folds)}) / {FOLDS}"),
+        error=f"sqrt(({spread}) / {FOLDS * (FOLDS - 1)})",
+        untreated=f"greatest({spend} - {treatment} * effect, 0D)",
     )
     return project(
         derive(scored, effect="greatest(effect, -untreated)"),
         "customer_id",
         expected_summ="round(usual * untreated, 2)",
         uplift_summ="round(usual * effect, 2)",
+        standard_error="round(usual * error, 2)",
         response=f"""CASE
-            WHEN effect >= {NOTICEABLE} THEN 'persuadable'
-            WHEN effect <= -{NOTICEABLE} THEN 'put_off'
-            WHEN untreated >= {LOYAL} THEN 'sure_thing'
-            ELSE 'lost_cause'
+            WHEN abs(effect) >= greatest({NOTICEABLE}, {_STANDARD_ERRORS} * error)
+            THEN IF(effect > 0, 'persuadable', 'put_off')
+            ELSE IF(untreated >= {LOYAL}, 'sure_thing', 'lost_cause')
         END""",
     )
 

@@ -59,7 +59,7 @@ def located(receipts: DataFrame) -> DataFrame:
 
 
 def activity(receipts: DataFrame, cards: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Receipt totals per customer and ``by`` columns. All ownerless cards form one null customer."""
+    """Receipt totals per customer and ``by`` columns. Ownerless cards form one null customer."""
     per_card = summarise(receipts, ["customer_card_id", *by], **RECEIPT_TOTALS)
     return merge_activity(visits(per_card, cards), by)
 

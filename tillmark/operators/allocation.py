@@ -3,9 +3,9 @@
 The rule is sequential: go through all candidates from the best-liked down, and grant one whenever
 its customer has no offer and its group has a coupon left. Customers and groups then rank candidates
 by the same order, so the outcome is the only stable matching, and deferred acceptance finds it in
-parallel: everyone asks for their best candidate that is still open, each oversubscribed group closes
-to all behind its last coupon, and those turned away ask again. Every pass settles at least one more
-group, and at most ``100 / coupon_percent`` groups can ever fill up.
+parallel: everyone asks for their best open candidate, each oversubscribed group closes to all
+behind its last coupon, and those turned away ask again. Every pass settles at least one more group,
+and at most ``100 / coupon_percent`` groups can ever fill up.
 """
 
 import math
@@ -56,7 +56,9 @@ def _wish_lists(candidates: DataFrame) -> DataFrame:
 
 def _requests(wishes: DataFrame, last_places: dict[int, int]) -> DataFrame:
     """Every customer's first wish that is not behind the last place of its group."""
-    limits = " ".join(f"WHEN {group} THEN wish.place <= {last}" for group, last in last_places.items())
+    limits = " ".join(
+        f"WHEN {group} THEN wish.place <= {last}" for group, last in last_places.items()
+    )
     is_open = f"CASE wish.group_id {limits} ELSE true END" if limits else "true"
     chosen = derive(
         wishes, choice_rank=f"int(array_position(transform(wishes, wish -> {is_open}), true))"
@@ -69,7 +71,7 @@ def _requests(wishes: DataFrame, last_places: dict[int, int]) -> DataFrame:
 
 def _oversubscribed(requests: DataFrame, coupons: int, slice_places: int) -> dict[int, int]:
     """For each group with more requests than coupons, the place that takes its last coupon."""
-    sliced = project(requests, "group_id", "place", **{SLICE: f"place DIV {slice_places}"})
+    sliced = project(requests, "group_id", "place", **{SLICE: f"int(place DIV {slice_places})"})
     queues = Ordered(["place"], sliced=sliced).running(
         position=Running("sum", "1", _GROUP, Frame.THROUGH),
         length=Running("sum", "1", _GROUP, Frame.ALL),

@@ -98,7 +98,7 @@ def parameter_sweep(
 
 
 def exclusion_reasons(tables: Tables, groups: DataFrame, limits: GroupLimits) -> DataFrame:
-    """For every registered customer, how far their groups get through the tests of a group offer."""
+    """For every registered customer, how far their groups get through a group offer's tests."""
     tested = project(
         groups,
         "customer_id",
@@ -114,7 +114,10 @@ def exclusion_reasons(tables: Tables, groups: DataFrame, limits: GroupLimits) ->
         "qualifying": "count_if(active AND full_price AND affordable)",
     }
     funnel = summarise(
-        tested, ["customer_id"], **counts, with_depth="count_if(active AND full_price AND has_depth)"
+        tested,
+        ["customer_id"],
+        **counts,
+        with_depth="count_if(active AND full_price AND has_depth)",
     )
     used = project(tables.receipts, "customer_card_id", used="true").distinct()
     holders = summarise(

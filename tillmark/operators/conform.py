@@ -51,7 +51,7 @@ def conform(
     )
     texts = derive(texts, **{f"{column}_text": _text_of(column, schemas) for column in kinds})
     values = ", ".join(
-        f"{fields.parse_value(f'{column}_text', kind)} AS {column}" for column, kind in kinds.items()
+        f"{fields.parse_value(f'{name}_text', kind)} AS {name}" for name, kind in kinds.items()
     )
     typed = project(texts, "*", f"inline(array(struct({values})))")
     first_misfit = per_table({schema.name: _first_misfit(schema) for schema in schemas})

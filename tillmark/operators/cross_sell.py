@@ -17,7 +17,7 @@ from tillmark.operators.group_offers import (
 )
 from tillmark.operators.groups import STABILITY
 from tillmark.operators.purchases import PAIR, with_groups
-from tillmark.plans.joins import lookup
+from tillmark.plans.joins import lookup, numbered_copies
 from tillmark.plans.top import top_n
 from tillmark.schemas import MONEY_TOTAL
 from tillmark.session import stage
@@ -37,6 +37,7 @@ def is_steady(max_churn: Number, max_stability: Number) -> str:
 
 
 def catalogue_share_passes(max_sku_share: Number) -> str:
+    """The group is so large that each product is at most this percentage of it."""
     return ratio_is("100", "group_skus", "<=", max_sku_share)
 
 
@@ -46,6 +47,7 @@ def price_allows_depth(margin_share: Number) -> str:
 
 
 def group_sizes(product_grid: DataFrame) -> DataFrame:
+    """The number of products in each group, sold or not."""
     return summarise(product_grid, ["group_id"], group_skus="count(*)")
 
 
@@ -100,7 +102,8 @@ def pick_skus(
     candidates_of = _rarely_bought if corrected else _from_large_groups
     candidates = candidates_of(tables, favourites, limits.max_sku_share)
     return top_n(candidates, ["customer_id"], BEST_MARGIN_FIRST, 1).select(
-        "customer_id", "sku_id", "group_id", "customer_primary_store", "unit_margin", "discount_steps"
+        *("customer_id", "sku_id", "group_id", "customer_primary_store"),
+        *("unit_margin", "discount_steps"),
     )
 
 
@@ -152,16 +155,15 @@ def _rarely_bought(tables: Tables, favourites: DataFrame, max_sku_share: Number)
     A customer with e habitual products in a group finds one among the shelf's first e + 1.
     """
     is_habitual = ratio_is("100 * sku_receipts", "group_receipts", ">", max_sku_share)
-    habitual = stage(sku_receipt_counts(tables).where(is_habitual).select(*PAIR, "sku_id"))
+    habitual = sku_receipt_counts(tables).where(is_habitual).select(*PAIR, "sku_id")
+    habitual = stage(habitual.join(favourites, list(PAIR), "left_semi"))
     best_rows = top_n(_price_rows_by_shelf(tables), [*_SHELF, "sku_id"], BEST_MARGIN_FIRST, 1)
     shelves = derive(
         best_rows,
         place=f"row_number() OVER (PARTITION BY {', '.join(_SHELF)} ORDER BY {BEST_MARGIN_FIRST})",
     )
-    wanted = derive(
-        favourites.join(habitual.groupBy(*PAIR).count(), list(PAIR), "left"),
-        place="explode(sequence(1, int(coalesce(count, 0)) + 1))",
-    )
+    counted = favourites.join(habitual.groupBy(*PAIR).count(), list(PAIR), "left")
+    wanted = numbered_copies(counted, "place", "coalesce(count, 0) + 1")
     never_bought_passes = ratio_is("0", "1", "<=", max_sku_share)
     candidates = lookup(wanted, shelves, [*_SHELF, "place"]).where(never_bought_passes)
     return candidates.join(habitual, [*PAIR, "sku_id"], "left_anti")

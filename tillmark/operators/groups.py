@@ -7,7 +7,7 @@ timeline per customer, as running counts, so no purchase is ever joined to every
 A timeline entry is something that happened to a customer and group at one instant (``at``):
 
 - ``purchases``, ``discounted_purchases``, ``min_discount``, ``discount_steps``: its part in periods
-- ``history_rows``, ``margin``, ``list_margin``, ``list_cents``, ``paid_cents``: its part in history
+- ``history_rows``, ``group_cost``, ``list_cents``, ``paid_cents``: its part in the history
 - ``span_weight``: what it adds to the affinity denominator of any group whose span covers it
 
 Besides ``GROUPS_COLUMNS`` the mart keeps the whole numbers behind each ratio, which is what lets
@@ -20,10 +20,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, project, stack, summarise
-from tillmark.functions.exact import cents, cost_sum, product, ratio
+from tillmark.functions.exact import cents, cost_sum, money, product, ratio
 from tillmark.functions.times import micros, moment
 from tillmark.operators.activity import hot_customers, owned
-from tillmark.operators.margins import MARGIN, with_margin_window
+from tillmark.operators.margins import with_margin_window
 from tillmark.operators.purchases import (
     PAIR,
     matched_lines,
@@ -59,10 +59,6 @@ DISCOUNT_SHARE = ("discounted_purchases", "purchases")
 
 _CUSTOMER = ("customer_id",)
 
-_MARGINS = {
-    "margin": f"CAST({MARGIN} AS {COST_TOTAL})",
-    "list_margin": f"CAST(group_summ - group_cost AS {COST_TOTAL})",
-}
 _MERGED_ENTRIES = {
     "purchases": "sum(purchases)",
     "discounted_purchases": "sum(discounted_purchases)",
@@ -70,8 +66,7 @@ _MERGED_ENTRIES = {
     "discount_steps": "min(discount_steps)",
     "history_rows": "sum(history_rows)",
     "span_weight": "sum(span_weight)",
-    "margin": cost_sum("margin"),
-    "list_margin": cost_sum("list_margin"),
+    "group_cost": cost_sum("group_cost"),
     "list_cents": "sum(list_cents)",
     "paid_cents": "sum(paid_cents)",
 }
@@ -104,9 +99,9 @@ def groups_from_marts(
         at=micros("transaction_datetime"),
         history_rows="1L",
         span_weight="1L",
+        group_cost="group_cost",
         list_cents=cents("group_summ"),
         paid_cents=cents("group_summ_paid"),
-        **_MARGINS,
     )
     # A period's bounds may be unpriced purchases, which the history lacks; they enter as markers.
     bounds = project(
@@ -163,13 +158,22 @@ def _entries_of_lines(priced: DataFrame, corrected: bool) -> DataFrame:
             "discounted_purchases": "least(discounted_purchases, 1L)",
             "span_weight": f"IF(in_history AND {place} = 1, 1L, 0L)",
         }
-    at = micros("transaction_datetime")
-    entries = derive(receipt_groups(priced), at=at, **counts, **_MARGINS)
+    entries = derive(receipt_groups(priced), at=micros("transaction_datetime"), **counts)
     return entries.select(*PAIR, "at", *_MERGED_ENTRIES)
 
 
 def _merge_simultaneous(entries: DataFrame) -> DataFrame:
-    return summarise(entries, [*PAIR, "at"], **_MERGED_ENTRIES)
+    """Entries that lack different amounts stay apart, as a margin skips those that lack one."""
+    lacks = "struct(group_cost IS NULL, list_cents IS NULL, paid_cents IS NULL)"
+    merged = summarise(derive(entries, lacks=lacks), [*PAIR, "at", "lacks"], **_MERGED_ENTRIES)
+    return merged.drop("lacks")
+
+
+def _margin_on(value_cents: str) -> str:
+    """Aggregate: a value less its cost, over the entries that have both."""
+    value = money(f"sum(IF(group_cost IS NULL, NULL, {value_cents}))")
+    cost = cost_sum(f"IF({value_cents} IS NULL, NULL, group_cost)")
+    return f"CAST({value} - {cost} AS {COST_TOTAL})"
 
 
 def _follow(timelines: Ordered) -> DataFrame:
@@ -203,6 +207,8 @@ def _total_per_pair(entries: DataFrame) -> DataFrame:
         spaced,
         PAIR,
         **_MERGED_ENTRIES,
+        group_margin=_margin_on("paid_cents"),
+        list_margin=_margin_on("list_cents"),
         span_purchases="""coalesce(
             max(weight_through) - min(IF(at IS NULL, NULL, weight_before)), 0)""",
         span_micros="max(span_micros)",
@@ -220,7 +226,6 @@ def _as_mart(totals: DataFrame, now: datetime | None, corrected: bool) -> DataFr
         with_churn(totals.where("history_rows > 0"), now),
         group_affinity_index=ratio(*AFFINITY),
         group_stability_index=ratio(*STABILITY),
-        group_margin="margin",
         group_discount_share=ratio(*DISCOUNT_SHARE),
         group_minimum_discount="min_discount",
         group_average_discount=ratio(

@@ -9,7 +9,8 @@ from tillmark.operators.activity import activity, dated, hot_customers, owned, v
 from tillmark.operators.merges import ASSIGNS_OWNER
 from tillmark.operators.segments import MEDIUM_CHURN_UP_TO
 from tillmark.plans.joins import lookup
-from tillmark.plans.ordered import Frame, Running, hot_keys, in_order_per_key
+from tillmark.plans.ordered import Frame, Running, in_order_per_key
+from tillmark.session import stage
 from tillmark.sources.tables import Tables
 
 _CUSTOMER = ["customer_id"]
@@ -87,9 +88,7 @@ def spend_by_owner_at_time(tables: Tables, card_edits: DataFrame) -> DataFrame:
     spending = summarise(
         receipts, [*_CARD, "at"], receipts="count(*)", spent=f"sum({cents('transaction_summ')})"
     )
-    entries = stack([receipts.where("was_edited").select(*_CARD), card_edits.select(*_CARD)])
-    hot = hot_keys(entries, "customer_card_id")
-    timeline = in_order_per_key(stack([spending, transfers]), _CARD, ["at"], hot).running(
+    timeline = in_order_per_key(stage(stack([spending, transfers])), _CARD, ["at"]).running(
         in_force=Running("max", "edit", _CARD, Frame.THROUGH)
     )
     credits = project(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, project
-from tillmark.plans.joins import lookup
+from tillmark.plans.joins import lookup, with_keys_in
 from tillmark.plans.ordered import Frame, Running, in_order
 from tillmark.plans.top import top_n
 from tillmark.schemas import BASE_TABLES, CUSTOMER_DETAILS
@@ -16,7 +16,7 @@ ASSIGNS_OWNER = "edit_kind IN ('INSERT', 'UPDATE')"
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], **last_ids: int) -> DataFrame:
-    """Give rows consecutive new ids by ascending ``order``: one column per keyword, after its value."""
+    """Number rows by ascending ``order``; each keyword is a column and the id it starts after."""
     numbered = in_order(rows, [], order).running(_before=Running("sum", "1", [], Frame.PRECEDING))
     ids = {column: f"_before + {last_id + 1}" for column, last_id in last_ids.items()}
     return derive(numbered.rows(), **ids).drop("_before")
@@ -34,7 +34,7 @@ def judge_customer_records(typed: DataFrame) -> DataFrame:
 
 
 def customer_changes(usable: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each customer's last record, if it is ``'inserted'`` or ``'updated'`` rather than the same."""
+    """Each customer's last record, if it is ``'inserted'`` or ``'updated'`` and not the same."""
     columns = BASE_TABLES["personal_information"].columns
     details = f"struct({', '.join(CUSTOMER_DETAILS)})"
     last = top_n(usable, ["customer_id"], "record_id DESC", 1).select(*columns)
@@ -59,10 +59,10 @@ def judge_price_records(typed: DataFrame, product_grid: DataFrame) -> DataFrame:
 
 
 def price_changes(usable: DataFrame, store_prices: DataFrame) -> DataFrame:
-    """The last record of each store and SKU, which has ``'replaced'`` prices or is ``'inserted'``."""
+    """Each store and SKU's last record, which has ``'replaced'`` prices or is ``'inserted'``."""
     columns = BASE_TABLES["store_prices"].columns
     last = top_n(usable, PRICE_KEY, "record_id DESC", 1).select(*columns)
-    displaced = store_prices.join(usable.select(*PRICE_KEY).distinct(), PRICE_KEY, "left_semi")
+    displaced = with_keys_in(store_prices, usable, PRICE_KEY)
     displaced = project(displaced, *PRICE_KEY, was_priced="true").distinct()
     return project(
         last.join(displaced, PRICE_KEY, "left"),

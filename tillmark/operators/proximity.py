@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, project, summarise
 from tillmark.functions.exact import money_total
-from tillmark.functions.times import duration_micros, interval, micros
-from tillmark.plans.joins import lookup, with_keys_in
+from tillmark.functions.times import interval
+from tillmark.plans.joins import lookup
 from tillmark.plans.ordered import Frame, Running, in_order_per_key
 from tillmark.schemas import MONEY_TOTAL
 
 SHOPPER = ["customer_id", "transaction_store_id"]
 TRIP = [*SHOPPER, "trip_start"]
-SWIPE_COLUMNS = ("transaction_id", "customer_card_id", "transaction_datetime", "transaction_store_id")
+SWIPE_COLUMNS = (
+    "transaction_id",
+    "customer_card_id",
+    "transaction_datetime",
+    "transaction_store_id",
+)
 
-_CARD_SLOT = ["customer_card_id", "slot"]
-_INSTANT = ["customer_card_id", "transaction_datetime"]
+_CARD = ["customer_card_id"]
+_TIME = "transaction_datetime"
+_INSTANT = [*_CARD, _TIME]
 
 
 def as_trips(located_visits: DataFrame) -> DataFrame:
@@ -34,43 +40,38 @@ def as_trips(located_visits: DataFrame) -> DataFrame:
 def merge_trips(trips: DataFrame, max_gap: timedelta) -> DataFrame:
     """Unite a customer's trips to a store that overlap or lie at most ``max_gap`` apart."""
     ordered = in_order_per_key(trips, SHOPPER, ["trip_start"], merge_ties=_total_per_start)
-    continues = f"trip_start <= reached + {interval(max_gap)}"
+    opens_at = f"IF(trip_start <= reached + {interval(max_gap)}, NULL, trip_start)"
     merged = (
         ordered.running(reached=Running("max", "trip_end", SHOPPER, Frame.PRECEDING))
-        .map(lambda rows: derive(rows, opens_at=f"IF({continues}, NULL, trip_start)"))
-        .running(opened_at=Running("max", "opens_at", SHOPPER, Frame.THROUGH))
+        .running(opened_at=Running("max", opens_at, SHOPPER, Frame.THROUGH))
         .map(lambda rows: _total_per_start(derive(rows, trip_start="opened_at")))
     )
     return merged.rows()
 
 
-def card_conflicts(
-    swipes: DataFrame, max_apart: timedelta, near: DataFrame | None = None
-) -> DataFrame:
+def card_conflicts(swipes: DataFrame, max_apart: timedelta) -> DataFrame:
     """Receipts whose card was used at another store at the same time or up to ``max_apart`` before.
 
-    ``conflict_at`` is the latest such use. Time is cut into slots of ``max_apart``, and each slot is
-    examined with the one before it, so even the busiest card is spread over many tasks and no two
-    receipts are paired. With ``near``, only the slots that those receipts can affect are examined.
+    ``conflict_at`` is the latest such use. A card's instants form runs at one store, and the card
+    was last elsewhere at the instant before the current run began, so no two receipts are paired.
     """
-    instants = summarise(
-        swipes,
-        _INSTANT,
-        store="min(transaction_store_id)",
-        is_mixed="min(transaction_store_id) != max(transaction_store_id)",
+    previous = Running("max", f"struct({_TIME}, store)", _CARD, Frame.PRECEDING)
+    left_at = f"IF(previous.store = store, NULL, previous.{_TIME})"
+    instants = (
+        in_order_per_key(swipes, _CARD, [_TIME], condense=_store_per_instant)
+        .running(previous=previous)
+        .running(last_elsewhere=Running("max", left_at, _CARD, Frame.THROUGH))
     )
-    slotted = _in_both_slots(instants, max_apart)
-    if near is not None:
-        slotted = with_keys_in(slotted, _in_both_slots(near, max_apart), _CARD_SLOT)
-    in_time = f"OVER (PARTITION BY {', '.join(_CARD_SLOT)} ORDER BY transaction_datetime)"
-    # A run of instants at one store was last elsewhere at the instant before the run began.
-    begins_run = f"lag(is_mixed) {in_time} OR lag(store) {in_time} != store"
-    runs = derive(slotted, left_at=f"IF({begins_run}, lag(transaction_datetime) {in_time}, NULL)")
-    conflicts = derive(
-        runs, conflict_at=f"IF(is_mixed, transaction_datetime, max(left_at) {in_time})"
-    ).where(f"slot = own_slot AND conflict_at >= transaction_datetime - {interval(max_apart)}")
-    alerts = lookup(swipes, conflicts.select(*_INSTANT, "conflict_at"), _INSTANT)
-    return alerts.select(*SWIPE_COLUMNS, "conflict_at")
+    conflicts = project(
+        instants.rows(), *_INSTANT, conflict_at=f"IF(store IS NULL, {_TIME}, last_elsewhere)"
+    ).where(f"conflict_at >= {_TIME} - {interval(max_apart)}")
+    return lookup(swipes, conflicts, _INSTANT).select(*SWIPE_COLUMNS, "conflict_at")
+
+
+def _store_per_instant(swipes: DataFrame) -> DataFrame:
+    """The store is null where a card was used at several at once."""
+    lowest, highest = "min(transaction_store_id)", "max(transaction_store_id)"
+    return summarise(swipes, _INSTANT, store=f"IF({lowest} = {highest}, {lowest}, NULL)")
 
 
 def _total_per_start(trips: DataFrame) -> DataFrame:
@@ -81,10 +82,3 @@ def _total_per_start(trips: DataFrame) -> DataFrame:
         receipt_count="sum(receipt_count)",
         total_summ=money_total("total_summ"),
     )
-
-
-def _in_both_slots(rows: DataFrame, length: timedelta) -> DataFrame:
-    """Each row twice: in the slot of its own time and in the next."""
-    at, step = micros("transaction_datetime"), duration_micros(length)
-    placed = derive(rows, own_slot=f"{at} - pmod({at}, {step})")
-    return derive(placed, slot=f"explode(array(own_slot, own_slot + {step}))")

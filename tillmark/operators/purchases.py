@@ -66,15 +66,10 @@ def with_groups(lines: DataFrame, product_grid: DataFrame) -> DataFrame:
     return lines.join(product_grid.select("sku_id", "group_id"), "sku_id")
 
 
-def match_lines(lines: DataFrame, card_visits: DataFrame, product_grid: DataFrame) -> DataFrame:
-    """Lines with their group, receipt and customer; lines that lack a SKU or a visit drop out."""
-    return with_groups(lines, product_grid).join(card_visits, "transaction_id")
-
-
 def matched_lines(tables: Tables) -> DataFrame:
-    """``match_lines`` over the base tables."""
-    card_visits = visits(tables.receipts, tables.cards)
-    return match_lines(tables.receipt_lines, card_visits, tables.product_grid)
+    """Lines with their group, receipt and customer; those without a known SKU or card drop out."""
+    lines = with_groups(tables.receipt_lines, tables.product_grid)
+    return lines.join(visits(tables.receipts, tables.cards), "transaction_id")
 
 
 def price_totals(store_prices: DataFrame) -> DataFrame:

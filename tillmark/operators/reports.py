@@ -50,7 +50,8 @@ def rolling_active_customers(tables: Tables, spans: Sequence[int] = (1, 7, 30))
     dated_visits = visits(located(tables.receipts), owned(tables.cards))
     days = project(dated_visits, _STORE, "customer_id", day=day_of("transaction_datetime"))
     days = derive(
-        days.distinct(), next_day=f"lead(day) OVER (PARTITION BY {_STORE}, customer_id ORDER BY day)"
+        days.distinct(),
+        next_day=f"lead(day) OVER (PARTITION BY {_STORE}, customer_id ORDER BY day)",
     )
     ends = ", ".join(f"least(date_add(day, {span:d}), next_day)" for span in spans)
     events = project(days, _STORE, f"posexplode(array(day, {ends})) AS (event, business_date)")

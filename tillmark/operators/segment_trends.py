@@ -61,7 +61,8 @@ def segment_migration(history: DataFrame, first: date) -> DataFrame:
         history,
         "as_of",
         from_segment=(
-            f"lag({segment}, 1, {NOT_YET_A_CUSTOMER}) OVER (PARTITION BY customer_id ORDER BY as_of)"
+            f"lag({segment}, 1, {NOT_YET_A_CUSTOMER})"
+            " OVER (PARTITION BY customer_id ORDER BY as_of)"
         ),
         to_segment=segment,
     )

@@ -38,9 +38,11 @@ class Scale:
 
     @property
     def label_column(self) -> str:
+        """The column that holds the class."""
         return f"{self.column}_segment"
 
     def label(self, is_top: str, above_bottom: str) -> str:
+        """The class that two SQL conditions select."""
         bottom, middle, top = self.labels
         return (
             f"CASE WHEN {is_top} THEN '{top}' WHEN {above_bottom} THEN '{middle}'"
@@ -49,14 +51,17 @@ class Scale:
 
     def label_by_limits(self, value: str, middle_limit: str, top_limit: str) -> str:
         """The class of a value, given the lowest values of the middle and the top class."""
-        return self.label(f"{value} IS NULL OR {value} >= {top_limit}", f"{value} >= {middle_limit}")
+        is_top = f"{value} IS NULL OR {value} >= {top_limit}"
+        return self.label(is_top, f"{value} >= {middle_limit}")
 
     @property
     def share_is_top(self) -> str:
+        """Whether ``at_most`` customers of all ``ranked`` ones reach the top class."""
         return f"100 * at_most >= {self.top_from} * ranked"
 
     @property
     def share_is_above_bottom(self) -> str:
+        """Whether ``at_most`` customers of all ``ranked`` ones exceed the bottom class."""
         return f"100 * at_most > {self.bottom_up_to} * ranked"
 
 

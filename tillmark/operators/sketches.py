@@ -10,7 +10,7 @@ from tillmark.operators.activity import located, owned, visits
 from tillmark.operators.merges import number_rows
 from tillmark.operators.purchases import IS_KNOWN_PAIR, matched_lines
 from tillmark.operators.reports import store_lines
-from tillmark.session import stage
+from tillmark.session import shuffle_width, stage
 from tillmark.sources.tables import Tables
 
 # 2^14 entries give both kinds of sketch a standard error of about 0.8 percent.
@@ -56,17 +56,17 @@ def group_overlap(tables: Tables) -> DataFrame:
         audience=f"theta_sketch_agg(customer_id, {LOG_SKETCH_SIZE})",
     )
     numbered = stage(number_rows(audiences, ["group_id"], number=0))
-    lower = project(numbered, "number", group_a="group_id", audience_a="audience")
-    higher = project(
-        numbered.where("number > 1"),
-        group_b="group_id",
-        audience_b="audience",
-        number="explode(sequence(1, number - 1))",
-    )
-    either = f"theta_sketch_estimate(theta_union(audience_a, audience_b, {LOG_SKETCH_SIZE}))"
-    both = "theta_sketch_estimate(theta_intersection(audience_a, audience_b))"
+    numbers = project(
+        numbered.where("number > 1"), b="number", a="explode(sequence(1, number - 1))"
+    ).repartition(shuffle_width(numbered.sparkSession), "a", "b")
+    lower = project(numbered, a="number", group_a="group_id", audience_a="audience")
+    higher = project(numbered, b="number", group_b="group_id", audience_b="audience")
+    union = f"theta_union(audience_a, audience_b, {LOG_SKETCH_SIZE})"
     pairs = project(
-        higher.join(lower, "number"), "group_a", "group_b", customers_either=either, customers_both=both
+        numbers.join(lower, "a", "left").join(higher, "b", "left"),
+        *("group_a", "group_b"),
+        customers_either=f"theta_sketch_estimate({union})",
+        customers_both="theta_sketch_estimate(theta_intersection(audience_a, audience_b))",
     )
     return derive(pairs, customers_both="least(customers_both, customers_either)")
 

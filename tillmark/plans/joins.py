@@ -31,6 +31,15 @@ def lookup(
     return joined.drop(*aliases.values())
 
 
+def numbered_copies(rows: DataFrame, column: str, count: str) -> DataFrame:
+    """Repeat each row ``count`` times, a positive SQL number, with ``column`` counting from 1.
+
+    Spark takes the result to be as small as ``rows`` and might broadcast it, so it is marked to be
+    shuffled in its next join.
+    """
+    return rows.withColumn(column, F.expr(f"explode(sequence(1, int({count})))")).hint("merge")
+
+
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``; null equals null."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi", match_nulls=True)

@@ -1,9 +1,9 @@
 """Running sums, minima and maxima over sequences of any length.
 
 A plain window sends all rows of a key to one task, and all rows of a table if there is no key.
-Here a long sequence is cut into slices of similar size along its sort order. Each slice gets a
-window of its own, and a second window over one summary row per slice supplies what the other
-slices contribute. Where the cuts fall affects only the balance, never the result.
+Here a long sequence is cut into slices of similar size along its sort order, and each slice gets a
+window of its own. What the other slices contribute comes from one summary row per slice, and is
+carried in as an extra first row. Where the cuts fall affects only the balance, never the result.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, stack, summarise
-from tillmark.plans.joins import lookup
 from tillmark.session import shuffle_width, stage
 
 SLICE = "_slice"
@@ -50,14 +49,6 @@ class Running:
     by: Sequence[str]
     frame: Frame
 
-    def combine(self, *parts: str) -> str:
-        """The measure over the union of disjoint parts, given its value in each."""
-        if self.fold == "sum":
-            return " + ".join(f"coalesce({part}, 0)" for part in parts)
-        if len(parts) == 1:
-            return parts[0]
-        return f"{'least' if self.fold == 'min' else 'greatest'}({', '.join(parts)})"
-
 
 @dataclass(frozen=True)
 class Ordered:
@@ -92,20 +83,24 @@ class Ordered:
         return stack(part.drop(SLICE) for part in (self.whole, self.sliced) if part is not None)
 
     def _run_whole(self, measures: dict[str, Running]) -> DataFrame:
-        columns = {name: m.combine(_window(m, self.order)) for name, m in measures.items()}
-        return derive(self.whole, **columns)
+        return derive(self.whole, **{name: _window(m, self.order) for name, m in measures.items()})
 
     def _run_sliced(self, measures: dict[str, Running]) -> DataFrame:
-        rows = self.sliced
-        for by in dict.fromkeys(tuple(m.by) for m in measures.values()):
-            alike = {f"_other_{name}": m for name, m in measures.items() if tuple(m.by) == by}
-            others = _other_slices(self.sliced, by, alike)
-            rows = lookup(rows, others, [*by, SLICE], match_nulls=True)
+        rows = derive(self.sliced, **{name: m.value for name, m in measures.items()})
+        # Carried rows have nulls in the order columns, which puts them first in their slice.
+        carried = (
+            _other_slices(rows, by, {name: m for name, m in measures.items() if tuple(m.by) == by})
+            for by in dict.fromkeys(tuple(m.by) for m in measures.values())
+        )
+        together = stack([rows, *(derive(part, _carried="true") for part in carried)])
+        if dict(rows.dtypes)[SLICE] == "int":
+            # Hashing as many slices as there are tasks would give some tasks several.
+            together = together.repartitionById(shuffle_width(rows.sparkSession), SLICE)
         columns = {
-            name: m.combine(_window(replace(m, by=[*m.by, SLICE]), self.order), f"_other_{name}")
+            name: _window(replace(m, value=name, by=[*m.by, SLICE]), self.order)
             for name, m in measures.items()
         }
-        return derive(rows, **columns).drop(*(f"_other_{name}" for name in measures))
+        return derive(together, **columns).where("_carried IS NULL").drop("_carried")
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
@@ -131,6 +126,9 @@ def in_order_per_key(
     them more cheaply than from ``rows``. ``condense`` is an aggregation within keys that comes
     first; it shares its shuffle with the windows. Rows that tie in the order share a slice, so if
     there can be many, ``merge_ties`` must aggregate them.
+
+    ``rows`` is read once for the hot keys and once for the others. Stage it if it comes from a join
+    on the first key: Spark would push the filter below that join and leave it a single partition.
     """
     hot = hot_keys(rows, keys[0]) if hot is None else hot
     if not hot:
@@ -161,10 +159,11 @@ def _cut(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _window(measure: Running, order: Sequence[str]) -> str:
-    return (
+    folded = (
         f"{measure.fold}({measure.value}) OVER (PARTITION BY {', '.join(measure.by)}"
         f" ORDER BY {', '.join(order)} {measure.frame.value})"
     )
+    return f"coalesce({folded}, 0)" if measure.fold == "sum" else folded
 
 
 def _other_slices(rows: DataFrame, by: Sequence[str], measures: dict[str, Running]) -> DataFrame:

@@ -27,7 +27,7 @@ def customer_frequency_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_churn_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Low, medium and high churn, by the usual gaps between visits that a customer has been away."""
+    """Low, medium and high churn, by how many of their usual gaps a customer has been away."""
     tables = open_tables(spark, data_dir)
     totals = activity(tables.receipts, owned(tables.cards))
     churn = segments.with_churn(totals, moment(tables.analysis_time))

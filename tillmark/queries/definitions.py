@@ -1,21 +1,22 @@
 """What the ready-made runs return, stated in plain DuckDB SQL.
 
-The files in ``sql/`` say each result in the most direct way, with global windows, range joins and
-self-joins, and so are an independent check on the distributed plans. A file may read the input
-tables and other files by name. A line ``-- let cards = pooled_cards`` makes the file, and all that
-it reads, see another relation under a name.
+``sql/<module>/<run>.sql`` says a run's result in the most direct way, with global windows, range
+joins and self-joins, and so is an independent check on the distributed plan. No job runs this SQL.
+A file may read the input tables and other files by name. A line ``-- let cards = pooled_cards``
+makes the file, and all that it reads, see another relation under a name.
 """
 
 import re
 from pathlib import Path
 
-_FOLDER = Path(__file__).parent / "sql"
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("sql/*/*.sql")}
 _RELATION = re.compile(r"\b(FROM|JOIN) ([a-z_]+)\b(?![.(])")
 _REBINDING = re.compile(r"^-- let (\w+) = (\w+)$", re.MULTILINE)
 
 
 def has_definition(name: str) -> bool:
-    return (_FOLDER / f"{name}.sql").is_file()
+    """Whether SQL states a run's result; it cannot for estimates, draws and most models."""
+    return name in _FILES
 
 
 def definition(name: str) -> str:
@@ -25,7 +26,7 @@ def definition(name: str) -> str:
     def include(relation: str, bindings: dict[str, str]) -> str:
         if relation in bindings or not has_definition(relation):
             return bindings.get(relation, relation)
-        text = (_FOLDER / f"{relation}.sql").read_text(encoding="utf-8")
+        text = _FILES[relation].read_text(encoding="utf-8")
         inner = bindings | {old: include(new, bindings) for old, new in _REBINDING.findall(text)}
         body = _RELATION.sub(lambda found: f"{found[1]} {include(found[2], inner)}", text)
         return aliases.setdefault(body, f"{relation}_{len(aliases)}")

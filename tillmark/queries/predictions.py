@@ -4,7 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.models import catalogue, demand, discounts, propensity, recommendations, tastes, uplift
+from tillmark.models import (
+    catalogue,
+    demand,
+    discounts,
+    propensity,
+    recommendations,
+    tastes,
+    uplift,
+)
 from tillmark.queries.standard import QUARTER_END, QUARTER_START, open_tables, scratch_warehouse
 
 QUARTER = QUARTER_END - QUARTER_START
@@ -55,7 +63,8 @@ def sku_group_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight types of customer by their mix of product groups."""
-    return tastes.taste_clusters(scratch_warehouse(spark), open_tables(spark, data_dir), TASTE_TYPES)
+    tables = open_tables(spark, data_dir)
+    return tastes.taste_clusters(scratch_warehouse(spark), tables, TASTE_TYPES)
 
 
 def lookalike_customers(spark: SparkSession, data_dir: str) -> DataFrame:

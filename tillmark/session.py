@@ -18,6 +18,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DEFAULT_SETTINGS = {
     # Split a skewed join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Ids and amounts compress tenfold, so even a few megabytes of Parquet are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # Streaming state grows with the customers, so it is kept off the heap and saved as changes.

@@ -8,6 +8,7 @@ if it may hold quoted line breaks.
 import posixpath
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from tillmark.functions.columns import derive, project, quoted, stack, summarise
 from tillmark.functions.fields import TAB, separator_for
 from tillmark.plans.ordered import SLICE, Frame, Ordered, Running
 from tillmark.schemas import BASE_TABLES, TEXT, TableSchema, base_table
+from tillmark.session import side_by_side, stage
 from tillmark.sources import files
 
 _EDITION = "edition-"
@@ -135,13 +137,13 @@ def read_delivery(
     """The raw records of a folder with a ``<table>.<format>`` for any of the base tables."""
     paths = {table: table_path(folder, table, file_format) for table in BASE_TABLES}
     found = [
-        read_file(spark, table, path, file_format, delivery_id)
+        partial(read_file, spark, table, path, file_format, delivery_id)
         for table, path in paths.items()
         if files.last_match(spark, path)
     ]
     if not found:
         raise FileNotFoundError(f"No {file_format} file for a base table in {folder}")
-    return stack(found)
+    return stack(side_by_side(spark, *found))
 
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
@@ -151,13 +153,13 @@ def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     file_format = f"upper(regexp_extract(file_path, {layout}, 2))"
     patterns = {table: files.join(inbox, "[0-9]*", f"{table}.[ct]sv") for table in BASE_TABLES}
     found = [
-        _raw_records(spark, BASE_TABLES[table], [pattern], delivery_id, file_format)
+        partial(_raw_records, spark, BASE_TABLES[table], [pattern], delivery_id, file_format)
         for table, pattern in patterns.items()
         if files.last_match(spark, pattern)
     ]
     if not found:
         raise FileNotFoundError(f"No delivery in {inbox}")
-    return stack(found)
+    return stack(side_by_side(spark, *found))
 
 
 def _raw_records(
@@ -191,7 +193,8 @@ def _numbered_records(
         block="_metadata.file_block_start",
         position="monotonically_increasing_id()",
     )
-    lines = derive(lines, delivery_id=f"CAST({delivery_id} AS bigint)")
+    # Where Spark cuts files depends on the executors of the moment; staging fixes the blocks.
+    lines = stage(derive(lines, delivery_id=f"CAST({delivery_id} AS bigint)"))
     blocks = Ordered(
         ["position"], sliced=derive(lines, **{SLICE: "struct(delivery_id, file_path, block)"})
     )

@@ -21,7 +21,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.columns import derive, project, stack, summarise
-from tillmark.plans.joins import lookup
+from tillmark.plans.joins import lookup, with_keys_in
 from tillmark.sources import files
 from tillmark.sources.tables import Tables
 
@@ -48,6 +48,10 @@ class _Listing:
     writes: int = 0
     upsert_keys: list[str] = field(default_factory=list)
 
+    @property
+    def folders(self) -> list[str]:
+        return [self.base, *self.changes]
+
 
 class Snapshot:
     """The tables of a warehouse as of one commit.
@@ -73,7 +77,15 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
         table = self._listing(name)
-        return _live_rows(table, self._not_displaced(table, [table.base, *table.changes]))
+        return self._current(table, self._scan(table, table.folders))
+
+    def read_for(self, name: str, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A table's current rows whose key occurs in ``others``.
+
+        They are picked out before upserts are resolved, so few keys cost a scan but no shuffle.
+        """
+        table = self._listing(name)
+        return self._current(table, with_keys_in(self._scan(table, table.folders), others, keys))
 
     def base_tables(self) -> Tables:
         """The base tables as they are now, whatever is written afterwards."""
@@ -83,8 +95,7 @@ class Snapshot:
 
     def folders(self, names: Iterable[str]) -> list[str]:
         """The folders that hold some tables; those inside the warehouse are relative to it."""
-        listings = map(self._listing, names)
-        return [folder for table in listings for folder in (table.base, *table.changes)]
+        return [folder for name in names for folder in self._listing(name).folders]
 
     def stamp(self, names: Iterable[str]) -> str:
         """A value that changes whenever one of the named tables is written."""
@@ -102,9 +113,11 @@ class Snapshot:
         paths = [folder if ":" in folder else files.join(self._root, folder) for folder in folders]
         return stack(map(reader.parquet, paths)) if table.partition_by else reader.parquet(*paths)
 
-    def _not_displaced(self, table: _Listing, folders: Sequence[str]) -> DataFrame:
-        """The rows of some folders, less those whose key a later upsert has written or deleted."""
-        rows = self._scan(table, folders)
+    def _current(self, table: _Listing, rows: DataFrame) -> DataFrame:
+        return _live_rows(table, self._not_displaced(table, rows))
+
+    def _not_displaced(self, table: _Listing, rows: DataFrame) -> DataFrame:
+        """Scanned rows, less those whose key a later upsert has written or deleted."""
         if not table.upsert_keys:
             return rows
         upserts = self._scan(table, table.changes).where("_live IS NOT NULL")
@@ -173,7 +186,8 @@ class Transaction(Snapshot):
         table = self._tables[name]
         earlier = table.changes
         if len(earlier) >= MAX_CHANGE_FOLDERS:
-            earlier = [self._write(name, self._not_displaced(table, earlier), table.partition_by)]
+            gathered = self._not_displaced(table, self._scan(table, earlier))
+            earlier = [self._write(name, gathered, table.partition_by)]
         number = table.writes + 1
         folder = self._write(name, derive(rows, _write=f"{number}L"), table.partition_by)
         self._tables[name] = replace(

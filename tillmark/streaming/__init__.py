@@ -1,4 +1,8 @@
 """Structured Streaming jobs that keep warehouse tables current as receipts arrive.
 
 Stores deliver receipts weeks late and every one must count, so no job uses a watermark.
+
+A query with a state store runs without adaptive execution, so it cannot split a hot key in a join.
+Jobs that need a join therefore reduce each micro-batch to mergeable totals and add those to the
+stored rows of the same keys. The receipt import, which needs none, uses the state store.
 """

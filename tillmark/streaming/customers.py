@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.functions.columns import derive, project, summarise
+from tillmark.functions.columns import derive, summarise
 from tillmark.functions.times import moment, within
-from tillmark.jobs.visit_state import absorb_receipts
+from tillmark.jobs.increments import absorb_receipts
 from tillmark.operators.activity import (
     AVERAGE_CHECK,
     DAYS_PER_VISIT,
@@ -19,7 +19,6 @@ from tillmark.operators.activity import (
 from tillmark.operators.segments import with_churn
 from tillmark.operators.stores import STORE_COLUMNS
 from tillmark.operators.targets import visit_targets
-from tillmark.plans.joins import with_keys_in
 from tillmark.plans.ordered import Frame, Running, in_order_per_key
 from tillmark.session import stage
 from tillmark.sources.tables import Tables
@@ -57,7 +56,7 @@ def customer_activity(
         totals = activity(batch, owned(static.cards))
         if ACTIVITY in change:
             totals = stage(totals)
-            stored = with_keys_in(change.read(ACTIVITY), totals, _CUSTOMER)
+            stored = change.read_for(ACTIVITY, totals, _CUSTOMER)
             totals = merge_activity(totals.unionByName(stored.select(*totals.columns)))
         measured = derive(
             totals, customer_average_check=AVERAGE_CHECK, customer_frequency=DAYS_PER_VISIT
@@ -80,7 +79,7 @@ def primary_stores(
 
 
 def set_visit_goals(warehouse: Warehouse, tables: Tables, target: VisitTarget) -> None:
-    """Fix the goals of a campaign from the receipts before it. Goals that are set stay as they are."""
+    """Fix a campaign's goals from the receipts before it. Goals that are set stay as they are."""
     with warehouse.transaction() as change:
         if VISIT_GOALS in change:
             return
@@ -104,15 +103,19 @@ def visit_goal_progress(
 
     A late receipt can move that receipt earlier, so the campaign's visits are kept.
     """
-    start, end = map(datetime.fromisoformat, warehouse.snapshot().notes["campaign_period"])
+    period = warehouse.snapshot().notes.get("campaign_period")
+    if period is None:
+        raise ValueError(f"No visit goals have been set in {warehouse.root}")
+    start, end = map(datetime.fromisoformat, period)
     order = ["transaction_datetime", "transaction_id"]
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
         counted = visits(batch, cards).join(change.read(VISIT_GOALS), "customer_id")
-        new = change.append(
-            CAMPAIGN_VISITS, project(counted, "customer_id", "required_transaction_count", *order)
-        )
-        so_far = with_keys_in(change.read(CAMPAIGN_VISITS), new, _CUSTOMER)
+        counted = counted.select("customer_id", "required_transaction_count", *order)
+        has_earlier = CAMPAIGN_VISITS in change
+        so_far = change.append(CAMPAIGN_VISITS, counted)
+        if has_earlier:
+            so_far = stage(change.read_for(CAMPAIGN_VISITS, so_far, _CUSTOMER))
         numbered = in_order_per_key(so_far, _CUSTOMER, order).running(
             number=Running("sum", "1", _CUSTOMER, Frame.THROUGH)
         )

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.functions.columns import derive, stack, summarise
 from tillmark.functions.exact import cost_sum
+from tillmark.jobs.increments import add_to_periods
 from tillmark.jobs.marts import HISTORY, PERIODS
 from tillmark.operators import purchases
-from tillmark.operators.activity import owned, visits
-from tillmark.plans.joins import from_lowest, with_keys_in
+from tillmark.plans.joins import from_lowest
 from tillmark.schemas import MONEY_TOTAL
 from tillmark.session import side_by_side, stage
 from tillmark.sources.tables import Tables
@@ -46,7 +46,7 @@ def purchase_history(
             change.upsert(WAITING_LINES, released.limit(0), _RECEIPT, delete=released)
             ready = new_lines.unionByName(released)
             arrived = from_lowest(arrived, "transaction_id", ready)
-        matched = purchases.match_lines(ready, visits(arrived, static.cards), static.product_grid)
+        matched = purchases.matched_lines(static.replace(receipts=arrived, receipt_lines=ready))
         additions = purchases.history_of_lines(matched, static.store_prices)
         side_by_side(
             change.spark,
@@ -67,26 +67,23 @@ def purchase_history(
 def periods(
     warehouse: Warehouse, lines: DataFrame, static: Tables, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the periods mart by running its batch aggregation as a stateful one."""
-    require_own_table(warehouse, PERIODS)
-    # Stateful queries run without adaptive execution, so the join on the hot card is done up front.
-    card_visits = visits(static.receipts, owned(static.cards))
-    card_visits = stage(card_visits.select("transaction_id", "customer_id", "transaction_datetime"))
-    matched = purchases.match_lines(lines, card_visits, static.product_grid)
-    mart = purchases.periods_of_lines(matched)
+    """Keep the periods mart by merging each batch's periods into those of the same pairs."""
 
-    def apply_batch(change: Transaction, changed: DataFrame) -> None:
-        change.upsert(PERIODS, changed, purchases.PAIR)
+    def apply_batch(change: Transaction, batch: DataFrame) -> None:
+        receipts = from_lowest(static.receipts, "transaction_id", batch)
+        new = static.replace(receipts=receipts, receipt_lines=batch)
+        add_to_periods(change, purchases.matched_lines(new))
 
-    return maintain(mart, warehouse, PERIODS, apply_batch, every, "update")
+    require_own_table(warehouse, PERIODS)
+    return maintain(lines, warehouse, PERIODS, apply_batch, every)
 
 
 def _add_to_history(change: Transaction, additions: DataFrame) -> None:
     if HISTORY in change:
         additions = stage(additions)
-        recent = from_lowest(change.read(HISTORY), "transaction_id", additions)
+        stored = change.read_for(HISTORY, additions, _RECEIPT)
         additions = summarise(
-            additions.unionByName(with_keys_in(recent, additions, _RECEIPT)),
+            additions.unionByName(from_lowest(stored, "transaction_id", additions)),
             ["customer_id", "transaction_id", "transaction_datetime", "group_id"],
             group_cost=cost_sum("group_cost"),
             group_summ=f"CAST(sum(group_summ) AS {MONEY_TOTAL})",

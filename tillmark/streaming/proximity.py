@@ -28,6 +28,7 @@ SHOPPING_TRIPS = "shopping_trips"
 # Stored swipes and trips carry the date on which they end, by which Parquet skips old ones.
 LAST_DAY = "last_day"
 
+_CARD = ["customer_card_id"]
 _TIME = "transaction_datetime"
 
 
@@ -49,10 +50,11 @@ def card_misuse_alerts(
         if is_first:
             alerts = card_conflicts(new, max_apart)
         else:
-            # The examined slots end within two lengths of a new receipt, and look back by as much.
-            card = ["customer_card_id"]
-            around = _around(change.read(CARD_SWIPES), new, card, _TIME, _TIME, 2 * max_apart)
-            alerts = card_conflicts(stage(around), max_apart, near=new)
+            around = _around(change.read(CARD_SWIPES), new, _CARD, _TIME, _TIME, max_apart)
+            # Receipts before a card's first new one are only context; their alerts cannot change.
+            firsts = summarise(new, _CARD, first_new=f"min({_TIME})")
+            alerts = card_conflicts(stage(around), max_apart)
+            alerts = lookup(alerts, firsts, _CARD, "left_semi", where=f"{_TIME} >= first_new")
         change.upsert(MISUSE_ALERTS, alerts, ["transaction_id"])
 
     swipes = located(receipts).where("customer_card_id IS NOT NULL").select(*SWIPE_COLUMNS)

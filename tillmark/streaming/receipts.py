@@ -11,7 +11,7 @@ from tillmark.functions.fields import TAB
 from tillmark.functions.times import day_of
 from tillmark.operators.conform import conform
 from tillmark.operators.validation import rejects
-from tillmark.plans.joins import from_lowest, lookup, with_keys_in
+from tillmark.plans.joins import from_lowest, lookup
 from tillmark.schemas import BASE_TABLES
 from tillmark.session import side_by_side, stage
 from tillmark.sources import files
@@ -86,11 +86,11 @@ def store_daily_totals(
         parts = [derive(spending, loyalty_receipts="IF(customer_id IS NULL, 0, receipt_count)")]
         if DAILY_TOTALS in change:
             seen, so_far = (
-                from_lowest(change.read(table), "business_date", spending)
+                from_lowest(change.read_for(table, spending, _STORE_DAY), "business_date", spending)
                 for table in (DAILY_CUSTOMERS, DAILY_TOTALS)
             )
             first_seen = lookup(first_seen, seen, seen.columns, "left_anti", match_nulls=True)
-            parts.append(with_keys_in(so_far, spending, _STORE_DAY))
+            parts.append(so_far)
         parts.append(derive(change.append(DAILY_CUSTOMERS, first_seen), customers="1L"))
         totals = summarise(
             stack(parts),
