@@ -104,12 +104,28 @@ def test_any_mix_of_appends_upserts_and_deletes(warehouse, frame, monkeypatch, p
         assert_rows(warehouse.read("prices"), expected)
 
 
-def test_staged_rows_lie_in_the_sessions_checkpoint_folder(spark, tmp_path):
+@pytest.fixture
+def with_checkpoint_folder(spark, tmp_path):
     settings = {
         "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
         session.CHECKPOINT_DIR: str(tmp_path),
     }
-    staged = session.stage(configured(spark, settings).range(5))
+    return configured(spark, settings)
+
+
+def test_staged_rows_lie_in_the_sessions_checkpoint_folder(with_checkpoint_folder, tmp_path):
+    staged = session.stage(with_checkpoint_folder.range(5))
     assert staged.count() == 5
     for file in staged.inputFiles():
         assert Path(file.removeprefix("file://")).is_relative_to(tmp_path)
+
+
+def test_a_block_frees_what_it_staged_and_nothing_else(with_checkpoint_folder, tmp_path):
+    spark = with_checkpoint_folder
+    (tmp_path / "other_job").write_text("kept")
+    earlier = session.stage(spark.range(5))
+    before = set(tmp_path.rglob("*"))
+    with session.own_scratch(spark):
+        session.side_by_side(spark, lambda: session.stage(earlier))
+        assert set(tmp_path.rglob("*")) > before
+    assert set(tmp_path.rglob("*")) == before

@@ -21,7 +21,7 @@ from tillmark.operators.conform import conform, typed_rows
 from tillmark.operators.validation import faulty_records
 from tillmark.plans.joins import with_keys_in, without_keys_in
 from tillmark.schemas import BASE_TABLES
-from tillmark.session import side_by_side, stage
+from tillmark.session import own_scratch, side_by_side, stage
 from tillmark.sources import delimited
 from tillmark.sources.tables import Tables, parquet_path
 from tillmark.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -71,7 +71,7 @@ def import_deliveries(
     TSV records are split at tabs and all others at ``separator``. With ``tables``, only the files
     for those tables are looked at, and faults elsewhere in their deliveries do not matter.
     """
-    with warehouse.transaction() as change:
+    with own_scratch(warehouse.spark), warehouse.transaction() as change:
         append_deliveries(change, screen_deliveries(change, records, separator, tables))
 
 
@@ -140,8 +140,8 @@ def quarantine_faults(
     warehouse: Warehouse, records: DataFrame, tables: Tables, separator: str = TAB
 ) -> DataFrame:
     """A dry run: quarantine and return the records that would stop a load into ``tables``."""
-    faults = faulty_records(stage(conform(records, separator)), tables)
-    with warehouse.transaction() as change:
+    with own_scratch(warehouse.spark), warehouse.transaction() as change:
+        faults = faulty_records(stage(conform(records, separator)), tables)
         return change.upsert(QUARANTINE, faults, _FILE)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tillmark.functions.columns import quoted, stack, summarise
 from tillmark.operators import groups, purchases, segment_trends, segments
 from tillmark.schemas import BASE_TABLES, COST_TOTAL
-from tillmark.session import side_by_side
+from tillmark.session import own_scratch, side_by_side
 from tillmark.sources.tables import Tables
 from tillmark.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillmark.terms import MarginWindow
@@ -53,7 +53,7 @@ def rebuild_marts(
     tables: Tables | None = None,
 ) -> Snapshot:
     """Rebuild marts from ``tables``, by default the warehouse's own, and commit them together."""
-    with warehouse.transaction() as change:
+    with own_scratch(warehouse.spark), warehouse.transaction() as change:
         _write_marts(change, tables or change.base_tables(), marts, margin)
         if GROUPS in marts:
             change.notes["margin_window"] = [margin.method, margin.size]
@@ -102,7 +102,7 @@ def backfill_segments(
     warehouse: Warehouse, dates: Sequence[date], tables: Tables | None = None
 ) -> None:
     """Store the segments as they stood on each date, replacing only those dates' snapshots."""
-    with warehouse.transaction() as change:
+    with own_scratch(warehouse.spark), warehouse.transaction() as change:
         snapshots = segment_trends.segment_history(tables or change.base_tables(), dates)
         redone = warehouse.spark.createDataFrame(pa.table({"as_of": dates})).coalesce(1)
         change.upsert(SEGMENT_HISTORY, snapshots, ["as_of"], delete=redone, partition_by=["as_of"])

@@ -10,17 +10,13 @@ from tillmark.jobs import loading, marts
 from tillmark.operators import campaigns
 from tillmark.operators.cross_sell import cross_sell_offers
 from tillmark.operators.experiments import control_group
-from tillmark.operators.group_offers import (
-    average_check_offers,
-    pick_groups,
-    visit_frequency_offers,
-)
+from tillmark.operators.group_offers import average_check_offers, visit_frequency_offers
 from tillmark.operators.targets import require_overlap
-from tillmark.session import side_by_side, stage
+from tillmark.session import own_scratch, side_by_side, stage
 from tillmark.sources.delimited import write_delimited
 from tillmark.sources.tables import Tables
 from tillmark.sources.warehouse import Snapshot, Warehouse
-from tillmark.terms import Campaign, GroupLimits
+from tillmark.terms import Campaign
 
 CAMPAIGN_ARMS = "campaign_arms"
 
@@ -53,7 +49,7 @@ def deliveries_to_offers(
     loading.create_tables(warehouse, initial)
     if records is not None:
         loading.import_deliveries(warehouse, records, separator)
-    with warehouse.transaction() as change:
+    with own_scratch(warehouse.spark), warehouse.transaction() as change:
         # The one argument that depends on the data is checked before the expensive step.
         require_overlap(change.read("receipts"), campaign.spend)
         needed = [*marts.MARTS, marts.CORRECTED_GROUPS] if corrected else marts.MARTS
@@ -64,7 +60,7 @@ def deliveries_to_offers(
 
 def publish_offers(warehouse: Warehouse, campaign: Campaign, corrected: bool = False) -> None:
     """Replace the three offer tables together, from the stored marts and base tables."""
-    with warehouse.transaction() as change:
+    with own_scratch(warehouse.spark), warehouse.transaction() as change:
         tables = change.base_tables()
         profile = change.read(marts.PROFILE)
         groups = change.read(marts.CORRECTED_GROUPS if corrected else marts.GROUPS)
@@ -120,11 +116,8 @@ def write_contact_list(
 
 
 def assign_arms(
-    warehouse: Warehouse, limits: GroupLimits, control_percent: int, seed: int
+    warehouse: Warehouse, picks: DataFrame, profile: DataFrame, control_percent: int, seed: int
 ) -> DataFrame:
     """Draw the control group of a group offer, and store the assignment for later evaluation."""
-    with warehouse.transaction() as change:
-        picks = pick_groups(change.read(marts.GROUPS), limits)
-        arms = control_group(picks, change.read(marts.PROFILE), control_percent, seed)
-        change.replace(CAMPAIGN_ARMS, arms)
-    return warehouse.read(CAMPAIGN_ARMS)
+    with own_scratch(warehouse.spark), warehouse.transaction() as change:
+        return change.replace(CAMPAIGN_ARMS, control_group(picks, profile, control_percent, seed))

@@ -31,7 +31,7 @@ from tillmark.operators import groups, purchases, segments
 from tillmark.operators.purchases import PAIR
 from tillmark.plans.joins import with_keys_in
 from tillmark.schemas import BASE_TABLES
-from tillmark.session import side_by_side, stage
+from tillmark.session import own_scratch, side_by_side, stage
 from tillmark.sources.tables import Tables
 from tillmark.sources.warehouse import Transaction, Warehouse
 
@@ -64,7 +64,7 @@ def refresh_marts(
     if PROFILE in marts:
         names += [PROFILE, VISIT_SUMMARY]
     _finish_stopped_refresh(warehouse, names, batches)
-    with warehouse.transaction() as change:
+    with own_scratch(warehouse.spark), warehouse.transaction() as change:
         _, accepted = side_by_side(
             warehouse.spark,
             partial(_build_missing, change, names),
@@ -79,7 +79,7 @@ def refresh_marts(
 def _finish_stopped_refresh(warehouse: Warehouse, names: Collection[str], batches: int) -> None:
     stored = warehouse.snapshot()
     if is_current(stored, SCREENED_RECORDS):
-        with warehouse.transaction() as change:
+        with own_scratch(warehouse.spark), warehouse.transaction() as change:
             _build_missing(change, names)
         left_over = loading.not_yet_logged(stored, stored.read(SCREENED_RECORDS))
         _apply(warehouse, left_over, names, batches)
@@ -90,7 +90,7 @@ def _apply(warehouse: Warehouse, accepted: DataFrame, names: Collection[str], ba
     steps = [step for name, step in refreshers.items() if name in names]
     remaining = _in_batches(accepted, batches)
     while remaining:
-        with warehouse.transaction() as change:
+        with own_scratch(warehouse.spark), warehouse.transaction() as change:
             before = change.base_tables()
             if added := loading.append_deliveries(change, remaining.pop(0)):
                 side_by_side(change.spark, *(partial(s, change, before, added) for s in steps))

@@ -53,7 +53,8 @@ def discount_exposure(tables: Tables, start: datetime, end: datetime) -> DataFra
     Prefer the arms of a campaign with a control group once there is one.
     """
     receipts = tables.receipts.where(within("transaction_datetime", start, end))
-    lines = tables.receipt_lines.join(visits(receipts, owned(tables.cards)), "transaction_id")
+    card_visits = visits(receipts, owned(tables.cards))
+    lines = tables.since(start).receipt_lines.join(card_visits, "transaction_id")
     shares = stage(summarise(lines, ["customer_id"], share="count_if(sku_discount > 0) / count(*)"))
     usual = shares.selectExpr("round(coalesce(avg(share), 0), 6)").first()[0]
     return project(shares, "customer_id", treated=f"share > {usual!r}D")

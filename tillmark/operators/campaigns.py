@@ -161,7 +161,7 @@ def backtest(
         f" >= {product('total_cents', k.numerator)}"
     )
     large = visits(later, tables.cards).join(offers, "customer_id").where(reaches_target)
-    lines = with_groups(tables.receipt_lines, tables.product_grid)
+    lines = with_groups(tables.since(start).receipt_lines, tables.product_grid)
     met = summarise(
         large.join(lines, ["transaction_id", "group_id"]),
         ["customer_id"],

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, project, summarise
 from tillmark.functions.exact import Number, cents, ratio_is
-from tillmark.operators.activity import owned, visits
 from tillmark.operators.group_offers import (
     BEST_LIKED_FIRST,
     DEPTH,
@@ -16,7 +15,7 @@ from tillmark.operators.group_offers import (
     depth_is_affordable,
 )
 from tillmark.operators.groups import STABILITY
-from tillmark.operators.purchases import PAIR, with_groups
+from tillmark.operators.purchases import IS_KNOWN_PAIR, PAIR, matched_lines, with_groups
 from tillmark.plans.joins import lookup, numbered_copies
 from tillmark.plans.top import top_n
 from tillmark.schemas import MONEY_TOTAL
@@ -53,17 +52,15 @@ def group_sizes(product_grid: DataFrame) -> DataFrame:
 
 def sku_receipt_counts(tables: Tables) -> DataFrame:
     """Per customer and SKU: their receipts with the SKU, and with any SKU of its group."""
-    lines = with_groups(tables.receipt_lines, tables.product_grid).where("group_id IS NOT NULL")
+    # Joined first, the lines stay partitioned by receipt for the two steps that follow.
+    lines = matched_lines(tables).where(IS_KNOWN_PAIR)
     # One SKU of each receipt and group stands for the group, so one count serves both levels.
     bought = derive(
-        lines.select("transaction_id", "group_id", "sku_id").distinct(),
+        lines.select("transaction_id", *PAIR, "sku_id").distinct(),
         leads_group="sku_id = min(sku_id) OVER (PARTITION BY transaction_id, group_id)",
     )
     counts = summarise(
-        bought.join(visits(tables.receipts, owned(tables.cards)), "transaction_id"),
-        [*PAIR, "sku_id"],
-        sku_receipts="count(*)",
-        led_receipts="count_if(leads_group)",
+        bought, [*PAIR, "sku_id"], sku_receipts="count(*)", led_receipts="count_if(leads_group)"
     )
     return derive(
         counts, group_receipts="sum(led_receipts) OVER (PARTITION BY customer_id, group_id)"

@@ -86,6 +86,11 @@ def groups(
     return with_margin_window(mart, purchase_history(tables), margin, tables.analysis_time)
 
 
+def groups_without_stability(tables: Tables, corrected: bool = False) -> DataFrame:
+    """As much of the mart as group offers need. Leaving stability out saves one of two sorts."""
+    return groups(tables, corrected=corrected).drop("group_stability_index", "gap_deviation")
+
+
 def groups_from_marts(
     history: DataFrame,
     periods: DataFrame,
@@ -200,9 +205,9 @@ def _total_per_pair(entries: DataFrame) -> DataFrame:
     spaced = derive(
         entries.where("group_id IS NOT NULL"),
         gap="IF(history_rows > 0, at - previous_at, NULL)",
-        span_micros=purchase_span("last_at - first_at", "all_purchases"),
     )
-    is_long = "gap > (span_micros - 1) DIV all_purchases"
+    span = purchase_span("last_at - first_at", "all_purchases")
+    is_long = f"gap > ({span} - 1) DIV all_purchases"
     totals = summarise(
         spaced,
         PAIR,
@@ -211,7 +216,7 @@ def _total_per_pair(entries: DataFrame) -> DataFrame:
         list_margin=_margin_on("list_cents"),
         span_purchases="""coalesce(
             max(weight_through) - min(IF(at IS NULL, NULL, weight_before)), 0)""",
-        span_micros="max(span_micros)",
+        span_micros=purchase_span("max(at) - min(at)", "sum(purchases)"),
         latest_micros="max(IF(history_rows > 0, at, NULL))",
         gaps="greatest(sum(IF(at IS NULL, 0, history_rows)) - 1, 0)",
         long_gaps=f"count_if({is_long})",

@@ -1,6 +1,6 @@
 """The margin earned from each customer in each product group."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -23,8 +23,7 @@ def group_margins(
     A window of days starts at midnight and has no end, so receipts after ``now`` count.
     """
     if window.method == "last_days":
-        start = now and now.date() - timedelta(days=window.size)
-        history = history.where(f"transaction_datetime >= {moment(start)}")
+        history = history.where(f"transaction_datetime >= {moment(window.first_day(now))}")
     elif window.method == "last_n":
         history = history.where(IS_KNOWN_PAIR)
         if window.size is not None:

@@ -9,7 +9,7 @@ from tillmark.functions.exact import cents, cost_sum, money, product, ratio_is
 from tillmark.functions.times import day_of, month_of
 from tillmark.operators.activity import located, owned, visits
 from tillmark.operators.margins import MARGIN
-from tillmark.operators.purchases import matched_lines, priced_lines, receipt_groups
+from tillmark.operators.purchases import IS_KNOWN_PAIR, matched_lines, priced_lines, receipt_groups
 from tillmark.schemas import COST_TOTAL
 from tillmark.sources.tables import Tables
 
@@ -20,9 +20,12 @@ CLASS_B_BELOW = 95
 _STORE = "transaction_store_id"
 
 
-def segment_summary(profile: DataFrame, groups: DataFrame) -> DataFrame:
-    """Customers, receipts, spend and margin per combination of classes, with all subtotals."""
-    margins = summarise(groups, ["customer_id"], margin=cost_sum("group_margin"))
+def segment_summary(profile: DataFrame, history: DataFrame) -> DataFrame:
+    """Customers, receipts, spend and margin per combination of classes, with all subtotals.
+
+    As in the groups mart, the margin leaves out products without a group.
+    """
+    margins = summarise(history.where(IS_KNOWN_PAIR), ["customer_id"], margin=cost_sum(MARGIN))
     classes = {
         "check_segment": "customer_average_check_segment",
         "frequency_segment": "customer_frequency_segment",

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from tillmark.functions.columns import derive, project, summarise
 from tillmark.functions.exact import product, ratio, ratio_is, ratio_key
 from tillmark.functions.times import MICROS_PER_DAY, micros_between, moment
-from tillmark.operators.activity import AVERAGE_CHECK, DAYS_PER_VISIT, RECEIPT_TOTALS, VISIT_SPAN
+from tillmark.operators.activity import (
+    AVERAGE_CHECK,
+    DAYS_PER_VISIT,
+    RECEIPT_TOTALS,
+    VISIT_SPAN,
+    activity,
+)
 from tillmark.operators.stores import summarise_visits
 from tillmark.plans.joins import lookup
 from tillmark.plans.ordered import Frame, Running, in_order
@@ -149,6 +155,12 @@ def with_segments(totals: DataFrame, now: str, population: str = "0") -> DataFra
     return derive(classed, customer_segment=" + ".join(["1", *points]))
 
 
+def customer_segments(tables: Tables) -> DataFrame:
+    """The customer mart without the primary store, which needs a second pass over the receipts."""
+    segmented = with_segments(activity(tables.receipts, tables.cards), moment(tables.analysis_time))
+    return segmented.where("customer_id IS NOT NULL").select(*SEGMENT_COLUMNS, *RECEIPT_TOTALS)
+
+
 def profile_from_summary(summary: DataFrame, now: datetime | None) -> DataFrame:
     """The customer mart from a ``visit_summary`` that includes the ownerless cards."""
     segmented = with_segments(summary, moment(now)).where("customer_id IS NOT NULL")

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.jobs.marts import CORRECTED_GROUPS, GROUPS, PROFILE, rebuild_marts
+from tillmark.jobs.marts import GROUPS, PROFILE
 from tillmark.jobs.offers import assign_arms, write_contact_list
 from tillmark.operators import campaigns, experiments, group_offers
 from tillmark.operators.allocation import allocate_coupons
 from tillmark.operators.cross_sell import cross_sell_offers
+from tillmark.operators.segments import customer_segments
 from tillmark.queries.standard import (
     CROSS_SELL_LIMITS,
     GROUP_LIMITS,
@@ -15,11 +16,13 @@ from tillmark.queries.standard import (
     QUARTER_END,
     QUARTER_START,
     VISIT_TARGET,
+    groups_for_offers,
     open_tables,
     scratch_warehouse,
     stored_marts,
 )
-from tillmark.session import scratch_folder
+from tillmark.session import scratch_folder, side_by_side
+from tillmark.sources.tables import Tables
 
 BUDGET_PERCENT = 25
 CONTROL_PERCENT = 10
@@ -29,9 +32,9 @@ COUPON_PERCENT = 3
 
 def offer_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reach and mean depth of a group offer under 36 combinations of thresholds."""
-    _, marts = stored_marts(spark, data_dir, GROUPS)
+    groups = groups_for_offers(open_tables(spark, data_dir))
     return campaigns.parameter_sweep(
-        marts.read(GROUPS),
+        groups,
         max_churns=(1, 2, 3, 5),
         max_discount_shares=(30, 70, 100),
         margin_shares=(10, 30, 50),
@@ -40,8 +43,8 @@ def offer_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why every registered customer does or does not get a group offer."""
-    tables, marts = stored_marts(spark, data_dir, GROUPS)
-    return campaigns.exclusion_reasons(tables, marts.read(GROUPS), GROUP_LIMITS)
+    tables = open_tables(spark, data_dir)
+    return campaigns.exclusion_reasons(tables, groups_for_offers(tables), GROUP_LIMITS)
 
 
 def offer_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +55,12 @@ def offer_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the send list: one offer per customer, with the channel and address to reach them."""
-    tables, marts = stored_marts(spark, data_dir, PROFILE, GROUPS, CORRECTED_GROUPS)
-    profile, groups, corrected = map(marts.read, (PROFILE, GROUPS, CORRECTED_GROUPS))
+    (tables, marts), corrected = side_by_side(
+        spark,
+        lambda: stored_marts(spark, data_dir, PROFILE, GROUPS),
+        lambda: groups_for_offers(open_tables(spark, data_dir), corrected=True),
+    )
+    profile, groups = map(marts.read, (PROFILE, GROUPS))
     offers = {
         "cross_sell": cross_sell_offers(tables, profile, groups, CROSS_SELL_LIMITS),
         "average_check": group_offers.average_check_offers(
@@ -68,16 +75,14 @@ def campaign_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_budget_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most profitable group offers that a quarter of the full cost pays for."""
-    _, marts = stored_marts(spark, data_dir, GROUPS)
-    picks = group_offers.pick_groups(marts.read(GROUPS), GROUP_LIMITS)
+    groups = groups_for_offers(open_tables(spark, data_dir))
+    picks = group_offers.pick_groups(groups, GROUP_LIMITS)
     return campaigns.select_within_budget(picks, BUDGET_PERCENT)
 
 
 def campaign_control_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold back a random tenth of the offered customers in every segment, and store the arms."""
-    warehouse = scratch_warehouse(spark)
-    rebuild_marts(warehouse, [PROFILE, GROUPS], tables=open_tables(spark, data_dir))
-    return assign_arms(warehouse, GROUP_LIMITS, CONTROL_PERCENT, CONTROL_SEED)
+    return _draw_arms(spark, open_tables(spark, data_dir))
 
 
 def campaign_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +90,21 @@ def campaign_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No offer was sent then, so this shows how large an effect must be to stand out from chance.
     """
-    warehouse, tables = scratch_warehouse(spark), open_tables(spark, data_dir)
-    rebuild_marts(warehouse, [PROFILE, GROUPS], tables=tables.as_of(QUARTER_START))
-    arms = assign_arms(warehouse, GROUP_LIMITS, CONTROL_PERCENT, CONTROL_SEED)
+    tables = open_tables(spark, data_dir)
+    arms = _draw_arms(spark, tables.as_of(QUARTER_START))
     return experiments.campaign_effect(arms, tables, QUARTER_START, QUARTER_END)
 
 
 def capped_offer_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group offers when each group has coupons for only 3 percent of the customers."""
-    _, marts = stored_marts(spark, data_dir, GROUPS)
-    candidates = group_offers.qualifying_groups(marts.read(GROUPS), GROUP_LIMITS)
+    groups = groups_for_offers(open_tables(spark, data_dir))
+    candidates = group_offers.qualifying_groups(groups, GROUP_LIMITS)
     return allocate_coupons(candidates, COUPON_PERCENT)
+
+
+def _draw_arms(spark: SparkSession, tables: Tables) -> DataFrame:
+    groups, segments = side_by_side(
+        spark, lambda: groups_for_offers(tables), lambda: customer_segments(tables)
+    )
+    picks = group_offers.pick_groups(groups, GROUP_LIMITS)
+    return assign_arms(scratch_warehouse(spark), picks, segments, CONTROL_PERCENT, CONTROL_SEED)

@@ -36,10 +36,8 @@ def customer_churn_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's three classes and the segment from 1 to 27 that they add up to."""
-    tables = open_tables(spark, data_dir)
-    totals = activity(tables.receipts, tables.cards)
-    segmented = segments.with_segments(totals, moment(tables.analysis_time))
-    return segmented.where("customer_id IS NOT NULL").select(*segments.SEGMENT_COLUMNS)
+    segmented = segments.customer_segments(open_tables(spark, data_dir))
+    return segmented.select(*segments.SEGMENT_COLUMNS)
 
 
 def approx_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,7 +111,8 @@ def group_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_margin_last_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margin earned from each customer in each group since 90 days before the analysis."""
     tables = open_tables(spark, data_dir)
-    return group_margins(purchases.purchase_history(tables), LAST_DAYS, tables.analysis_time)
+    recent = tables.since(LAST_DAYS.first_day(tables.analysis_time))
+    return group_margins(purchases.purchase_history(recent), LAST_DAYS, tables.analysis_time)
 
 
 def group_margin_last_n(spark: SparkSession, data_dir: str) -> DataFrame:

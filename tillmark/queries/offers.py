@@ -16,6 +16,7 @@ from tillmark.queries.standard import (
     LATEST_TARGET,
     PERIOD_TARGET,
     VISIT_TARGET,
+    groups_for_offers,
     open_input,
     open_tables,
     scratch_warehouse,
@@ -76,8 +77,7 @@ def target_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's best-liked group on which a discount is affordable, and its depth."""
-    _, marts = stored_marts(spark, data_dir, GROUPS)
-    picks = group_offers.pick_groups(marts.read(GROUPS), GROUP_LIMITS)
+    picks = group_offers.pick_groups(groups_for_offers(open_tables(spark, data_dir)), GROUP_LIMITS)
     return picks.select("customer_id", "group_id", "offer_discount_depth")
 
 
@@ -97,9 +97,10 @@ def offer_average_check_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_average_check_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average-receipt offers that count the whole last day and judge groups by receipts."""
-    tables, marts = stored_marts(spark, data_dir, CORRECTED_GROUPS)
+    tables = open_tables(spark, data_dir)
+    groups = groups_for_offers(tables, corrected=True)
     return group_offers.average_check_offers(
-        tables, marts.read(CORRECTED_GROUPS), PERIOD_TARGET, GROUP_LIMITS, corrected=True
+        tables, groups, PERIOD_TARGET, GROUP_LIMITS, corrected=True
     )
 
 
@@ -113,10 +114,11 @@ def offer_visit_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_visit_frequency_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers to visit more often, with the dates in order and a target that can be met."""
-    tables, marts = stored_marts(spark, data_dir, CORRECTED_GROUPS)
+    tables = open_tables(spark, data_dir)
+    groups = groups_for_offers(tables, corrected=True)
     totals = activity(tables.receipts, tables.cards)
     return group_offers.visit_frequency_offers(
-        tables, totals, marts.read(CORRECTED_GROUPS), VISIT_TARGET, GROUP_LIMITS, corrected=True
+        tables, totals, groups, VISIT_TARGET, GROUP_LIMITS, corrected=True
     )
 
 

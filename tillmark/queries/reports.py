@@ -4,9 +4,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.jobs.marts import GROUPS, PROFILE
-from tillmark.operators import baskets, reports, sketches
-from tillmark.queries.standard import open_tables, scratch_warehouse, stored_marts
+from tillmark.operators import baskets, purchases, reports, segments, sketches
+from tillmark.queries.standard import open_tables, scratch_warehouse
 
 MIN_BASKETS = 5
 MIN_PAIR_SUPPORT = Fraction(1, 10_000)
@@ -15,8 +14,9 @@ MIN_SET_SUPPORT = Fraction(1, 200)
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, spend and margin for every combination of classes, with all subtotals."""
-    _, marts = stored_marts(spark, data_dir, PROFILE, GROUPS)
-    return reports.segment_summary(marts.read(PROFILE), marts.read(GROUPS))
+    tables = open_tables(spark, data_dir)
+    history = purchases.purchase_history(tables)
+    return reports.segment_summary(segments.customer_segments(tables), history)
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.jobs.loading import create_tables, link_tables
 from tillmark.jobs.marts import rebuild_marts
-from tillmark.session import scratch_folder, tune
+from tillmark.operators.groups import groups_without_stability
+from tillmark.session import scratch_folder, stage, tune
 from tillmark.sources.tables import Tables, read_parquet
 from tillmark.sources.warehouse import Snapshot, Warehouse
 from tillmark.terms import (
@@ -68,3 +69,8 @@ def stored_marts(spark: SparkSession, data_dir: str, *marts: str) -> tuple[Table
     """The base tables, and some marts freshly built from them and stored."""
     tables = open_tables(spark, data_dir)
     return tables, rebuild_marts(scratch_warehouse(spark), marts, tables=tables)
+
+
+def groups_for_offers(tables: Tables, corrected: bool = False) -> DataFrame:
+    """What group offers need of the groups mart, computed once."""
+    return stage(groups_without_stability(tables, corrected))

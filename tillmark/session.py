@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,6 +32,7 @@ DEFAULT_SETTINGS = {
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
+_scratch_of_block: ContextVar[str | None] = ContextVar("scratch_of_block", default=None)
 
 
 def tune(spark: SparkSession) -> SparkSession:
@@ -49,17 +52,33 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new path under ``spark.checkpoint.dir``, kept until the application ends."""
+    """A new path under ``spark.checkpoint.dir``.
+
+    It is kept until the surrounding ``own_scratch`` block ends, or else the application.
+    """
+    if block_folder := _scratch_of_block.get():
+        return files.join(block_folder, uuid.uuid4().hex)
     with _scratch_lock:
         shared = _shared_folder(spark)
         key = (spark.sparkContext.applicationId, shared)
         if key not in _scratch_roots:
-            _scratch_roots[key] = files.make_temporary_folder(spark, shared)
+            _scratch_roots[key] = files.make_application_folder(spark, shared)
         return files.join(_scratch_roots[key], uuid.uuid4().hex)
 
 
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free what a block stages as soon as it ends, for jobs whose results are all stored."""
+    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+        outer = _scratch_of_block.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_of_block.reset(outer)
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return spark.sparkContext.master.startswith("local")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -86,5 +105,6 @@ def stage(rows: DataFrame) -> DataFrame:
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_this_job = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, in_this_job(step)) for step in steps]
         return [future.result() for future in futures]

@@ -2,6 +2,8 @@
 
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,10 +69,24 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     return False
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+def make_application_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder in ``parent`` that is removed when the application ends."""
-    path = join(parent, f"tillmark-{uuid.uuid4().hex}")
-    system, location = _resolve(spark, path)
+    system, own_folder = _make_unique_folder(spark, parent)
+    system.deleteOnExit(own_folder)
+    return own_folder.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder in ``parent`` that is removed when the block ends."""
+    system, own_folder = _make_unique_folder(spark, parent)
+    try:
+        yield own_folder.toString()
+    finally:
+        system.delete(own_folder, True)
+
+
+def _make_unique_folder(spark: SparkSession, parent: str):
+    system, location = _resolve(spark, join(parent, f"tillmark-{uuid.uuid4().hex}"))
     system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+    return system, location

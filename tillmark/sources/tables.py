@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.times import moment
+from tillmark.plans.joins import from_lowest
 from tillmark.schemas import ALL_TABLES, base_table
 from tillmark.sources import files
 
@@ -66,6 +67,15 @@ class Tables:
         earlier = self.receipts.where(f"transaction_datetime < {moment(now)}")
         return self.replace(receipts=earlier, analysis_dates=stamp)
 
+    def since(self, start: date | datetime | None) -> Tables:
+        """The tables without the receipts before a moment; without a moment, none is left.
+
+        Lines have no time, but ids are given on arrival, so most older lines are skipped by id.
+        """
+        recent = self.receipts.where(f"transaction_datetime >= {moment(start)}")
+        lines = from_lowest(self.receipt_lines, "transaction_id", recent)
+        return self.replace(receipts=recent, receipt_lines=lines)
+
     @cached_property
     def analysis_time(self) -> datetime | None:
         """The "now" of the analysis: the earliest recorded time, if there is any."""

@@ -77,7 +77,7 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
         table = self._listing(name)
-        return self._current(table, self._scan(table, table.folders))
+        return _live_rows(table, self._not_displaced(table, table.folders))
 
     def read_for(self, name: str, others: DataFrame, keys: Sequence[str]) -> DataFrame:
         """A table's current rows whose key occurs in ``others``.
@@ -85,7 +85,7 @@ class Snapshot:
         They are picked out before upserts are resolved, so few keys cost a scan but no shuffle.
         """
         table = self._listing(name)
-        return self._current(table, with_keys_in(self._scan(table, table.folders), others, keys))
+        return _live_rows(table, self._not_displaced(table, table.folders, others, keys))
 
     def base_tables(self) -> Tables:
         """The base tables as they are now, whatever is written afterwards."""
@@ -113,14 +113,22 @@ class Snapshot:
         paths = [folder if ":" in folder else files.join(self._root, folder) for folder in folders]
         return stack(map(reader.parquet, paths)) if table.partition_by else reader.parquet(*paths)
 
-    def _current(self, table: _Listing, rows: DataFrame) -> DataFrame:
-        return _live_rows(table, self._not_displaced(table, rows))
-
-    def _not_displaced(self, table: _Listing, rows: DataFrame) -> DataFrame:
-        """Scanned rows, less those whose key a later upsert has written or deleted."""
+    def _not_displaced(
+        self,
+        table: _Listing,
+        folders: Sequence[str],
+        others: DataFrame | None = None,
+        keys: Sequence[str] = (),
+    ) -> DataFrame:
+        """The rows of some folders, less those whose key a later upsert has written or deleted."""
+        rows = self._scan(table, folders)
+        if keys:
+            rows = with_keys_in(rows, others, keys)
         if not table.upsert_keys:
             return rows
         upserts = self._scan(table, table.changes).where("_live IS NOT NULL")
+        if keys and set(keys) <= set(table.upsert_keys):
+            upserts = with_keys_in(upserts, others, keys)
         last = summarise(upserts, table.upsert_keys, _last_write="max(_write)")
         is_older = "coalesce(_write, 0) < _last_write"
         return lookup(rows, last, table.upsert_keys, "left_anti", match_nulls=True, where=is_older)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillmark.schemas import ALL_TABLES
+from tillmark.session import own_scratch
 from tillmark.sources import files
 from tillmark.sources.warehouse import Transaction, Warehouse
 
@@ -55,7 +56,7 @@ def maintain(
     note = _last_batch_note(job)
 
     def commit_once(batch: DataFrame, number: int) -> None:
-        with warehouse.transaction() as change:
+        with own_scratch(warehouse.spark), warehouse.transaction() as change:
             if number > change.notes.get(note, -1):
                 apply_batch(change, batch)
                 change.notes[note] = number

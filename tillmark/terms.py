@@ -4,7 +4,7 @@ Shares and discount depths are percentages. Numbers are taken at their printed v
 """
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from tillmark.functions.exact import Number, rational
 
@@ -45,6 +45,10 @@ class MarginWindow:
         if self.method == "last_n" and self.size is not None and self.size < 0:
             raise ValueError("The number of purchases must not be negative")
 
+    def first_day(self, now: datetime | None) -> date | None:
+        """The day on whose midnight a window of days starts, if there is an analysis time."""
+        return now and now.date() - timedelta(days=self.size)
+
 
 @dataclass(frozen=True)
 class SpendTarget:
