@@ -55,8 +55,9 @@ def test_allocation_when_refusals_cascade_and_affinities_tie(spark, percent):
     assert_rows(granted, allocate_one_by_one(candidates, percent))
 
 
-def test_a_tenth_of_every_segment_is_held_back(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+@pytest.mark.parametrize("dataset", ["sample", "awkward"])
+def test_a_tenth_of_every_segment_is_held_back(spark, data_root, awkward_dir, dataset):
+    data_dir = str(data_root / "sf0.01") if dataset == "sample" else awkward_dir
     arms = rows_of(runs.campaign_control_group(spark, data_dir))
     segments = defined("customer_segment", data_dir)
     segment = {row["customer_id"]: row["customer_segment"] for row in segments}

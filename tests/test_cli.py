@@ -1,12 +1,17 @@
 """From files on disk to offers, through the command line."""
 
+from dataclasses import asdict
+from pathlib import Path
+
 import pytest
 
 from tests.helpers import assert_rows, write_tables
 from tests.small_shop import SMALL_SHOP
-from tillmark.cli import main
+from tillmark.cli import main, read_campaign
+from tillmark.queries.standard import CAMPAIGN
+from tillmark.sources.warehouse import Warehouse
 
-CAMPAIGN = """
+LOOSE_TERMS = """
 [spend]
 method = 2
 n = 2
@@ -37,7 +42,7 @@ def test_backup_restore_delivery_and_offers(spark, tmp_path):
     for name, record in deliveries.items():
         (inbox / name).parent.mkdir(parents=True)
         (inbox / name).write_text(f"header\n{record}\n")
-    (tmp_path / "campaign.toml").write_text(CAMPAIGN)
+    (tmp_path / "campaign.toml").write_text(LOOSE_TERMS)
     terms = "--campaign", tmp_path / "campaign.toml", "--output", tmp_path / "offers"
     assert run("offers", second, "--inbox", inbox, "--separator", ",", *terms) == 0
     offers = spark.read.parquet(str(tmp_path / "offers")).where("offer_type = 'average_check'")
@@ -76,3 +81,21 @@ def test_administration_on_linked_tables(spark, tmp_path, capsys):
 def test_every_run_is_listed_with_its_purpose(capsys):
     run("list")
     assert all(len(line.split()) > 4 for line in capsys.readouterr().out.splitlines())
+
+
+def test_a_kept_run_resumes_instead_of_loading_twice(spark, awkward_dir, tmp_path):
+    for output in ("first", "second"):
+        options = "--keep", tmp_path / "kept", "--output", tmp_path / output
+        assert run("run", "import_table", awkward_dir, *options) == 0
+    stored = Warehouse(spark, tmp_path / "kept" / "warehouse")
+    assert_rows(*(spark.read.parquet(str(tmp_path / output)) for output in ("first", "second")))
+    assert stored.read("deliveries").groupBy("delivery_id").count().where("count > 1").isEmpty()
+
+
+def test_the_example_campaign_is_the_standard_one():
+    example = read_campaign(Path(__file__).parents[1] / "examples" / "campaign.toml")
+    for kind, terms in asdict(CAMPAIGN).items():
+        given = asdict(example)[kind]
+        assert {name: str(value) for name, value in terms.items()} == {
+            name: str(value) for name, value in given.items()
+        }

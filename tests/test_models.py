@@ -9,7 +9,15 @@ import pandas as pd
 import pytest
 
 from tests.awkward import awkward_chain
-from tests.helpers import assert_rows, duck, make_tables, rows_of, write_tables
+from tests.helpers import (
+    AS_IF_LARGE,
+    assert_rows,
+    configured,
+    duck,
+    make_tables,
+    rows_of,
+    write_tables,
+)
 from tillmark.models import catalogue, discounts, recommendations, tastes, uplift
 from tillmark.queries import predictions
 from tillmark.session import side_by_side
@@ -276,3 +284,42 @@ def test_uplift_finds_next_to_nobody_if_the_arms_are_meaningless(spark, warehous
     uplift.train_uplift(warehouse, tables, arms, start, horizon)
     found = uplift.predict_uplift(warehouse, tables, start, horizon).toPandas()
     assert found.response.isin(["persuadable", "put_off"]).mean() < 0.2
+
+
+def test_lookalikes_of_an_awkward_chain_are_the_nearest(spark, awkward_dir):
+    found = predictions.lookalike_customers(configured(spark, AS_IF_LARGE), awkward_dir).toPandas()
+    counts = line_counts(awkward_dir)
+    unit = counts.values / np.linalg.norm(counts.values, axis=1, keepdims=True)
+    nearest = -np.sort(2 * np.eye(len(unit)) - unit @ unit.T)[:, :5]
+    ranked = found.pivot(index="customer_id", columns="neighbour_rank", values="similarity")
+    assert list(ranked.index) == list(counts.index) and np.allclose(ranked, nearest)
+
+
+def test_taste_distances_of_an_awkward_chain(spark, awkward_dir):
+    found = predictions.customer_taste_clusters(configured(spark, AS_IF_LARGE), awkward_dir)
+    found = found.toPandas().set_index("customer_id").sort_index()
+    counts = line_counts(awkward_dir)
+    points = counts.div(counts.sum(axis=1), axis=0)
+    offsets = points - points.groupby(found.cluster_no).transform("mean")
+    assert set(found.cluster_no) == set(range(8))
+    assert np.allclose(found.distance, np.linalg.norm(offsets, axis=1))
+
+
+def test_no_other_depth_beats_the_best_on_an_awkward_chain(spark, awkward_dir):
+    found = predictions.offer_depth_optimization(spark, awkward_dir).toPandas()
+    others = found[["margin_without_discount", "margin_at_past_depth"]].max(axis=1)
+    assert len(found) > 100 and found.best_depth.between(0, 100).all()
+    assert (found.margin_at_best_depth >= others - 1e-3).all()
+
+
+def test_uplift_scores_every_customer_of_an_awkward_chain(spark, awkward_dir):
+    found = predictions.offer_uplift(spark, awkward_dir).toPandas()
+    connection = duck(awkward_dir)
+    customers = connection.sql(
+        """SELECT DISTINCT customer_id FROM receipts JOIN cards USING (customer_card_id)
+        WHERE customer_id IS NOT NULL
+            AND transaction_datetime < (SELECT min(analysis_formation) FROM analysis_dates)"""
+    ).fetchall()
+    assert_rows([(customer,) for customer in found.customer_id], customers)
+    assert np.isfinite(found[["expected_summ", "uplift_summ", "standard_error"]]).all(axis=None)
+    assert (found.expected_summ + found.uplift_summ >= -0.01).all()

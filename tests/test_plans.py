@@ -1,6 +1,7 @@
 """The skew-proof plan shapes equal their plain counterparts, and do spread a hot key."""
 
 import random
+from functools import partial
 
 import pytest
 
@@ -15,7 +16,7 @@ from tests.helpers import (
 from tillmark.functions.columns import derive, summarise
 from tillmark.plans.components import component_roots
 from tillmark.plans.joins import from_lowest, lookup, numbered_copies
-from tillmark.plans.ordered import SLICE, Frame, Running, in_order, in_order_per_key
+from tillmark.plans.ordered import SLICE, Frame, Running, hot_keys, in_order, in_order_per_key
 from tillmark.plans.top import top_n
 
 
@@ -37,7 +38,8 @@ def test_running_measures_equal_a_plain_window(skewed, keys, frame):
     partition = f"PARTITION BY {keys[0]}" if keys else ""
     over = f"(value) OVER ({partition} ORDER BY {', '.join(order)} {frame.value})"
     expected = derive(skewed, sum=f"coalesce(sum{over}, 0)", min=f"min{over}", max=f"max{over}")
-    ordered = (in_order_per_key if keys else in_order)(skewed, keys, order)
+    prepare = partial(in_order_per_key, hot=[0, 1, 2, 51]) if keys else in_order
+    ordered = prepare(skewed, keys, order)
     measures = {fold: Running(fold, "value", keys, frame) for fold in ("sum", "min", "max")}
     assert_rows(ordered.running(**measures).rows(), expected)
 
@@ -49,6 +51,14 @@ def test_only_hot_keys_are_sliced_and_evenly(skewed):
     assert max(size for _, _, size in sizes) < 150
 
 
+@pytest.mark.parametrize("tasks, expected", [(2, [0]), (1000, [0, 1])])
+def test_more_tasks_make_more_keys_hot(spark, monkeypatch, tasks, expected):
+    monkeypatch.setattr("tillmark.plans.ordered.shuffle_width", lambda _: tasks)
+    sizes = [(0, 3000), (1, 1000), (None, 9000), *((key, 10) for key in range(2, 500))]
+    rows = configured(spark, AS_IF_LARGE).createDataFrame(sizes, "key long, copies long")
+    assert hot_keys(rows, "key", weight="copies") == expected
+
+
 @pytest.mark.parametrize("n", [0, 2, 30])
 def test_top_n_equals_a_plain_window(skewed, n):
     order = "position DESC NULLS FIRST, id"

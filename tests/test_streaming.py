@@ -65,7 +65,8 @@ def run_with_restarts(spark, name, data_dir, folder) -> Warehouse:
                 write_table(path, table, rows[table][portion])
 
     def catch_up():
-        await_all(start_stream(JOBS[name], warehouse, folder, tables, files_per_batch=1))
+        job = JOBS[name], warehouse, folder, tables
+        await_all(start_stream(*job, separator=",", files_per_batch=1))
 
     arrive(slice(30, None, 2), slice(31, None, 2))
     for stop in ("after the commit", "before the commit"):

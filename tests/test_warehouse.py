@@ -72,7 +72,9 @@ def test_a_linked_table_changes_without_touching_its_files(warehouse, frame, tmp
         change.link("prices", str(outside), {"key": "int", "value": "int"})
         change.upsert("prices", frame([(2, 5)]), ["key"])
         assert_rows(change.read("prices"), [(1, 1), (2, 5)])
+        stamp = change.stamp(["prices"])
         change.compact("prices")
+    assert warehouse.snapshot().stamp(["prices"]) == stamp
     assert_rows(warehouse.read("prices"), [(1, 1), (2, 5)])
     assert before == {path: path.read_bytes() for path in outside.iterdir()}
     assert not any("outside" in path for path in warehouse.unused_paths())

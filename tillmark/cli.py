@@ -16,7 +16,7 @@ from tillmark import sql_api
 from tillmark.functions.fields import TAB
 from tillmark.jobs import backup, loading, maintenance, marts, offers, refresh
 from tillmark.queries.catalog import QUERIES
-from tillmark.queries.standard import CAMPAIGN
+from tillmark.queries.standard import CAMPAIGN, RUN_FOLDER
 from tillmark.schemas import BASE_TABLES, RAW_INPUTS
 from tillmark.session import tune
 from tillmark.sources.delimited import read_inbox
@@ -167,12 +167,12 @@ def _goals(options: Namespace) -> None:
     set_visit_goals(warehouse, warehouse.snapshot().base_tables(), options.campaign.visits)
 
 
-@_command("stream warehouse job arrivals --every")
+@_command("stream warehouse job arrivals --every --separator")
 def _stream(options: Namespace) -> None:
     """Keep a table current as files arrive; the warehouse's base tables are the static side."""
     warehouse = _warehouse(options)
-    static = warehouse.snapshot().base_tables()
-    await_all(start_stream(options.job, warehouse, options.arrivals, static, options.every))
+    job = options.job, warehouse, options.arrivals, warehouse.snapshot().base_tables()
+    await_all(start_stream(*job, options.every, options.separator))
 
 
 @_command("compact warehouse stored")
@@ -195,10 +195,13 @@ def _sql(options: Namespace) -> None:
     _deliver(stored.spark.sql(options.statement), options.output)
 
 
-@_command("run name tables --output")
+@_command("run name tables --keep --output")
 def _run(options: Namespace) -> None:
     """Start a ready-made run on a folder of Parquet tables."""
-    _deliver(QUERIES[options.name](_session(options), options.tables), options.output)
+    spark = _session(options).newSession()
+    if options.keep:
+        spark.conf.set(RUN_FOLDER, options.keep)
+    _deliver(QUERIES[options.name](spark, options.tables), options.output)
 
 
 @_command("list")
@@ -252,6 +255,7 @@ _ARGUMENTS = {
     "stored": {"nargs": "*", "metavar": "table"},
     "statement": {},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "see the command list"},
+    "keep": {"help": "a folder for what the run stores, from which it resumes if started again"},
     "output": {"help": "a new folder for the result as Parquet; without it, show the first rows"},
 }
 

@@ -14,12 +14,12 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from tillmark.functions.columns import derive, stack, summarise
+from tillmark.functions.columns import derive, named, stack, summarise
 from tillmark.session import shuffle_width, stage
 
 SLICE = "_slice"
 
-# Session setting: the number of rows from which one key is spread over several tasks.
+# Session setting: a key with fewer rows than this is never worth spreading over several tasks.
 HOT_KEY_ROWS = "spark.tillmark.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -142,15 +142,17 @@ def in_order_per_key(
 
 
 def hot_keys(rows: DataFrame, key: str, weight: str = "1") -> list[int]:
-    """The non-null ids with too many rows for one task; each row stands for ``weight`` rows.
+    """The non-null ids with over twice a task's fair share of the rows, or over a fifth of them.
 
-    With w tasks only the 2w largest ids can hold half a task's fair share, which bounds the list.
+    Each row stands for ``weight`` rows. There cannot be more such ids than tasks, or than four.
     """
     spark = rows.sparkSession
-    too_many = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    sizes = summarise(rows.where(f"{key} IS NOT NULL"), [key], size=f"sum({weight})")
-    largest = sizes.where(f"size >= {too_many}").orderBy("size", ascending=False)
-    return [row[key] for row in largest.take(2 * shuffle_width(spark))]
+    fewest = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    shares = max(shuffle_width(spark) // 2, 5)
+    sizes = rows.where(f"{key} IS NOT NULL").rollup(key).agg(*named(size=f"sum({weight})"))
+    largest = dict(sizes.where(f"size >= {fewest}").orderBy("size", ascending=False).take(shares))
+    total = largest.pop(None, 0)
+    return [value for value, size in largest.items() if size * shares > total]
 
 
 def _cut(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Ready-made runs with the standard campaign terms.
 
 Every public function takes ``(spark, data_dir)``, where ``data_dir`` holds one
-``<table>.parquet`` per input table, and returns a DataFrame. Runs that store something do so in a
-scratch warehouse that lasts as long as the Spark application; call ``tillmark.jobs`` with a
-warehouse of your own to keep the results.
+``<table>.parquet`` per input table, and returns a DataFrame. What a run stores on the way lasts as
+long as the Spark application, unless the session names a ``standard.RUN_FOLDER`` to keep it in. For
+other terms or dates, call ``tillmark.jobs`` and ``tillmark.operators`` as these functions do.
 """

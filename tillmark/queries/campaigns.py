@@ -18,10 +18,11 @@ from tillmark.queries.standard import (
     VISIT_TARGET,
     groups_for_offers,
     open_tables,
-    scratch_warehouse,
+    run_folder,
+    run_warehouse,
     stored_marts,
 )
-from tillmark.session import scratch_folder, side_by_side
+from tillmark.session import side_by_side
 from tillmark.sources.tables import Tables
 
 BUDGET_PERCENT = 25
@@ -70,7 +71,7 @@ def campaign_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
             tables, profile, corrected, VISIT_TARGET, GROUP_LIMITS, corrected=True
         ),
     }
-    return write_contact_list(offers, tables.personal_information, scratch_folder(spark))
+    return write_contact_list(offers, tables.personal_information, run_folder(spark, "contacts"))
 
 
 def campaign_budget_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +108,4 @@ def _draw_arms(spark: SparkSession, tables: Tables) -> DataFrame:
         spark, lambda: groups_for_offers(tables), lambda: customer_segments(tables)
     )
     picks = group_offers.pick_groups(groups, GROUP_LIMITS)
-    return assign_arms(scratch_warehouse(spark), picks, segments, CONTROL_PERCENT, CONTROL_SEED)
+    return assign_arms(run_warehouse(spark), picks, segments, CONTROL_PERCENT, CONTROL_SEED)

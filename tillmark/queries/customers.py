@@ -8,7 +8,7 @@ from tillmark.functions.times import moment
 from tillmark.jobs import marts
 from tillmark.operators import identity, lifecycle, segment_trends, segments, stores
 from tillmark.operators.activity import activity, owned
-from tillmark.queries.standard import open_input, open_tables, scratch_warehouse, stored_marts
+from tillmark.queries.standard import open_input, open_tables, run_warehouse, stored_marts
 
 SNAPSHOT_DATES = segment_trends.month_starts(date(2024, 1, 1), 13)
 FORECAST_MONTHS = 12
@@ -71,7 +71,7 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every customer's segment at the start of each of thirteen months."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = run_warehouse(spark)
     marts.backfill_segments(warehouse, SNAPSHOT_DATES, open_tables(spark, data_dir))
     return warehouse.read(marts.SEGMENT_HISTORY)
 

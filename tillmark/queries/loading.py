@@ -11,11 +11,12 @@ from tillmark.queries.standard import (
     CSV_SEPARATOR,
     open_input,
     open_tables,
-    scratch_warehouse,
+    run_folder,
+    run_warehouse,
     stored_tables,
 )
 from tillmark.schemas import BASE_TABLES
-from tillmark.session import scratch_folder, stage
+from tillmark.session import stage
 from tillmark.sources.delimited import read_export
 from tillmark.sources.tables import Tables
 
@@ -30,14 +31,14 @@ def analysis_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivered records as typed rows, a folder per table, and report on every record."""
     typed = conform(open_input(spark, data_dir, "import_records"), CSV_SEPARATOR)
-    return conformance_report(loading.store_typed_records(scratch_warehouse(spark), typed))
+    return conformance_report(loading.store_typed_records(run_warehouse(spark), typed))
 
 
 def import_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and list every delivered record that would stop a load, with the reason."""
     records = open_input(spark, data_dir, "import_records")
     tables = open_tables(spark, data_dir)
-    return loading.quarantine_faults(scratch_warehouse(spark), records, tables, CSV_SEPARATOR)
+    return loading.quarantine_faults(run_warehouse(spark), records, tables, CSV_SEPARATOR)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +70,14 @@ def import_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the customers as CSV, and return what the files read back as."""
-    table, folder = "personal_information", scratch_folder(spark)
+    table, folder = "personal_information", run_folder(spark, "export")
     backup.export_table(open_tables(spark, data_dir), table, folder, "CSV", CSV_SEPARATOR)
     return read_export(spark, table, folder, "CSV", CSV_SEPARATOR)
 
 
 def export_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up all base tables as TSV, and give control figures of what the backup restores."""
-    directory = scratch_folder(spark)
+    directory = run_folder(spark, "backup")
     backup.export_tables(open_tables(spark, data_dir), directory, "TSV")
     restored = backup.read_backup(spark, directory, "TSV")
     return audits.table_fingerprints(restored, count_distinct=True)

@@ -19,7 +19,7 @@ from tillmark.queries.standard import (
     groups_for_offers,
     open_input,
     open_tables,
-    scratch_warehouse,
+    run_warehouse,
     stored_marts,
 )
 
@@ -160,7 +160,7 @@ def sql_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run: load the deliveries, rebuild the marts and publish all three offers."""
     return deliveries_to_offers(
-        scratch_warehouse(spark),
+        run_warehouse(spark),
         CAMPAIGN,
         open_input(spark, data_dir, "import_records"),
         CSV_SEPARATOR,

@@ -13,7 +13,7 @@ from tillmark.models import (
     tastes,
     uplift,
 )
-from tillmark.queries.standard import QUARTER_END, QUARTER_START, open_tables, scratch_warehouse
+from tillmark.queries.standard import QUARTER_END, QUARTER_START, open_tables, run_warehouse
 
 QUARTER = QUARTER_END - QUARTER_START
 FORECAST_START = date(2024, 12, 1)
@@ -25,28 +25,28 @@ SUGGESTIONS = 10
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each customer makes no purchase in the quarter, and whether they did."""
-    job = scratch_warehouse(spark), open_tables(spark, data_dir), QUARTER_START, QUARTER
+    job = run_warehouse(spark), open_tables(spark, data_dir), QUARTER_START, QUARTER
     propensity.train_churn(*job)
     return propensity.predict_churn(*job)
 
 
 def spend_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's expected and actual spend in the quarter."""
-    job = scratch_warehouse(spark), open_tables(spark, data_dir), QUARTER_START, QUARTER
+    job = run_warehouse(spark), open_tables(spark, data_dir), QUARTER_START, QUARTER
     propensity.train_spend(*job)
     return propensity.predict_spend(*job)
 
 
 def group_repurchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a customer buys a group again in the quarter, and whether they did."""
-    job = scratch_warehouse(spark), open_tables(spark, data_dir), QUARTER_START, QUARTER
+    job = run_warehouse(spark), open_tables(spark, data_dir), QUARTER_START, QUARTER
     propensity.train_repurchase(*job)
     return propensity.predict_repurchase(*job)
 
 
 def sku_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each customer that they had not bought when the quarter began."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = run_warehouse(spark)
     recommendations.train_recommender(warehouse, open_tables(spark, data_dir), QUARTER_START)
     return recommendations.recommend(warehouse.snapshot(), SUGGESTIONS)
 
@@ -64,7 +64,7 @@ def sku_group_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight types of customer by their mix of product groups."""
     tables = open_tables(spark, data_dir)
-    return tastes.taste_clusters(scratch_warehouse(spark), tables, TASTE_TYPES)
+    return tastes.taste_clusters(run_warehouse(spark), tables, TASTE_TYPES)
 
 
 def lookalike_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def offer_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     The tables record no campaign, so the customers who bought unusually often at a discount in the
     last quarter but one stand in for those who got an offer.
     """
-    warehouse, tables = scratch_warehouse(spark), open_tables(spark, data_dir)
+    warehouse, tables = run_warehouse(spark), open_tables(spark, data_dir)
     now = tables.analysis_time or QUARTER_END
     arms = uplift.discount_exposure(tables, now - 2 * QUARTER, now - QUARTER)
     uplift.train_uplift(warehouse, tables, arms, now - QUARTER, QUARTER)

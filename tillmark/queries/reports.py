@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import baskets, purchases, reports, segments, sketches
-from tillmark.queries.standard import open_tables, scratch_warehouse
+from tillmark.queries.standard import open_tables, run_warehouse
 
 MIN_BASKETS = 5
 MIN_PAIR_SUPPORT = Fraction(1, 10_000)
@@ -48,7 +48,7 @@ def frequent_group_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_store_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer sketch per store and month, and estimate reach at every level from them."""
     per_month = sketches.store_month_sketches(open_tables(spark, data_dir))
-    with scratch_warehouse(spark).transaction() as change:
+    with run_warehouse(spark).transaction() as change:
         stored = change.replace("store_month_sketches", per_month)
     return sketches.store_reach(stored)
 

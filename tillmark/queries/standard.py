@@ -9,6 +9,7 @@ from tillmark.jobs.loading import create_tables, link_tables
 from tillmark.jobs.marts import rebuild_marts
 from tillmark.operators.groups import groups_without_stability
 from tillmark.session import scratch_folder, stage, tune
+from tillmark.sources import files
 from tillmark.sources.tables import Tables, read_parquet
 from tillmark.sources.warehouse import Snapshot, Warehouse
 from tillmark.terms import (
@@ -41,6 +42,9 @@ QUARTER_END = datetime(2025, 1, 1)
 # Stores separate the fields of their CSV files with commas.
 CSV_SEPARATOR = ","
 
+# Session setting: a folder in which one run keeps what it stores, and resumes after a stop.
+RUN_FOLDER = "spark.tillmark.runFolder"
+
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The base tables of an input folder."""
@@ -52,14 +56,19 @@ def open_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(tune(spark), data_dir, table)
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse that lasts as long as the Spark application."""
-    return Warehouse(tune(spark), scratch_folder(spark))
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A place for what a run stores: below the session's ``RUN_FOLDER``, or in scratch space."""
+    return files.join(spark.conf.get(RUN_FOLDER, None) or scratch_folder(spark), name)
+
+
+def run_warehouse(spark: SparkSession) -> Warehouse:
+    """The warehouse in which a run stores its tables."""
+    return Warehouse(tune(spark), run_folder(spark, "warehouse"))
 
 
 def stored_tables(spark: SparkSession, data_dir: str, copied: Sequence[str] = ()) -> Warehouse:
-    """A scratch warehouse with copies of some base tables and links to the others."""
-    warehouse = scratch_warehouse(spark)
+    """The run's warehouse with copies of some base tables and links to the others."""
+    warehouse = run_warehouse(spark)
     create_tables(warehouse, open_tables(spark, data_dir), copied)
     link_tables(warehouse, data_dir)
     return warehouse
@@ -68,7 +77,7 @@ def stored_tables(spark: SparkSession, data_dir: str, copied: Sequence[str] = ()
 def stored_marts(spark: SparkSession, data_dir: str, *marts: str) -> tuple[Tables, Snapshot]:
     """The base tables, and some marts freshly built from them and stored."""
     tables = open_tables(spark, data_dir)
-    return tables, rebuild_marts(scratch_warehouse(spark), marts, tables=tables)
+    return tables, rebuild_marts(run_warehouse(spark), marts, tables=tables)
 
 
 def groups_for_offers(tables: Tables, corrected: bool = False) -> DataFrame:

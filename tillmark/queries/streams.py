@@ -8,7 +8,7 @@ from tillmark.queries.standard import (
     QUARTER_END,
     QUARTER_START,
     open_tables,
-    scratch_warehouse,
+    run_warehouse,
 )
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming import customers, marts, proximity, receipts
@@ -21,50 +21,50 @@ QUARTER_GOAL = VisitTarget(QUARTER_START, QUARTER_END, add=1)
 
 def stream_import_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new receipt among the delivered records, once, with the number of times it was sent."""
-    return _caught_up(receipts.NEW_RECEIPTS, scratch_warehouse(spark), data_dir)
+    return _caught_up(receipts.NEW_RECEIPTS, run_warehouse(spark), data_dir)
 
 
 def stream_store_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's receipts, revenue and loyalty customers per day."""
-    return _caught_up(receipts.DAILY_TOTALS, scratch_warehouse(spark), data_dir)
+    return _caught_up(receipts.DAILY_TOTALS, run_warehouse(spark), data_dir)
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's average receipt, visit frequency and churn rate."""
-    activity = _caught_up(customers.ACTIVITY, scratch_warehouse(spark), data_dir)
+    activity = _caught_up(customers.ACTIVITY, run_warehouse(spark), data_dir)
     return activity.select(*customers.ACTIVITY_COLUMNS)
 
 
 def stream_primary_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's recent, top and primary store."""
-    return _caught_up(customers.PRIMARY_STORES, scratch_warehouse(spark), data_dir)
+    return _caught_up(customers.PRIMARY_STORES, run_warehouse(spark), data_dir)
 
 
 def stream_visit_goal_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's visits toward one more than usual in the last quarter."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = run_warehouse(spark)
     customers.set_visit_goals(warehouse, open_tables(spark, data_dir), QUARTER_GOAL)
     return _caught_up(customers.GOAL_PROGRESS, warehouse, data_dir)
 
 
 def stream_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase history mart, from separate streams of receipts and lines."""
-    return _caught_up(marts.HISTORY, scratch_warehouse(spark), data_dir)
+    return _caught_up(marts.HISTORY, run_warehouse(spark), data_dir)
 
 
 def stream_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods mart, from a stream of lines."""
-    return _caught_up(marts.PERIODS, scratch_warehouse(spark), data_dir).select(*PERIODS_COLUMNS)
+    return _caught_up(marts.PERIODS, run_warehouse(spark), data_dir).select(*PERIODS_COLUMNS)
 
 
 def stream_card_misuse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts whose card was used at another store within the 15 minutes before."""
-    return _caught_up(proximity.MISUSE_ALERTS, scratch_warehouse(spark), data_dir)
+    return _caught_up(proximity.MISUSE_ALERTS, run_warehouse(spark), data_dir)
 
 
 def stream_shopping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopping trips: a customer's receipts at one store with gaps of at most 30 minutes."""
-    trips = _caught_up(proximity.SHOPPING_TRIPS, scratch_warehouse(spark), data_dir)
+    trips = _caught_up(proximity.SHOPPING_TRIPS, run_warehouse(spark), data_dir)
     return trips.drop(proximity.LAST_DAY)
 
 

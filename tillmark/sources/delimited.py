@@ -151,11 +151,10 @@ def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     layout = quoted(r"/(\d+)/\w+\.([ct]sv)(/[^/]+)?\z")
     delivery_id = f"regexp_extract(file_path, {layout}, 1)"
     file_format = f"upper(regexp_extract(file_path, {layout}, 2))"
-    patterns = {table: files.join(inbox, "[0-9]*", f"{table}.[ct]sv") for table in BASE_TABLES}
     found = [
-        partial(_raw_records, spark, BASE_TABLES[table], [pattern], delivery_id, file_format)
-        for table, pattern in patterns.items()
-        if files.last_match(spark, pattern)
+        partial(_raw_records, spark, schema, paths, delivery_id, file_format)
+        for table, schema in BASE_TABLES.items()
+        if (paths := files.glob(spark, files.join(inbox, "[0-9]*", f"{table}.[ct]sv")))
     ]
     if not found:
         raise FileNotFoundError(f"No delivery in {inbox}")

@@ -30,7 +30,10 @@ def full_uri(spark: SparkSession, path: str) -> str:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
     system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    # Joined inside the JVM, as an inbox has thousands of matches and every call into it is slow.
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))
+    return sorted(apache.commons.lang3.StringUtils.join(paths, "\n").split("\n")) if paths else []
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:

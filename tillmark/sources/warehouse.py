@@ -37,9 +37,16 @@ MAX_CHANGE_FOLDERS = 16
 log = logging.getLogger(__name__)
 
 
+def _unique_name() -> str:
+    return uuid.uuid4().hex
+
+
 @dataclass(frozen=True)
 class _Listing:
-    """Where a table's rows lie: a ``base`` folder, and the ``changes`` made since."""
+    """Where a table's rows lie: a ``base`` folder, and the ``changes`` made since.
+
+    ``edition`` is new whenever the rows may have changed.
+    """
 
     columns: dict[str, str]
     partition_by: list[str]
@@ -47,6 +54,7 @@ class _Listing:
     changes: list[str] = field(default_factory=list)
     writes: int = 0
     upsert_keys: list[str] = field(default_factory=list)
+    edition: str = field(default_factory=_unique_name)
 
     @property
     def folders(self) -> list[str]:
@@ -98,8 +106,9 @@ class Snapshot:
         return [folder for name in names for folder in self._listing(name).folders]
 
     def stamp(self, names: Iterable[str]) -> str:
-        """A value that changes whenever one of the named tables is written."""
-        return hashlib.sha256(" ".join(self.folders(names)).encode()).hexdigest()
+        """A value that changes whenever the rows of one of the named tables may have."""
+        editions = " ".join(self._listing(name).edition for name in names)
+        return hashlib.sha256(editions.encode()).hexdigest()
 
     def _listing(self, name: str) -> _Listing:
         if name not in self:
@@ -179,9 +188,11 @@ class Transaction(Snapshot):
             change = stack([change, project(delete, *keys, _live="false")])
         return self._add_change(name, change, keys)
 
-    def compact(self, name: str) -> DataFrame:
+    def compact(self, name: str) -> None:
         """Rewrite a table as a single folder of plain Parquet."""
-        return self.replace(name, self.read(name), self._tables[name].partition_by)
+        table = self._listing(name)
+        self.replace(name, self.read(name), table.partition_by)
+        self._tables[name] = replace(self._tables[name], edition=table.edition)
 
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
         columns = self._tables[name].columns
@@ -194,7 +205,7 @@ class Transaction(Snapshot):
         table = self._tables[name]
         earlier = table.changes
         if len(earlier) >= MAX_CHANGE_FOLDERS:
-            gathered = self._not_displaced(table, self._scan(table, earlier))
+            gathered = self._not_displaced(table, earlier)
             earlier = [self._write(name, gathered, table.partition_by)]
         number = table.writes + 1
         folder = self._write(name, derive(rows, _write=f"{number}L"), table.partition_by)
@@ -202,12 +213,13 @@ class Transaction(Snapshot):
             table,
             changes=[*earlier, folder],
             writes=number,
+            edition=_unique_name(),
             upsert_keys=list(keys or table.upsert_keys),
         )
         return _live_rows(self._tables[name], self._scan(table, [folder]))
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        folder = files.join(name, uuid.uuid4().hex)
+        folder = files.join(name, _unique_name())
         rows.write.parquet(files.join(self._root, folder), partitionBy=list(partition_by) or None)
         return folder
 
