@@ -15,6 +15,16 @@ CUSTOMERS, CARDS, GROUPS, SKUS, RECEIPTS = 60, 80, 5, 130, 1500
 # Ids from here on are unknown to the base tables at first, and some are delivered later.
 LATER = 5000
 
+# The one customer with a steady rhythm.
+_WEEKLY_SHOPPER = {
+    "personal_information": [(200, "Ada", None, None, None)],
+    "cards": [(200, 200)],
+    "product_grid": [(200, "weekly kind1", 1)],
+    "store_prices": [(1, 200, 5, 10)],
+    "receipts": [(2000 + n, 200, 10, datetime(2024, 12, 2 + 7 * n), 1) for n in range(5)],
+    "receipt_lines": [(2000 + n, 200, 1, 10, 10, 0) for n in range(5)],
+}
+
 
 class _Chain:
     def __init__(self, seed: int):
@@ -152,4 +162,4 @@ def awkward_chain(seed: int) -> dict[str, list[tuple]]:
     edits = [chain.card_edit(key) for key in range(120)]
     rows["card_edits"] = edits + edits[:10]
     rows["import_records"] = chain.import_records()
-    return rows
+    return {table: own + _WEEKLY_SHOPPER.get(table, []) for table, own in rows.items()}

@@ -6,12 +6,14 @@ import statistics
 from collections import Counter
 from datetime import datetime
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
 from tests.helpers import assert_rows, defined, make_tables, rows_of
-from tillmark.operators import campaigns, experiments, group_offers, groups
+from tillmark.operators import experiments, group_offers, groups
 from tillmark.operators.allocation import allocate_coupons
+from tillmark.operators.sweep import parameter_sweep
 from tillmark.queries import campaigns as runs
 from tillmark.session import stage
 from tillmark.sources.tables import Tables
@@ -124,7 +126,8 @@ def test_a_campaign_that_was_never_sent_shows_no_effect(spark, data_root):
 
 def test_a_sweep_of_more_combinations_than_fit_one_mask(spark, awkward_dir):
     mart = stage(groups.groups(Tables.from_folder(spark, awkward_dir)))
-    swept = campaigns.parameter_sweep(mart, [1, 2, 3, 5, 9], [20, 40, 60, 100], [5, 10, 30, 50.5])
+    combinations = product([1, 2, 3, 5, 9], [20, 40, 60, 100], [5, 10, 30, 50.5])
+    swept = parameter_sweep(mart, [GroupLimits(*limits) for limits in combinations])
     reach = {tuple(row[:3]): row.customers for row in swept.collect()}
     assert len(reach) == 80
     for limits in [(1, 20, 5), (5, 100, 10), (5, 100, 30), (9, 60, 50.5)]:

@@ -213,6 +213,12 @@ def test_every_cluster_is_used_while_there_are_distinct_mixes(
     assert found[found.customer_id <= 200].cluster_no.nunique() == 1
 
 
+def test_fewer_dense_mixes_than_clusters(spark, warehouse, tmp_path):
+    mixes = [[*range(12), favourite] for favourite in range(4)]
+    found = tastes.taste_clusters(warehouse, chain_of_mixes(spark, tmp_path, mixes), k=8)
+    assert_rows(found.select("cluster_no", "distance"), [(n, 0.0) for n in range(4)])
+
+
 def test_lookalikes_are_nearly_the_nearest(spark, sample):
     found = tastes.lookalikes(Tables.from_folder(spark, sample), n=5, block_size=96).toPandas()
     counts = line_counts(sample)

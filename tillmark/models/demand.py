@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tillmark.functions.columns import derive, project, summarise
 from tillmark.functions.times import day_of, moment
@@ -17,6 +17,8 @@ YEAR_DAYS = 364
 # The lines that the chain's pattern counts for beside a group's own.
 _PRIOR_LINES = 2_000
 
+_WEEKDAYS = {f"day_{n}": f"ago <= {YEAR_DAYS} AND weekday(business_date) = {n}" for n in range(7)}
+
 
 def forecast_group_demand(tables: Tables, start: date, days: int) -> DataFrame:
     """Lines per group for each of ``days`` days from ``start``, forecast from the days before.
@@ -33,37 +35,45 @@ def forecast_group_demand(tables: Tables, start: date, days: int) -> DataFrame:
         "season": f"ago BETWEEN {YEAR_DAYS - days + 1} AND {YEAR_DAYS}",
         "before_season": f"ago BETWEEN {YEAR_DAYS + 1} AND {YEAR_DAYS + LEVEL_DAYS}",
     }
-    weekdays = {
-        f"day_{n}": f"ago <= {YEAR_DAYS} AND weekday(business_date) = {n}" for n in range(7)
-    }
-    totals = _lines_in(windows | weekdays)
+    totals = _lines_in(windows | _WEEKDAYS)
     chain = summarise(past, [], **totals, age="coalesce(max(ago), 1)").first()
-
-    recent_share = chain.recent / max(chain.last_year, 1)
-    growth = f"(recent + {_PRIOR_LINES}) / (last_year * {recent_share!r}D + {_PRIOR_LINES})"
-    level = f"last_year * {recent_share!r}D * {growth} / {min(chain.age, LEVEL_DAYS)}"
-    season = "1D"
-    if chain.age >= YEAR_DAYS + LEVEL_DAYS and chain.before_season:
-        length = days / LEVEL_DAYS
-        prior = _PRIOR_LINES * chain.season / (chain.before_season * length)
-        season = f"(season + {prior!r}D) / (before_season * {length!r}D + {_PRIOR_LINES})"
-    factors = ", ".join(f"{7 * (chain[day] + 1) / (chain.last_year + 7)!r}D" for day in weekdays)
-
     calendar = project(
         summarise(past, ["group_id"], **_lines_in(windows)),
         "group_id",
         business_date=f"explode(sequence(DATE '{start}', date_add(DATE '{start}', {days - 1})))",
-        per_day=f"{level} * {season}",
+        per_day=f"{_level(chain)} * {_season(chain, days)}",
     )
     return project(
         calendar.join(daily, ["group_id", "business_date"], "left"),
         "group_id",
         "business_date",
         actual_lines="coalesce(lines, 0)",
-        predicted_lines=f"per_day * array({factors})[weekday(business_date)]",
+        predicted_lines=f"per_day * {_weekday_factor(chain)}",
     )
 
 
+def _level(chain: Row) -> str:
+    """A group's recent lines per day, drawn toward what the chain's trend predicts for it."""
+    expected = f"(last_year * {chain.recent / max(chain.last_year, 1)!r}D)"
+    own_trend = f"(recent + {_PRIOR_LINES}) / ({expected} + {_PRIOR_LINES})"
+    return f"{expected} * {own_trend} / {min(chain.age, LEVEL_DAYS)}"
+
+
+def _season(chain: Row, days: int) -> str:
+    """A group's lines in the same days a year ago, relative to its level then."""
+    if chain.age < YEAR_DAYS + LEVEL_DAYS or not chain.before_season:
+        return "1D"
+    length = days / LEVEL_DAYS
+    prior = _PRIOR_LINES * chain.season / (chain.before_season * length)
+    return f"(season + {prior!r}D) / (before_season * {length!r}D + {_PRIOR_LINES})"
+
+
+def _weekday_factor(chain: Row) -> str:
+    """How much busier than an average day the chain is on a date's weekday."""
+    factors = (f"{7 * (chain[day] + 1) / (chain.last_year + 7)!r}D" for day in _WEEKDAYS)
+    return f"array({', '.join(factors)})[weekday(business_date)]"
+
+
 def _daily_lines(tables: Tables, start: date, days: int) -> DataFrame:
     receipts = project(
         tables.receipts.where(f"transaction_datetime < {moment(start + timedelta(days=days))}"),

@@ -14,7 +14,12 @@ from tillmark.sources.warehouse import Warehouse
 
 INTERCEPT = "intercept"
 
-_INVERSE_LINKS = {"binomial": "1 / (1 + exp(-({})))", "poisson": "exp({})", "gaussian": "({})"}
+_INVERSE_LINKS = {
+    "binomial": "1 / (1 + exp(-({})))",
+    # The limit keeps the estimate finite for customers far outside what the model has seen.
+    "poisson": "exp(least({}, 30D))",
+    "gaussian": "({})",
+}
 _ALMOST_NOTHING = 1e-6
 
 Coefficients = dict[str, float]

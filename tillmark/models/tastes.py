@@ -138,7 +138,8 @@ def _fit_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     if points.isEmpty():
         return []
     vectors = points.select(array_to_vector("point").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=60, tol=1e-3).fit(vectors)
+    # The block solver, which dense points would get, fails on fewer than k distinct points.
+    model = KMeans(k=k, seed=seed, maxIter=60, tol=1e-3, solver="row").fit(vectors)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

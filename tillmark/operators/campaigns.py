@@ -1,8 +1,6 @@
-"""Planning a campaign: tuning thresholds, explaining and replaying offers, choosing recipients."""
+"""Planning a campaign: explaining, replaying and comparing offers, and choosing recipients."""
 
-from collections.abc import Sequence
 from datetime import datetime
-from itertools import product as combinations_of
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +13,6 @@ from tillmark.functions.exact import (
     cost_units,
     money,
     product,
-    ratio,
     ratio_is,
     rational,
     rounded_quotient,
@@ -32,79 +29,18 @@ from tillmark.session import stage
 from tillmark.sources.tables import Tables
 from tillmark.terms import GroupLimits, SpendTarget
 
-_MASK_BITS = 62
 _SCORE_UNITS = 10_000
 
 
-def parameter_sweep(
-    groups: DataFrame,
-    max_churns: Sequence[Number],
-    max_discount_shares: Sequence[Number],
-    margin_shares: Sequence[Number],
-) -> DataFrame:
-    """The reach and mean depth of a group offer under every combination of thresholds.
-
-    The mart is read and sorted once. Each row carries one bit per combination that it passes, and
-    it is the customer's pick for the bits that none of their better-liked groups has.
-    """
-    axes = {
-        "max_churn": (max_churns, group_offers.churn_passes),
-        "max_discount_share": (max_discount_shares, group_offers.discount_share_passes),
-        "margin_share": (margin_shares, group_offers.margin_passes),
-    }
-    tests = {
-        f"{axis}_{place}": passes(value)
-        for axis, (values, passes) in axes.items()
-        for place, value in enumerate(values)
-    }
-    settings, masks = [], {}
-    for number, places in enumerate(combinations_of(*(range(len(v)) for v, _ in axes.values()))):
-        word, bit = divmod(number, _MASK_BITS)
-        passes_all = " AND ".join(f"{axis}_{place}" for axis, place in zip(axes, places))
-        masks.setdefault(word, []).append(f"IF({passes_all}, {2**bit}L, 0L)")
-        values = (str(values[place]) for (values, _), place in zip(axes.values(), places))
-        settings.append(f"({word}, {bit}, {', '.join(values)})")
-    words = ", ".join(" + ".join(bits) for bits in masks.values())
-    passed = project(
-        derive(groups.where("discount_steps IS NOT NULL"), **tests),
-        *("customer_id", "group_id", "discount_steps", "purchases", "span_purchases"),
-        f"posexplode(array({words})) AS (word, passed)",
-    ).where("passed != 0")
-    taken = f"""bit_or(passed) OVER (
-        PARTITION BY customer_id, word ORDER BY {group_offers.BEST_LIKED_FIRST}
-        {Frame.PRECEDING.value})"""
-    picks = derive(passed, won=f"passed & ~coalesce({taken}, 0L)").where("won != 0")
-    alike = summarise(
-        picks, ["word", "won", "group_id"], picks="count(*)", steps="sum(discount_steps)"
-    )
-    bits_won = f"explode(filter(sequence(0, {_MASK_BITS - 1}), place -> getbit(won, place) = 1))"
-    reach = summarise(
-        derive(alike, bit=bits_won),
-        ["word", "bit"],
-        picks="sum(picks)",
-        steps="sum(steps)",
-        picked_groups="count(DISTINCT group_id)",
-    )
-    grid = groups.sparkSession.sql(
-        f"VALUES {', '.join(settings)} AS grid(word, bit, {', '.join(axes)})"
-    )
-    return project(
-        grid.join(reach, ["word", "bit"], "left"),
-        *axes,
-        customers="coalesce(picks, 0)",
-        groups_offered="coalesce(picked_groups, 0)",
-        mean_depth=ratio("steps", f"{STEPS_PER_PERCENT} * picks"),
-    )
-
-
 def exclusion_reasons(tables: Tables, groups: DataFrame, limits: GroupLimits) -> DataFrame:
     """For every registered customer, how far their groups get through a group offer's tests."""
+    active, full_price, affordable = group_offers.tests_of(limits)
     tested = project(
         groups,
         "customer_id",
-        active=group_offers.churn_passes(limits.max_churn),
-        full_price=group_offers.discount_share_passes(limits.max_discount_share),
-        affordable=group_offers.margin_passes(limits.margin_share),
+        active=active,
+        full_price=full_price,
+        affordable=affordable,
         has_depth="discount_steps IS NOT NULL",
     )
     counts = {
@@ -181,6 +117,25 @@ def backtest(
     )
 
 
+def pick_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The customers whose group offer differs between two sets of picks, and how."""
+    old, new = (
+        picks.selectExpr(
+            "customer_id", f"group_id AS {side}_group_id", f"offer_discount_depth AS {side}_depth"
+        )
+        for side, picks in (("old", old), ("new", new))
+    )
+    return derive(
+        old.join(new, "customer_id", "full"),
+        change_kind="""CASE
+            WHEN old_group_id IS NULL THEN 'gained'
+            WHEN new_group_id IS NULL THEN 'lost'
+            WHEN old_group_id != new_group_id THEN 'other_group'
+            WHEN old_depth != new_depth THEN 'other_depth'
+        END""",
+    ).where("change_kind IS NOT NULL")
+
+
 def contact_list(offers: dict[str, DataFrame], customers: DataFrame) -> DataFrame:
     """One real discount per customer, the kinds in order of preference, and how to reach them."""
     discounts = stack(

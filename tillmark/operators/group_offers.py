@@ -56,14 +56,18 @@ def margin_passes(margin_share: Number) -> str:
     return depth_is_affordable(cost_units("list_margin"), value, margin_share)
 
 
-def qualifies(limits: GroupLimits) -> str:
-    """All three tests, for a row of the groups mart. A null measure fails its test."""
-    tests = (
+def tests_of(limits: GroupLimits) -> tuple[str, str, str]:
+    """The churn, discount share and margin tests for a row of the groups mart."""
+    return (
         churn_passes(limits.max_churn),
         discount_share_passes(limits.max_discount_share),
         margin_passes(limits.margin_share),
     )
-    return " AND ".join(tests)
+
+
+def qualifies(limits: GroupLimits) -> str:
+    """All three tests. A null measure fails its test."""
+    return " AND ".join(tests_of(limits))
 
 
 def qualifying_groups(groups: DataFrame, limits: GroupLimits) -> DataFrame:

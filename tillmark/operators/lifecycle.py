@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, project, stack, summarise
 from tillmark.functions.exact import cents, money, product, ratio, ratio_is
-from tillmark.functions.times import MICROS_PER_DAY, micros_between, month_of
-from tillmark.operators.activity import activity, dated, hot_customers, owned, visits
+from tillmark.functions.times import MICROS_PER_DAY, micros_between, moment, month_of
+from tillmark.operators.activity import VISIT_SPAN, activity, dated, hot_customers, owned, visits
 from tillmark.operators.merges import ASSIGNS_OWNER
 from tillmark.operators.segments import MEDIUM_CHURN_UP_TO
 from tillmark.plans.joins import lookup
@@ -16,6 +16,9 @@ from tillmark.sources.tables import Tables
 _CUSTOMER = ["customer_id"]
 _CARD = ["customer_card_id"]
 
+# The churn rate that an absence reached, as (numerator, denominator).
+_ABSENCE_IN_GAPS = (product("away", "earlier_receipts"), "span")
+
 
 def cohort_retention(tables: Tables) -> DataFrame:
     """For each month's first-time buyers: how many buy, and for how much, in every later month."""
@@ -42,30 +45,40 @@ def cohort_retention(tables: Tables) -> DataFrame:
 
 def churn_comebacks(tables: Tables) -> DataFrame:
     """The receipts that ended an absence long enough to put a customer in the high churn class."""
-    time = "transaction_datetime"
-    dated_visits = visits(dated(tables.receipts), owned(tables.cards))
-    timelines = in_order_per_key(
-        dated_visits.select("customer_id", time, "transaction_id"),
-        _CUSTOMER,
-        [time, "transaction_id"],
-        hot=hot_customers(tables.receipts, tables.cards),
+    return project(
+        _absences(tables).where(ratio_is(*_ABSENCE_IN_GAPS, ">", MEDIUM_CHURN_UP_TO)),
+        *("transaction_id", "customer_id", "transaction_datetime", "earlier_receipts"),
+        days_away=ratio("away", MICROS_PER_DAY),
+        churn_rate=ratio(*_ABSENCE_IN_GAPS),
     )
-    followed = timelines.running(
-        earlier_receipts=Running("sum", "1", _CUSTOMER, Frame.PRECEDING),
-        first_visit=Running("min", time, _CUSTOMER, Frame.PRECEDING),
-        last_visit=Running("max", time, _CUSTOMER, Frame.PRECEDING),
+
+
+def return_curve(tables: Tables, highest_rate: int) -> DataFrame:
+    """For each whole churn rate: the absences that reached it, and how many have ended since.
+
+    The rate at which ``return_share`` falls away is where the churn classes should be drawn. It is
+    a lower bound, as the absences that were still open at the analysis time may yet end.
+    """
+    now = moment(tables.analysis_time)
+    past = tables.replace(receipts=tables.receipts.where(f"transaction_datetime < {now}"))
+    still_open = project(
+        activity(past.receipts, owned(tables.cards)),
+        earlier_receipts="receipt_count",
+        away=micros_between("last_visit", now),
+        span=VISIT_SPAN,
     )
-    absences = derive(
-        followed.rows(),
-        away=micros_between("last_visit", time),
-        span=micros_between("first_visit", "last_visit"),
+    absences = stack([derive(_absences(past), has_ended="true"), still_open]).where("span > 0")
+    overdue, span = _ABSENCE_IN_GAPS
+    rate = f"int(least({overdue}, {product(span, highest_rate)}) DIV nullif({span}, 0))"
+    per_rate = summarise(
+        derive(absences, rate=rate), ["rate"], absences="count(*)", ended="count(has_ended)"
     )
-    overdue = product("away", "earlier_receipts")
-    return project(
-        absences.where(ratio_is(overdue, "span", ">", MEDIUM_CHURN_UP_TO)),
-        *("transaction_id", "customer_id", time, "earlier_receipts"),
-        days_away=ratio("away", MICROS_PER_DAY),
-        churn_rate=ratio(overdue, "span"),
+    return summarise(
+        derive(per_rate, churn_rate="explode(sequence(0, rate))"),
+        ["churn_rate"],
+        absences="sum(absences)",
+        returns="sum(ended)",
+        return_share="sum(ended) / sum(absences)",
     )
 
 
@@ -108,3 +121,21 @@ def spend_by_owner_at_time(tables: Tables, card_edits: DataFrame) -> DataFrame:
         owned_receipts="sum(IF(is_listed, 0, receipts))",
         owned_summ=money("coalesce(sum(IF(is_listed, 0, spent)), 0)"),
     )
+
+
+def _absences(tables: Tables) -> DataFrame:
+    """Every dated receipt with the time ``away`` before it, and the ``span`` of earlier ones."""
+    time = "transaction_datetime"
+    dated_visits = visits(dated(tables.receipts), owned(tables.cards))
+    timelines = in_order_per_key(
+        dated_visits.select("customer_id", time, "transaction_id"),
+        _CUSTOMER,
+        [time, "transaction_id"],
+        hot=hot_customers(tables.receipts, tables.cards),
+    )
+    followed = timelines.running(
+        earlier_receipts=Running("sum", "1", _CUSTOMER, Frame.PRECEDING),
+        first_visit=Running("min", time, _CUSTOMER, Frame.PRECEDING),
+        last_visit=Running("max", time, _CUSTOMER, Frame.PRECEDING),
+    )
+    return derive(followed.rows(), away=micros_between("last_visit", time), span=VISIT_SPAN)

@@ -1,13 +1,17 @@
 """Planning and sending the standard campaign."""
 
+from datetime import timedelta
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.jobs.marts import GROUPS, PROFILE
 from tillmark.jobs.offers import assign_arms, write_contact_list
-from tillmark.operators import campaigns, experiments, group_offers
+from tillmark.operators import campaigns, experiments, group_offers, habits
 from tillmark.operators.allocation import allocate_coupons
 from tillmark.operators.cross_sell import cross_sell_offers
 from tillmark.operators.segments import customer_segments
+from tillmark.operators.sweep import parameter_sweep
 from tillmark.queries.standard import (
     CROSS_SELL_LIMITS,
     GROUP_LIMITS,
@@ -24,22 +28,32 @@ from tillmark.queries.standard import (
 )
 from tillmark.session import side_by_side
 from tillmark.sources.tables import Tables
+from tillmark.terms import GroupLimits
 
+SWEPT_CHURN = (1, 2, 3, 5)
+SWEPT_DISCOUNT_SHARE = (30, 70, 100)
+SWEPT_MARGIN_SHARE = (10, 30, 50)
 BUDGET_PERCENT = 25
 CONTROL_PERCENT = 10
 CONTROL_SEED = 2025
 COUPON_PERCENT = 3
+REMINDER_HORIZON = timedelta(days=14)
 
 
 def offer_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reach and mean depth of a group offer under 36 combinations of thresholds."""
     groups = groups_for_offers(open_tables(spark, data_dir))
-    return campaigns.parameter_sweep(
-        groups,
-        max_churns=(1, 2, 3, 5),
-        max_discount_shares=(30, 70, 100),
-        margin_shares=(10, 30, 50),
+    combinations = product(SWEPT_CHURN, SWEPT_DISCOUNT_SHARE, SWEPT_MARGIN_SHARE)
+    return parameter_sweep(groups, [GroupLimits(*limits) for limits in combinations])
+
+
+def offer_formula_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who would gain, lose or change their group offer by the corrected formulas."""
+    tables = open_tables(spark, data_dir)
+    marts = side_by_side(
+        spark, lambda: groups_for_offers(tables), lambda: groups_for_offers(tables, corrected=True)
     )
+    return campaigns.pick_changes(*(group_offers.pick_groups(m, GROUP_LIMITS) for m in marts))
 
 
 def offer_exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +117,14 @@ def capped_offer_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocate_coupons(candidates, COUPON_PERCENT)
 
 
+def purchase_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steadily bought groups that each customer is due to buy again in the next two weeks."""
+    tables, marts = stored_marts(spark, data_dir, GROUPS)
+    return habits.purchases_due(
+        marts.read(GROUPS), tables.analysis_time, REMINDER_HORIZON, CROSS_SELL_LIMITS.max_stability
+    )
+
+
 def _draw_arms(spark: SparkSession, tables: Tables) -> DataFrame:
     groups, segments = side_by_side(
         spark, lambda: groups_for_offers(tables), lambda: customer_segments(tables)

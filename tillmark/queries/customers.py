@@ -12,6 +12,7 @@ from tillmark.queries.standard import open_input, open_tables, run_warehouse, st
 
 SNAPSHOT_DATES = segment_trends.month_starts(date(2024, 1, 1), 13)
 FORECAST_MONTHS = 12
+HIGHEST_CHURN_RATE = 20
 
 
 def customer_check_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +94,11 @@ def churn_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.churn_comebacks(open_tables(spark, data_dir))
 
 
+def churn_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of absences that ended in a return, for each churn rate from 0 to 20."""
+    return lifecycle.return_curve(open_tables(spark, data_dir), HIGHEST_CHURN_RATE)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers still buy in every later month."""
     return lifecycle.cohort_retention(open_tables(spark, data_dir))

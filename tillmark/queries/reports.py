@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.operators import baskets, purchases, reports, segments, sketches
+from tillmark.operators import baskets, habits, purchases, reports, segments, sketches
 from tillmark.queries.standard import open_tables, run_warehouse
 
 MIN_BASKETS = 5
@@ -45,6 +45,11 @@ def frequent_group_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.frequent_group_sets(open_tables(spark, data_dir), MIN_BASKETS, MIN_SET_SUPPORT)
 
 
+def sku_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which product customers buy after which within a group: loyalty and substitution."""
+    return habits.sku_switches(open_tables(spark, data_dir))
+
+
 def approx_store_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer sketch per store and month, and estimate reach at every level from them."""
     per_month = sketches.store_month_sketches(open_tables(spark, data_dir))
