@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_chain
 from tests.helpers import write_tables
-from tillmark.session import tune
+from tillmark.session import STARTUP_SETTINGS, tune
 from tillmark.sources.warehouse import Warehouse
 
 
@@ -18,8 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
     )

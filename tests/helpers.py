@@ -107,6 +107,10 @@ def defined(name: str, data_dir) -> list[dict]:
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def defined_tuples(name: str, data_dir) -> list[tuple]:
+    return [tuple(row.values()) for row in defined(name, data_dir)]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 

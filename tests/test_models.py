@@ -13,7 +13,8 @@ from tests.helpers import (
     AS_IF_LARGE,
     assert_rows,
     configured,
-    duck,
+    defined,
+    defined_tuples,
     make_tables,
     rows_of,
     write_tables,
@@ -23,12 +24,6 @@ from tillmark.queries import predictions
 from tillmark.session import side_by_side
 from tillmark.sources.tables import Tables
 
-LINES = """
-    FROM receipt_lines JOIN receipts USING (transaction_id) JOIN cards USING (customer_card_id)
-    JOIN product_grid USING (sku_id) WHERE customer_id IS NOT NULL"""
-BEFORE = "transaction_datetime < '2024-10-01'"
-DURING = f"NOT {BEFORE} AND transaction_datetime < '2025-01-01'"
-
 
 @pytest.fixture(scope="module")
 def sample(data_root):
@@ -42,9 +37,8 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
 
 
 def line_counts(data_dir) -> pd.DataFrame:
-    connection = duck(data_dir)
-    lines = connection.sql(f"SELECT customer_id, group_id {LINES} AND group_id IS NOT NULL").df()
-    return pd.crosstab(lines.customer_id, lines.group_id)
+    pairs = pd.DataFrame(defined("periods", data_dir))
+    return pairs.pivot(index="customer_id", columns="group_id", values="group_purchase").fillna(0)
 
 
 def chain_of_mixes(spark, folder, mixes) -> Tables:
@@ -81,35 +75,17 @@ def test_repurchase_is_ranked_and_calibrated(spark, sample):
 
 def test_demand_forecast_beats_the_recent_mean(spark, sample):
     found = predictions.group_demand_forecast(spark, sample).toPandas()
-    connection = duck(sample)
-    recent = connection.sql(
-        """SELECT group_id, count(*) / 28 FROM receipt_lines
-        JOIN receipts USING (transaction_id) JOIN product_grid USING (sku_id)
-        WHERE transaction_datetime::DATE BETWEEN '2024-11-03' AND '2024-11-30' GROUP BY ALL"""
-    ).fetchall()
+    recent = defined_tuples("recent_daily_means", sample)
     naive = found.group_id.map(dict(recent)).fillna(0)
     error = ((found.predicted_lines - found.actual_lines) ** 2).sum()
     assert error < 0.9 * ((naive - found.actual_lines) ** 2).sum()
 
 
 OUTCOMES = {
-    "churn_prediction": f"""
-        SELECT customer_id, count(*) FILTER ({DURING}) = 0
-        FROM receipts JOIN cards USING (customer_card_id)
-        WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING bool_or({BEFORE})""",
-    "spend_prediction": f"""
-        SELECT customer_id, coalesce(sum(transaction_summ) FILTER ({DURING}), 0)
-        FROM receipts JOIN cards USING (customer_card_id)
-        WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING bool_or({BEFORE})""",
-    "group_repurchase_prediction": f"""
-        SELECT customer_id, group_id, count(*) FILTER ({DURING}) > 0
-        {LINES} AND group_id IS NOT NULL GROUP BY customer_id, group_id HAVING bool_or({BEFORE})""",
-    "group_demand_forecast": """
-        SELECT group_id, day::DATE, count(*) FILTER (transaction_datetime::DATE = day)
-        FROM receipt_lines JOIN receipts USING (transaction_id) JOIN product_grid USING (sku_id),
-            generate_series(DATE '2024-12-01', DATE '2024-12-28', INTERVAL 1 DAY) AS days(day)
-        WHERE group_id IS NOT NULL
-        GROUP BY group_id, day HAVING bool_or(transaction_datetime < '2024-12-01')""",
+    "churn_prediction": "churn_outcomes",
+    "spend_prediction": "spend_outcomes",
+    "group_repurchase_prediction": "repurchase_outcomes",
+    "group_demand_forecast": "demand_outcomes",
 }
 
 
@@ -126,18 +102,17 @@ def test_outcomes_are_exact_and_predictions_ignore_them(spark, awkward_dir, tmp_
     )
     assert knowing and all(np.isfinite(row[-1]) and row[-1] >= 0 for row in knowing)
     if name in OUTCOMES:
-        connection = duck(awkward_dir)
-        assert_rows([row[:-1] for row in knowing], connection.sql(OUTCOMES[name]).fetchall())
+        assert_rows([row[:-1] for row in knowing], defined_tuples(OUTCOMES[name], awkward_dir))
         knowing, blind = ([(*row[:-2], row[-1]) for row in found] for found in (knowing, blind))
     assert_rows(knowing, blind, tolerance=1e-6)
 
 
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, sample):
     found = predictions.sku_recommendations(spark, sample).toPandas()
-    connection = duck(sample)
+    purchases = defined("quarter_purchases", sample)
     before, after = (
-        set(connection.sql(f"SELECT customer_id, sku_id {LINES} AND {when}").fetchall())
-        for when in (BEFORE, f"NOT {BEFORE}")
+        {(row["customer_id"], row["sku_id"]) for row in purchases if row["is_before"] is earlier}
+        for earlier in (True, False)
     )
     customers = {customer for customer, _ in before}
     suggested = set(zip(found.customer_id, found.sku_id))
@@ -320,12 +295,9 @@ def test_no_other_depth_beats_the_best_on_an_awkward_chain(spark, awkward_dir):
 
 def test_uplift_scores_every_customer_of_an_awkward_chain(spark, awkward_dir):
     found = predictions.offer_uplift(spark, awkward_dir).toPandas()
-    connection = duck(awkward_dir)
-    customers = connection.sql(
-        """SELECT DISTINCT customer_id FROM receipts JOIN cards USING (customer_card_id)
-        WHERE customer_id IS NOT NULL
-            AND transaction_datetime < (SELECT min(analysis_formation) FROM analysis_dates)"""
-    ).fetchall()
-    assert_rows([(customer,) for customer in found.customer_id], customers)
+    now = defined("analysis_time", awkward_dir)[0]["analysis_formation"]
+    visits = defined("quarter_visits", awkward_dir)
+    customers = {row["customer_id"] for row in visits if row["transaction_datetime"] < now}
+    assert sorted(found.customer_id) == sorted(customers)
     assert np.isfinite(found[["expected_summ", "uplift_summ", "standard_error"]]).all(axis=None)
     assert (found.expected_summ + found.uplift_summ >= -0.01).all()

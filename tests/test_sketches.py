@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import assert_rows, defined, duck
+from tests.helpers import assert_rows, defined, defined_tuples
 from tillmark.operators import sketches
 from tillmark.operators.segments import SCALES
 from tillmark.queries import customers, reports
@@ -32,14 +32,7 @@ def test_approximate_classes_differ_only_next_to_a_limit(spark, data_dir):
 
 
 def test_store_reach_at_every_level(spark, data_dir):
-    connection = duck(data_dir)
-    exact = connection.sql(
-        """SELECT transaction_store_id, date_trunc('month', transaction_datetime)::DATE AS month,
-            count(*), count(DISTINCT customer_id)
-        FROM receipts JOIN cards USING (customer_card_id)
-        WHERE customer_id IS NOT NULL AND transaction_store_id IS NOT NULL AND month IS NOT NULL
-        GROUP BY CUBE (transaction_store_id, month)"""
-    ).fetchall()
+    exact = defined_tuples("exact_store_reach", data_dir)
     found = {tuple(row[1:3]): row for row in reports.approx_store_reach(spark, data_dir).collect()}
     assert len(found) == len(exact)
     for store, month, receipts, distinct in exact:
@@ -81,13 +74,7 @@ def test_group_overlap_of_audiences_larger_than_a_sketch(spark):
 
 
 def test_best_sellers_are_complete(spark, data_dir):
-    connection = duck(data_dir)
-    exact = connection.sql(
-        """SELECT transaction_store_id, sku_id, count(*) AS lines,
-            sum(lines) OVER (PARTITION BY transaction_store_id)
-        FROM receipt_lines JOIN receipts USING (transaction_id)
-        WHERE sku_id IS NOT NULL AND transaction_store_id IS NOT NULL GROUP BY 1, 2"""
-    ).fetchall()
+    exact = defined_tuples("exact_store_sku_lines", data_dir)
     found = {tuple(row[:2]): row for row in reports.approx_best_sellers(spark, data_dir).collect()}
     for store, sku, lines, store_lines in exact:
         if row := found.pop((store, sku), None):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_chain
-from tests.helpers import AS_IF_LARGE, assert_rows, configured, defined, write_table
+from tests.helpers import AS_IF_LARGE, assert_rows, configured, defined, defined_tuples, write_table
 from tillmark.jobs.marts import rebuild_marts
 from tillmark.queries.streams import QUARTER_GOAL
 from tillmark.sources.tables import Tables
@@ -135,5 +135,4 @@ def test_streams_can_share_a_warehouse(spark, warehouse, awkward_dir):
     names = ["stream_primary_store", "stream_card_misuse_alerts", "stream_store_daily_totals"]
     await_all([start_stream(JOBS[name], warehouse, awkward_dir, tables)[0] for name in names])
     for name in names:
-        expected = [tuple(row.values()) for row in defined(name, awkward_dir)]
-        assert_rows(warehouse.read(JOBS[name]), expected)
+        assert_rows(warehouse.read(JOBS[name]), defined_tuples(name, awkward_dir))

@@ -88,7 +88,7 @@ def test_rows_of_another_type_are_refused(warehouse, frame):
 
 @pytest.mark.parametrize("partition_by", [[], ["key"]])
 def test_any_mix_of_appends_upserts_and_deletes(warehouse, frame, monkeypatch, partition_by):
-    monkeypatch.setattr(storage, "MAX_CHANGE_FOLDERS", 3)
+    monkeypatch.setattr(storage, "CHANGES_PER_FOLDER", 3)
     dice, keys, expected = random.Random(1), [None, 1, 2, 3, 4, 5], []
     for step in range(10):
         rows = [(key, step) for key in dice.choices(keys, k=dice.randrange(4))]
@@ -104,6 +104,10 @@ def test_any_mix_of_appends_upserts_and_deletes(warehouse, frame, monkeypatch, p
         expected += rows
         assert_rows(written, rows)
         assert_rows(warehouse.read("prices"), expected)
+    stored = warehouse.snapshot()
+    assert len(stored.folders(["prices"])) == 6
+    some = stored.read_for("prices", frame([(None, 0), (2, 0), (3, 0)]), ["key"])
+    assert_rows(some, [row for row in expected if row[0] in (None, 2, 3)])
 
 
 @pytest.fixture

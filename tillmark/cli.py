@@ -18,7 +18,7 @@ from tillmark.jobs import backup, loading, maintenance, marts, offers, refresh
 from tillmark.queries.catalog import QUERIES
 from tillmark.queries.standard import CAMPAIGN, RUN_FOLDER
 from tillmark.schemas import BASE_TABLES, RAW_INPUTS
-from tillmark.session import tune
+from tillmark.session import STARTUP_SETTINGS, tune
 from tillmark.sources.delimited import read_inbox
 from tillmark.sources.tables import Tables
 from tillmark.sources.warehouse import Warehouse
@@ -212,8 +212,8 @@ def _list(_: Namespace) -> None:
 
 
 def _session(options: Namespace) -> SparkSession:
-    builder = SparkSession.builder.appName("tillmark").config("spark.ui.enabled", options.spark_ui)
-    return tune(builder.getOrCreate())
+    settings = STARTUP_SETTINGS | {"spark.ui.enabled": options.spark_ui}
+    return tune(SparkSession.builder.appName("tillmark").config(map=settings).getOrCreate())
 
 
 def _warehouse(options: Namespace) -> Warehouse:

@@ -2,8 +2,8 @@
 
 Besides the base tables these jobs keep two of their own:
 
-- ``deliveries``: one row per file that was judged, with its number of ``records`` and whether its
-  delivery was ``accepted``. A judged file is skipped from then on, which makes every load
+- ``deliveries``: one row per file that was checked, with its number of ``records`` and whether its
+  delivery was ``accepted``. A checked file is skipped from then on, which makes every load
   repeatable; a repaired delivery is sent under a new id.
 - ``quarantine``: the faulty records, with the reasons.
 """

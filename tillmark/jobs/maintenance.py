@@ -127,14 +127,14 @@ def upsert_customers(warehouse: Warehouse, records: DataFrame, separator: str =
     Every usable record stands alone, whatever else is wrong in its delivery.
     """
     typed = conform(records, separator, ["personal_information"])
-    judged = stage(merges.judge_customer_records(typed))
+    checked = stage(merges.check_customer_records(typed))
     with warehouse.transaction() as change:
         customers = change.read("personal_information")
-        changes = stage(merges.customer_changes(judged.where("reason IS NULL"), customers))
+        changes = stage(merges.customer_changes(checked.where("reason IS NULL"), customers))
         side_by_side(
             warehouse.spark,
             partial(change.upsert, "personal_information", changes, ["customer_id"]),
-            partial(change.upsert, UNUSABLE_CUSTOMER_RECORDS, rejects(judged), ["delivery_id"]),
+            partial(change.upsert, UNUSABLE_CUSTOMER_RECORDS, rejects(checked), ["delivery_id"]),
         )
     return changes
 
@@ -143,13 +143,13 @@ def upsert_prices(warehouse: Warehouse, records: DataFrame, separator: str = TAB
     """Let delivered prices displace all stored ones of their store and SKU; return the changes."""
     typed = conform(records, separator, ["store_prices"])
     with warehouse.transaction() as change:
-        judged = stage(merges.judge_price_records(typed, change.read("product_grid")))
+        checked = stage(merges.check_price_records(typed, change.read("product_grid")))
         prices = change.read("store_prices")
-        changes = stage(merges.price_changes(judged.where("reason IS NULL"), prices))
+        changes = stage(merges.price_changes(checked.where("reason IS NULL"), prices))
         side_by_side(
             warehouse.spark,
             partial(change.upsert, "store_prices", changes, merges.PRICE_KEY),
-            partial(change.upsert, UNUSABLE_PRICE_RECORDS, rejects(judged), ["delivery_id"]),
+            partial(change.upsert, UNUSABLE_PRICE_RECORDS, rejects(checked), ["delivery_id"]),
         )
     return changes
 
@@ -162,16 +162,16 @@ def merge_card_edits(warehouse: Warehouse, edits: DataFrame, tables: Tables | No
     """
     card = ["customer_card_id"]
     with warehouse.transaction() as change:
-        judged = stage(merges.judge_card_edits(edits, tables or change.base_tables()))
+        checked = stage(merges.check_card_edits(edits, tables or change.base_tables()))
         if DECIDING_CARD_EDITS in change:
             earlier = change.read(DECIDING_CARD_EDITS)
-            edited = judged.select(*card).distinct()
-            contenders = judged.unionByName(earlier.join(edited, card, "left_semi"))
+            edited = checked.select(*card).distinct()
+            contenders = checked.unionByName(earlier.join(edited, card, "left_semi"))
             deciding = merges.deciding_edits(contenders).join(earlier, "edit_id", "left_anti")
         else:
-            deciding = merges.deciding_edits(judged)
+            deciding = merges.deciding_edits(checked)
         deciding = stage(deciding)
-        refused = judged.where("reason IS NOT NULL")
+        refused = checked.where("reason IS NOT NULL")
         assigned = deciding.where(merges.ASSIGNS_OWNER)
         deleted = deciding.where("edit_kind = 'DELETE'")
         side_by_side(

@@ -29,7 +29,7 @@ from tillmark.jobs.marts import (
 )
 from tillmark.operators import groups, purchases, segments
 from tillmark.operators.purchases import PAIR
-from tillmark.plans.joins import with_keys_in
+from tillmark.plans.joins import lookup, with_keys_in
 from tillmark.schemas import BASE_TABLES
 from tillmark.session import own_scratch, side_by_side, stage
 from tillmark.sources.tables import Tables
@@ -193,7 +193,7 @@ def _matched_lines_of(receipt_ids: DataFrame, before: Tables, added: NewRows) ->
     receipts = marked("receipts").join(receipt_ids, _RECEIPT).join(marked("cards"), _CARD)
     lines = marked("receipt_lines").join(receipt_ids, _RECEIPT)
     return project(
-        lines.join(marked("product_grid"), "sku_id").join(receipts, _RECEIPT),
+        lookup(lines.join(marked("product_grid"), "sku_id"), receipts, _RECEIPT),
         *BASE_TABLES["receipt_lines"].columns,
         *(*PAIR, "transaction_datetime", "transaction_store_id"),
         is_new="new_receipt_lines OR new_receipts OR new_cards OR new_product_grid",

@@ -11,11 +11,16 @@ A timeline entry is something that happened to a customer and group at one insta
 - ``span_weight``: what it adds to the affinity denominator of any group whose span covers it
 
 Besides ``GROUPS_COLUMNS`` the mart keeps the whole numbers behind each ratio, which is what lets
-offers compare them with thresholds exactly.
+offers compare them with thresholds exactly:
+
+- ``span_micros``: the time that the pair's ``purchases`` are spread over
+- ``span_purchases``: the customer's purchases in any group during that time
+- ``latest_micros``, ``idle_micros``: the latest priced purchase, and the time since
+- ``gaps``, ``gap_deviation``: the gaps between purchases, and how far they stray from the usual one
+- ``list_cents``, ``list_margin``: the value and the margin before discounts
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -136,11 +141,10 @@ def pair_totals(tables: Tables, corrected: bool = False) -> DataFrame:
     """The whole numbers behind the measures, for every pair of the periods mart."""
     lines = matched_lines(tables.replace(cards=owned(tables.cards)))
     timelines = in_order_per_key(
-        priced_lines(lines, tables.store_prices, "left"),
+        _entries_of_lines(priced_lines(lines, tables.store_prices, "left"), corrected),
         _CUSTOMER,
         ["at"],
         hot=hot_customers(tables.receipts, tables.cards),
-        condense=partial(_entries_of_lines, corrected=corrected),
         merge_ties=_merge_simultaneous,
     )
     return _follow(timelines)

@@ -45,11 +45,10 @@ def sku_switches(tables: Tables) -> DataFrame:
     """
     lines = matched_lines(tables.replace(receipts=dated(tables.receipts)))
     choices = in_order_per_key(
-        lines.where(f"{IS_KNOWN_PAIR} AND sku_amount > 0"),
+        _single_choices(lines.where(f"{IS_KNOWN_PAIR} AND sku_amount > 0")),
         PAIR,
         [_TIME],
         hot=hot_customers(tables.receipts, tables.cards),
-        condense=_single_choices,
     ).running(previous=Running("max", f"struct({_TIME}, choice)", PAIR, Frame.PRECEDING))
     moves = project(
         choices.rows().where("previous IS NOT NULL"),

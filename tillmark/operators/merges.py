@@ -22,7 +22,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], **last_ids: int) -> DataF
     return derive(numbered.rows(), **ids).drop("_before")
 
 
-def judge_customer_records(typed: DataFrame) -> DataFrame:
+def check_customer_records(typed: DataFrame) -> DataFrame:
     """Add ``reason``, which is null for the customer records that can be merged."""
     return derive(
         typed,
@@ -46,7 +46,7 @@ def customer_changes(usable: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def judge_price_records(typed: DataFrame, product_grid: DataFrame) -> DataFrame:
+def check_price_records(typed: DataFrame, product_grid: DataFrame) -> DataFrame:
     """Add ``reason``, which is null for the price records that can be merged."""
     return derive(
         typed.join(project(product_grid, "sku_id", is_listed="true"), "sku_id", "left"),
@@ -71,15 +71,15 @@ def price_changes(usable: DataFrame, store_prices: DataFrame) -> DataFrame:
     )
 
 
-def judge_card_edits(edits: DataFrame, tables: Tables) -> DataFrame:
+def check_card_edits(edits: DataFrame, tables: Tables) -> DataFrame:
     """One row per edit, with the ``reason`` why it would break a foreign key, or null."""
     deleted = edits.where("edit_kind = 'DELETE'").select("customer_card_id").distinct()
     used = tables.receipts.select("customer_card_id").distinct()
     used = derive(used.join(deleted, "customer_card_id", "left_semi"), is_used="true")
     registered = project(tables.personal_information, "customer_id", is_registered="true")
-    judged = edits.distinct().join(registered, "customer_id", "left")
+    checked = edits.distinct().join(registered, "customer_id", "left")
     return project(
-        lookup(judged, used, ["customer_card_id"], "left"),
+        lookup(checked, used, ["customer_card_id"], "left"),
         *edits.columns,
         reason=f"""CASE
             WHEN edit_kind = 'DELETE' THEN IF(is_used, 'card_has_receipts', NULL)
@@ -89,7 +89,7 @@ def judge_card_edits(edits: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def deciding_edits(judged: DataFrame) -> DataFrame:
+def deciding_edits(checked: DataFrame) -> DataFrame:
     """Every card's valid edit that takes effect last."""
-    valid = judged.where("reason IS NULL")
+    valid = checked.where("reason IS NULL")
     return top_n(valid, ["customer_card_id"], "effective_at DESC, edit_id DESC", 1)

@@ -8,7 +8,7 @@ from tillmark.functions.columns import derive, project, summarise
 from tillmark.functions.exact import money_total
 from tillmark.functions.times import interval
 from tillmark.plans.joins import lookup
-from tillmark.plans.ordered import Frame, Running, in_order_per_key
+from tillmark.plans.ordered import Frame, Running, hot_keys, in_order_per_key
 from tillmark.schemas import MONEY_TOTAL
 
 SHOPPER = ["customer_id", "transaction_store_id"]
@@ -58,7 +58,7 @@ def card_conflicts(swipes: DataFrame, max_apart: timedelta) -> DataFrame:
     previous = Running("max", f"struct({_TIME}, store)", _CARD, Frame.PRECEDING)
     left_at = f"IF(previous.store = store, NULL, previous.{_TIME})"
     instants = (
-        in_order_per_key(swipes, _CARD, [_TIME], condense=_store_per_instant)
+        in_order_per_key(_store_per_instant(swipes), _CARD, [_TIME], hot_keys(swipes, *_CARD))
         .running(previous=previous)
         .running(last_elsewhere=Running("max", left_at, _CARD, Frame.THROUGH))
     )

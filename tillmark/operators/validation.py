@@ -33,26 +33,26 @@ def faulty_records(
     lacks_value = per_table(
         {s.name: " OR ".join([*(f"{c} IS NULL" for c in s.required), "false"]) for s in schemas}
     )
-    judged = derive(
+    checked = derive(
         typed,
         reason=f"CASE WHEN status != 'ok' THEN status WHEN {lacks_value} THEN 'missing_value' END",
     )
     if not any(schema.primary_key or schema.parents for schema in schemas):
-        return rejects(judged)
+        return rejects(checked)
     # Faulty keys are rare, so once Spark knows their size it need not shuffle the records.
     faulty_keys = stage(_faulty_keys(_mentions(typed, schemas), stored, schemas))
-    suspects = _mentions(judged.where("reason IS NULL"), schemas).join(faulty_keys, _DELIVERED_KEY)
+    suspects = _mentions(checked.where("reason IS NULL"), schemas).join(faulty_keys, _DELIVERED_KEY)
     key_faults = summarise(
         suspects.where("IF(defines, is_stored OR record_id > first_record, is_unknown)"),
         RECORD_COLUMNS,
         reason="IF(bool_or(defines), 'duplicate_key', 'unknown_reference')",
     )
-    return rejects(judged).unionByName(key_faults)
+    return rejects(checked).unionByName(key_faults)
 
 
-def rejects(judged: DataFrame) -> DataFrame:
+def rejects(checked: DataFrame) -> DataFrame:
     """The records with a ``reason``, as a sender needs them to repair a file."""
-    return judged.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
+    return checked.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
 
 
 def constraint_violations(tables: Tables) -> DataFrame:

@@ -108,43 +108,36 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     return Ordered(order, sliced=_cut(rows, [*keys, *order]))
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 def in_order_per_key(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     hot: Sequence[int] | None = None,
-    condense: Step = _unchanged,
-    merge_ties: Step = _unchanged,
+    merge_ties: Step | None = None,
 ) -> Ordered:
     """Prepare rows that form many sequences, slicing only those of hot keys.
 
     The first key must be a non-null id. ``hot`` lists its hot values, for callers that can find
-    them more cheaply than from ``rows``. ``condense`` is an aggregation within keys that comes
-    first; it shares its shuffle with the windows. Rows that tie in the order share a slice, so if
-    there can be many, ``merge_ties`` must aggregate them.
+    them more cheaply than from ``rows``. Rows that tie in the order share a slice, so if there can
+    be many, ``merge_ties`` must aggregate them.
 
     ``rows`` is read once for the hot keys and once for the others. Stage it if it comes from a join
     on the first key: Spark would push the filter below that join and leave it a single partition.
     """
     hot = hot_keys(rows, keys[0]) if hot is None else hot
     if not hot:
-        return Ordered(order, whole=condense(rows.repartition(*keys)))
+        return Ordered(order, whole=rows)
     is_hot = f"{keys[0]} IN ({', '.join(map(str, hot))})"
-    return Ordered(
-        order,
-        whole=condense(rows.where(f"NOT {is_hot}").repartition(*keys)),
-        sliced=_cut(merge_ties(condense(rows.where(is_hot))), [*keys, *order]),
-    )
+    crowded = rows.where(is_hot)
+    if merge_ties:
+        crowded = merge_ties(crowded)
+    return Ordered(order, rows.where(f"NOT {is_hot}"), _cut(crowded, [*keys, *order]))
 
 
 def hot_keys(rows: DataFrame, key: str, weight: str = "1") -> list[int]:
     """The non-null ids with over twice a task's fair share of the rows, or over a fifth of them.
 
-    Each row stands for ``weight`` rows. There cannot be more such ids than tasks, or than four.
+    Each row stands for ``weight`` rows. The shares bound the list, whatever the size of the data.
     """
     spark = rows.sparkSession
     fewest = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))

@@ -17,13 +17,20 @@ from tillmark.sources import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# These take effect only if they are given before the session starts.
+STARTUP_SETTINGS = {
+    # A nightly run generates several hundred classes, and each evicted one must be warmed up anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 DEFAULT_SETTINGS = {
     # Split a skewed join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Ids and amounts compress tenfold, so even a few megabytes of Parquet are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    # Streaming state grows with the customers, so it is kept off the heap and saved as changes.
+    # Streaming state grows with the receipts, so it is kept off the heap and saved as changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -31,8 +31,8 @@ _COMMITS = "_commits"
 # the new rows of a key and false for a key that is only deleted.
 _CHANGE_COLUMNS = "_write bigint, _live boolean"
 
-# From this many folders on, a table's appends and upserts are gathered into one.
-MAX_CHANGE_FOLDERS = 16
+# This many changes at a time are gathered in one folder, so that small files do not pile up.
+CHANGES_PER_FOLDER = 32
 
 log = logging.getLogger(__name__)
 
@@ -204,9 +204,10 @@ class Transaction(Snapshot):
     def _add_change(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         table = self._tables[name]
         earlier = table.changes
-        if len(earlier) >= MAX_CHANGE_FOLDERS:
-            gathered = self._not_displaced(table, earlier)
-            earlier = [self._write(name, gathered, table.partition_by)]
+        if table.writes and table.writes % CHANGES_PER_FOLDER == 0:
+            latest = earlier[-CHANGES_PER_FOLDER:]
+            gathered = self._not_displaced(replace(table, changes=latest), latest)
+            earlier = [*earlier[: -len(latest)], self._write(name, gathered, table.partition_by)]
         number = table.writes + 1
         folder = self._write(name, derive(rows, _write=f"{number}L"), table.partition_by)
         self._tables[name] = replace(

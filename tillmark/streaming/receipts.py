@@ -39,7 +39,7 @@ def import_receipts(
     Returns two queries. The second copies records that are malformed or have no id to Parquet files
     in the warehouse's ``receipt_quarantine`` folder. Cards are not checked, as they may come later.
     """
-    judged = derive(
+    checked = derive(
         conform(records, separator, ["receipts"]),
         reason="""CASE
             WHEN status != 'ok' THEN status WHEN transaction_id IS NULL THEN 'missing_value'
@@ -47,7 +47,7 @@ def import_receipts(
     )
     _, *details = BASE_TABLES["receipts"].columns
     firsts = summarise(
-        judged.where("reason IS NULL"),
+        checked.where("reason IS NULL"),
         ["transaction_id"],
         **{column: f"min_by({column}, record_id)" for column in details},
         record_id="min(record_id)",
@@ -61,7 +61,7 @@ def import_receipts(
         change.upsert(NEW_RECEIPTS, new, ["transaction_id"])
 
     folder = files.join(warehouse.root, RECEIPT_QUARANTINE)
-    quarantine = rejects(judged).writeStream.format("parquet").option("path", folder)
+    quarantine = rejects(checked).writeStream.format("parquet").option("path", folder)
     return [
         maintain(firsts, warehouse, NEW_RECEIPTS, apply_batch, every, "update"),
         start(quarantine, warehouse, RECEIPT_QUARANTINE, every),
