@@ -99,3 +99,29 @@ def test_the_example_campaign_is_the_standard_one():
         assert {name: str(value) for name, value in terms.items()} == {
             name: str(value) for name, value in given.items()
         }
+
+
+def test_refresh_corrections_and_goals(spark, tmp_path):
+    tables, folder = write_tables(tmp_path / "tables", **SMALL_SHOP), tmp_path / "w"
+    # The deliveries are made up for the test.
+    deliveries = {
+        "new/1/receipts.tsv": "6\t31\t40\t7.1.2024 9:00\t2",
+        "corrected/2/store_prices.tsv": "1\t101\t7\t11",
+        "corrected/2/personal_information.tsv": "3\tCe\t\t\t",
+    }
+    for name, record in deliveries.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"header\n{record}\n")
+    run("init", folder, "--tables", tables, "--link")
+    run("stamp", folder, "--time", "2024-02-01")
+    run("correct", folder, tmp_path / "corrected")
+    run("marts", folder, "--margin", "last_n", "--margin-size", 1)
+    run("refresh", folder, tmp_path / "new")
+    run("goals", folder)
+    run("stream", folder, "visit_goal_progress", tables)
+    stored = Warehouse(spark, folder)
+    assert_rows(stored.read("customer_profile").select("customer_id"), [(1,), (2,), (3,)])
+    margins = stored.read("groups").select("customer_id", "group_id", "group_margin")
+    assert_rows(margins, [(1, 1, 3), (1, 2, 0), (2, 1, 3)])
+    assert not stored.read("personal_information").where("customer_name = 'Ce'").isEmpty()
+    assert_rows(stored.read("visit_goal_progress"), [(1, 6, 0, None, None), (2, 16, 0, None, None)])

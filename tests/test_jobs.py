@@ -1,7 +1,7 @@
 """Jobs can be stopped and repeated, and refreshed marts equal rebuilt ones."""
 
 import csv
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -68,6 +68,29 @@ def test_refreshed_marts_equal_rebuilt_ones(spark, filled, records, tmp_path, ma
     assert filled.snapshot().stamp(unchanged) == refreshed.stamp(unchanged)
 
 
+def test_a_partitioned_mart_stays_so_when_it_is_rebuilt(spark, warehouse, tmp_path):
+    loading.create_tables(warehouse, make_tables(spark, tmp_path, **SMALL_SHOP))
+    marts.rebuild_marts(warehouse, [marts.PERIODS], partition_by={marts.PERIODS: ["group_id"]})
+    maintenance.delete_rows(warehouse, "receipt_lines", "transaction_id = 1")
+    with warehouse.transaction() as change:
+        marts.write_stale_marts(change, [marts.PERIODS])
+    periods = warehouse.read(marts.PERIODS)
+    assert all("/group_id=" in file for file in periods.inputFiles())
+    assert_rows(
+        periods.select("customer_id", "group_id", "group_purchase"),
+        [(1, 1, 3), (1, 2, 1), (2, 1, 2)],
+    )
+
+
+def test_a_new_analysis_time_makes_the_marts_stale(spark, warehouse, tmp_path):
+    loading.create_tables(warehouse, make_tables(spark, tmp_path, **SMALL_SHOP))
+    assert marts.is_current(marts.rebuild_marts(warehouse, [marts.PERIODS]), marts.PERIODS)
+    maintenance.set_analysis_time(warehouse)
+    stored = warehouse.snapshot()
+    assert not marts.is_current(stored, marts.PERIODS)
+    assert abs(stored.base_tables().analysis_time - datetime.now()) < timedelta(minutes=5)
+
+
 def test_a_resumed_refresh_refuses_what_an_unbroken_one_refuses(spark, warehouse, tmp_path):
     # Delivery 3 uses a card that only delivery 1 brings, and delivery 4 repeats a refused key.
     delivered = [

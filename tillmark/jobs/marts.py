@@ -1,6 +1,6 @@
 """Full rebuilds of the four marts, and the monthly segment snapshots."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -51,10 +51,14 @@ def rebuild_marts(
     marts: Collection[str] = MARTS,
     margin: MarginWindow = MarginWindow(),
     tables: Tables | None = None,
+    partition_by: Mapping[str, Sequence[str]] | None = None,
 ) -> Snapshot:
-    """Rebuild marts from ``tables``, by default the warehouse's own, and commit them together."""
+    """Rebuild marts from ``tables``, by default the warehouse's own, and commit them together.
+
+    ``partition_by`` splits marts into folders from now on, such as ``{"groups": ["group_id"]}``.
+    """
     with own_scratch(warehouse.spark), warehouse.transaction() as change:
-        _write_marts(change, tables or change.base_tables(), marts, margin)
+        _write_marts(change, tables or change.base_tables(), marts, margin, partition_by or {})
         if GROUPS in marts:
             change.notes["margin_window"] = [margin.method, margin.size]
         note_inputs(change, marts, None if tables else change.stamp(BASE_TABLES))
@@ -64,7 +68,7 @@ def rebuild_marts(
 def write_stale_marts(change: Transaction, marts: Collection[str] = MARTS) -> None:
     """Rebuild those marts that are missing or older than the warehouse's base tables."""
     if stale := [name for name in marts if not is_current(change, name)]:
-        _write_marts(change, change.base_tables(), stale, stored_margin_window(change))
+        _write_marts(change, change.base_tables(), stale, stored_margin_window(change), {})
         note_inputs(change, stale, change.stamp(BASE_TABLES))
 
 
@@ -109,7 +113,11 @@ def backfill_segments(
 
 
 def _write_marts(
-    change: Transaction, tables: Tables, marts: Collection[str], margin: MarginWindow
+    change: Transaction,
+    tables: Tables,
+    marts: Collection[str],
+    margin: MarginWindow,
+    partition_by: Mapping[str, Sequence[str]],
 ) -> None:
     """Groups rest on the history and periods if both are being rebuilt too.
 
@@ -127,7 +135,8 @@ def _write_marts(
         raise ValueError(f"Unknown marts: {', '.join(sorted(unknown))}")
 
     def write(name: str) -> DataFrame:
-        return change.replace(name, builders[name]())
+        columns = partition_by.get(name, change.partitioning(name))
+        return change.replace(name, builders[name](), columns)
 
     def write_in_layers() -> None:
         foundations = side_by_side(change.spark, partial(write, HISTORY), partial(write, PERIODS))

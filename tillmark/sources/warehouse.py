@@ -105,6 +105,10 @@ class Snapshot:
         """The folders that hold some tables; those inside the warehouse are relative to it."""
         return [folder for name in names for folder in self._listing(name).folders]
 
+    def partitioning(self, name: str) -> list[str]:
+        """The columns by which a table is split into folders; none if it does not exist."""
+        return self._tables[name].partition_by if name in self else []
+
     def stamp(self, names: Iterable[str]) -> str:
         """A value that changes whenever the rows of one of the named tables may have."""
         editions = " ".join(self._listing(name).edition for name in names)
