@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.functions.columns import derive, summarise
+from tillmark.functions.columns import derive, stack, summarise
 from tillmark.functions.times import moment, within
 from tillmark.jobs.increments import absorb_receipts
 from tillmark.operators.activity import (
@@ -42,6 +42,8 @@ ACTIVITY_COLUMNS = (
 )
 
 _CUSTOMER = ["customer_id"]
+_GOAL = "required_transaction_count"
+_VISIT_ORDER = ["transaction_datetime", "transaction_id"]
 
 
 def customer_activity(
@@ -85,7 +87,7 @@ def set_visit_goals(warehouse: Warehouse, tables: Tables, target: VisitTarget) -
             return
         earlier = tables.receipts.where(f"transaction_datetime < {moment(target.first)}")
         goals = visit_targets(activity(earlier, tables.cards), target, corrected=True)
-        goals = goals.select("customer_id", "required_transaction_count").dropna()
+        goals = goals.select("customer_id", _GOAL).dropna()
         unstarted = derive(
             change.replace(VISIT_GOALS, goals),
             visits="0L",
@@ -101,35 +103,46 @@ def visit_goal_progress(
 ) -> StreamingQuery:
     """Count the visits toward the stored goals, and name the receipt that reaches each.
 
-    A late receipt can move that receipt earlier, so the campaign's visits are kept.
+    A late receipt can move that receipt earlier, so the campaign's visits are kept. They are put in
+    order only for customers who have just reached their goal or have such a late receipt.
     """
     period = warehouse.snapshot().notes.get("campaign_period")
     if period is None:
         raise ValueError(f"No visit goals have been set in {warehouse.root}")
     start, end = map(datetime.fromisoformat, period)
-    order = ["transaction_datetime", "transaction_id"]
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
-        counted = visits(batch, cards).join(change.read(VISIT_GOALS), "customer_id")
-        counted = counted.select("customer_id", "required_transaction_count", *order)
-        has_earlier = CAMPAIGN_VISITS in change
-        so_far = change.append(CAMPAIGN_VISITS, counted)
-        if has_earlier:
-            so_far = stage(change.read_for(CAMPAIGN_VISITS, so_far, _CUSTOMER))
-        numbered = in_order_per_key(so_far, _CUSTOMER, order).running(
-            number=Running("sum", "1", _CUSTOMER, Frame.THROUGH)
-        )
-        change.upsert(GOAL_PROGRESS, numbered.map(_progress).rows(), _CUSTOMER)
+        new = visits(batch, owned(cards)).select("customer_id", *_VISIT_ORDER)
+        new = change.append(CAMPAIGN_VISITS, new)
+        progress = stage(_with_new_visits(change.read_for(GOAL_PROGRESS, new, _CUSTOMER), new))
+        unsettled = progress.where("is_unsettled").select("customer_id", _GOAL)
+        so_far = stage(change.read(CAMPAIGN_VISITS).join(unsettled, "customer_id"))
+        updated = stack([progress.where("NOT is_unsettled"), _progress(so_far)])
+        change.upsert(GOAL_PROGRESS, updated, _CUSTOMER)
 
     in_campaign = receipts.where(within("transaction_datetime", start, end))
     return maintain(in_campaign, warehouse, GOAL_PROGRESS, apply_batch, every)
 
 
-def _progress(numbered: DataFrame) -> DataFrame:
-    reaches = "number = required_transaction_count"
+def _with_new_visits(progress: DataFrame, new: DataFrame) -> DataFrame:
+    """Count new visits in. Progress ``is_unsettled`` if another receipt may now reach the goal."""
+    added = summarise(new, _CUSTOMER, added="count(*)", earliest="min(transaction_datetime)")
+    return derive(
+        progress.join(added, "customer_id"),
+        visits="visits + added",
+        is_unsettled=f"visits + added >= {_GOAL} AND (earliest > reached_at) IS NOT TRUE",
+    )
+
+
+def _progress(all_visits: DataFrame) -> DataFrame:
+    """Customers' progress from all their visits so far."""
+    reaches = f"number = {_GOAL}"
+    numbered = in_order_per_key(all_visits, _CUSTOMER, _VISIT_ORDER).running(
+        number=Running("sum", "1", _CUSTOMER, Frame.THROUGH)
+    )
     return summarise(
-        numbered,
-        ["customer_id", "required_transaction_count"],
+        numbered.rows(),
+        ["customer_id", _GOAL],
         visits="count(*)",
         reached_transaction_id=f"max(IF({reaches}, transaction_id, NULL))",
         reached_at=f"max(IF({reaches}, transaction_datetime, NULL))",
