@@ -8,7 +8,6 @@ each partition gets its own sketch length and number of required hits (after Zhu
 Ensemble", VLDB 2016). Every candidate is verified on its whole shingle sets.
 """
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import derive, project, summarise
 from tillmark.llm.runtime import list_array, numbered, settle, utf8
-from tillmark.llm.shingles import WIDTH, shingle_set
+from tillmark.llm.shingles import WIDTH, plain_words, shingle_set
 from tillmark.plans.joins import lookup
 
 THRESHOLD = 0.75
@@ -32,7 +31,6 @@ MISS_RATE = 1e-9
 # documents through to the join, and still loses none.
 _FILTER_BITS_PER_HASH, _MOST_FILTER_BITS, _FILTER_PROBES = 64, 1 << 28, 4
 
-_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _DOCUMENT = ["doc_id", "digest"]
 
 
@@ -145,9 +143,7 @@ def _keyed(docs: DataFrame, **more: str) -> DataFrame:
 def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
     texts = pc.replace_substring_regex(texts, r"([\p{Han}\p{Hiragana}\p{Katakana}])", r" \1 ")
-    return [
-        shingle_set(text.translate(_PUNCTUATION_TO_SPACE).split(), width) for text in utf8(texts)
-    ]
+    return [shingle_set(plain_words(text), width) for text in utf8(texts)]
 
 
 def _sketch(items: DataFrame, width: int, partitions: list[SizePartition]) -> DataFrame:

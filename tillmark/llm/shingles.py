@@ -4,6 +4,7 @@ A shingle is a 64-bit hash. Two texts of a million words each have about one cha
 million of seeming to share a shingle that they do not share.
 """
 
+import string
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,6 +13,12 @@ from xxhash import xxh3_64_intdigest
 WIDTH = 5
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """The words between ASCII white space and punctuation."""
+    return text.translate(_PUNCTUATION_TO_SPACE).split()
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
