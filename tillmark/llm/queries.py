@@ -1,8 +1,5 @@
 """Ready-made runs of the corpus operators on a folder of Parquet tables."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,19 +7,16 @@ from tillmark.llm.contamination import contamination_report
 from tillmark.llm.embeddings import near_duplicate_vectors
 from tillmark.llm.html_text import extract_main_text
 from tillmark.llm.jaccard import jaccard_components
-from tillmark.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from tillmark.llm.pieces import decode_pieces, encode_pieces
+from tillmark.llm.pii import replace_personal_data
+from tillmark.llm.quality import grade_documents
 from tillmark.llm.runtime import read_table
 from tillmark.llm.secret_scan import RANDOM, RULES, scan_secrets
 from tillmark.llm.sharding import assign_shards
+from tillmark.llm.standard import CLEAN, piece_model, quality_model, surrogate_key
 
 SHARDS = 24
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
-PIECE_MODEL = "piece_bpe_32k.model"
-
-
-def standard_piece_model(folder: str | None = None) -> PieceModel:
-    """The 32,000-piece model in a local folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return PieceModel.load(Path(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +24,22 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(read_table(spark, data_dir, "documents"))
 
 
+def ordinal_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, its chance of being clean prose, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    graded = grade_documents(docs, quality_model(spark, data_dir), CLEAN)
+    return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates in place of its personal data."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_key(spark))
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, and whether they decode to its text."""
-    model = standard_piece_model()
+    model = piece_model()
     encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
     return decode_pieces(encoded, model, target="decoded").selectExpr(
         "doc_id",
