@@ -13,7 +13,7 @@ After Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Search" (VLD
 How the groups fall changes the cost, never the result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from math import ceil
@@ -26,8 +26,8 @@ from xxhash import xxh3_128_digest
 
 from tillmark.functions.columns import derive, project, stack, summarise
 from tillmark.llm.links import classes, compare_tiles
-from tillmark.llm.runtime import flat, settle, utf8
-from tillmark.llm.shingles import WIDTH, distinct, run_starts, shingle_set
+from tillmark.llm.runtime import flat, list_array, settle, utf8
+from tillmark.llm.shingles import ODD_MULTIPLIER, WIDTH, distinct, run_starts, shingle_set
 from tillmark.plans.joins import lookup
 from tillmark.session import shuffle_width
 
@@ -43,6 +43,9 @@ _ANCHORS = 4
 # Columns of the membership matrices that are multiplied at a time.
 _COLUMNS_PER_STEP = 4096
 
+# Shingles cross the shuffle packed, since a row for each would triple their bytes.
+_PARCEL = "bucket int, repeated boolean, owners binary, shingles binary"
+
 
 def jaccard_components(
     docs: DataFrame,
@@ -158,66 +161,78 @@ def _shared_shingles(
     """Each node's shingles that occur elsewhere too, for nodes with enough of them to link."""
     tasks = shuffle_width(texts.sparkSession)
     buckets = tasks * max(ceil(volume / tasks / _SHINGLES_PER_BUCKET), 1)
-    parcels = texts.mapInArrow(
-        lambda batches: (_parcels(batch, width, buckets) for batch in batches),
-        "bucket int, repeated boolean, owners binary, shingles binary",
-    )
-    repeated = (
-        parcels.repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_repeated_shingles, "node long, shingles array<long>")
-    )
-    gathered = summarise(
-        repeated.join(nodes, "node"), ["node", "size"], shingles="flatten(collect_list(shingles))"
+
+    def per_bucket(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
+        dealt = parcels.repartitionById(tasks, "bucket")
+        return dealt.groupBy("bucket").applyInArrow(step, schema)
+
+    sent = texts.mapInArrow(lambda batches: (_send(b, width, buckets) for b in batches), _PARCEL)
+    returned = per_bucket(sent, lambda parcels: _return_repeated(parcels, buckets), _PARCEL)
+    gathered = per_bucket(returned, _list_by_owner, "node long, shingles array<long>")
+    return gathered.join(nodes.select("node", "size"), "node").where(
+        _at_least("size(shingles)", bar, "size")
     )
-    return gathered.where(_at_least("size(shingles)", bar, "size"))
 
 
-def _parcels(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
-    """Pack a batch's shingles and their owners by the bucket that will look for repeats.
+def _send(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
+    """Address a batch's shingles to the buckets that will look for repeats.
 
     Two holders prove that a shingle repeats, so only two of a batch go to the shingle's bucket.
     The others are marked and dealt by owner, which keeps a common passage from crowding a bucket.
     """
-    sets = _sets(batch, width)
+    ids, firsts = np.unique(batch["doc_id"].to_numpy(), return_index=True)
+    sets = _sets(batch.take(firsts), width)
     shingles = np.concatenate([np.empty(0, np.int64), *sets])
-    rows = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+    owners = np.repeat(ids, [len(s) for s in sets])
     order = np.argsort(shingles)
     ascending = shingles[order]
     surplus = order[2:][ascending[2:] == ascending[:-2]]
+    addresses = shingles % buckets * 2
+    addresses[surplus] = _home(owners[surplus], buckets) * 2 + 1
+    return _pack(addresses, owners, shingles)
 
-    ids = batch["doc_id"].to_numpy()
-    home = (ids + np.arange(len(ids)) // buckets) % buckets
-    parcel = (shingles % buckets * 2).astype(np.min_scalar_type(2 * buckets))
-    parcel[surplus] = home[rows[surplus]] * 2 + 1
-    order = np.argsort(parcel, kind="stable")
-    parcel, owners, shingles = parcel[order], ids[rows[order]], shingles[order]
-    starts = np.flatnonzero(run_starts(parcel))
-
-    def packed(values: np.ndarray) -> pa.Array:
-        return pa.array([part.tobytes() for part in np.split(values, starts)[1:]], pa.binary())
 
-    bucket, repeated = np.divmod(parcel[starts].astype(np.int32), 2)
-    columns = [bucket, repeated == 1, packed(owners), packed(shingles)]
-    return pa.record_batch(columns, ["bucket", "repeated", "owners", "shingles"])
-
-
-def _repeated_shingles(parcels: pa.Table) -> pa.Table:
-    """The shingles of one bucket that have several holders, listed by holder."""
-    packed = parcels["shingles"].to_pylist()
-    shingles = np.frombuffer(b"".join(packed), np.int64)
-    owners = np.frombuffer(b"".join(parcels["owners"].to_pylist()), np.int64)
-    repeated = np.repeat(parcels["repeated"].to_numpy(), [len(part) // 8 for part in packed])
+def _return_repeated(parcels: pa.Table, buckets: int) -> pa.Table:
+    """Address the shingles of one bucket that have several holders to those holders."""
+    owners, shingles, repeated = _unpack(parcels)
     order = np.argsort(shingles)
     again = np.flatnonzero(~run_starts(shingles[order]))
     repeated[order[again]] = repeated[order[again - 1]] = True
-
     owners, shingles = owners[repeated], shingles[repeated]
+    return pa.Table.from_batches([_pack(_home(owners, buckets) * 2 + 1, owners, shingles)])
+
+
+def _list_by_owner(parcels: pa.Table) -> pa.Table:
+    owners, shingles, _ = _unpack(parcels)
     order = np.argsort(owners, kind="stable")
     starts = np.flatnonzero(run_starts(owners[order]))
-    offsets = np.append(starts, len(order)).astype(np.int32)
-    lists = pa.ListArray.from_arrays(offsets, shingles[order])
-    return pa.table({"node": owners[order[starts]], "shingles": lists})
+    lists = [distinct(own) for own in np.split(shingles[order], starts)[1:]]
+    return pa.table({"node": owners[order[starts]], "shingles": list_array(lists)})
+
+
+def _home(owners: np.ndarray, buckets: int) -> np.ndarray:
+    return (owners.view(np.uint64) * ODD_MULTIPLIER >> 32).view(np.int64) % buckets
+
+
+def _pack(addresses: np.ndarray, owners: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
+    """One parcel per address: twice the bucket, plus one if the shingles are known to repeat."""
+    addresses = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+    order = np.argsort(addresses, kind="stable")
+    starts = np.flatnonzero(run_starts(addresses[order]))
+
+    def packed(values: np.ndarray) -> pa.Array:
+        parts = np.split(values[order], starts)[1:]
+        return pa.array([part.tobytes() for part in parts], pa.binary())
+
+    bucket, repeated = np.divmod(addresses[order[starts]].astype(np.int32), 2)
+    columns = [bucket, repeated == 1, packed(owners), packed(shingles)]
+    return pa.record_batch(columns, ["bucket", "repeated", "owners", "shingles"])
+
+
+def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    owners, shingles = (parcels[name].to_pylist() for name in ("owners", "shingles"))
+    repeated = np.repeat(parcels["repeated"].to_numpy(), [len(part) // 8 for part in owners])
+    return *(np.frombuffer(b"".join(parts), np.int64) for parts in (owners, shingles)), repeated
 
 
 def _rarest_first(shared: DataFrame, bar: Fraction) -> DataFrame:

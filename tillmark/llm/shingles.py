@@ -12,7 +12,7 @@ from xxhash import xxh3_64_intdigest
 
 WIDTH = 5
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -35,7 +35,7 @@ def shingle_set(words: Sequence[bytes], width: int = WIDTH) -> np.ndarray:
     count = len(hashes) - width + 1
     shingles = hashes[:count].copy()
     for offset in range(1, width):
-        shingles *= _ODD_MULTIPLIER
+        shingles *= ODD_MULTIPLIER
         shingles += hashes[offset : offset + count]
     return distinct(shingles.view(np.int64))
 
