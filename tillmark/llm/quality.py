@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import summarise
 from tillmark.llm.runtime import flat, list_array, settle, utf8
-from tillmark.llm.shingles import distinct, plain_words, run_starts, word_hashes
+from tillmark.llm.shingles import ODD_MULTIPLIER, distinct, plain_words, run_starts, word_hashes
 
 MAX_RATED_ROWS = 10_000
 TERM_BITS = 22
@@ -31,7 +31,6 @@ TERM_BITS = 22
 _STEM_BYTES = (4, 6)
 # A term's value rises with its rate and is a half at this one, so common words do not dominate.
 _HALF_RATE = 0.02
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # Each trait is a share from 0 to 1, and has one feature for every step that it exceeds.
 _STEPS = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7])
@@ -96,11 +95,11 @@ def grade_documents(
     - Rows are scored one by one, repeats and null ids included, and nothing is shuffled.
     - Other columns pass through; the three new ones replace any of the same names.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("expected_grade double, tail_probability double, kept boolean")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        fitted = shared.value
+        fitted = OrdinalModel(**shared.value)
         weights = np.zeros(_FEATURES, np.float32)
         weights[list(fitted.weights)] = list(fitted.weights.values())
         for texts in batches:
@@ -127,7 +126,7 @@ def _vectors(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words = plain_words(lowered)
         hashes, heads = word_hashes(words), np.array(words, "S8").view("<u8")
         stems = (heads[heads >> 8 * size > 0] & (1 << 8 * size) - 1 for size in _STEM_BYTES)
-        terms = np.concatenate([hashes, *stems]) * _ODD_MULTIPLIER >> 64 - TERM_BITS
+        terms = np.concatenate([hashes, *stems]) * ODD_MULTIPLIER >> 64 - TERM_BITS
         terms = np.sort(terms.astype(np.int32))
         starts = np.flatnonzero(run_starts(terms))
         counts = np.append(starts[1:], len(terms))[: len(starts)] - starts
