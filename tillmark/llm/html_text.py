@@ -190,7 +190,8 @@ def _read_markup(node: _Node, attrs: dict[str, str]) -> None:
     hidden = hidden or bool(_HIDING_STYLE.search(attrs.get("style", "")))
     heads_page = not node.article and (tag == "header" or bool(words & _HEADER_WORDS))
     node.furniture = tag in _FURNITURE or role in _FURNITURE_ROLES or hidden
-    node.suspect = tag == "form" or heads_page or bool(words & _FURNITURE_WORDS)
+    is_comment = tag == "article" and node.article is not None
+    node.suspect = tag == "form" or heads_page or is_comment or bool(words & _FURNITURE_WORDS)
     node.has_headline, node.has_main = tag == "h1", "main" in (tag, role)
     if tag == "article":
         node.article = node
@@ -253,7 +254,7 @@ def _choose(nodes: list[_Node]) -> None:
         if node.parent in reached and node.density >= threshold:
             reached.add(node)
         if node.parent.chosen:
-            node.chosen = not _is_insert(node, threshold)
+            node.chosen = not _is_link_list(node, threshold)
         elif node in reached and _continues(node, main):
             node.chosen = True
         elif node.tag == "h1" and node.parent is main.parent and before_main:
@@ -268,9 +269,7 @@ def _continues(node: _Node, main: _Node) -> bool:
     return weighty or bool(main.classes) and node.density >= main.density / 2
 
 
-def _is_insert(node: _Node, threshold: float) -> bool:
-    """Whether a node inside the chosen subtree is a list of links or an article about this one."""
-    if node.tag == "article":
-        return node.parent.article is not None
+def _is_link_list(node: _Node, threshold: float) -> bool:
+    """Whether a node inside the chosen subtree is a menu that its markup does not declare."""
     mostly_links = node.links > 1 and node.link_chars > 0.7 * node.chars
     return not node.article and node.tag in _BLOCKS and mostly_links and node.density < threshold
