@@ -34,8 +34,10 @@ MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 UNIGRAM, BPE = 1, 2
 
-# What a task remembers: segmented words, weighted by their length, and steps between pieces.
+# What a worker remembers: segmented words, weighted by their length, and steps between pieces.
 _REMEMBERED_CHARS, _REMEMBERED_STEPS = 5_000_000, 500_000
+# The remembered words are forgotten when this share of a walk's words is not among them.
+_STALE_SHARE = 0.7
 _CHARS_PER_WALK = 2_000_000
 # A character outside the vocabulary scores this far below the worst piece.
 _UNKNOWN_PENALTY = 10.0
@@ -87,11 +89,11 @@ def encode_pieces(
     - Rows are handled one by one, repeats included, and nothing is shuffled.
     - Other columns pass through; ``target`` replaces a column of that name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.serialised)
+    own_encoder = _per_worker(docs, model, _Encoder)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(PieceModel.parse(shared.value))
+        encoder = own_encoder()
         for texts in batches:
             ids = list_array(list(encoder.encode(texts.to_pylist())), np.int32)
             yield pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
@@ -109,17 +111,30 @@ def decode_pieces(
     the vocabulary read as the unknown piece, and bytes that are not UTF-8 as U+FFFD.
     ``target`` replaces a column of that name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.serialised)
+    own_decoder = _per_worker(docs, model, _Decoder)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = _Decoder(PieceModel.parse(shared.value))
+        decoder = own_decoder()
         for lists in batches:
             yield pa.array([decoder.decode(ids.values) for ids in lists], pa.string())
 
     return docs.withColumn(target, decode(F.col(source).cast("array<int>")))
 
 
+def _per_worker[T](docs: DataFrame, model: PieceModel, build: Callable[..., T]) -> Callable[[], T]:
+    """Build a tool once in each Python worker, which keeps it with its copy of the broadcast."""
+    shared = docs.sparkSession.sparkContext.broadcast({"model": model.serialised})
+
+    def own_tool():
+        held = shared.value
+        if "tool" not in held:
+            held["tool"] = build(PieceModel.parse(held["model"]))
+        return held["tool"]
+
+    return own_tool
+
+
 class _Memo(dict):
     """A dictionary that computes what it lacks; a hit costs far less than a cached call."""
 
@@ -231,7 +246,10 @@ class Lattice:
 
 
 class _Encoder:
-    """Encodes the texts of one task, remembering a bounded number of segmented words."""
+    """Encodes texts, remembering a bounded number of segmented words.
+
+    Common words turn up early, so a full memory keeps what it has for as long as that still helps.
+    """
 
     def __init__(self, model: PieceModel) -> None:
         self._normalise = SentencePieceProcessor(model_proto=model.serialised).normalize
@@ -249,13 +267,18 @@ class _Encoder:
         yield from self._encode_words(waiting)
 
     def _encode_words(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
-        if self._known_chars > _REMEMBERED_CHARS:
-            self._known, self._known_chars = {}, 0
-        new = set(chain.from_iterable(texts)).difference(self._known)
+        wanted = set(chain.from_iterable(texts))
+        new = wanted.difference(self._known)
+        if self._known_chars > _REMEMBERED_CHARS and len(new) > _STALE_SHARE * len(wanted):
+            self._known, self._known_chars, new = {}, 0, wanted
         self._known.update(self._lattice.segment(new))
-        self._known_chars += sum(map(len, new))
         for words in texts:
             yield np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int32)
+        if self._known_chars > _REMEMBERED_CHARS:
+            for _ in new:
+                self._known.popitem()
+        else:
+            self._known_chars += sum(map(len, new))
 
 
 class _Decoder:
