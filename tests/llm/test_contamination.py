@@ -48,7 +48,8 @@ def test_every_size_meets_the_miss_rate(threshold):
     for size in range(1, 600):
         partition = next(p for p in partitions if size <= p.largest)
         held, drawn = math.ceil(threshold * size), min(partition.length, size)
-        ways = (math.comb(held, n) * math.comb(size - held, drawn - n) for n in range(partition.hits))
+        too_few = range(partition.hits)
+        ways = (math.comb(held, n) * math.comb(size - held, drawn - n) for n in too_few)
         assert sum(ways) / math.comb(size, drawn) <= 1e-9
     assert partitions[-1].length < 100
 

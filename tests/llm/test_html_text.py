@@ -24,7 +24,8 @@ CHATTER = f"<div><b>reader</b><p>{NOISE}</p></div>" * 9
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}
-        <footer>Tags</footer></article></main><aside><p>{NOISE}</p></aside><footer>Legal</footer>""",
+        <footer>Tags</footer></article></main>
+        <aside><p>{NOISE}</p></aside><footer>Legal</footer>""",
     "no hints": f"""<div>{LINKS}</div><div>We use cookies on this site.</div>
         <div><div>{BODY}</div><div>{LINKS}</div></div><div>All rights reserved.</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Legal</table>",
@@ -32,7 +33,8 @@ LAYOUTS = {
     "nested comments": f"<article>{BODY}<section><article>{CHATTER}</article></section></article>",
     "inserts": f"""<article>{BODY}<div class="ad">Buy</div><form>Email <button>Go</button></form>
         <script>a = "</p>"</script><style>p {{}}</style><p hidden>No</p><!-- no --></article>""",
-    "wrappers": f"<form><div class='has-sidebar'>{BODY}<div class=sidebar>No</div></div></form>",
+    "wrappers": f"<form><div class=ad-layout>{BODY}<div class=sidebar>No</div></div></form>",
+    "modifiers": f"<h1>Title</h1><div class='post has-comments tag-ads'><p>{A}<p>Yes.<p>{B}</div>",
     "bare": f"<title>No</title>{LINKS}{BODY}",
     "headline apart": f"{LINKS}<div><h1>Title</h1><div><p>{A}<p>Yes.<p>{B}</div></div>",
     "article header": f"<article><header><h1>Title</h1></header>{A}<br>Yes.<br>{B}</article>",

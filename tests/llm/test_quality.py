@@ -18,8 +18,9 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, data_ro
     docs, labels = (read_table(spark, data_root / "sf0.1", t) for t in ("documents", "labels"))
     ratings = grades_from_labels(labels)
     model = fit_quality_model(docs, ratings.where("hash(doc_id) > 0"))
-    held_out = grade_documents(docs.join(ratings.where("hash(doc_id) <= 0"), "doc_id"), model, CLEAN)
-    kept = held_out.select("grade", "kept").toPandas().groupby("grade").kept.mean()
+    held_out = docs.join(ratings.where("hash(doc_id) <= 0"), "doc_id")
+    graded = grade_documents(held_out, model, CLEAN)
+    kept = graded.select("grade", "kept").toPandas().groupby("grade").kept.mean()
     assert kept[JUNK] < 0.03 and kept[TOXIC] < 0.05 and kept[CLEAN] > 0.99
 
 
@@ -43,7 +44,8 @@ def test_expected_grade_and_tail_by_hand(spark):
     model = OrdinalModel((0, 2, 5), (-np.log(3), 0.0), {})
     docs = frame(spark, [(1, "any words")])
     for min_grade, tail in [(0, 1.0), (1, 0.75), (5, 0.5), (6, 0.0)]:
-        assert_rows(grade_documents(docs, model, min_grade), [(1, "any words", 3.0, tail, tail > 0)])
+        graded = grade_documents(docs, model, min_grade)
+        assert_rows(graded, [(1, "any words", 3.0, tail, tail > 0)])
 
 
 def test_no_more_rows_are_fitted_than_allowed(spark):

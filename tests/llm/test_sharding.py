@@ -15,7 +15,8 @@ POINTS = "doc_id long, text string, x int, y string"
 
 
 def assert_gapless(placed) -> None:
-    assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
+    for _, slots in placed.groupby("shard").slot:
+        assert sorted(slots) == list(range(len(slots)))
 
 
 def test_a_square_falls_into_its_quarters_and_is_written_so(spark, tmp_path):

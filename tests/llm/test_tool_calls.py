@@ -104,7 +104,7 @@ def test_a_long_conversation_is_in_topological_order_across_its_parts(spark):
 
 def test_odd_rows_have_their_stated_results(spark):
     rows = [(None, 0, "user", "a"), (None, 0, "user", "b"), (1, None, "assistant", call("a"))]
-    rows += [(2, 0, None, None), (2, 1, "user", ""), (2, 1, "user", ""), (2, 2, "user", "x" * 10**6)]
+    rows += [(2, 0, None, None), *[(2, 1, "user", "")] * 2, (2, 2, "user", "x" * 10**6)]
     rows += [(3, 0, "user", f"tie {n}") for n in range(40)]
     found = records(spark, rows, turns_per_record=10)
     assert [record.problems for record in found[:3]] == [["unplaced_turn"]] * 3

@@ -36,7 +36,7 @@ _DOCUMENT = ["doc_id", "digest"]
 
 @dataclass(frozen=True)
 class SizePartition:
-    """Items of up to ``largest`` shingles are candidates where ``hits`` of ``length`` hashes are."""
+    """Items of up to ``largest`` shingles: a candidate holds ``hits`` of ``length`` hashes."""
 
     largest: int
     length: int

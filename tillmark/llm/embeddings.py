@@ -30,6 +30,7 @@ _FEWEST_PLANES, _MOST_PLANES = 6, 31
 _TABLES_PER_PASS = 4
 
 _BUCKET = ["label", "dimension", "table_no", "code"]
+_TILE = [*_BUCKET, "low_block", "high_block"]
 _COMPARABLE = """
     label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))
@@ -83,12 +84,10 @@ def near_duplicate_vectors(
 
     sizes = summarise(_entries(nodes), _BUCKET, blocks=f"int(ceil(count(*) / {block_rows}))")
     crowded = settle(sizes.where("blocks > 1"))
-    passes = []
-    for first in range(0, tables, _TABLES_PER_PASS):
-        entries = _entries(nodes).where(f"table_no div {_TABLES_PER_PASS} * {_TABLES_PER_PASS} = {first}")
-        tile = [*_BUCKET, "low_block", "high_block"]
-        matcher = partial(_first_meetings, threshold=threshold)
-        passes.append(settle(compare_tiles(_tiles(entries, crowded), tile, matcher)))
+    matcher, passes = partial(_first_meetings, threshold=threshold), []
+    for number in range(ceil(tables / _TABLES_PER_PASS)):
+        entries = _entries(nodes).where(f"table_no div {_TABLES_PER_PASS} = {number}")
+        passes.append(settle(compare_tiles(_tiles(entries, crowded), _TILE, matcher)))
 
     return project(
         lookup(rows, classes(nodes, stack(passes)), ["fingerprint"], "left"),

@@ -97,7 +97,8 @@ def _draw_email(address: Column, dice: Dice) -> Column:
         return let(alphabet, lambda letters: dice.letter(letters, place))
 
     body = F.split(F.regexp_replace(address, r"[^.]+$", ""), "")
-    return F.concat(F.array_join(F.transform(body, replace), ""), F.substring_index(address, ".", -1))
+    top_level = F.substring_index(address, ".", -1)
+    return F.concat(F.array_join(F.transform(body, replace), ""), top_level)
 
 
 def _national_number(mention: Column) -> Column:
@@ -154,7 +155,8 @@ def _draw_iban(iban: Column, dice: Dice) -> Column:
 
     def replace(symbol: Column, place: Column) -> Column:
         alphabet = F.when(symbol <= "9", string.digits).otherwise(string.ascii_uppercase)
-        return F.when(place < 2, symbol).when(place < 4, "0").otherwise(dice.letter(alphabet, place))
+        drawn = dice.letter(alphabet, place)
+        return F.when(place < 2, symbol).when(place < 4, "0").otherwise(drawn)
 
     def checked(draft: Column) -> Column:
         return F.overlay(draft, F.format_string("%02d", 98 - _iban_remainder(draft)), 3)

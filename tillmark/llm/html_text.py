@@ -62,6 +62,8 @@ _FURNITURE_WORDS = _names(
 _HEADER_WORDS = _names("header masthead topbar")
 
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name like "has-comments" or "tag-ads" says what an element has, not what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -185,7 +187,8 @@ def _read_markup(node: _Node, attrs: dict[str, str]) -> None:
     """Note what an element's tag and attributes say about its part in the page."""
     tag, role = node.tag, attrs.get("role", "").lower()
     node.classes = attrs.get("class", "")
-    words = {word.lower() for word in _WORD.findall(f"{node.classes} {attrs.get('id', '')}")}
+    names = _MODIFIER.sub("", f"{node.classes} {attrs.get('id', '')}")
+    words = {word.lower() for word in _WORD.findall(names)}
     hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true"
     hidden = hidden or bool(_HIDING_STYLE.search(attrs.get("style", "")))
     heads_page = not node.article and (tag == "header" or bool(words & _HEADER_WORDS))
@@ -213,7 +216,7 @@ def _measure(nodes: list[_Node]) -> None:
 
     body.density = _composite_density(body, body)
     for node in others:
-        # A form or a class like "with-sidebar" may wrap the whole page.
+        # A form or a class like "sidebar-layout" may wrap the whole page.
         share = node.chars / max(body.chars, 1)
         wraps = node.has_main or node.has_headline and share > 0.5
         wraps = wraps or node.tag == "form" and share > 0.9

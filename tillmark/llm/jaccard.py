@@ -286,7 +286,8 @@ def _partition(
     followers = settle(
         summarise(lookup(bids, best, ["anchor"]), ["node", "places"], leader="min(best).node")
     )
-    leaders = summarise(followers, ["leader"], parts=f"least(ceil(sum(places) / {group_size}), count(*))")
+    parts = f"least(ceil(sum(places) / {group_size}), count(*))"
+    leaders = summarise(followers, ["leader"], parts=parts)
     models = project(ranked, leader="node", model="struct(size, shingles)")
     leaders = derive(
         leaders.join(models, "leader"), model=f"IF(parts > 1 AND {tie_crowds}, model, NULL)"
@@ -354,9 +355,10 @@ def _qualifying_queries(members: DataFrame, matrix: DataFrame, bar: Fraction) ->
         lookup(members, targets.hint("merge"), ["family"]),
         bound="size(array_intersect(shingles, held))",
     )
-    needed = f"greatest({_rounded_up(bar, 'size')}, {_rounded_up(bar / (1 + bar), '(size + smallest)')})"
+    with_anyone = _rounded_up(bar, "size")
+    with_smallest = _rounded_up(bar / (1 + bar), "(size + smallest)")
     return project(
-        bounded.where(f"bound >= {needed}"),
+        bounded.where(f"bound >= greatest({with_anyone}, {with_smallest})"),
         "node",
         "size",
         "copies",

@@ -94,7 +94,7 @@ def violations(value: Any, schema: Schema | bool, path: str = "$") -> Iterator[s
     if not any(type(value) in _TYPES[name] for name in ([types] if type(types) is str else types)):
         yield f"{path}:type"
         return
-    if "enum" in schema and canonical(value) not in map(canonical, parse(canonical(schema["enum"]))):
+    if "enum" in schema and not any(_equal(value, option) for option in schema["enum"]):
         yield f"{path}:enum"
     if "anyOf" in schema and all(any(violations(value, option)) for option in schema["anyOf"]):
         yield f"{path}:anyOf"
@@ -105,7 +105,13 @@ def violations(value: Any, schema: Schema | bool, path: str = "$") -> Iterator[s
         for place, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{place}]")
     if isinstance(value, dict):
-        yield from (f"{path}.{key}:required" for key in schema.get("required", ()) if key not in value)
+        missing = (key for key in schema.get("required", ()) if key not in value)
+        yield from (f"{path}.{key}:required" for key in missing)
         for key, item in sorted(value.items()):
             rules = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
             yield from violations(item, rules, f"{path}.{key}")
+
+
+def _equal(value: Any, option: Any) -> bool:
+    """Equality as in JSON, where 1 is 1.0 but not true."""
+    return canonical(value) == canonical(parse(canonical(option)))

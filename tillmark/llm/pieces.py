@@ -208,7 +208,7 @@ class Lattice:
         self._steps, self._arcs, self._remembered = _Memo(self._step), _Memo(self._arc), 0
 
     def _step(self, ending: str) -> tuple[str, tuple]:
-        """What is left of an ending for later pieces, and the pieces that end here, longest first."""
+        """What later pieces can use of an ending, and the pieces that end here, longest first."""
         self._remembered += 1
         tails = [ending[start:] for start in range(len(ending) + 1)]
         pieces = tuple(self._arcs[t] for t in tails if t in self._scores or len(t) == 1)

@@ -60,7 +60,7 @@ def replace_personal_data(
     )
     edits = summarise(written, ["row"], edits="sort_array(collect_list(struct(place, written)))")
 
-    edited = F.when(F.col("edits").isNull(), text).otherwise(_rewrite(text, mention, F.col("edits")))
+    edited = F.when(F.isnull("edits"), text).otherwise(_rewrite(text, mention, F.col("edits")))
     changed = personal.join(edits, "row", "left").select(
         F.col("doc")
         .withField("text", edited)
@@ -96,7 +96,8 @@ def keyed_digest(message: Column, key: bytes) -> Column:
         raise ValueError("The key must not be empty")
     block = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    once = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, once), 256)
 
 
 def _one_of(words: Sequence[str]) -> str:
@@ -139,7 +140,7 @@ def _mentions(
         "row", F.posexplode(F.regexp_extract_all(text, F.lit(pattern), 0)).alias("place", "mention")
     )
     person = F.lit(f"{_START}{_NOT_A_PLAIN_WORD}{_person(given_names)}{_END}")
-    people = personal.select("row", F.explode(F.regexp_extract_all(text, person, 0)).alias("person"))
+    people = personal.withColumn("person", F.explode(F.regexp_extract_all(text, person, 0)))
     names = people.select("row", F.inline(_name_parts(F.col("person"), given_names)))
     together = stack([matches.withColumn("kind", formatted), names])
     found = together.withColumn("kind", F.min("kind").over(Window.partitionBy("row", "mention")))
@@ -150,7 +151,8 @@ def _mentions(
 
 def _name_parts(person: Column, given_names: GivenNames) -> Column:
     """A person's names as ``(mention, kind)``. The list, else the title, gives the gender."""
-    words = F.regexp_extract_all(F.regexp_replace(person, f"^(?:{_title()})+", ""), F.lit(_NAME_WORD), 0)
+    untitled = F.regexp_replace(person, f"^(?:{_title()})+", "")
+    words = F.regexp_extract_all(untitled, F.lit(_NAME_WORD), 0)
     genders = (FEMALE, MALE)
 
     def is_listed(word: Column, gender: str) -> Column:

@@ -66,8 +66,8 @@ def fit_quality_model(
 ) -> OrdinalModel:
     """Learn whole-number grades, higher being better, from ``ratings`` ``(doc_id, grade)``.
 
-    At most ``max_rated_rows`` rated documents are used, chosen by a hash of their id. Their features
-    are computed on the executors and fitted in the submitting process.
+    At most ``max_rated_rows`` rated documents are used, chosen by a hash of their id. Their
+    features are computed on the executors and fitted in the submitting process.
 
     Ratings with a null id or grade, or without a text, are ignored. A document that is rated
     several times takes its lowest grade, and one that is repeated counts once.
@@ -148,8 +148,8 @@ def _traits(text: bytes, words: np.ndarray) -> np.ndarray:
 
 def _sparse_vectors(texts: pa.Array) -> pa.Array:
     features, values = zip(*_vectors(texts))
-    values = list_array(values, float).cast(pa.list_(pa.float32()))
-    return pa.StructArray.from_arrays([list_array(features, np.int32), values], ["features", "values"])
+    lists = list_array(features, np.int32), list_array(values, float).cast(pa.list_(pa.float32()))
+    return pa.StructArray.from_arrays(lists, ["features", "values"])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -63,16 +63,17 @@ def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         shards=SHARDS,
         columns=["doc_id", checksum],
     )
-    return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    # Shards of equal bytes cannot grow by one without moving rows among the others.
+    law, grown = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return placed.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts and a digest of those that rules find, and all spans."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(written, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
