@@ -117,6 +117,19 @@ class _Chain:
         replaced = [*fields[:place], self.pick(*junk), *fields[place + 1 :]]
         return self.pick(*[replaced] * 6, fields[:-1], [*fields, "1"])
 
+    def campaign_offer(self, key):
+        """Campaigns of half a year that start every quarter, and so overlap."""
+        campaign = self.dice.randrange(4)
+        start = datetime(2023, 10, 1) + timedelta(days=90 * campaign)
+        kind = self.pick("average_check", "visit_frequency", "cross_sell", "Cross_Sell")
+        return (
+            *(key, campaign, self.maybe(self.pick(1, *[self.known(CUSTOMERS, 0.04)] * 9))),
+            *(self.pick("offer", "offer", "control", "Offer", None), kind),
+            *(self.maybe(self.known(GROUPS)), self.maybe(self.sku(0.1))),
+            *(self.pick(None, -1, 0, 2, "2.5", 20), self.pick(None, -5, 0, "2.5", "7.35", 50)),
+            *(start, start + timedelta(days=180)),
+        )
+
     def import_records(self) -> list[tuple]:
         records, last_key = [], dict.fromkeys(BASE_TABLES, LATER - 1)
         for delivery in range(1, 25):
@@ -162,4 +175,6 @@ def awkward_chain(seed: int) -> dict[str, list[tuple]]:
     edits = [chain.card_edit(key) for key in range(120)]
     rows["card_edits"] = edits + edits[:10]
     rows["import_records"] = chain.import_records()
+    issued = [chain.campaign_offer(key) for key in range(400)]
+    rows["campaign_offers"] = issued + issued[:20]
     return {table: own + _WEEKLY_SHOPPER.get(table, []) for table, own in rows.items()}

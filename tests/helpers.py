@@ -4,6 +4,7 @@ import itertools
 import math
 import re
 from collections import Counter
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -13,14 +14,15 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tillmark.jobs.parts import CUSTOMERS_PER_PART, DAYS_PER_PART, RECEIPTS_PER_PART
 from tillmark.plans.ordered import HOT_KEY_ROWS
 from tillmark.queries.definitions import definition
 from tillmark.schemas import ALL_TABLES, ID, MONEY, QUANTITY, TEXT, TIME
 from tillmark.session import tune
 from tillmark.sources.tables import Tables
-from tillmark.sources.warehouse import Transaction
+from tillmark.sources.warehouse import Snapshot, Transaction
 
 ARROW_TYPES = {
     ID: pa.int64(),
@@ -34,6 +36,9 @@ SPARK_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_nt
 # Makes small inputs take the paths of large ones, in a time zone with daylight saving.
 AS_IF_LARGE = {
     HOT_KEY_ROWS: "40",
+    CUSTOMERS_PER_PART: "16",
+    RECEIPTS_PER_PART: "400",
+    DAYS_PER_PART: "90",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.optimizer.windowGroupLimitThreshold": "2",
@@ -64,6 +69,34 @@ def stop_at_write(table: str, after: int = 0):
         yield
 
 
+@contextmanager
+def written_plans():
+    """Collect the physical plan of everything that is staged or stored in a block."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, *arguments, **keywords):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **keywords)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
+@contextmanager
+def rows_opened():
+    """Count, per table, the rows in the files of every read from a warehouse in a block."""
+    read, opened = Snapshot.read, Counter()
+
+    def read_and_count(stored, name, *arguments):
+        rows = read(stored, name, *arguments)
+        paths = (file.removeprefix("file://") for file in rows.inputFiles())
+        opened[name] += sum(pq.read_metadata(path).num_rows for path in paths)
+        return rows
+
+    with patch.object(Snapshot, "read", read_and_count):
+        yield opened
+
+
 def _typed(value, kind):
     if value is None or kind in (ID, TEXT):
         return value

@@ -70,7 +70,8 @@ def test_administration_on_linked_tables(spark, tmp_path, capsys):
     run("update", warehouse, "cards", "customer_card_id = 12", "customer_id=2")
     run("delete", warehouse, "personal_information", "customer_id = 3")
     run("stream", warehouse, "customer_activity", tables)
-    run("compact", warehouse, "cards")
+    run("erase", warehouse, "365")
+    run("unused", warehouse)
     assert f"{warehouse}/cards/" in capsys.readouterr().out
     statement = """SELECT customer_id, receipt_count
         FROM personal_information LEFT JOIN customer_activity USING (customer_id)"""

@@ -85,6 +85,16 @@ def test_an_export_supersedes_the_last_but_a_stopped_one_does_not(spark, tmp_pat
     (folder / "edition-000003").mkdir()
     (folder / "edition-000003" / "part-0.csv").write_text("customer_card_id\tcustomer_id\n3\t\n")
     assert_rows(delimited.read_export(spark, "cards", folder, "TSV"), [(2, None)])
+    assert [Path(path).name for path in delimited.superseded_editions(spark, folder)] == [
+        "edition-000001"
+    ]
+
+
+def test_a_second_backup_reports_the_folders_of_the_first(spark, tmp_path):
+    tables, folder = make_tables(spark, tmp_path / "tables"), str(tmp_path / "backup")
+    assert backup.export_tables(tables, folder, "TSV") == []
+    superseded = [Path(path).parts[-2:] for path in backup.export_tables(tables, folder, "TSV")]
+    assert superseded == [(f"{name}.tsv", "edition-000001") for name in BASE_TABLES]
 
 
 def test_a_damaged_export_fails_to_read(spark, tmp_path):
@@ -99,11 +109,32 @@ def test_records_are_numbered_across_blocks_line_breaks_and_line_ends(spark, tmp
     records = ["group_id,group_name", *multiline, "", "60,last"]
     (tmp_path / "groups.csv").write_bytes("\r\n".join(records).encode())
     small_blocks = configured(spark, {"spark.sql.files.maxPartitionBytes": "100"})
-    found = delimited.read_file(small_blocks, "sku_groups", tmp_path / "groups.csv", "CSV")
+    found = delimited.read_file(small_blocks, "sku_groups", tmp_path / "groups.csv", "CSV", ",")
     numbered = rows_of(found.orderBy("record_id").select("line_no", "record_text"))
     assert numbered == list(enumerate(records, start=1))
 
 
+@pytest.mark.parametrize(
+    "first, second",
+    [('2,5" pipe', "5,fine"), ('2,5" pipe', '5,pipe of 7"'), ('2,"unclosed', '5,"again')],
+)
+def test_a_stray_quote_spoils_only_its_own_record(warehouse, tmp_path, first, second):
+    # The faults in these files are made up for the test.
+    records = ["id,name", '1,"a\nb"', first, "3,plain", '4,"c\n""d""\ne"', second, '6,"f\n"']
+    (tmp_path / "groups.csv").write_text("\n".join(records))
+    loading.create_tables(warehouse, names=["sku_groups"])
+    loading.import_file(warehouse, "sku_groups", tmp_path / "groups.csv", "CSV", ",")
+    faults = warehouse.read(loading.QUARANTINE).select("line_no", "record_text")
+    assert_rows(faults, [(n, text) for n, text in [(3, first), (6, second)] if '"' in text])
+
+
+def test_quotes_that_are_too_far_apart_join_no_lines(spark, tmp_path):
+    lines = ["id,name", '1,"open', *["2,plain"] * delimited.MAX_RECORD_LINES, '3,closed"']
+    (tmp_path / "groups.csv").write_text("\n".join(lines))
+    found = delimited.read_file(spark, "sku_groups", tmp_path / "groups.csv", "CSV", ",")
+    assert found.count() == len(lines)
+
+
 def test_a_file_loads_whole_or_not_at_all(warehouse, tmp_path):
     # The faults in these files are made up for the test.
     contents = {

@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import assert_as_defined, assert_rows, make_tables, rows_of, stop_at_write
 from tests.small_shop import SMALL_SHOP
-from tillmark.jobs import loading, maintenance, marts, offers, refresh
+from tillmark.jobs import erasure, loading, maintenance, marts, offers, refresh
 from tillmark.queries.standard import CAMPAIGN
 from tillmark.schemas import BASE_TABLES, RAW_INPUTS
 from tillmark.sources.tables import Tables, read_parquet
@@ -82,6 +82,40 @@ def test_a_partitioned_mart_stays_so_when_it_is_rebuilt(spark, warehouse, tmp_pa
     )
 
 
+def test_partitioned_groups_stay_so_through_a_full_rebuild_and_a_refresh(filled, records):
+    marts.rebuild_marts(filled, partition_by={marts.GROUPS: ["group_id"]})
+    assert all("/group_id=" in file for file in filled.read(marts.GROUPS).inputFiles())
+    refresh.refresh_marts(filled, records, ",", marts.GROUP_MARTS)
+    refreshed = filled.read(marts.GROUPS)
+    rebuilt = marts.rebuild_marts(filled).read(marts.GROUPS)
+    assert all("/group_id=" in file for file in refreshed.inputFiles() + rebuilt.inputFiles())
+    assert_rows(refreshed, rebuilt)
+
+
+def test_a_stopped_erasure_finishes_and_a_second_changes_nothing(spark, filled, tmp_path):
+    before, changed = marts.rebuild_marts(filled), [*erasure.PERSONAL_TABLES, *marts.MARTS]
+    with pytest.raises(InterruptedError), stop_at_write(marts.PROFILE):
+        erasure.erase_lapsed(filled, days=30)
+    assert filled.snapshot().stamp(changed) == before.stamp(changed)
+
+    leftovers, after = erasure.erase_lapsed(filled, days=30), filled.snapshot()
+    assert all(any(path.endswith(old) for path in leftovers) for old in before.folders(changed))
+    rebuilt = marts.rebuild_marts(Warehouse(spark, tmp_path / "again"), tables=after.base_tables())
+    for mart in marts.MARTS:
+        assert_rows(after.read(mart), rebuilt.read(mart))
+    erasure.erase_lapsed(filled, days=30)
+    assert filled.snapshot().stamp(changed) == after.stamp(changed)
+
+
+def test_settling_a_campaign_again_replaces_only_its_rows(spark, warehouse, tables, awkward_dir):
+    issued = read_parquet(spark, awkward_dir, "campaign_offers")
+    first = offers.settle_campaigns(warehouse, issued, tables)
+    corrected = issued.where("campaign_id = 1 AND offer_id < 99")
+    again = offers.settle_campaigns(warehouse, corrected, tables)
+    assert_rows(again, first.where("campaign_id != 1 OR offer_id < 99"))
+    assert len(set(again.inputFiles()) - set(first.inputFiles())) == 1
+
+
 def test_a_new_analysis_time_makes_the_marts_stale(spark, warehouse, tmp_path):
     loading.create_tables(warehouse, make_tables(spark, tmp_path, **SMALL_SHOP))
     assert marts.is_current(marts.rebuild_marts(warehouse, [marts.PERIODS]), marts.PERIODS)

@@ -22,7 +22,7 @@ from tests.helpers import (
 from tillmark.models import catalogue, discounts, recommendations, tastes, uplift
 from tillmark.queries import predictions
 from tillmark.session import side_by_side
-from tillmark.sources.tables import Tables
+from tillmark.sources.tables import Tables, read_parquet
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def chain_of_mixes(spark, folder, mixes) -> Tables:
         spark,
         folder,
         cards=[(n, n) for n in range(len(mixes))],
-        product_grid=[(group, None, group) for group in range(12)],
+        product_grid=[(group, None, group) for group in set(range(12)).union(*mixes)],
         receipts=[(n, n, 1, None, 1) for n in range(len(mixes))],
         receipt_lines=[(n, group, 1, 1, 1, 0) for n, mix in enumerate(mixes) for group in mix],
     )
@@ -194,6 +194,13 @@ def test_fewer_dense_mixes_than_clusters(spark, warehouse, tmp_path):
     assert_rows(found.select("cluster_no", "distance"), [(n, 0.0) for n in range(4)])
 
 
+def test_a_catalogue_of_over_ten_thousand_groups_is_clustered(spark, warehouse, tmp_path):
+    mixes = [[n % 2] * 100 + list(range(2 + 100 * n, 102 + 100 * n)) for n in range(120)]
+    found = tastes.taste_clusters(warehouse, chain_of_mixes(spark, tmp_path, mixes), k=2).toPandas()
+    assert found.groupby(found.customer_id % 2).cluster_no.mean().sort_values().tolist() == [0, 1]
+    assert warehouse.read(tastes.TASTE_CENTRES).count() == 2 * 12_002
+
+
 def test_lookalikes_are_nearly_the_nearest(spark, sample):
     found = tastes.lookalikes(Tables.from_folder(spark, sample), n=5, block_size=96).toPandas()
     counts = line_counts(sample)
@@ -233,38 +240,50 @@ def test_best_depth_is_the_peak_of_a_planted_demand_curve(spark, tmp_path):
     )
 
 
-def test_uplift_finds_who_responds_although_treatment_is_not_random(spark, warehouse, tmp_path):
-    dice, start, horizon = random.Random(3), datetime(2024, 7, 1), timedelta(days=90)
-    receipts, arms = [], []
-    for customer in range(1500):
-        is_regular = customer % 2 == 0
+@pytest.mark.parametrize("planted", [0, 20])
+def test_uplift_finds_a_planted_effect_and_no_other_although_arms_are_not_random(
+    spark, tmp_path, planted
+):
+    """Regulars get more offers, but only those who used to buy at a discount respond to one."""
+    dice, start, end = random.Random(3), datetime(2024, 7, 1), datetime(2024, 7, 29)
+    receipts, lines, issued = [], [], []
+    for customer in range(1600):
+        is_regular, likes_discounts = customer % 4 < 2, customer % 2 == 1
         treated = dice.random() < (0.7 if is_regular else 0.3)
-        latest, count = (0, 18) if is_regular else (60, 6)
-        earlier = [-dice.uniform(latest, 240) for _ in range(count)]
-        later = [dice.uniform(0, 90)] * ((6 if is_regular else 2 * treated) + dice.randrange(2))
-        receipts += [(customer, 10, start + timedelta(days=day), 1) for day in earlier + later]
-        arms.append((customer, treated))
-    tables = make_tables(
-        spark,
+        for day in range(dice.randrange(7) - 280, 28, 7 if is_regular else 14):
+            paid = dice.randint(15, 25)
+            if day >= 0 and treated and likes_discounts:
+                paid += planted // (4 if is_regular else 2)
+            lines.append((len(receipts), 1, 1, paid + likes_discounts, paid, int(likes_discounts)))
+            receipts.append((len(receipts), customer, None, start + timedelta(days=day), 1))
+        terms = ("offer" if treated else "control", "cross_sell", 1, 1, None, 5, start, end)
+        issued.append((customer, 1, customer, *terms))
+    data_dir = write_tables(
         tmp_path,
-        cards=[(customer, customer) for customer, _ in arms],
-        receipts=[(number, *receipt) for number, receipt in enumerate(receipts)],
+        cards=[(customer, customer) for customer in range(1600)],
+        product_grid=[(1, None, 1)],
+        store_prices=[(1, 1, 15, 20)],
+        receipts=receipts,
+        receipt_lines=lines,
+        analysis_dates=[(end,)],
+        campaign_offers=issued + issued[:50],
     )
-    arms = spark.createDataFrame(arms, "customer_id long, treated boolean")
-    uplift.train_uplift(warehouse, tables, arms, start, horizon)
-    found = uplift.predict_uplift(warehouse, tables, start, horizon).toPandas()
-    regular, lapsed = (found[found.customer_id % 2 == rest] for rest in (0, 1))
-    assert abs(regular.uplift_summ.mean()) < 4
-    assert lapsed.uplift_summ.mean() == pytest.approx(20, abs=4)
-    assert (lapsed.response == "persuadable").all()
+    found = predictions.offer_uplift(spark, data_dir).toPandas()
+    others, responsive = (found[found.customer_id % 2 == rest] for rest in (0, 1))
+    assert len(found) == 1600 and abs(others.uplift_summ.mean()) < 4
+    assert responsive.uplift_summ.mean() == pytest.approx(planted, abs=3)
+    assert responsive.uplift_margin.mean() == pytest.approx(planted / 4, abs=1.5)
+    assert (responsive.response == ("persuadable" if planted else "sure_thing")).all()
+    assert planted or (others.response == "sure_thing").all()
 
 
 def test_uplift_finds_next_to_nobody_if_the_arms_are_meaningless(spark, warehouse, sample):
-    tables, start, horizon = Tables.from_folder(spark, sample), datetime(2024, 7, 1), timedelta(90)
-    arms = tables.personal_information.selectExpr("customer_id", "hash(customer_id) > 0 AS treated")
-    uplift.train_uplift(warehouse, tables, arms, start, horizon)
-    found = uplift.predict_uplift(warehouse, tables, start, horizon).toPandas()
-    assert found.response.isin(["persuadable", "put_off"]).mean() < 0.2
+    days, now = uplift.shopping_days(Tables.from_folder(spark, sample)), datetime(2025, 1, 1)
+    arms = uplift.campaign_arms(read_parquet(spark, sample, "campaign_offers"), now).drop("treated")
+    arms = arms.selectExpr("*", "hash(customer_id, start_date) > 0 AS treated")
+    uplift.train_uplift(warehouse, days, arms)
+    found = uplift.predict_uplift(warehouse, days, now, timedelta(28)).toPandas()
+    assert found.response.isin(["persuadable", "put_off"]).mean() < 0.05
 
 
 def test_lookalikes_of_an_awkward_chain_are_the_nearest(spark, awkward_dir):

@@ -14,6 +14,7 @@ from tests.helpers import (
     rows_of,
 )
 from tillmark.functions.columns import derive, summarise
+from tillmark.jobs.parts import read_for, upsert
 from tillmark.plans.components import component_roots
 from tillmark.plans.joins import from_lowest, lookup, numbered_copies
 from tillmark.plans.ordered import SLICE, Frame, Running, hot_keys, in_order, in_order_per_key
@@ -99,8 +100,8 @@ def test_repeated_rows_are_never_broadcast(spark):
 def test_a_batchs_lowest_key_reaches_the_scan_of_a_table_with_upserts(spark, warehouse):
     with warehouse.transaction() as change:
         change.replace("receipts", spark.range(100))
-        batch = change.upsert("receipts", spark.range(90, 110), ["id"])
-        recent = from_lowest(change.read_for("receipts", batch, ["id"]), "id", batch)
+        batch = upsert(change, "receipts", spark.range(90, 110), ["id"])
+        recent = from_lowest(read_for(change, "receipts", batch, ["id"]), "id", batch)
     assert "GreaterThanOrEqual(id,90)" in physical_plan(recent) and recent.count() == 20
 
 

@@ -2,7 +2,15 @@
 
 import pytest
 
-from tests.helpers import assert_as_defined, assert_scalable, configured, physical_plan, rows_of
+from tests.helpers import (
+    assert_as_defined,
+    assert_rows,
+    assert_scalable,
+    configured,
+    defined_tuples,
+    physical_plan,
+    rows_of,
+)
 from tillmark import sql_api
 from tillmark.jobs.marts import MARTS
 from tillmark.queries.standard import stored_marts
@@ -26,7 +34,8 @@ CALLS = {
 
 @pytest.fixture(scope="module")
 def sql(spark, awkward_dir):
-    tables, stored = stored_marts(configured(spark, {}), awkward_dir, *MARTS)
+    session = configured(spark, {"spark.sql.maxMetadataStringLength": "1000"})
+    tables, stored = stored_marts(session, awkward_dir, *MARTS)
     sql_api.register(stored, tables)
     return stored.spark.sql
 
@@ -38,3 +47,24 @@ def test_a_call_equals_its_definition(sql, awkward_dir, name):
     assert_scalable(plan)
     assert "row_number" not in plan or "WindowGroupLimit" in plan
     assert_as_defined(name, awkward_dir, result.dtypes, rows_of(result))
+
+
+def test_a_number_of_days_reaches_the_scan_as_a_time_bound(sql):
+    plan = physical_plan(sql("SELECT * FROM group_margin_last_days(90)"))
+    assert "GreaterThanOrEqual(transaction_datetime,2024-10-03" in plan
+
+
+@pytest.mark.parametrize("call", ["group_margin_last_n({})", "target_check(2, NULL, NULL, {}, 1)"])
+def test_a_hot_key_is_salted_once_spark_stops_trimming_it(sql, call):
+    plans = [physical_plan(sql(f"SELECT * FROM {call.format(n)}")) for n in (1000, 1001)]
+    assert ["xxhash64" in plan for plan in plans] == [False, True]
+
+
+def test_salting_loses_no_row(sql):
+    assert_rows(*(sql(f"SELECT * FROM group_margin_last_n({n})") for n in (1001, "NULL")))
+
+
+@pytest.mark.parametrize("place, column", enumerate(["customer_id", "sku_id", "group_id"]))
+def test_a_single_lookup_gives_its_rows_of_the_whole(sql, awkward_dir, place, column):
+    expected = [row for row in defined_tuples("sku_share", awkward_dir) if row[place] == 2]
+    assert_rows(sql(f"SELECT * FROM sku_share WHERE {column} = 2"), expected)

@@ -3,6 +3,7 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -136,3 +137,11 @@ def test_streams_can_share_a_warehouse(spark, warehouse, awkward_dir):
     await_all([start_stream(JOBS[name], warehouse, awkward_dir, tables)[0] for name in names])
     for name in names:
         assert_rows(warehouse.read(JOBS[name]), defined_tuples(name, awkward_dir))
+
+
+def test_a_second_campaign_is_refused_rather_than_ignored(spark, warehouse, awkward_dir):
+    tables = Tables.from_folder(spark, awkward_dir)
+    for _ in range(2):
+        customers.set_visit_goals(warehouse, tables, QUARTER_GOAL)
+    with pytest.raises(ValueError, match="tracks the campaign"):
+        customers.set_visit_goals(warehouse, tables, replace(QUARTER_GOAL, add=5))

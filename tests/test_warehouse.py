@@ -1,13 +1,14 @@
-"""Commits are atomic, snapshots stay readable, and upserts resolve to the last write."""
+"""Commits are atomic, snapshots stay readable, and an upsert writes only its parts."""
 
 import random
 from pathlib import Path
 
 import pytest
 
-from tests.helpers import assert_rows, configured
+from tests.helpers import assert_rows, configured, rows_opened
 from tillmark import session
-from tillmark.sources import warehouse as storage
+from tillmark.jobs.parts import Parts, read_for, upsert
+from tillmark.sources.warehouse import Layout
 
 
 @pytest.fixture
@@ -51,16 +52,12 @@ def test_the_second_of_two_concurrent_commits_fails(warehouse, frame):
     assert_rows(warehouse.read("prices"), [(2, 2)])
 
 
-def test_concurrent_commits_clash_only_over_tables_that_they_use(warehouse, frame):
+def test_jobs_that_write_different_tables_both_commit(warehouse, frame):
     with warehouse.transaction() as slow:
         slow.replace("prices", frame([(1, 1)]))
         with warehouse.transaction() as quick:
             quick.replace("other", frame([(2, 2)]))
     assert set(warehouse.snapshot()) == {"prices", "other"}
-    with pytest.raises(FileExistsError, match="other"), warehouse.transaction() as slow:
-        slow.replace("prices", slow.read("other"))
-        with warehouse.transaction() as quick:
-            quick.append("other", frame([(3, 3)]))
     assert_rows(warehouse.read("prices"), [(1, 1)])
 
 
@@ -70,11 +67,12 @@ def test_a_linked_table_changes_without_touching_its_files(warehouse, frame, tmp
     before = {path: path.read_bytes() for path in outside.iterdir()}
     with warehouse.transaction() as change:
         change.link("prices", str(outside), {"key": "int", "value": "int"})
-        change.upsert("prices", frame([(2, 5)]), ["key"])
-        assert_rows(change.read("prices"), [(1, 1), (2, 5)])
         stamp = change.stamp(["prices"])
-        change.compact("prices")
-    assert warehouse.snapshot().stamp(["prices"]) == stamp
+        upsert(change, "prices", frame([]), ["key"])
+        assert change.stamp(["prices"]) == stamp
+        upsert(change, "prices", frame([(2, 5)]), ["key"])
+        assert_rows(change.read("prices"), [(1, 1), (2, 5)])
+    assert warehouse.snapshot().stamp(["prices"]) != stamp
     assert_rows(warehouse.read("prices"), [(1, 1), (2, 5)])
     assert before == {path: path.read_bytes() for path in outside.iterdir()}
     assert not any("outside" in path for path in warehouse.unused_paths())
@@ -86,9 +84,10 @@ def test_rows_of_another_type_are_refused(warehouse, frame):
         change.append("prices", frame([(2, 2)]).selectExpr("key", "string(value)"))
 
 
-@pytest.mark.parametrize("partition_by", [[], ["key"]])
-def test_any_mix_of_appends_upserts_and_deletes(warehouse, frame, monkeypatch, partition_by):
-    monkeypatch.setattr(storage, "CHANGES_PER_FOLDER", 3)
+@pytest.mark.parametrize("layout", [Layout(), Layout(["key"]), Layout(part="nvl(key, 0) DIV 2")])
+def test_any_mix_of_appends_upserts_and_deletes(warehouse, frame, layout):
+    with warehouse.transaction() as change:
+        change.replace("prices", frame([]), layout)
     dice, keys, expected = random.Random(1), [None, 1, 2, 3, 4, 5], []
     for step in range(10):
         rows = [(key, step) for key in dice.choices(keys, k=dice.randrange(4))]
@@ -98,18 +97,29 @@ def test_any_mix_of_appends_upserts_and_deletes(warehouse, frame, monkeypatch, p
                 written = change.append("prices", frame(rows))
             else:
                 gone = frame([(key, 0) for key in deleted])
-                written = change.upsert("prices", frame(rows), ["key"], gone, partition_by)
+                written = upsert(change, "prices", frame(rows), ["key"], gone)
                 displaced = {*deleted, *(key for key, _ in rows)}
                 expected = [row for row in expected if row[0] not in displaced]
         expected += rows
         assert_rows(written, rows)
         assert_rows(warehouse.read("prices"), expected)
-    stored = warehouse.snapshot()
-    assert len(stored.folders(["prices"])) == 6
-    some = stored.read_for("prices", frame([(None, 0), (2, 0), (3, 0)]), ["key"])
+    some = read_for(warehouse.snapshot(), "prices", frame([(None, 0), (2, 0), (3, 0)]), ["key"])
     assert_rows(some, [row for row in expected if row[0] in (None, 2, 3)])
 
 
+def test_the_fortieth_upsert_costs_what_the_first_did(spark, warehouse, frame):
+    with warehouse.transaction() as change:
+        change.replace("prices", frame([(n, 0) for n in range(50)]), Parts("key", 10).layout(spark))
+    untouched = warehouse.snapshot().folders(["prices"])[1:]
+    for step in range(40):
+        with rows_opened() as opened, warehouse.transaction() as change:
+            upsert(change, "prices", frame([(3, step)]), ["key"])
+        assert opened == {"prices": 10}
+    assert warehouse.snapshot().folders(["prices"])[:-1] == untouched
+    unused = [path for path in warehouse.unused_paths() if "/prices/" in path]
+    assert len(unused) == 40 and not any(part in path for part in untouched for path in unused)
+
+
 @pytest.fixture
 def with_checkpoint_folder(spark, tmp_path):
     settings = {

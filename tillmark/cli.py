@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark import sql_api
 from tillmark.functions.fields import TAB
-from tillmark.jobs import backup, loading, maintenance, marts, offers, refresh
+from tillmark.jobs import backup, erasure, loading, maintenance, marts, offers, refresh
 from tillmark.queries.catalog import QUERIES
 from tillmark.queries.standard import CAMPAIGN, RUN_FOLDER
 from tillmark.schemas import BASE_TABLES, RAW_INPUTS
@@ -102,7 +102,7 @@ def _enrol(options: Namespace) -> None:
 def _correct(options: Namespace) -> None:
     """Let delivered customers and prices replace the stored ones."""
     warehouse = _warehouse(options)
-    records = read_inbox(warehouse.spark, options.inbox)
+    records = _inbox(warehouse, options)
     maintenance.upsert_customers(warehouse, records, options.separator)
     maintenance.upsert_prices(warehouse, records, options.separator)
 
@@ -145,7 +145,7 @@ def _marts(options: Namespace) -> None:
 def _refresh(options: Namespace) -> None:
     """Load an inbox's new deliveries and merge them into the marts."""
     warehouse = _warehouse(options)
-    records = read_inbox(warehouse.spark, options.inbox)
+    records = _inbox(warehouse, options)
     refresh.refresh_marts(warehouse, records, options.separator, batches=options.batches)
 
 
@@ -153,7 +153,7 @@ def _refresh(options: Namespace) -> None:
 def _offers(options: Namespace) -> None:
     """Load any new deliveries, rebuild the marts that are behind and publish the three offers."""
     warehouse = _warehouse(options)
-    records = read_inbox(warehouse.spark, options.inbox) if options.inbox else None
+    records = _inbox(warehouse, options) if options.inbox else None
     published = offers.deliveries_to_offers(
         warehouse, options.campaign, records, options.separator, corrected=options.corrected
     )
@@ -175,14 +175,23 @@ def _stream(options: Namespace) -> None:
     await_all(start_stream(*job, options.every, options.separator))
 
 
-@_command("compact warehouse stored")
-def _compact(options: Namespace) -> None:
-    """Rewrite tables as one folder each, and print the paths that are no longer in use."""
-    warehouse = _warehouse(options)
-    for name in options.stored:
-        with warehouse.transaction() as change:
-            change.compact(name)
-    print(*warehouse.unused_paths(), sep="\n")
+@_command("settle warehouse rows --output")
+def _settle(options: Namespace) -> None:
+    """Settle the campaigns of a log of issued offers, and store the rewards in the ledger."""
+    issued = _raw_input(options, "campaign_offers")
+    _deliver(offers.settle_campaigns(_warehouse(options), issued), options.output)
+
+
+@_command("erase warehouse days")
+def _erase(options: Namespace) -> None:
+    """Erase the customers who have been away too long; print the old paths that still hold them."""
+    print(*erasure.erase_lapsed(_warehouse(options), options.days), sep="\n")
+
+
+@_command("unused warehouse")
+def _unused(options: Namespace) -> None:
+    """Print the paths that are no longer in use."""
+    print(*_warehouse(options).unused_paths(), sep="\n")
 
 
 @_command("sql warehouse statement --output")
@@ -220,6 +229,10 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(_session(options), options.warehouse)
 
 
+def _inbox(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    return read_inbox(warehouse.spark, options.inbox, options.separator)
+
+
 def _raw_input(options: Namespace, table: str) -> DataFrame:
     return _session(options).read.schema(RAW_INPUTS[table].ddl).parquet(options.rows)
 
@@ -252,7 +265,7 @@ _ARGUMENTS = {
     "job": {"choices": STREAMS, "metavar": "job", "help": "one of %(choices)s"},
     "arrivals": {"help": "a folder with a <table>.parquet subfolder per streamed table"},
     "every": {"help": "an interval such as '1 minute'; without it, stop once caught up"},
-    "stored": {"nargs": "*", "metavar": "table"},
+    "days": {"type": int, "help": "the longest absence after which a customer is still kept"},
     "statement": {},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "see the command list"},
     "keep": {"help": "a folder for what the run stores, from which it resumes if started again"},

@@ -19,6 +19,9 @@ _TIME_PATTERN = (
 # Only one of the two date orders matches, so the groups of the other are empty.
 _TIME_AS_ISO = "$3$4-$2$5-$1$6 $7"
 
+# Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
+_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+
 
 def separator_for(file_format: str, separator: str = TAB) -> str:
     """The separator in force: always a tab for ``'TSV'``, otherwise the one given."""
@@ -29,12 +32,25 @@ def separator_for(file_format: str, separator: str = TAB) -> str:
     return separator
 
 
-def split_record(record: str, separator: str) -> str:
-    """The raw fields of a record, quotes included; null if a quote is stray or unclosed."""
+def line_shapes(separator: str) -> dict[str, str]:
+    """Patterns of the first line of a record with line breaks, of a middle line and of the last."""
+    mark, field = _mark_and_field(separator)
+    return {
+        "opens": rf'^(?:{field}{mark})*+"{_QUOTED_TEXT}\z',
+        "inside": rf'^{_QUOTED_TEXT}(?:"{mark}(?:{field}{mark})*+"{_QUOTED_TEXT})?\z',
+        "closes": rf'^{_QUOTED_TEXT}"(?:{mark}{field})*+\r?\z',
+    }
+
+
+def _mark_and_field(separator: str) -> tuple[str, str]:
     # Written this way, a separator is split at without the regular expression engine.
     mark = separator if separator.isalnum() else f"\\{separator}"
-    # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
-    field = rf'(?:"[^"]*+(?:""[^"]*+)*+"|[^"{mark}]*+)'
+    return mark, rf'(?:"{_QUOTED_TEXT}"|[^"{mark}]*+)'
+
+
+def split_record(record: str, separator: str) -> str:
+    """The raw fields of a record, quotes included; null if a quote is stray or unclosed."""
+    mark, field = _mark_and_field(separator)
     whole_record = quoted(rf"^{field}(?:{mark}{field})*+\z")
     closed_field = quoted(f"({field}){mark}")
     return f"""CASE

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tillmark.functions.fields import TAB
 from tillmark.schemas import BASE_TABLES
 from tillmark.session import side_by_side
-from tillmark.sources.delimited import read_export, table_path, write_delimited
+from tillmark.sources.delimited import read_export, superseded_editions, table_path, write_delimited
 from tillmark.sources.tables import Tables
 
 
@@ -19,14 +19,22 @@ def export_table(
     return write_delimited(rows, folder, file_format, separator)
 
 
-def export_tables(tables: Tables, directory: str, file_format: str, separator: str = TAB) -> None:
-    """Export every base table as ``<directory>/<table>.<format>``."""
+def export_tables(
+    tables: Tables, directory: str, file_format: str, separator: str = TAB
+) -> list[str]:
+    """Export every base table as ``<directory>/<table>.<format>``.
 
-    def export(table: str) -> None:
+    Returns the folders of the earlier exports, which a retention job may now remove.
+    """
+    spark = tables.receipts.sparkSession
+
+    def export(table: str) -> list[str]:
         folder = table_path(directory, table, file_format)
         export_table(tables, table, folder, file_format, separator)
+        return superseded_editions(spark, folder)
 
-    side_by_side(tables.receipts.sparkSession, *(partial(export, name) for name in BASE_TABLES))
+    superseded = side_by_side(spark, *(partial(export, name) for name in BASE_TABLES))
+    return [edition for editions in superseded for edition in editions]
 
 
 def read_backup(

@@ -3,16 +3,17 @@
 The refresh job and the streams share these steps.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillmark.jobs.marts import PERIODS
+from tillmark.jobs.marts import HISTORY, PERIODS
+from tillmark.jobs.parts import BY_CUSTOMER, Parts, merge, read_for
 from tillmark.operators import purchases, stores
 from tillmark.operators.activity import LATEST_FIRST, merge_activity
-from tillmark.operators.purchases import PAIR
 from tillmark.plans.top import top_n
-from tillmark.session import side_by_side, stage
+from tillmark.session import side_by_side
 from tillmark.sources.warehouse import Transaction
 
 _CUSTOMER = ["customer_id"]
@@ -27,26 +28,29 @@ def absorb_receipts(
     customer's most recent receipts. ``start_over`` discards it first.
     """
     totals_table, recent_table = f"{owner}_store_totals", f"{owner}_recent_visits"
-    totals = stores.store_activity(receipts, cards)
-    recent = stores.recent_visits(receipts, cards)
-    write = change.replace
-    if totals_table in change and not start_over:
-        write = partial(change.upsert, keys=_CUSTOMER)
-        touched = stage(totals)
-        stored_totals = change.read_for(totals_table, touched, _CUSTOMER)
-        totals = merge_activity(touched.unionByName(stored_totals), ["transaction_store_id"])
-        recent = recent.unionByName(change.read_for(recent_table, touched, _CUSTOMER))
-        recent = top_n(recent, _CUSTOMER, LATEST_FIRST, stores.RECENT_RECEIPTS)
+    is_first = start_over or totals_table not in change
+
+    def absorb(table: str, additions: DataFrame, combine: Callable) -> DataFrame:
+        if is_first:
+            return change.replace(table, additions, BY_CUSTOMER.layout(change.spark))
+        additions = merge(change, table, additions, combine, BY_CUSTOMER)
+        return read_for(change, table, additions, _CUSTOMER)
+
+    per_store = partial(merge_activity, by=["transaction_store_id"])
+    latest = partial(top_n, keys=_CUSTOMER, order=LATEST_FIRST, n=stores.RECENT_RECEIPTS)
     totals, recent = side_by_side(
-        change.spark, partial(write, totals_table, totals), partial(write, recent_table, recent)
+        change.spark,
+        partial(absorb, totals_table, stores.store_activity(receipts, cards), per_store),
+        partial(absorb, recent_table, stores.recent_visits(receipts, cards), latest),
     )
     return stores.visit_summary(totals, recent)
 
 
 def add_to_periods(change: Transaction, lines: DataFrame) -> None:
     """Merge matched lines that it has not counted yet into the periods mart."""
-    periods = purchases.periods_of_lines(lines)
-    if PERIODS in change:
-        fresh = stage(periods)
-        periods = purchases.merge_periods(fresh.unionByName(change.read_for(PERIODS, fresh, PAIR)))
-    change.upsert(PERIODS, periods, PAIR)
+    merge(change, PERIODS, purchases.periods_of_lines(lines), purchases.merge_periods, BY_CUSTOMER)
+
+
+def add_to_history(change: Transaction, additions: DataFrame, parts: Parts) -> DataFrame:
+    """Add the history of further lines or prices to the stored one; returns the additions."""
+    return merge(change, HISTORY, additions, purchases.merge_history, parts)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, named, project, quoted, stack, summarise
 from tillmark.functions.fields import TAB, separator_for
+from tillmark.jobs.parts import upsert
 from tillmark.operators.audits import table_fingerprints
 from tillmark.operators.conform import conform, typed_rows
 from tillmark.operators.validation import faulty_records
@@ -24,7 +25,7 @@ from tillmark.schemas import BASE_TABLES
 from tillmark.session import own_scratch, side_by_side, stage
 from tillmark.sources import delimited
 from tillmark.sources.tables import Tables, parquet_path
-from tillmark.sources.warehouse import Snapshot, Transaction, Warehouse
+from tillmark.sources.warehouse import Layout, Snapshot, Transaction, Warehouse
 
 DELIVERIES = "deliveries"
 QUARANTINE = "quarantine"
@@ -81,7 +82,7 @@ def import_file(
     """Append a delimited file with a header to one table. Returns whether it was accepted."""
     separator = separator_for(file_format, separator)
     delivery_id = _next_delivery_id(warehouse.snapshot())
-    records = delimited.read_file(warehouse.spark, table, path, file_format, delivery_id)
+    records = delimited.read_file(warehouse.spark, table, path, file_format, separator, delivery_id)
     import_deliveries(warehouse, records, separator, [table])
     return not _was_refused(warehouse.snapshot(), delivery_id)
 
@@ -92,7 +93,7 @@ def import_folder(
     """Append a backup or a folder of ``<table>.<format>`` files. Returns whether it went in."""
     separator = separator_for(file_format, separator)
     delivery_id = _next_delivery_id(warehouse.snapshot())
-    records = delimited.read_delivery(warehouse.spark, folder, file_format, delivery_id)
+    records = delimited.read_delivery(warehouse.spark, folder, file_format, separator, delivery_id)
     import_deliveries(warehouse, records, separator)
     return not _was_refused(warehouse.snapshot(), delivery_id)
 
@@ -111,7 +112,7 @@ def screen_deliveries(
     """Refuse the new deliveries that have a fault, and return the typed records of the others."""
     typed = stage(conform(not_yet_logged(change, records), separator, tables))
     faults = faulty_records(typed, change.base_tables(), tables or BASE_TABLES)
-    faults = change.upsert(QUARANTINE, faults, _FILE)
+    faults = upsert(change, QUARANTINE, faults, _FILE)
     refused, accepted = side_by_side(
         change.spark,
         lambda: _log_files(change, with_keys_in(typed, faults, _DELIVERY), accepted=False),
@@ -133,7 +134,7 @@ def store_typed_records(warehouse: Warehouse, typed: DataFrame) -> DataFrame:
     """Store conformed records for inspection: a folder per table, and one for the malformed."""
     sorted_out = derive(typed, typed_as="IF(status = 'ok', table_name, 'malformed')")
     with warehouse.transaction() as change:
-        return change.replace(TYPED_RECORDS, sorted_out, partition_by=["typed_as"])
+        return change.replace(TYPED_RECORDS, sorted_out, Layout(["typed_as"]))
 
 
 def quarantine_faults(
@@ -141,8 +142,11 @@ def quarantine_faults(
 ) -> DataFrame:
     """A dry run: quarantine and return the records that would stop a load into ``tables``."""
     with own_scratch(warehouse.spark), warehouse.transaction() as change:
-        faults = faulty_records(stage(conform(records, separator)), tables)
-        return change.upsert(QUARANTINE, faults, _FILE)
+        typed = stage(conform(records, separator))
+        if QUARANTINE not in change:
+            return change.replace(QUARANTINE, faulty_records(typed, tables))
+        upsert(change, QUARANTINE, faulty_records(typed, tables), _FILE, delete=typed)
+        return with_keys_in(change.read(QUARANTINE), records, _FILE)
 
 
 def load_report(before: Snapshot, after: Snapshot) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillmark.functions.columns import derive, project
 from tillmark.functions.fields import TAB
 from tillmark.functions.times import moment
+from tillmark.jobs.parts import upsert
 from tillmark.operators import merges
 from tillmark.operators.conform import conform
 from tillmark.operators.validation import rejects
@@ -116,7 +117,7 @@ def enrol_customers(warehouse: Warehouse, signups: DataFrame) -> DataFrame:
             partial(change.append, "personal_information", enrolled),
             partial(change.append, "cards", enrolled),
             partial(change.append, ENROLMENTS, enrolled.select(*ids)),
-            partial(change.upsert, REJECTED_SIGNUPS, nameless, ["form_id"]),
+            partial(upsert, change, REJECTED_SIGNUPS, nameless, ["form_id"]),
         )
     return enrolled
 
@@ -133,8 +134,8 @@ def upsert_customers(warehouse: Warehouse, records: DataFrame, separator: str =
         changes = stage(merges.customer_changes(checked.where("reason IS NULL"), customers))
         side_by_side(
             warehouse.spark,
-            partial(change.upsert, "personal_information", changes, ["customer_id"]),
-            partial(change.upsert, UNUSABLE_CUSTOMER_RECORDS, rejects(checked), ["delivery_id"]),
+            partial(upsert, change, "personal_information", changes, ["customer_id"]),
+            partial(upsert, change, UNUSABLE_CUSTOMER_RECORDS, rejects(checked), ["delivery_id"]),
         )
     return changes
 
@@ -148,8 +149,8 @@ def upsert_prices(warehouse: Warehouse, records: DataFrame, separator: str = TAB
         changes = stage(merges.price_changes(checked.where("reason IS NULL"), prices))
         side_by_side(
             warehouse.spark,
-            partial(change.upsert, "store_prices", changes, merges.PRICE_KEY),
-            partial(change.upsert, UNUSABLE_PRICE_RECORDS, rejects(checked), ["delivery_id"]),
+            partial(upsert, change, "store_prices", changes, merges.PRICE_KEY),
+            partial(upsert, change, UNUSABLE_PRICE_RECORDS, rejects(checked), ["delivery_id"]),
         )
     return changes
 
@@ -176,9 +177,9 @@ def merge_card_edits(warehouse: Warehouse, edits: DataFrame, tables: Tables | No
         deleted = deciding.where("edit_kind = 'DELETE'")
         side_by_side(
             warehouse.spark,
-            partial(change.upsert, "cards", assigned, card, delete=deleted),
-            partial(change.upsert, DECIDING_CARD_EDITS, deciding, card),
-            partial(change.upsert, REFUSED_CARD_EDITS, refused, ["edit_id"]),
+            partial(upsert, change, "cards", assigned, card, delete=deleted),
+            partial(upsert, change, DECIDING_CARD_EDITS, deciding, card),
+            partial(upsert, change, REFUSED_CARD_EDITS, refused, ["edit_id"]),
         )
 
 
@@ -207,4 +208,4 @@ def _exchange_rows(
     """Put ``new`` in place of the rows that meet the condition, whose keys are in ``old``."""
     key = _rewrite_key(schema)
     kept = with_keys_in(change.read(schema.name), old, key).where(f"({condition}) IS NOT TRUE")
-    change.upsert(schema.name, new.unionByName(kept), key, delete=old)
+    upsert(change, schema.name, new.unionByName(kept), key, delete=old)

@@ -1,6 +1,6 @@
 """Full rebuilds of the four marts, and the monthly segment snapshots."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import quoted, stack, summarise
+from tillmark.jobs.parts import Parts, upsert
 from tillmark.operators import groups, purchases, segment_trends, segments
 from tillmark.schemas import BASE_TABLES, COST_TOTAL
-from tillmark.session import own_scratch, side_by_side
+from tillmark.session import own_scratch, side_by_side, stage
 from tillmark.sources.tables import Tables
-from tillmark.sources.warehouse import Snapshot, Transaction, Warehouse
+from tillmark.sources.warehouse import Layout, Snapshot, Transaction, Warehouse
 from tillmark.terms import MarginWindow
 
 PROFILE = "customer_profile"
@@ -33,7 +34,7 @@ PUBLIC_COLUMNS = {
     GROUPS: groups.GROUPS_COLUMNS,
     CORRECTED_GROUPS: groups.GROUPS_COLUMNS,
 }
-_CONTROL_COLUMNS = {
+CONTROL_COLUMNS = {
     PROFILE: "customer_segment",
     HISTORY: "group_summ_paid",
     PERIODS: "group_purchase",
@@ -57,18 +58,25 @@ def rebuild_marts(
 
     ``partition_by`` splits marts into folders from now on, such as ``{"groups": ["group_id"]}``.
     """
+    layouts = {name: Layout(columns) for name, columns in (partition_by or {}).items()}
     with own_scratch(warehouse.spark), warehouse.transaction() as change:
-        _write_marts(change, tables or change.base_tables(), marts, margin, partition_by or {})
+        _write_marts(change, tables or change.base_tables(), marts, margin, layouts)
         if GROUPS in marts:
             change.notes["margin_window"] = [margin.method, margin.size]
         note_inputs(change, marts, None if tables else change.stamp(BASE_TABLES))
     return warehouse.snapshot()
 
 
-def write_stale_marts(change: Transaction, marts: Collection[str] = MARTS) -> None:
-    """Rebuild those marts that are missing or older than the warehouse's base tables."""
+def write_stale_marts(
+    change: Transaction, marts: Collection[str] = MARTS, layout: Layout = Layout()
+) -> None:
+    """Rebuild those marts that are missing or older than the warehouse's base tables.
+
+    ``layout`` applies to those that have none yet.
+    """
     if stale := [name for name in marts if not is_current(change, name)]:
-        _write_marts(change, change.base_tables(), stale, stored_margin_window(change), {})
+        layouts = {name: change.layout(name) or layout for name in stale}
+        _write_marts(change, change.base_tables(), stale, stored_margin_window(change), layouts)
         note_inputs(change, stale, change.stamp(BASE_TABLES))
 
 
@@ -98,7 +106,7 @@ def mart_report(stored: Snapshot) -> DataFrame:
             customers="count(DISTINCT customer_id)",
             control_total=f"CAST(coalesce(sum({column}), 0) AS {COST_TOTAL})",
         )
-        for name, column in _CONTROL_COLUMNS.items()
+        for name, column in CONTROL_COLUMNS.items()
     )
 
 
@@ -109,7 +117,7 @@ def backfill_segments(
     with own_scratch(warehouse.spark), warehouse.transaction() as change:
         snapshots = segment_trends.segment_history(tables or change.base_tables(), dates)
         redone = warehouse.spark.createDataFrame(pa.table({"as_of": dates})).coalesce(1)
-        change.upsert(SEGMENT_HISTORY, snapshots, ["as_of"], delete=redone, partition_by=["as_of"])
+        upsert(change, SEGMENT_HISTORY, snapshots, ["as_of"], redone, Parts("unix_date(as_of)"))
 
 
 def _write_marts(
@@ -117,31 +125,34 @@ def _write_marts(
     tables: Tables,
     marts: Collection[str],
     margin: MarginWindow,
-    partition_by: Mapping[str, Sequence[str]],
+    layouts: Mapping[str, Layout],
 ) -> None:
-    """Groups rest on the history and periods if both are being rebuilt too.
-
-    Otherwise they come straight from the receipt lines, which is cheaper than first writing a
-    history that nobody asked for.
-    """
-    builders = {
+    """The receipt lines are joined once: if several marts need their totals, those are staged."""
+    if unknown := set(marts) - set(PUBLIC_COLUMNS):
+        raise ValueError(f"Unknown marts: {', '.join(sorted(unknown))}")
+    straight = {
         PROFILE: partial(segments.customer_profile, tables),
         HISTORY: partial(purchases.purchase_history, tables),
         PERIODS: partial(purchases.periods, tables),
         GROUPS: partial(groups.groups, tables, margin),
         CORRECTED_GROUPS: partial(groups.groups, tables, margin, corrected=True),
     }
-    if unknown := set(marts) - set(builders):
-        raise ValueError(f"Unknown marts: {', '.join(sorted(unknown))}")
-
-    def write(name: str) -> DataFrame:
-        columns = partition_by.get(name, change.partitioning(name))
-        return change.replace(name, builders[name](), columns)
-
-    def write_in_layers() -> None:
-        foundations = side_by_side(change.spark, partial(write, HISTORY), partial(write, PERIODS))
-        change.replace(GROUPS, groups.groups_from_marts(*foundations, tables.analysis_time, margin))
-
-    layered = GROUP_MARTS if set(GROUP_MARTS) <= set(marts) else ()
-    steps = [partial(write, name) for name in marts if name not in layered]
-    side_by_side(change.spark, *steps, *([write_in_layers] if layered else []))
+    of_lines = [name for name in marts if name != PROFILE]
+    shared = of_lines if len(of_lines) > 1 else []
+
+    def write(name: str, build: Callable[[], DataFrame]) -> None:
+        change.replace(name, build(), layouts.get(name))
+
+    def write_from_totals() -> None:
+        totals = stage(purchases.purchase_totals(tables))
+        of_groups = partial(groups.groups_from_totals, totals, tables.analysis_time, margin)
+        builders = {
+            HISTORY: partial(purchases.history_of_totals, totals),
+            PERIODS: partial(purchases.periods_of_totals, totals),
+            GROUPS: of_groups,
+            CORRECTED_GROUPS: partial(of_groups, corrected=True),
+        }
+        side_by_side(change.spark, *(partial(write, name, builders[name]) for name in shared))
+
+    steps = [partial(write, name, straight[name]) for name in marts if name not in shared]
+    side_by_side(change.spark, *steps, *([write_from_totals] if shared else []))

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from tillmark.functions.columns import project, quoted, stack
 from tillmark.functions.fields import TAB
 from tillmark.jobs import loading, marts
+from tillmark.jobs.parts import Parts, upsert
 from tillmark.operators import campaigns
 from tillmark.operators.cross_sell import cross_sell_offers
 from tillmark.operators.experiments import control_group
 from tillmark.operators.group_offers import average_check_offers, visit_frequency_offers
+from tillmark.operators.settlement import settle_offers
 from tillmark.operators.targets import require_overlap
 from tillmark.session import own_scratch, side_by_side, stage
 from tillmark.sources.delimited import write_delimited
@@ -19,6 +21,7 @@ from tillmark.sources.warehouse import Snapshot, Warehouse
 from tillmark.terms import Campaign
 
 CAMPAIGN_ARMS = "campaign_arms"
+REWARD_LEDGER = "reward_ledger"
 
 # Per kind of offer: the column that names its item, and its target if it has one.
 OFFER_KINDS = {
@@ -51,17 +54,20 @@ def deliveries_to_offers(
         loading.import_deliveries(warehouse, records, separator)
     with own_scratch(warehouse.spark), warehouse.transaction() as change:
         # The one argument that depends on the data is checked before the expensive step.
-        require_overlap(change.read("receipts"), campaign.spend)
+        tables = change.base_tables()
+        require_overlap(tables, campaign.spend)
         needed = [*marts.MARTS, marts.CORRECTED_GROUPS] if corrected else marts.MARTS
         marts.write_stale_marts(change, needed)
-    publish_offers(warehouse, campaign, corrected)
+    publish_offers(warehouse, campaign, corrected, tables)
     return published_offers(warehouse.snapshot())
 
 
-def publish_offers(warehouse: Warehouse, campaign: Campaign, corrected: bool = False) -> None:
+def publish_offers(
+    warehouse: Warehouse, campaign: Campaign, corrected: bool = False, tables: Tables | None = None
+) -> None:
     """Replace the three offer tables together, from the stored marts and base tables."""
     with own_scratch(warehouse.spark), warehouse.transaction() as change:
-        tables = change.base_tables()
+        tables = tables or change.base_tables()
         profile = change.read(marts.PROFILE)
         groups = change.read(marts.CORRECTED_GROUPS if corrected else marts.GROUPS)
         builders = {
@@ -121,3 +127,16 @@ def assign_arms(
     """Draw the control group of a group offer, and store the assignment for later evaluation."""
     with own_scratch(warehouse.spark), warehouse.transaction() as change:
         return change.replace(CAMPAIGN_ARMS, control_group(picks, profile, control_percent, seed))
+
+
+def settle_campaigns(
+    warehouse: Warehouse, issued: DataFrame, tables: Tables | None = None
+) -> DataFrame:
+    """Settle the campaigns that occur in ``issued``, and return the whole ledger of rewards.
+
+    A campaign's new rows replace its old ones, so settling it again credits nothing twice.
+    """
+    with own_scratch(warehouse.spark), warehouse.transaction() as change:
+        rewards = settle_offers(issued, tables or change.base_tables())
+        upsert(change, REWARD_LEDGER, rewards, ["campaign_id"], issued, Parts("campaign_id"))
+    return warehouse.read(REWARD_LEDGER)

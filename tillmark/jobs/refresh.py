@@ -4,6 +4,9 @@ Deliveries only ever add rows, but an added row can reach far: a new price bring
 history or repeats them, a new card or SKU adopts receipts and lines that were waiting for it, and
 an earlier analysis date changes every churn rate. Each batch's new rows, its effects on the marts
 and its entry in the delivery log are one commit, so no delivery is applied twice or by half.
+
+Waiting lines are kept in a small table of their own, so only a new price makes a batch read the old
+lines, once. The marts lie in parts by customer, and a batch touches only its customers' parts.
 """
 
 from collections.abc import Collection
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 from tillmark.functions.columns import derive, project, stack
 from tillmark.functions.fields import TAB
 from tillmark.jobs import loading
-from tillmark.jobs.increments import absorb_receipts, add_to_periods
+from tillmark.jobs.increments import absorb_receipts, add_to_history, add_to_periods
 from tillmark.jobs.marts import (
     GROUP_MARTS,
     GROUPS,
@@ -27,9 +30,9 @@ from tillmark.jobs.marts import (
     stored_margin_window,
     write_stale_marts,
 )
+from tillmark.jobs.parts import BY_CUSTOMER, read_for, upsert
 from tillmark.operators import groups, purchases, segments
-from tillmark.operators.purchases import PAIR
-from tillmark.plans.joins import lookup, with_keys_in
+from tillmark.plans.joins import from_lowest, lookup, with_keys_in
 from tillmark.schemas import BASE_TABLES
 from tillmark.session import own_scratch, side_by_side, stage
 from tillmark.sources.tables import Tables
@@ -38,11 +41,11 @@ from tillmark.sources.warehouse import Transaction, Warehouse
 VISIT_SUMMARY = "visit_summary"
 PROFILE_CHANGES = "profile_changes"
 SCREENED_RECORDS = "screened_records"
+UNMATCHED_LINES = "unmatched_lines"
 
 _RECEIPT = ["transaction_id"]
 _CARD = ["customer_card_id"]
 _CUSTOMER = ["customer_id"]
-_PRICE = ["transaction_store_id", "sku_id"]
 
 NewRows = dict[str, DataFrame]
 
@@ -60,7 +63,7 @@ def refresh_marts(
     group marts are always refreshed together. Every batch appends the customers whose segment or
     primary store it changed to the table ``profile_changes``.
     """
-    names = [*GROUP_MARTS] if set(marts) & set(GROUP_MARTS) else []
+    names = [*GROUP_MARTS, UNMATCHED_LINES] if set(marts) & set(GROUP_MARTS) else []
     if PROFILE in marts:
         names += [PROFILE, VISIT_SUMMARY]
     _finish_stopped_refresh(warehouse, names, batches)
@@ -100,12 +103,25 @@ def _apply(warehouse: Warehouse, accepted: DataFrame, names: Collection[str], ba
 
 
 def _build_missing(change: Transaction, names: Collection[str]) -> None:
-    write_stale_marts(change, [name for name in GROUP_MARTS if name in names])
-    if PROFILE not in names or (is_current(change, PROFILE) and is_current(change, VISIT_SUMMARY)):
-        return
+    layout = BY_CUSTOMER.layout(change.spark)
+    steps = [partial(write_stale_marts, change, [n for n in GROUP_MARTS if n in names], layout)]
+    if UNMATCHED_LINES in names and not is_current(change, UNMATCHED_LINES):
+        steps.append(partial(_build_unmatched_lines, change))
+    if PROFILE in names and not (is_current(change, PROFILE) and is_current(change, VISIT_SUMMARY)):
+        steps.append(partial(_build_profile, change))
+    side_by_side(change.spark, *steps)
+
+
+def _build_unmatched_lines(change: Transaction) -> None:
+    tables = change.base_tables()
+    _keep_unmatched(change, _try_to_match(tables.receipt_lines, tables))
+    note_inputs(change, [UNMATCHED_LINES], change.stamp(BASE_TABLES))
+
+
+def _build_profile(change: Transaction) -> None:
     tables = change.base_tables()
     summary = absorb_receipts(change, VISIT_SUMMARY, tables.receipts, tables.cards, start_over=True)
-    summary = change.replace(VISIT_SUMMARY, summary)
+    summary = change.replace(VISIT_SUMMARY, summary, BY_CUSTOMER.layout(change.spark))
     profile = change.replace(PROFILE, segments.profile_from_summary(summary, tables.analysis_time))
     change.append(PROFILE_CHANGES, segments.profile_changes(profile, profile.limit(0)))
     note_inputs(change, [PROFILE, VISIT_SUMMARY], change.stamp(BASE_TABLES))
@@ -133,29 +149,34 @@ def _refresh_profile(change: Transaction, before: Tables, added: NewRows) -> Non
         new_visits.append(before.receipts.join(added["cards"], _CARD, "left_semi"))
     if new_visits:
         summary = absorb_receipts(change, VISIT_SUMMARY, stack(new_visits), after.cards)
-        change.upsert(VISIT_SUMMARY, summary, _CUSTOMER)
+        upsert(change, VISIT_SUMMARY, summary, _CUSTOMER)
     old = change.read(PROFILE)
     new = segments.profile_from_summary(change.read(VISIT_SUMMARY), after.analysis_time)
     whole_row = f"struct({', '.join(old.columns)})"
     compared = new.join(project(old, "customer_id", stored=whole_row), _CUSTOMER, "left")
-    updated = change.upsert(PROFILE, compared.where(f"NOT stored <=> {whole_row}"), _CUSTOMER)
+    moved = compared.where(f"NOT stored <=> {whole_row}").drop("stored")
+    updated = upsert(change, PROFILE, moved, _CUSTOMER)
     change.append(PROFILE_CHANGES, segments.profile_changes(old, updated))
 
 
 def _refresh_group_marts(change: Transaction, before: Tables, added: NewRows) -> None:
-    """Redo the history of affected receipts, add to periods, and redo their customers' groups."""
+    """Add to the history and to periods, and redo the groups of the customers concerned."""
     after = change.base_tables()
     now, margin = after.analysis_time, stored_margin_window(change)
-    if causes := _causes_of_change(after, added):
-        receipt_ids = stage(stack(cause.select(*_RECEIPT) for cause in causes).distinct())
-        lines = stage(_matched_lines_of(receipt_ids, before, added))
-        history, _ = side_by_side(
-            change.spark,
-            partial(_redo_history, change, lines, after.store_prices),
-            partial(add_to_periods, change, lines.where("is_new")),
-        )
-        periods = change.read_for(PERIODS, lines, _CUSTOMER)
-        change.upsert(GROUPS, groups.groups_from_marts(history, periods, now, margin), _CUSTOMER)
+    lines = _newly_matched_lines(change, after, added)
+    prices = with_keys_in(after.store_prices, lines, ["transaction_store_id", "sku_id"])
+    additions = purchases.history_of_lines(lines, prices)
+    if "store_prices" in added:
+        additions = additions.unionByName(_history_at_prices(before, added["store_prices"]))
+    additions, _ = side_by_side(
+        change.spark,
+        partial(add_to_history, change, additions, BY_CUSTOMER),
+        partial(add_to_periods, change, lines),
+    )
+    concerned = stage(stack(rows.select(*_CUSTOMER) for rows in (lines, additions)).distinct())
+    history, periods = (read_for(change, mart, concerned, _CUSTOMER) for mart in (HISTORY, PERIODS))
+    redone = groups.groups_from_marts(stage(history), periods, now, margin)
+    upsert(change, GROUPS, redone, _CUSTOMER, parts=BY_CUSTOMER)
     if "analysis_dates" not in added or now == before.analysis_time:
         return
     if margin.method == "last_days":
@@ -165,42 +186,38 @@ def _refresh_group_marts(change: Transaction, before: Tables, added: NewRows) ->
         change.replace(GROUPS, groups.with_churn(change.read(GROUPS), now))
 
 
-def _causes_of_change(after: Tables, added: NewRows) -> list[DataFrame]:
-    """Rows that name the receipts, old or new, whose history or periods the added rows affect."""
-    receipts, lines = after.receipts, after.receipt_lines
-    causes = [added[table] for table in ("receipts", "receipt_lines") if table in added]
-    if "cards" in added:
-        causes.append(receipts.join(added["cards"], _CARD, "left_semi"))
-    if "product_grid" in added:
-        causes.append(lines.join(added["product_grid"], "sku_id", "left_semi"))
-    if "store_prices" in added:
-        prices = added["store_prices"]
-        sold = with_keys_in(lines, prices, ["sku_id"])
-        sold = sold.join(with_keys_in(receipts, prices, ["transaction_store_id"]), _RECEIPT)
-        causes.append(with_keys_in(sold, prices, _PRICE))
-    return causes
-
-
-def _matched_lines_of(receipt_ids: DataFrame, before: Tables, added: NewRows) -> DataFrame:
-    """Some receipts' matched lines. A line ``is_new`` if it, or any row that it needs, is."""
-
-    def marked(table: str) -> DataFrame:
-        old = derive(before[table], **{f"new_{table}": "false"})
-        if table not in added:
-            return old
-        return old.unionByName(derive(added[table], **{f"new_{table}": "true"}))
-
-    receipts = marked("receipts").join(receipt_ids, _RECEIPT).join(marked("cards"), _CARD)
-    lines = marked("receipt_lines").join(receipt_ids, _RECEIPT)
-    return project(
-        lookup(lines.join(marked("product_grid"), "sku_id"), receipts, _RECEIPT),
-        *BASE_TABLES["receipt_lines"].columns,
-        *(*PAIR, "transaction_datetime", "transaction_store_id"),
-        is_new="new_receipt_lines OR new_receipts OR new_cards OR new_product_grid",
-    )
+def _newly_matched_lines(change: Transaction, after: Tables, added: NewRows) -> DataFrame:
+    """The new or waiting lines that now have their SKU, receipt and card. The others wait on."""
+    lines = change.read(UNMATCHED_LINES)
+    if "receipt_lines" in added:
+        lines = lines.unionByName(added["receipt_lines"])
+    receipts = from_lowest(after.receipts, "transaction_id", lines)
+    receipts = with_keys_in(receipts, lines, _RECEIPT)
+    tried = stage(_try_to_match(lines, after.replace(receipts=receipts)))
+    _keep_unmatched(change, tried)
+    return tried.where("is_matched")
+
 
+def _try_to_match(lines: DataFrame, tables: Tables) -> DataFrame:
+    """The lines that a mart counts (``is_matched``), or may count once more rows are delivered."""
+    skus = project(tables.product_grid, "sku_id", "group_id", has_sku="true")
+    cards = derive(tables.cards, has_card="true")
+    receipts = lookup(derive(tables.receipts, has_receipt="true"), cards, _CARD, "left")
+    grouped = lookup(lines.dropna(subset=["transaction_id", "sku_id"]), skus, ["sku_id"], "left")
+    tried = lookup(grouped, receipts, _RECEIPT, "left")
+    hopeful = tried.where("has_receipt IS NULL OR customer_card_id IS NOT NULL")
+    return derive(hopeful, is_matched="(has_sku AND has_card) IS TRUE")
 
-def _redo_history(change: Transaction, lines: DataFrame, store_prices: DataFrame) -> DataFrame:
-    """Replace the history of the lines' receipts; return the whole history of their customers."""
-    change.upsert(HISTORY, purchases.history_of_lines(lines, store_prices), _RECEIPT)
-    return stage(change.read_for(HISTORY, lines.where("customer_id IS NOT NULL"), _CUSTOMER))
+
+def _keep_unmatched(change: Transaction, tried: DataFrame) -> None:
+    waiting = tried.where("NOT is_matched").select(*BASE_TABLES["receipt_lines"].columns)
+    change.replace(UNMATCHED_LINES, waiting)
+
+
+def _history_at_prices(before: Tables, prices: DataFrame) -> DataFrame:
+    """What further price rows add to the history of the lines that were matched already."""
+    sold = before.replace(
+        receipt_lines=with_keys_in(before.receipt_lines, prices, ["sku_id"]),
+        receipts=with_keys_in(before.receipts, prices, ["transaction_store_id"]),
+    )
+    return purchases.history_of_lines(purchases.matched_lines(sold), prices)

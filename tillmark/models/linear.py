@@ -79,10 +79,15 @@ def store_models(warehouse: Warehouse, table: str, fits: dict[str, Coefficients]
         change.replace(table, change.spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1))
 
 
+def stored_fits(warehouse: Warehouse, table: str) -> dict[str, Coefficients]:
+    """The coefficients that were stored last, by model name."""
+    fits: dict[str, Coefficients] = {}
+    for row in warehouse.read(table).collect():
+        fits.setdefault(row.model, {})[row.feature] = row.coefficient
+    return fits
+
+
 def stored_predictions(warehouse: Warehouse, table: str, *models: LinearModel) -> list[str]:
     """Each model's ``prediction`` with the coefficients that were stored last."""
-    rows = warehouse.read(table).collect()
-    return [
-        model.prediction({row.feature: row.coefficient for row in rows if row.model == model.name})
-        for model in models
-    ]
+    fits = stored_fits(warehouse, table)
+    return [model.prediction(fits[model.name]) for model in models]

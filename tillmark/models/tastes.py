@@ -5,11 +5,15 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillmark.functions.columns import derive, project, summarise
+from tillmark.operators.merges import number_rows
 from tillmark.operators.purchases import IS_KNOWN_PAIR, PAIR, matched_lines
+from tillmark.plans.joins import lookup
 from tillmark.plans.ordered import Frame, Running, in_order
 from tillmark.plans.top import top_n
 from tillmark.session import shuffle_width, stage
@@ -18,19 +22,11 @@ from tillmark.sources.warehouse import Warehouse
 
 TASTE_CENTRES = "taste_centres"
 
-# Cluster centres have one coordinate per group, and every task holds all of them.
-MAX_GROUPS = 10_000
-
-# Lookalikes are sought in this many sort orders, each led by one more of the favourite groups.
-_ORDERINGS = 4
-_SIGNATURE_GROUPS = 6
-
 
 def group_mixes(tables: Tables) -> DataFrame:
     """Per customer, parallel arrays of ``group_ids`` and their ``lines``, the most bought first."""
-    counts = summarise(matched_lines(tables).where(IS_KNOWN_PAIR), PAIR, lines="count(*)")
     mixes = summarise(
-        counts,
+        _line_counts(tables),
         ["customer_id"],
         mix="sort_array(collect_list(struct(lines, group_id)), false)",
         line_count="sum(lines)",
@@ -41,44 +37,46 @@ def group_mixes(tables: Tables) -> DataFrame:
 def taste_clusters(warehouse: Warehouse, tables: Tables, k: int, seed: int = 0) -> DataFrame:
     """Divide customers into ``k`` types by k-means on their group shares, and store the centres.
 
-    There are fewer types only if there are fewer distinct mixes.
+    There are fewer types only if there are fewer distinct mixes. Customers are sparse vectors, so
+    only the ``k`` centres grow with the catalogue.
     """
-    axes = _group_axes(tables.product_grid)
-    shares = f"transform({_array(axes, 'bigint')}, id -> coalesce(by_group[id], 0) / line_count)"
-    mixes = derive(group_mixes(tables), by_group="map_from_arrays(group_ids, lines)")
-    points = stage(project(mixes, "customer_id", "line_count", point=shares))
-    assigned, means = _fill_clusters(points, _fit_centres(points, k, seed), k)
-    centres = {
-        "cluster_no": pa.array([n for n in range(len(means)) for _ in axes], pa.int32()),
-        "group_id": pa.array(axes * len(means), pa.int64()),
-        "share": pa.array([share for mean in means.values() for share in mean], pa.float64()),
-    }
-    with warehouse.transaction() as change:
-        change.replace(TASTE_CENTRES, change.spark.createDataFrame(pa.table(centres)).coalesce(1))
-    renumbered = derive(
-        assigned, cluster_no=f"int(array_position({_array(list(means), 'int')}, cluster_no) - 1)"
+    groups = tables.product_grid.select("group_id").dropna().distinct()
+    axes = stage(number_rows(groups, ["group_id"], axis=-1))
+    mixes = summarise(
+        lookup(_line_counts(tables), axes, ["group_id"]),
+        ["customer_id"],
+        mix="sort_array(collect_list(struct(axis, lines)))",
+        line_count="sum(lines)",
     )
-    own_mean = f"{_array(list(means.values()), 'array<double>')}[cluster_no]"
+    shares = "transform(mix.lines, lines -> lines / line_count)"
+    points = stage(project(mixes, "customer_id", "line_count", axes="mix.axis", shares=shares))
+    assigned, means = _fill_clusters(points, _fit_centres(points, axes.count(), k, seed), k)
+    cluster_no, axis = np.indices(means.shape, np.int32).reshape(2, -1)
+    centres = pa.table({"cluster_no": cluster_no, "axis": axis, "share": means.ravel()})
+    with warehouse.transaction() as change:
+        named = change.spark.createDataFrame(centres).join(axes, "axis")
+        change.replace(TASTE_CENTRES, named.select("cluster_no", "group_id", "share"))
+    measured = assigned.withColumn("gaps", _squared_distances(points, means))
     return project(
-        renumbered,
-        *("customer_id", "line_count", "cluster_no"),
-        distance=f"sqrt({_squared_distance(own_mean)})",
+        measured, "customer_id", "line_count", "cluster_no", distance="sqrt(gaps[cluster_no])"
     )
 
 
-def lookalikes(tables: Tables, n: int, block_size: int = 512) -> DataFrame:
+def lookalikes(tables: Tables, n: int, block_size: int = 512, orders: int = 4) -> DataFrame:
     """For every customer, about the ``n`` others with the most similar mix, by their true cosine.
 
-    Customers who are alike share their favourite groups, so sorting by those brings them close.
-    Each of several such orders is cut into blocks of a fixed size that are searched in full, which
+    Customers who are alike share their favourite groups, so sorting by all their groups, the most
+    bought first, brings them close. There are several ``orders``; the i-th takes the i favourites
+    as a set. Each is cut into blocks of ``block_size`` customers that are searched in full, which
     keeps the work linear and every task small even if a third of all customers have the same mix.
+    More orders and larger blocks find closer neighbours, at a proportional cost.
     """
     block_size = max(block_size, n + 1)
     signed = derive(
-        derive(stage(group_mixes(tables)), lead=f"explode(sequence(1, {_ORDERINGS}))"),
-        signature=f"""concat(
+        derive(stage(group_mixes(tables)), lead=f"explode(sequence(1, {orders:d}))"),
+        signature="""concat(
             sort_array(slice(group_ids, 1, lead)),
-            slice(group_ids, lead + 1, {_SIGNATURE_GROUPS} - lead))""",
+            slice(group_ids, lead + 1, size(group_ids)))""",
         favourite="group_ids[0]",
         focus="lines[0] / line_count",
     )
@@ -127,54 +125,72 @@ def _block_search(n: int) -> Callable[[pa.Table], pa.Table]:
     return search
 
 
-def _group_axes(product_grid: DataFrame) -> list[int]:
-    found = product_grid.select("group_id").dropna().distinct().take(MAX_GROUPS + 1)
-    if len(found) > MAX_GROUPS:
-        raise ValueError(f"Taste clusters support at most {MAX_GROUPS} product groups")
-    return sorted(row.group_id for row in found)
+def _line_counts(tables: Tables) -> DataFrame:
+    return summarise(matched_lines(tables).where(IS_KNOWN_PAIR), PAIR, lines="count(*)")
 
 
-def _fit_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
+def _fit_centres(points: DataFrame, dimensions: int, k: int, seed: int) -> np.ndarray:
     if points.isEmpty():
-        return []
-    vectors = points.select(array_to_vector("point").alias("features"))
+        return np.empty((0, dimensions))
+    # Spark has no function that makes a sparse vector, but reads one from its stored form.
+    stored_form = f"struct(0 AS type, {dimensions} AS size, axes AS indices, shares AS values)"
+    text = F.expr(f"to_json(struct({stored_form} AS features))")
+    vector = F.from_json(text, StructType().add("features", VectorUDT()))
+    vectors = points.select(vector.alias("row")).select("row.*")
     # The block solver, which dense points would get, fails on fewer than k distinct points.
     model = KMeans(k=k, seed=seed, maxIter=60, tol=1e-3, solver="row").fit(vectors)
-    return [centre.tolist() for centre in model.clusterCenters()]
+    return np.array(model.clusterCenters())
 
 
-def _fill_clusters(
-    points: DataFrame, centres: list[list[float]], k: int
-) -> tuple[DataFrame, dict[int, list[float]]]:
-    """Assign points to centres, and give the mean of each cluster that has any.
+def _fill_clusters(points: DataFrame, centres: np.ndarray, k: int) -> tuple[DataFrame, np.ndarray]:
+    """Number the clusters that have points, assign the points, and give each cluster's mean.
 
     K-means can end with fewer than ``k`` clusters in use. Then the point farthest from its centre
     becomes a centre itself, until there are enough or every point is one.
     """
     while True:
-        gaps = f"transform({_array(centres, 'array<double>')}, c -> {_squared_distance('c')})"
         assigned = derive(
-            derive(points, gaps=gaps),
+            points.withColumn("gaps", _squared_distances(points, centres)),
             cluster_no="int(array_position(gaps, array_min(gaps)) - 1)",
             gap="array_min(gaps)",
         )
-        coordinates = project(assigned, "cluster_no", "posexplode(point) AS (axis, share)")
-        means: dict[int, list[float]] = {}
-        averages = summarise(coordinates, ["cluster_no", "axis"], mean="avg(share)")
-        for row in sorted(averages.collect()):
-            means.setdefault(row.cluster_no, []).append(row.mean)
-        if len(means) == k:
-            return assigned, means
-        off_centre = assigned.where("gap > 0")
-        farthest = off_centre.orderBy(["gap", "customer_id"], ascending=False).first()
-        if farthest is None:
-            return assigned, means
-        centres = [*(centres[number] for number in means), farthest.point]
-
-
-def _squared_distance(centre: str) -> str:
-    return f"aggregate(zip_with(point, {centre}, (x, y) -> (x - y) * (x - y)), 0D, (a, b) -> a + b)"
-
-
-def _array(values: list, element_type: str) -> str:
-    return f"from_json('{values}', 'array<{element_type}>')"
+        used, means = _cluster_means(assigned, centres.shape[1])
+        off_centre = assigned.where("gap > 0").orderBy(["gap", "customer_id"], ascending=False)
+        if len(used) == k or (farthest := off_centre.first()) is None:
+            place = f"array_position(from_json('{used.tolist()}', 'array<int>'), cluster_no)"
+            return derive(assigned, cluster_no=f"int({place} - 1)"), means
+        centres = np.vstack([centres[used], np.zeros(centres.shape[1])])
+        centres[-1, farthest.axes] = farthest.shares
+
+
+def _cluster_means(assigned: DataFrame, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The clusters in use and their means. A further axis of ones counts their points."""
+    cells = f"inline(arrays_zip(array_append(axes, {dimensions}L), array_append(shares, 1D)))"
+    coordinates = project(assigned, "cluster_no", f"{cells} AS (axis, share)")
+    totals = summarise(coordinates, ["cluster_no", "axis"], share="sum(share)").toArrow()
+    used, rows = np.unique(totals["cluster_no"].to_numpy(), return_inverse=True)
+    sums = np.zeros((len(used), dimensions + 1))
+    sums[rows, totals["axis"].to_numpy()] = totals["share"].to_numpy()
+    return used, sums[:, :-1] / sums[:, -1:]
+
+
+def _squared_distances(points: DataFrame, centres: np.ndarray) -> Column:
+    """Each point's squared distance to every centre, at a cost of the point's own axes."""
+    shared = points.sparkSession.sparkContext.broadcast(centres)
+
+    def measure(axes: pa.Array, shares: pa.Array) -> pa.Array:
+        rows = np.repeat(np.arange(len(axes)), axes.value_lengths().to_numpy())
+        columns, values = axes.flatten().to_numpy(), shares.flatten().to_numpy()
+        gaps = np.empty((len(axes), len(shared.value)))
+        for number, centre in enumerate(shared.value):
+            own = centre[columns]
+            inside, covered, axes_covered = (
+                np.bincount(rows, terms, len(axes))
+                for terms in ((values - own) ** 2, own**2, own != 0)
+            )
+            # Where a point has all axes of the centre, the rest is exactly 0, not a rounding error.
+            outside = (centre @ centre - covered) * (axes_covered < np.count_nonzero(centre))
+            gaps[:, number] = inside + np.maximum(outside, 0)
+        return pa.array(list(gaps), pa.list_(pa.float64()))
+
+    return F.arrow_udf(measure, "array<double>")("axes", "shares")

@@ -1,113 +1,125 @@
-"""Who spends more because of a discount, as opposed to who would have spent anyway.
+"""Who spends more because of an offer, as opposed to who would have spent anyway.
 
-This is the R-learner of Nie and Wager (Biometrika, 2021). One model explains spend, and another who
-was treated, from what was known beforehand. The effect is then fitted on what the two leave
-unexplained, so that customers who are simply more likely to be treated do not pass for responsive
-ones.
+This is the R-learner of Nie and Wager (Biometrika, 2021). One model explains a customer's spend in
+a campaign, and another who got the offer, both from the days before the campaign began. What the
+first leaves unexplained is then regressed on what the second does, times the customer's habits. So
+customers who are simply more likely to get an offer do not pass for responsive ones.
 
-Effects are small beside the noise in spend. The effect is therefore fitted separately on several
-disjoint folds of the customers: their mean is the estimate, and their spread its standard error.
+Effects are small beside the noise in spend, and a customer takes part in many campaigns. Standard
+errors are therefore clustered by customer, and only an effect that stands out from them counts.
 """
 
 from datetime import datetime, timedelta
-from functools import partial
+from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, project, summarise
-from tillmark.functions.times import within
-from tillmark.models.features import (
-    AVERAGE_CHECK,
-    CUSTOMER_FEATURES,
-    customer_histories,
-    usual_visits,
-)
-from tillmark.models.linear import Coefficients, LinearModel, store_models, stored_predictions
-from tillmark.operators.activity import owned, visits
+from tillmark.functions.times import day_of, moment
+from tillmark.models.linear import INTERCEPT, LinearModel, store_models, stored_fits
+from tillmark.operators.activity import dated, owned
+from tillmark.operators.purchases import matched_lines, priced_lines
 from tillmark.session import side_by_side, stage
 from tillmark.sources.tables import Tables
 from tillmark.sources.warehouse import Warehouse
 
 UPLIFT_MODEL = "uplift_model"
 
-FOLDS = 8
-# Student's t for 95 percent confidence from that many folds.
-_STANDARD_ERRORS = 2.365
+# The habits with which the response to an offer may vary.
+HABITS = {
+    "pace": "ln(pace)",
+    "absence": "log1p(idle_days)",
+    "basket": "ln(basket)",
+    "discount_use": "discount_use",
+}
+_RECENT = {"last_month": "log1p(month_weight)", "last_season": "log1p(season_weight)"}
 
-SPEND = LinearModel("spend", "poisson", CUSTOMER_FEATURES)
-TREATMENT = LinearModel("treatment", "binomial", CUSTOMER_FEATURES)
-EFFECTS = [
-    LinearModel(f"effect_{fold}", "gaussian", CUSTOMER_FEATURES, ridge=0.3) for fold in range(FOLDS)
-]
+SPEND = LinearModel("spend", "poisson", HABITS | _RECENT)
+TREATMENT = LinearModel("treatment", "binomial", HABITS | _RECENT)
+EFFECT = LinearModel("effect", "gaussian", HABITS)
+_TERMS = {INTERCEPT: "1", **HABITS}
 
 # A change in spend below this share of a customer's usual spend is not acted on.
 NOTICEABLE = 0.05
 # Without a response, a customer is a sure thing if expected to keep this share of their spend.
 LOYAL = 0.5
 
+# Scheffé's bound: if offers do nothing, nobody's effect exceeds it in 19 fits out of 20.
+_STANDARD_ERRORS = 3.33
+# Added to a customer's age, so that a few days of history do not pass for a steady pace.
+_SETTLING_DAYS = 30
 
-def discount_exposure(tables: Tables, start: datetime, end: datetime) -> DataFrame:
-    """Arms observed in the receipts: ``treated`` if more lines than usual were discounted.
+_CAMPAIGN = ["customer_id", "first_day", "end_day"]
 
-    Customers chose those purchases themselves, so effects learned from this are only indications.
-    Prefer the arms of a campaign with a control group once there is one.
-    """
-    receipts = tables.receipts.where(within("transaction_datetime", start, end))
-    card_visits = visits(receipts, owned(tables.cards))
-    lines = tables.since(start).receipt_lines.join(card_visits, "transaction_id")
-    shares = stage(summarise(lines, ["customer_id"], share="count_if(sku_discount > 0) / count(*)"))
-    usual = shares.selectExpr("round(coalesce(avg(share), 0), 6)").first()[0]
-    return project(shares, "customer_id", treated=f"share > {usual!r}D")
-
-
-def train_uplift(
-    warehouse: Warehouse, tables: Tables, arms: DataFrame, start: datetime, horizon: timedelta
-) -> None:
-    """Learn from ``arms`` (``customer_id``, ``treated``) and the spend from ``start`` on."""
-    examples = _with_usual_spend(tables, start, horizon).join(arms, "customer_id")
-    examples = stage(
-        derive(examples.where("usual > 0"), kept="greatest(later_cents, 0) / (100 * usual)")
+
+def shopping_days(tables: Tables) -> DataFrame:
+    """Per customer and day: their lines, those with a discount, and what they paid and earned."""
+    known = tables.replace(receipts=dated(tables.receipts), cards=owned(tables.cards))
+    lines = derive(
+        priced_lines(matched_lines(known), tables.store_prices, "left"),
+        day=day_of("transaction_datetime"),
+        margin="sku_summ_paid - summed_cost * sku_amount / price_rows",
+    )
+    totals = summarise(
+        lines,
+        ["customer_id", "day"],
+        lines="count(*)",
+        discounted="count_if(sku_discount > 0)",
+        paid="double(coalesce(sum(sku_summ_paid), 0))",
+        margin="double(sum(margin))",
+        paid_with_margin="double(sum(IF(margin IS NULL, NULL, sku_summ_paid)))",
     )
+    return stage(totals)
+
+
+def campaign_arms(issued: DataFrame, ended_by: datetime) -> DataFrame:
+    """``(customer_id, start_date, end_date, treated)`` for everyone drawn into a past campaign."""
+    drawn = issued.where(f"arm IN ('offer', 'control') AND end_date <= {moment(ended_by)}")
+    return summarise(drawn, ["customer_id", "start_date", "end_date"], treated="any(arm = 'offer')")
+
+
+def train_uplift(warehouse: Warehouse, days: DataFrame, arms: DataFrame) -> None:
+    """Learn from every row of ``arms`` whose customer had bought before, and store the models."""
+    examples = stage(derive(_seen_from(days, arms, "treated"), kept="greatest(later, 0) / usual"))
     spend, treatment = side_by_side(
         warehouse.spark,
-        lambda: SPEND.fit(examples, "kept", weight="sqrt(usual)"),
+        lambda: SPEND.fit(examples, "kept", weight="usual_visits"),
         lambda: TREATMENT.fit(examples, "treated"),
     )
-    unexplained = derive(
-        examples,
-        extra_spend=f"kept - {SPEND.prediction(spend)}",
-        extra_treatment=f"int(treated) - {TREATMENT.prediction(treatment)}",
-    ).where("abs(extra_treatment) > 0.01")
-
-    def fit_effect(fold: int) -> Coefficients:
-        return EFFECTS[fold].fit(
-            unexplained.where(f"pmod(xxhash64(customer_id), {FOLDS}) = {fold}"),
-            "extra_spend / extra_treatment",
-            weight="sqrt(usual) * pow(extra_treatment, 2)",
+    effect, covariance = _fit_effect(
+        derive(
+            examples,
+            extra_spend=f"kept - {SPEND.prediction(spend)}",
+            extra_treatment=f"int(treated) - {TREATMENT.prediction(treatment)}",
         )
-
-    effects = side_by_side(warehouse.spark, *(partial(fit_effect, fold) for fold in range(FOLDS)))
-    names = [model.name for model in (SPEND, TREATMENT, *EFFECTS)]
-    store_models(warehouse, UPLIFT_MODEL, dict(zip(names, [spend, treatment, *effects])))
+    )
+    fits = {SPEND.name: spend, TREATMENT.name: treatment, EFFECT.name: dict(zip(_TERMS, effect))}
+    fits |= {f"covariance_{term}": dict(zip(_TERMS, row)) for term, row in zip(_TERMS, covariance)}
+    store_models(warehouse, UPLIFT_MODEL, fits)
 
 
 def predict_uplift(
-    warehouse: Warehouse, tables: Tables, start: datetime, horizon: timedelta
+    warehouse: Warehouse, days: DataFrame, start: datetime, length: timedelta
 ) -> DataFrame:
     """Per customer: the spend expected without an offer, what one adds, and the kind of response.
 
-    Only an effect that stands out from its standard error makes a customer ``'persuadable'`` or
+    ``uplift_margin`` is the added spend at the customer's usual margin, before the reward. Only an
+    effect that stands out from its standard error makes a customer ``'persuadable'`` or
     ``'put_off'``. The others are a ``'sure_thing'`` or a ``'lost_cause'``.
     """
-    spend, treatment, *effects = stored_predictions(
-        warehouse, UPLIFT_MODEL, SPEND, TREATMENT, *EFFECTS
+    fits = stored_fits(warehouse, UPLIFT_MODEL)
+    spend, treatment, effect = (m.prediction(fits[m.name]) for m in (SPEND, TREATMENT, EFFECT))
+    variance = " + ".join(
+        f"{sql} * {EFFECT.prediction(fits[f'covariance_{term}'])}" for term, sql in _TERMS.items()
+    )
+    everyone = derive(
+        days.select("customer_id").distinct(),
+        start_date=moment(start),
+        end_date=moment(start + length),
     )
-    folds = {model.name: effect for model, effect in zip(EFFECTS, effects)}
-    scored = derive(_with_usual_spend(tables, start, horizon), **folds)
-    spread = " + ".join(f"pow({fold} - effect, 2)" for fold in folds)
     scored = derive(
-        derive(scored, effect=f"({' + '.join(folds)}) / {FOLDS}"),
-        error=f"sqrt(({spread}) / {FOLDS * (FOLDS - 1)})",
+        derive(_seen_from(days, everyone), effect=effect, error=f"sqrt(greatest({variance}, 0D))"),
         untreated=f"greatest({spend} - {treatment} * effect, 0D)",
     )
     return project(
@@ -115,6 +127,7 @@ def predict_uplift(
         "customer_id",
         expected_summ="round(usual * untreated, 2)",
         uplift_summ="round(usual * effect, 2)",
+        uplift_margin="round(usual * effect * margin_rate, 2)",
         standard_error="round(usual * error, 2)",
         response=f"""CASE
             WHEN abs(effect) >= greatest({NOTICEABLE}, {_STANDARD_ERRORS} * error)
@@ -124,6 +137,57 @@ def predict_uplift(
     )
 
 
-def _with_usual_spend(tables: Tables, start: datetime, horizon: timedelta) -> DataFrame:
-    histories = customer_histories(tables, start, horizon)
-    return derive(histories, usual=f"{usual_visits(horizon)} * {AVERAGE_CHECK}")
+def _seen_from(days: DataFrame, campaigns: DataFrame, *kept: str) -> DataFrame:
+    """Each customer's habits in the days before a campaign's first, and their spend in it.
+
+    A basket is drawn toward the typical one before any of the campaigns, so that everyone has a
+    positive ``usual`` spend, even after nothing but returns.
+    """
+    bounds = {"first_day": day_of("start_date"), "end_day": day_of("end_date")}
+    campaigns = project(campaigns, "customer_id", *kept, **bounds)
+    earliest = campaigns.selectExpr("min(first_day)").first()[0]
+    before = days.where(f"day < {day_of(moment(earliest))} AND paid > 0")
+    typical = before.selectExpr("coalesce(round(avg(paid), 2), 1D)").first()[0]
+
+    def past(term: str) -> str:
+        return f"sum(IF(days_ago > 0, {term}, 0))"
+
+    joined = days.join(campaigns, "customer_id").where("day < end_day")
+    histories = summarise(
+        derive(joined, days_ago="datediff(first_day, day)"),
+        [*_CAMPAIGN, *kept],
+        idle_days="min(IF(days_ago > 0, days_ago, NULL))",
+        pace=f"{past('1')} / (greatest(max(days_ago), 0) + {_SETTLING_DAYS})",
+        basket=f"(greatest({past('paid')}, 0) + {typical!r}D) / ({past('1')} + 1)",
+        discount_use=f"({past('discounted')} + 1) / ({past('lines')} + 3)",
+        month_weight=past("exp(-days_ago / 30)"),
+        season_weight=past("exp(-days_ago / 120)"),
+        margin_rate=f"try_divide({past('margin')}, {past('paid_with_margin')})",
+        later="sum(IF(days_ago > 0, 0, paid))",
+    )
+    visits = "pace * greatest(datediff(end_day, first_day), 1)"
+    return derive(
+        histories.where("idle_days IS NOT NULL"), usual_visits=visits, usual=f"{visits} * basket"
+    )
+
+
+def _fit_effect(rows: DataFrame) -> tuple[list[float], list[list[float]]]:
+    """Weighted least squares without an intercept, and its sandwich covariance, from plain sums."""
+    columns = [f"extra_treatment * {sql}" for sql in _TERMS.values()]
+
+    def moments(frame: DataFrame, left: list[str], right: list[str]) -> np.ndarray:
+        sums = (f"coalesce(sum({a} * {b}), 0D)" for a, b in product(left, right))
+        return np.array(frame.selectExpr(*sums).first()).reshape(len(left), len(right))
+
+    weighted = [f"usual_visits * {column}" for column in columns]
+    normal = moments(rows, weighted, [*columns, "extra_spend"])
+    inverse = np.linalg.pinv(normal[:, :-1], rcond=1e-10, hermitian=True)
+    effect = (inverse @ normal[:, -1]).round(8).tolist()
+
+    explained = " + ".join(f"{weight!r}D * {column}" for weight, column in zip(effect, columns))
+    scores = {
+        f"score_{n}": f"sum({column} * (extra_spend - ({explained})))"
+        for n, column in enumerate(weighted)
+    }
+    spread = moments(summarise(rows, ["customer_id"], **scores), list(scores), list(scores))
+    return effect, (inverse @ spread @ inverse).round(12).tolist()

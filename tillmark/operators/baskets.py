@@ -6,13 +6,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
-from tillmark.functions.columns import derive, project, summarise
+from tillmark.functions.columns import derive, project, stack, summarise
 from tillmark.functions.exact import Number
 from tillmark.operators.merges import number_rows
 from tillmark.operators.purchases import with_groups
+from tillmark.plans.joins import lookup
 from tillmark.session import shuffle_width, stage
 from tillmark.sources.tables import Tables
 
@@ -51,25 +51,44 @@ def sku_pair_rules(
 
 
 def frequent_group_sets(tables: Tables, min_baskets: int, min_support: Number) -> DataFrame:
-    """All sets of product groups that often share a receipt, mined with parallel FP-growth."""
+    """All sets of product groups that often share a receipt, counted size by size.
+
+    Equal baskets are one weighted row. From size to size, a row stands for a frequent set and the
+    ``rest`` of a basket: its higher groups that can still extend the set. Equal rows merge again,
+    and every count is an ordinary aggregation, which uses all tasks and can spill.
+    """
     lines = with_groups(tables.receipt_lines, tables.product_grid)
     lines = lines.where("transaction_id IS NOT NULL AND group_id IS NOT NULL")
-    baskets = summarise(lines, ["transaction_id"], items="collect_set(group_id)")
-    baskets = stage(baskets.select("items"))
-    total = baskets.count()
-    needed = _needed_baskets(total, min_baskets, min_support)
-    # Half a basket below the limit, so that the miner's own rounding cannot move it.
-    miner = FPGrowth(
-        minSupport=min((needed - 0.5) / max(total, 1), 1.0),
-        numPartitions=shuffle_width(baskets.sparkSession),
-    )
+    baskets = summarise(lines, ["transaction_id"], rest="sort_array(collect_set(group_id))")
+    weighted = summarise(baskets, ["rest"], weight="count(*)")
+    growing = stage(derive(weighted, chosen="CAST(array() AS array<bigint>)"))
+    total = growing.selectExpr("coalesce(sum(weight), 0)").first()[0]
+    needed, found = _needed_baskets(total, min_baskets, min_support), []
+    while not found or not growing.isEmpty():
+        extended = project(growing, "chosen", "weight", item="explode(rest)")
+        counted = summarise(extended, ["chosen", "item"], baskets="sum(weight)")
+        found.append(stage(counted.where(f"baskets >= {needed}")))
+        growing = stage(_grow(growing, found[-1]))
     return project(
-        miner.fit(baskets).freqItemsets.where(f"freq >= {needed}"),
-        group_ids="array_join(sort_array(items), ',')",
-        set_size="size(items)",
-        baskets="freq",
-        support=f"freq / {max(total, 1)}",
+        stack(found),
+        group_ids="array_join(array_append(chosen, item), ',')",
+        set_size="size(chosen) + 1",
+        baskets="baskets",
+        support=f"baskets / {max(total, 1)}",
+    )
+
+
+def _grow(growing: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Move each group that makes a frequent set from a row's ``rest`` into a row of its own."""
+    extensions = summarise(frequent, ["chosen"], useful="collect_list(item)")
+    trimmed = derive(lookup(growing, extensions, ["chosen"]), rest="array_intersect(rest, useful)")
+    moved = project(
+        trimmed.selectExpr("chosen", "rest", "weight", "posexplode(rest) AS (place, item)"),
+        "weight",
+        chosen="array_append(chosen, item)",
+        rest="slice(rest, place + 2, size(rest))",
     )
+    return summarise(moved.where("size(rest) > 0"), ["chosen", "rest"], weight="sum(weight)")
 
 
 def _needed_baskets(total: int, min_baskets: int, min_support: Number) -> int:

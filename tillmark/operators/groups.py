@@ -30,15 +30,15 @@ from tillmark.functions.times import micros, moment
 from tillmark.operators.activity import hot_customers, owned
 from tillmark.operators.margins import with_margin_window
 from tillmark.operators.purchases import (
+    MERGED_LINE_TOTALS,
     PAIR,
-    matched_lines,
-    priced_lines,
-    purchase_history,
+    history_of_totals,
     purchase_span,
-    receipt_groups,
+    purchase_totals,
 )
 from tillmark.plans.ordered import Frame, Ordered, Running, hot_keys, in_order_per_key
 from tillmark.schemas import COST_TOTAL
+from tillmark.session import stage
 from tillmark.sources.tables import Tables
 from tillmark.terms import MarginWindow
 
@@ -65,10 +65,7 @@ DISCOUNT_SHARE = ("discounted_purchases", "purchases")
 _CUSTOMER = ("customer_id",)
 
 _MERGED_ENTRIES = {
-    "purchases": "sum(purchases)",
-    "discounted_purchases": "sum(discounted_purchases)",
-    "min_discount": "min(min_discount)",
-    "discount_steps": "min(discount_steps)",
+    **MERGED_LINE_TOTALS,
     "history_rows": "sum(history_rows)",
     "span_weight": "sum(span_weight)",
     "group_cost": cost_sum("group_cost"),
@@ -85,10 +82,20 @@ def groups(
     The programme's formulas count lines as purchases and report the share paid as the "average
     discount". With ``corrected`` they count receipts, and report the share not paid.
     """
-    mart = _as_mart(pair_totals(tables, corrected), tables.analysis_time, corrected)
     if margin == MarginWindow():
-        return mart
-    return with_margin_window(mart, purchase_history(tables), margin, tables.analysis_time)
+        return _as_mart(pair_totals(tables, corrected), tables.analysis_time, corrected)
+    totals = stage(purchase_totals(tables))
+    return groups_from_totals(totals, tables.analysis_time, margin, corrected)
+
+
+def groups_from_totals(
+    totals: DataFrame, now: datetime | None, margin: MarginWindow, corrected: bool = False
+) -> DataFrame:
+    """The same mart as ``groups``, from stored ``purchase_totals``."""
+    entries = _entries(totals.where("customer_id IS NOT NULL"), corrected)
+    timelines = in_order_per_key(entries, _CUSTOMER, ["at"], merge_ties=_merge_simultaneous)
+    mart = _as_mart(_follow(timelines), now, corrected)
+    return with_margin_window(mart, history_of_totals(totals), margin, now)
 
 
 def groups_without_stability(tables: Tables, corrected: bool = False) -> DataFrame:
@@ -139,13 +146,13 @@ def groups_from_marts(
 
 def pair_totals(tables: Tables, corrected: bool = False) -> DataFrame:
     """The whole numbers behind the measures, for every pair of the periods mart."""
-    lines = matched_lines(tables.replace(cards=owned(tables.cards)))
     timelines = in_order_per_key(
-        _entries_of_lines(priced_lines(lines, tables.store_prices, "left"), corrected),
+        _entries(purchase_totals(tables.replace(cards=owned(tables.cards))), corrected),
         _CUSTOMER,
         ["at"],
         hot=hot_customers(tables.receipts, tables.cards),
         merge_ties=_merge_simultaneous,
+        is_stored=False,
     )
     return _follow(timelines)
 
@@ -156,7 +163,7 @@ def with_churn(mart: DataFrame, now: datetime | None) -> DataFrame:
     return derive(idle, group_churn_rate=ratio(*CHURN_RATE))
 
 
-def _entries_of_lines(priced: DataFrame, corrected: bool) -> DataFrame:
+def _entries(totals: DataFrame, corrected: bool) -> DataFrame:
     """One timeline entry per receipt and group."""
     counts = dict.fromkeys(["history_rows", "span_weight"], "IF(in_history, 1L, 0L)")
     if corrected:
@@ -167,7 +174,7 @@ def _entries_of_lines(priced: DataFrame, corrected: bool) -> DataFrame:
             "discounted_purchases": "least(discounted_purchases, 1L)",
             "span_weight": f"IF(in_history AND {place} = 1, 1L, 0L)",
         }
-    entries = derive(receipt_groups(priced), at=micros("transaction_datetime"), **counts)
+    entries = derive(totals, at=micros("transaction_datetime"), **counts)
     return entries.select(*PAIR, "at", *_MERGED_ENTRIES)
 
 

@@ -1,14 +1,13 @@
 """Buying habits within a group: when the next purchase is due, and which product replaces which."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, project, summarise
-from tillmark.functions.exact import Number, ratio, ratio_is
-from tillmark.functions.times import MICROS_PER_DAY, day_of, duration_micros, moment
+from tillmark.functions.exact import Number, product, ratio, ratio_is
+from tillmark.functions.times import MICROS_PER_DAY, day_of, duration_micros, micros, moment
 from tillmark.operators.activity import dated, hot_customers
-from tillmark.operators.groups import STABILITY
 from tillmark.operators.purchases import IS_KNOWN_PAIR, PAIR, matched_lines
 from tillmark.plans.ordered import Frame, Running, in_order_per_key
 from tillmark.sources.tables import Tables
@@ -19,20 +18,37 @@ MIN_GAPS = 3
 _TIME = "transaction_datetime"
 
 
-def purchases_due(
-    groups: DataFrame, now: datetime | None, horizon: timedelta, max_stability: Number
-) -> DataFrame:
-    """The steadily bought groups that a customer should need again within ``horizon`` of ``now``.
+def purchases_due(tables: Tables, horizon: timedelta, max_deviation: Number) -> DataFrame:
+    """The steadily bought groups that a customer should need within ``horizon`` of the analysis.
 
-    A reminder at that moment needs no discount. ``now`` must be the analysis time of the mart.
+    A reminder at that moment needs no discount. A purchase is a dated receipt with the group,
+    priced or not, and the next is due one mean gap after the last. A group is steady if its gaps
+    differ from their mean, on average, by less than ``max_deviation`` of it.
     """
-    steady = groups.where(f"gaps >= {MIN_GAPS} AND {ratio_is(*STABILITY, '<', max_stability)}")
-    timed = derive(steady, wait="span_micros DIV nullif(gaps, 0) - idle_micros")
+    lines = matched_lines(tables.replace(receipts=dated(tables.receipts))).where(IS_KNOWN_PAIR)
+    bought = project(lines, "transaction_id", *PAIR, at=micros(_TIME)).distinct()
+    followed = in_order_per_key(
+        bought, PAIR, ["at"], hot=hot_customers(tables.receipts, tables.cards), is_stored=False
+    ).running(
+        previous_at=Running("max", "at", PAIR, Frame.PRECEDING),
+        first_at=Running("min", "at", PAIR, Frame.ALL),
+        last_at=Running("max", "at", PAIR, Frame.ALL),
+        purchases=Running("sum", "1", PAIR, Frame.ALL),
+    )
+    spaced = derive(followed.rows(), span="last_at - first_at", gaps="purchases - 1")
+    rhythms = summarise(
+        spaced.where(f"gaps >= {MIN_GAPS}"),
+        [*PAIR, "last_at", "span", "gaps"],
+        deviation=f"sum(abs({product('at - previous_at', 'gaps')} - span))",
+    )
+    steady = rhythms.where(ratio_is("deviation", product("span", "gaps"), "<", max_deviation))
+    now = moment(tables.analysis_time)
+    timed = derive(steady, wait=f"last_at + span DIV nullif(gaps, 0) - {micros(now)}")
     return project(
         timed.where(f"wait >= 0 AND wait < {duration_micros(horizon)}"),
         *PAIR,
-        usual_gap_days=ratio("span_micros", f"{MICROS_PER_DAY}D * gaps"),
-        due_date=day_of(f"{moment(now)} + wait * INTERVAL 1 MICROSECOND"),
+        usual_gap_days=ratio("span", f"{MICROS_PER_DAY}D * gaps"),
+        due_date=day_of(f"{now} + wait * INTERVAL 1 MICROSECOND"),
     )
 
 
@@ -49,6 +65,7 @@ def sku_switches(tables: Tables) -> DataFrame:
         PAIR,
         [_TIME],
         hot=hot_customers(tables.receipts, tables.cards),
+        is_stored=False,
     ).running(previous=Running("max", f"struct({_TIME}, choice)", PAIR, Frame.PRECEDING))
     moves = project(
         choices.rows().where("previous IS NOT NULL"),

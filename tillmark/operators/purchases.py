@@ -11,6 +11,7 @@ from tillmark.functions.exact import cents, cost_sum, money, ratio
 from tillmark.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between
 from tillmark.operators.activity import visits
 from tillmark.plans.joins import lookup
+from tillmark.schemas import MONEY_TOTAL
 from tillmark.sources.tables import Tables
 
 PAIR = ("customer_id", "group_id")
@@ -19,6 +20,9 @@ IS_KNOWN_PAIR = "customer_id IS NOT NULL AND group_id IS NOT NULL"
 # Offers come in steps of 0.05 percent, so a full discount is 2,000 steps.
 STEPS_PER_PERCENT = 20
 
+# Prices compress so well that Spark, which goes by their bytes, would broadcast many millions.
+MAX_BROADCAST_PRICES = 1_000_000
+
 HISTORY_COLUMNS = (
     "customer_id",
     "transaction_id",
@@ -46,6 +50,12 @@ _LINE_TOTALS = {
         f"min(IF(has_rate, floor({100 * STEPS_PER_PERCENT} * discount_cents / list_cents), NULL))"
     ),
 }
+MERGED_LINE_TOTALS = {
+    "purchases": "sum(purchases)",
+    "discounted_purchases": "sum(discounted_purchases)",
+    "min_discount": "min(min_discount)",
+    "discount_steps": "min(discount_steps)",
+}
 
 
 def depth_of(steps: str) -> str:
@@ -87,7 +97,10 @@ def price_totals(store_prices: DataFrame) -> DataFrame:
 
 def priced_lines(lines: DataFrame, store_prices: DataFrame, how: str = "inner") -> DataFrame:
     """Matched lines with their ``price_totals``; a left join keeps the unpriced ones."""
-    return lookup(lines, price_totals(store_prices), ["transaction_store_id", "sku_id"], how)
+    prices = price_totals(store_prices)
+    if store_prices.count() > MAX_BROADCAST_PRICES:
+        prices = prices.hint("merge")
+    return lookup(lines, prices, ["transaction_store_id", "sku_id"], how)
 
 
 def receipt_groups(priced: DataFrame, *receipt_columns: str) -> DataFrame:
@@ -108,6 +121,16 @@ def receipt_groups(priced: DataFrame, *receipt_columns: str) -> DataFrame:
     return derive(totals, group_summ=money("list_cents"), group_summ_paid=money("paid_cents"))
 
 
+def purchase_totals(tables: Tables) -> DataFrame:
+    """The ``receipt_groups`` of all matched lines, from which all three group marts follow."""
+    return receipt_groups(priced_lines(matched_lines(tables), tables.store_prices, "left"))
+
+
+def history_of_totals(totals: DataFrame) -> DataFrame:
+    """The purchase history from ``purchase_totals``."""
+    return totals.where("in_history").select(*HISTORY_COLUMNS)
+
+
 def purchase_history(tables: Tables) -> DataFrame:
     """The purchase history mart: cost, list value and paid value per receipt and group."""
     return history_of_lines(matched_lines(tables), tables.store_prices)
@@ -118,6 +141,17 @@ def history_of_lines(lines: DataFrame, store_prices: DataFrame) -> DataFrame:
     return receipt_groups(priced_lines(lines, store_prices)).select(*HISTORY_COLUMNS)
 
 
+def merge_history(parts: DataFrame) -> DataFrame:
+    """Combine histories that were computed from disjoint sets of lines or of price rows."""
+    return summarise(
+        parts,
+        ["customer_id", "transaction_id", "transaction_datetime", "group_id"],
+        group_cost=cost_sum("group_cost"),
+        group_summ=f"CAST(sum(group_summ) AS {MONEY_TOTAL})",
+        group_summ_paid=f"CAST(sum(group_summ_paid) AS {MONEY_TOTAL})",
+    )
+
+
 def periods(tables: Tables) -> DataFrame:
     """The periods mart: when and how often each customer buys each group, counted in lines.
 
@@ -138,6 +172,18 @@ def periods_of_lines(lines: DataFrame) -> DataFrame:
     return _as_periods(totals)
 
 
+def periods_of_totals(totals: DataFrame) -> DataFrame:
+    """Periods from ``purchase_totals``."""
+    per_pair = summarise(
+        totals.where(IS_KNOWN_PAIR),
+        PAIR,
+        first_group_purchase_date="min(transaction_datetime)",
+        last_group_purchase_date="max(transaction_datetime)",
+        **MERGED_LINE_TOTALS,
+    )
+    return _as_periods(per_pair)
+
+
 def merge_periods(parts: DataFrame) -> DataFrame:
     """Combine periods that were computed from disjoint sets of lines."""
     totals = summarise(

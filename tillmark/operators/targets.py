@@ -7,7 +7,7 @@ from tillmark.functions.exact import Number, product, ratio, rational, rounded_q
 from tillmark.functions.times import (
     SECONDS_PER_DAY,
     as_moment,
-    day_of,
+   
     duration_micros,
     moment,
 )
@@ -34,16 +34,11 @@ def usual_visits(period_micros: str | int, corrected: bool) -> str:
     return rounded_quotient(product(period_micros, unit, "receipt_count"), VISIT_SPAN)
 
 
-def require_overlap(receipts: DataFrame, target: SpendTarget) -> None:
+def require_overlap(tables: Tables, target: SpendTarget) -> None:
     """Fail if a target's period lies wholly before or after the days that have receipts."""
     if target.method != BY_PERIOD:
         return
-    earliest, latest = summarise(
-        receipts,
-        [],
-        earliest=day_of("min(transaction_datetime)"),
-        latest=day_of("max(transaction_datetime)"),
-    ).first()
+    earliest, latest = tables.receipt_days
     first, last = as_moment(target.first).date(), as_moment(target.last).date()
     if earliest is not None and (last < earliest or first > latest):
         raise ValueError(f"Incorrect date interval: receipts run from {earliest} to {latest}")
@@ -57,7 +52,7 @@ def spend_basis(tables: Tables, target: SpendTarget, corrected: bool = False) ->
     if target.method != BY_PERIOD:
         latest = latest_visits(tables.receipts, tables.cards, target.n)
         return summarise(latest, ["customer_id"], **RECEIPT_TOTALS)
-    require_overlap(tables.receipts, target)
+    require_overlap(tables, target)
     last = moment(target.last)
     end = f"< {last} + INTERVAL 24 HOURS" if corrected else f"<= {last}"
     in_period = f"transaction_datetime >= {moment(target.first)} AND transaction_datetime {end}"

@@ -114,6 +114,7 @@ def in_order_per_key(
     order: Sequence[str],
     hot: Sequence[int] | None = None,
     merge_ties: Step | None = None,
+    is_stored: bool = True,
 ) -> Ordered:
     """Prepare rows that form many sequences, slicing only those of hot keys.
 
@@ -121,17 +122,20 @@ def in_order_per_key(
     them more cheaply than from ``rows``. Rows that tie in the order share a slice, so if there can
     be many, ``merge_ties`` must aggregate them.
 
-    ``rows`` is read once for the hot keys and once for the others. Stage it if it comes from a join
-    on the first key: Spark would push the filter below that join and leave it a single partition.
+    The hot keys and the others are read separately. Unless ``rows`` ``is_stored``, it is therefore
+    computed once and staged with a folder for each.
     """
     hot = hot_keys(rows, keys[0]) if hot is None else hot
     if not hot:
         return Ordered(order, whole=rows)
     is_hot = f"{keys[0]} IN ({', '.join(map(str, hot))})"
-    crowded = rows.where(is_hot)
+    crowded, others = rows.where(is_hot), rows.where(f"NOT {is_hot}")
+    if not is_stored:
+        parted = stage(derive(rows, _hot=f"int({is_hot})"), partition_by="_hot")
+        crowded, others = (parted.where(f"_hot = {flag}").drop("_hot") for flag in (1, 0))
     if merge_ties:
         crowded = merge_ties(crowded)
-    return Ordered(order, rows.where(f"NOT {is_hot}"), _cut(crowded, [*keys, *order]))
+    return Ordered(order, others, _cut(crowded, [*keys, *order]))
 
 
 def hot_keys(rows: DataFrame, key: str, weight: str = "1") -> list[int]:

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.jobs.marts import GROUPS, PROFILE
-from tillmark.jobs.offers import assign_arms, write_contact_list
+from tillmark.jobs.offers import assign_arms, settle_campaigns, write_contact_list
 from tillmark.operators import campaigns, experiments, group_offers, habits
 from tillmark.operators.allocation import allocate_coupons
 from tillmark.operators.cross_sell import cross_sell_offers
@@ -21,6 +21,7 @@ from tillmark.queries.standard import (
     QUARTER_START,
     VISIT_TARGET,
     groups_for_offers,
+    open_input,
     open_tables,
     run_folder,
     run_warehouse,
@@ -119,10 +120,14 @@ def capped_offer_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steadily bought groups that each customer is due to buy again in the next two weeks."""
-    tables, marts = stored_marts(spark, data_dir, GROUPS)
-    return habits.purchases_due(
-        marts.read(GROUPS), tables.analysis_time, REMINDER_HORIZON, CROSS_SELL_LIMITS.max_stability
-    )
+    tables = open_tables(spark, data_dir)
+    return habits.purchases_due(tables, REMINDER_HORIZON, CROSS_SELL_LIMITS.max_stability)
+
+
+def campaign_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every offer that was sent: the receipt that met it, and the reward that is owed."""
+    issued = open_input(spark, data_dir, "campaign_offers")
+    return settle_campaigns(run_warehouse(spark), issued, open_tables(spark, data_dir))
 
 
 def _draw_arms(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.columns import project
 from tillmark.functions.exact import ratio
-from tillmark.jobs import marts, refresh
+from tillmark.jobs import erasure, marts, refresh
 from tillmark.operators import groups as group_measures
 from tillmark.operators import purchases
 from tillmark.operators.margins import group_margins
@@ -16,10 +16,12 @@ from tillmark.queries.standard import (
     stored_marts,
     stored_tables,
 )
+from tillmark.session import own_scratch
 from tillmark.terms import MarginWindow
 
 LAST_DAYS = MarginWindow("last_days", 90)
 LAST_PURCHASES = MarginWindow("last_n", 3)
+DAYS_UNTIL_ERASURE = 365
 
 
 def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,16 @@ def refresh_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(refresh.PROFILE_CHANGES)
 
 
+def erase_lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers who have been away for over a year, and give control figures."""
+    warehouse = stored_tables(spark, data_dir, copied=erasure.PERSONAL_TABLES)
+    with own_scratch(spark), warehouse.transaction() as change:
+        marts.write_stale_marts(change)
+    before = warehouse.snapshot()
+    erasure.erase_lapsed(warehouse, DAYS_UNTIL_ERASURE)
+    return erasure.erasure_report(before, warehouse.snapshot())
+
+
 def group_min_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest non-zero discount at which each customer bought each group, or 0."""
     return purchases.periods(open_tables(spark, data_dir)).select(*PAIR, "group_min_discount")

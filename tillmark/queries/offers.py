@@ -23,6 +23,13 @@ from tillmark.queries.standard import (
     stored_marts,
 )
 
+STORES_AND_SHARES = """
+    SELECT customer_id, sku_id, group_id, catalogue_share, purchase_share, recent_store, top_store
+    FROM customer_top_store
+    JOIN customer_recent_store USING (customer_id)
+    LEFT JOIN sku_share USING (customer_id)
+"""
+
 OFFERS_BY_SEGMENT = """
     WITH offers AS (
         SELECT
@@ -157,6 +164,12 @@ def sql_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(OFFERS_BY_SEGMENT)
 
 
+def sql_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's recent and top store, and the shares of their products, in SQL alone."""
+    sql_api.register_lookups(open_tables(spark, data_dir))
+    return spark.sql(STORES_AND_SHARES)
+
+
 def files_to_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run: load the deliveries, rebuild the marts and publish all three offers."""
     return deliveries_to_offers(

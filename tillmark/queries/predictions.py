@@ -1,6 +1,6 @@
 """The learned models. Those with an outcome are judged on the last full quarter."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +13,16 @@ from tillmark.models import (
     tastes,
     uplift,
 )
-from tillmark.queries.standard import QUARTER_END, QUARTER_START, open_tables, run_warehouse
+from tillmark.queries.standard import (
+    QUARTER_END,
+    QUARTER_START,
+    open_input,
+    open_tables,
+    run_warehouse,
+)
 
 QUARTER = QUARTER_END - QUARTER_START
+CAMPAIGN_LENGTH = timedelta(days=28)
 FORECAST_START = date(2024, 12, 1)
 FORECAST_DAYS = 28
 TASTE_TYPES = 8
@@ -83,13 +90,13 @@ def offer_depth_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offer_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What an offer would add to each customer's spend in the quarter after the analysis time.
+    """What an offer would add to each customer's spend and margin in a campaign starting now.
 
-    The tables record no campaign, so the customers who bought unusually often at a discount in the
-    last quarter but one stand in for those who got an offer.
+    It is learned from the offer and control arms of the campaigns that ended by the analysis time.
     """
     warehouse, tables = run_warehouse(spark), open_tables(spark, data_dir)
     now = tables.analysis_time or QUARTER_END
-    arms = uplift.discount_exposure(tables, now - 2 * QUARTER, now - QUARTER)
-    uplift.train_uplift(warehouse, tables, arms, now - QUARTER, QUARTER)
-    return uplift.predict_uplift(warehouse, tables, now, QUARTER)
+    days = uplift.shopping_days(tables)
+    arms = uplift.campaign_arms(open_input(spark, data_dir, "campaign_offers"), ended_by=now)
+    uplift.train_uplift(warehouse, days, arms)
+    return uplift.predict_uplift(warehouse, days, now, CAMPAIGN_LENGTH)

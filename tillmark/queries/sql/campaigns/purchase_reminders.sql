@@ -1,13 +1,23 @@
 -- Steady groups whose latest purchase plus the mean gap falls into the next two weeks.
-WITH timed AS (
-    SELECT *, latest + to_microseconds((spread // gaps)::BIGINT) AS due
-    FROM group_measures
-    JOIN (
-        SELECT customer_id, group_id, count(transaction_datetime) - 1 AS gaps
-        FROM purchase_history
-        GROUP BY ALL
-    ) USING (customer_id, group_id)
-    WHERE gaps >= 3 AND 10 * deviation < 9 * deviation_unit
+WITH bought AS (
+    SELECT DISTINCT customer_id, group_id, transaction_id, transaction_datetime AS moment
+    FROM matched_lines
+    WHERE customer_id IS NOT NULL AND group_id IS NOT NULL AND transaction_datetime IS NOT NULL
+), spaced AS (
+    SELECT
+        customer_id, group_id,
+        epoch_us(moment) - lag(epoch_us(moment)) OVER (pair ORDER BY moment) AS gap,
+        count(*) OVER pair - 1 AS gaps,
+        max(moment) OVER pair AS latest,
+        epoch_us(max(moment) OVER pair) - epoch_us(min(moment) OVER pair) AS spread
+    FROM bought
+    WINDOW pair AS (PARTITION BY customer_id, group_id)
+), timed AS (
+    SELECT customer_id, group_id, spread, gaps, latest + to_microseconds(spread // gaps) AS due
+    FROM spaced
+    WHERE gaps >= 3
+    GROUP BY customer_id, group_id, spread, gaps, latest
+    HAVING 10 * sum(abs(gap::HUGEINT * gaps - spread)) < 9 * spread::HUGEINT * gaps
 )
 SELECT customer_id, group_id, spread / gaps / 86400e6 AS usual_gap_days, due::DATE AS due_date
 FROM timed

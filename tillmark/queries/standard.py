@@ -52,7 +52,7 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def open_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the raw inputs: delivered records, signups or card edits."""
+    """One of the raw inputs: delivered records, signups, card edits or issued offers."""
     return read_parquet(tune(spark), data_dir, table)
 
 

@@ -118,7 +118,7 @@ BASE_TABLES = _by_name(
     TableSchema("analysis_dates", {"analysis_formation": TIME}),
 )
 
-# Raw material that jobs turn into rows of the base tables.
+# Raw material that jobs turn into rows of the base tables, and the log of past campaigns.
 RAW_INPUTS = _by_name(
     TableSchema(
         "import_records",
@@ -142,6 +142,22 @@ RAW_INPUTS = _by_name(
             "customer_id": ID,
         },
     ),
+    TableSchema(
+        "campaign_offers",
+        {
+            "offer_id": ID,
+            "campaign_id": ID,
+            "customer_id": ID,
+            "arm": TEXT,
+            "offer_type": TEXT,
+            "group_id": ID,
+            "sku_id": ID,
+            "target": MONEY,
+            "offer_discount_depth": MONEY,
+            "start_date": TIME,
+            "end_date": TIME,
+        },
+    ),
 )
 
 ALL_TABLES = BASE_TABLES | RAW_INPUTS

@@ -97,7 +97,7 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, lets several consumers
@@ -105,7 +105,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -5,6 +5,7 @@ all-null rows, could not tell a sender which line is at fault, and cannot share
 if it may hold quoted line breaks.
 """
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Sequence
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.functions import fields
 from tillmark.functions.columns import derive, project, quoted, stack, summarise
 from tillmark.functions.fields import TAB, separator_for
-from tillmark.plans.ordered import SLICE, Frame, Ordered, Running
+from tillmark.plans.joins import lookup
+from tillmark.plans.ordered import SLICE, Frame, Ordered, Running, in_order
 from tillmark.schemas import BASE_TABLES, TEXT, TableSchema, base_table
 from tillmark.session import side_by_side, stage
 from tillmark.sources import files
@@ -26,6 +28,11 @@ _COMPLETE = "_COMPLETE"
 # An exported file with text columns is read back by one task, so its length is limited.
 _RECORDS_PER_FILE = 2_000_000
 
+# One task joins a record's lines. A quote that stays open for longer is taken to be stray.
+MAX_RECORD_LINES = 10_000
+
+log = logging.getLogger(__name__)
+
 
 def table_path(folder: str, table: str, file_format: str) -> str:
     """Where a table's file, or folder of files, lies in a delivery or a backup."""
@@ -43,6 +50,7 @@ def write_delimited(
 
     The files go to the next numbered ``edition-`` subfolder, whose path is returned. Readers take
     the last complete edition, so an export that stops half way never costs the previous one.
+    Earlier editions are not removed, but logged; ``superseded_editions`` lists them.
     """
     spark = rows.sparkSession
     separator = separator_for(file_format, separator)
@@ -56,9 +64,17 @@ def write_delimited(
         writer = text.write.partitionBy(*partition_by)
         writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(edition, **_dialect(separator))
     files.publish_text(spark, files.join(edition, _COMPLETE), "")
+    for earlier in superseded_editions(spark, folder) if last else ():
+        log.warning("%s is superseded, and may hold deleted rows until it is removed", earlier)
     return edition
 
 
+def superseded_editions(spark: SparkSession, folder: str) -> list[str]:
+    """The editions of an export before its last complete one, for a retention job to remove."""
+    editions = files.glob(spark, files.join(folder, f"{_EDITION}*"))
+    return editions[: editions.index(current_files(spark, folder))] if editions else []
+
+
 def _dialect(separator: str) -> dict:
     return {
         "sep": separator.replace("\\", "\\\\"),
@@ -124,20 +140,25 @@ def read_export(
 
 
 def read_file(
-    spark: SparkSession, table: str, path: str, file_format: str, delivery_id: int = 1
+    spark: SparkSession,
+    table: str,
+    path: str,
+    file_format: str,
+    separator: str = TAB,
+    delivery_id: int = 1,
 ) -> DataFrame:
     """The raw records of a file for one table, or of a folder of such files."""
-    paths = [current_files(spark, path)]
-    return _raw_records(spark, base_table(table), paths, f"{delivery_id:d}", quoted(file_format))
+    origin = f"{delivery_id:d}", quoted(file_format), separator_for(file_format, separator)
+    return _raw_records(spark, base_table(table), [current_files(spark, path)], *origin)
 
 
 def read_delivery(
-    spark: SparkSession, folder: str, file_format: str, delivery_id: int = 1
+    spark: SparkSession, folder: str, file_format: str, separator: str = TAB, delivery_id: int = 1
 ) -> DataFrame:
     """The raw records of a folder with a ``<table>.<format>`` for any of the base tables."""
     paths = {table: table_path(folder, table, file_format) for table in BASE_TABLES}
     found = [
-        partial(read_file, spark, table, path, file_format, delivery_id)
+        partial(read_file, spark, table, path, file_format, separator, delivery_id)
         for table, path in paths.items()
         if files.last_match(spark, path)
     ]
@@ -146,13 +167,13 @@ def read_delivery(
     return stack(side_by_side(spark, *found))
 
 
-def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+def read_inbox(spark: SparkSession, inbox: str, separator: str = TAB) -> DataFrame:
     """The raw records of deliveries laid out as ``<inbox>/<number>/<table>.csv`` or ``.tsv``."""
     layout = quoted(r"/(\d+)/\w+\.([ct]sv)(/[^/]+)?\z")
     delivery_id = f"regexp_extract(file_path, {layout}, 1)"
     file_format = f"upper(regexp_extract(file_path, {layout}, 2))"
     found = [
-        partial(_raw_records, spark, schema, paths, delivery_id, file_format)
+        partial(_raw_records, spark, schema, paths, delivery_id, file_format, separator)
         for table, schema in BASE_TABLES.items()
         if (paths := files.glob(spark, files.join(inbox, "[0-9]*", f"{table}.[ct]sv")))
     ]
@@ -162,61 +183,95 @@ def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def _raw_records(
-    spark: SparkSession, schema: TableSchema, paths: list[str], delivery_id: str, file_format: str
+    spark: SparkSession,
+    schema: TableSchema,
+    paths: list[str],
+    delivery_id: str,
+    file_format: str,
+    separator: str,
 ) -> DataFrame:
     """Rows shaped like ``import_records``. Record ids of different tables never collide."""
+    lines = project(
+        spark.read.text(paths, lineSep="\n"),
+        record_text="value",
+        file_path="_metadata.file_path",
+        block="_metadata.file_block_start",
+        position="monotonically_increasing_id()",
+    )
+    # Where Spark cuts files depends on the executors of the moment; staging fixes the blocks.
+    lines = stage(derive(lines, delivery_id=f"CAST({delivery_id} AS bigint)"))
+    if schema.columns_of(TEXT):
+        records = _joined_lines(_numbered(_with_continuations(lines, file_format, separator)))
+    else:
+        records = _numbered(derive(lines, continues="false"))
     table_number = list(BASE_TABLES).index(schema.name)
+    carriage_return = quoted(r"\r\z")
     return project(
-        _numbered_records(spark, schema, paths, delivery_id),
+        records,
         record_id=f"record_no * {len(BASE_TABLES)} + {table_number}",
         delivery_id="delivery_id",
         table_name=quoted(schema.name),
         file_format=file_format,
         line_no="line_no",
-        record_text="record_text",
+        record_text=f"regexp_replace(record_text, {carriage_return}, '')",
     )
 
 
-def _numbered_records(
-    spark: SparkSession, schema: TableSchema, paths: list[str], delivery_id: str
-) -> DataFrame:
-    """Records without their line ends, numbered within their file and across all files.
+def _in_blocks(lines: DataFrame) -> Ordered:
+    """Each block of a file is one slice of a running count, so tasks share a large file."""
+    sliced = derive(lines, **{SLICE: "struct(delivery_id, file_path, block)"})
+    return Ordered(["position"], sliced=sliced)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Number each line's record within its file and across all files."""
+    starts_record = "IF(continues, 0, 1)"
+    numbered = _in_blocks(lines).running(
+        record_no=Running("sum", starts_record, [], Frame.THROUGH),
+        line_no=Running("sum", starts_record, ["file_path"], Frame.THROUGH),
+    )
+    return numbered.rows()
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    pieces = "sort_array(collect_list(struct(block, position, record_text))).record_text"
+    return summarise(
+        lines,
+        ["delivery_id", "file_path", "record_no", "line_no"],
+        record_text=f"array_join({pieces}, '\\n')",
+    )
 
-    A line continues the previous record if an odd number of quotes precedes it in its file. Each
-    block of a file is one slice of these running counts, so a large file is shared among tasks.
+
+def _with_continuations(lines: DataFrame, file_format: str, separator: str) -> DataFrame:
+    """Add whether each line ``continues`` a quoted field of the line before.
+
+    A line that cannot lie wholly inside a record ends a *run* of lines. A run continues a record
+    if the line before it opens a quoted field at the field's start and its own last line closes
+    one. A stray quote therefore spoils only its own line. A line may fit both parts, so in a chain
+    of such runs every second one starts a record instead.
     """
-    lines = project(
-        spark.read.text(paths, lineSep="\n"),
-        record_text="value",
-        file_path="_metadata.file_path",
-        block="_metadata.file_block_start",
-        position="monotonically_increasing_id()",
+
+    def is_shaped(shape: str) -> str:
+        tabbed, other = (quoted(fields.line_shapes(mark)[shape]) for mark in (TAB, separator))
+        return f"IF({file_format} = 'TSV', record_text RLIKE {tabbed}, record_text RLIKE {other})"
+
+    shaped = derive(lines, ends_run=f"NOT {is_shaped('inside')}")
+    if shaped.where("ends_run").isEmpty():
+        return derive(lines, continues="false")
+    run_end = f"IF(ends_run, struct(block, position, {is_shaped('opens')} AS opens), NULL)"
+    counted = _in_blocks(shaped).running(
+        run=Running("sum", "int(ends_run)", ["file_path"], Frame.PRECEDING),
+        before=Running("max", run_end, ["file_path"], Frame.PRECEDING),
     )
-    # Where Spark cuts files depends on the executors of the moment; staging fixes the blocks.
-    lines = stage(derive(lines, delivery_id=f"CAST({delivery_id} AS bigint)"))
-    blocks = Ordered(
-        ["position"], sliced=derive(lines, **{SLICE: "struct(delivery_id, file_path, block)"})
+    is_closed = f"ends_run AND before.opens AND {is_shaped('closes')}"
+    lines = stage(project(counted.rows(), *lines.columns, "run", is_closed=is_closed))
+
+    key = ["file_path", "run"]
+    runs = summarise(lines, key, fits=f"bool_or(is_closed) AND count(*) < {MAX_RECORD_LINES}")
+    runs = stage(runs.where("fits").select(*key))
+    chained = runs.join(project(runs, "file_path", run="run + 1", follows="true"), key, "left")
+    placed = in_order(chained, ["file_path"], ["run"]).running(
+        first=Running("max", "IF(follows, NULL, run)", ["file_path"], Frame.THROUGH)
     )
-    may_span_lines = bool(schema.columns_of(TEXT))
-    starts_record = "1"
-    if may_span_lines:
-        quotes = """length(record_text) - length(replace(record_text, '"'))"""
-        blocks = blocks.running(
-            quotes_before=Running("sum", quotes, ["file_path"], Frame.PRECEDING),
-            quotes_in_file=Running("sum", quotes, ["file_path"], Frame.ALL),
-        )
-        # An unclosed quote must not swallow the rest of its file; such a file is read line by line.
-        starts_record = "IF(quotes_in_file % 2 = 1, 1, 1 - quotes_before % 2)"
-    records = blocks.running(
-        record_no=Running("sum", starts_record, [], Frame.THROUGH),
-        line_no=Running("sum", starts_record, ["file_path"], Frame.THROUGH),
-    ).rows()
-    if may_span_lines:
-        pieces = "sort_array(collect_list(struct(block, position, record_text))).record_text"
-        records = summarise(
-            records,
-            ["delivery_id", "file_path", "record_no", "line_no"],
-            record_text=f"array_join({pieces}, '\\n')",
-        )
-    carriage_return = quoted(r"\r\z")
-    return derive(records, record_text=f"regexp_replace(record_text, {carriage_return}, '')")
+    continuing = project(placed.rows().where("(run - first) % 2 = 0"), *key, continues="true")
+    return lookup(lines, stage(continuing), key, "left")

@@ -8,7 +8,7 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.functions.times import moment
+from tillmark.functions.times import day_of, moment
 from tillmark.plans.joins import from_lowest
 from tillmark.schemas import ALL_TABLES, base_table
 from tillmark.sources import files
@@ -80,3 +80,9 @@ class Tables:
     def analysis_time(self) -> datetime | None:
         """The "now" of the analysis: the earliest recorded time, if there is any."""
         return self.analysis_dates.selectExpr("min(analysis_formation)").first()[0]
+
+    @cached_property
+    def receipt_days(self) -> tuple[date | None, date | None]:
+        """The days of the earliest and the latest receipt, if any is dated."""
+        ends = (day_of(f"{end}(transaction_datetime)") for end in ("min", "max"))
+        return tuple(self.receipts.selectExpr(*ends).first())

@@ -3,62 +3,57 @@
 A load touches eight tables and a rebuild four, and overwriting them in place would expose half a
 load to readers, or leave one behind after a stop. So every write goes to a new folder, a numbered
 JSON file lists the folders that make up each table, and publishing the next such file is the
-commit. Nothing is deleted here; ``Warehouse.unused_paths`` tells a retention job what may go.
+commit. A table is just the rows of its listed folders. Nothing is deleted here;
+``Warehouse.unused_paths`` tells a retention job what may go.
 """
 
 from __future__ import annotations
 
-import copy
 import hashlib
 import json
 import logging
+import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.functions.columns import derive, project, stack, summarise
-from tillmark.plans.joins import lookup, with_keys_in
+from tillmark.functions.columns import derive, project, stack
 from tillmark.sources import files
 from tillmark.sources.tables import Tables
 
 _COMMITS = "_commits"
+_PART = "_part"
 
-# Appended and upserted rows carry the number of their write. In an upsert, ``_live`` is true for
-# the new rows of a key and false for a key that is only deleted.
-_CHANGE_COLUMNS = "_write bigint, _live boolean"
-
-# This many changes at a time are gathered in one folder, so that small files do not pile up.
-CHANGES_PER_FOLDER = 32
+_committing = threading.Lock()
 
 log = logging.getLogger(__name__)
 
 
-def _unique_name() -> str:
-    return uuid.uuid4().hex
-
-
 @dataclass(frozen=True)
-class _Listing:
-    """Where a table's rows lie: a ``base`` folder, and the ``changes`` made since.
+class Layout:
+    """How a table is split into folders, if at all.
 
-    ``edition`` is new whenever the rows may have changed.
+    Either readers prune it by the columns ``partition_by``, or writers replace single *parts* of
+    it, which the SQL expression ``part`` numbers.
     """
 
-    columns: dict[str, str]
-    partition_by: list[str]
-    base: str
-    changes: list[str] = field(default_factory=list)
-    writes: int = 0
-    upsert_keys: list[str] = field(default_factory=list)
-    edition: str = field(default_factory=_unique_name)
+    partition_by: Sequence[str] = ()
+    part: str = ""
 
-    @property
-    def folders(self) -> list[str]:
-        return [self.base, *self.changes]
+    def __bool__(self) -> bool:
+        return bool(self.partition_by or self.part)
+
+
+@dataclass(frozen=True)
+class _Listing:
+    columns: dict[str, str]
+    folders: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
+    part: str = ""
 
 
 class Snapshot:
@@ -74,7 +69,6 @@ class Snapshot:
         self.notes = notes
         self._root = root
         self._tables = tables
-        self.tables_read: set[str] = set()
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -82,69 +76,38 @@ class Snapshot:
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows."""
-        table = self._listing(name)
-        return _live_rows(table, self._not_displaced(table, table.folders))
-
-    def read_for(self, name: str, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """A table's current rows whose key occurs in ``others``.
-
-        They are picked out before upserts are resolved, so few keys cost a scan but no shuffle.
-        """
+    def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
+        """A table's rows, or those in some of its parts."""
         table = self._listing(name)
-        return _live_rows(table, self._not_displaced(table, table.folders, others, keys))
+        return self._scan(table, [f for f in table.folders if parts is None or _part(f) in parts])
 
     def base_tables(self) -> Tables:
         """The base tables as they are now, whatever is written afterwards."""
-        frozen = copy.copy(self)
-        frozen._tables = dict(self._tables)
-        return Tables(frozen.read)
+        return Tables(Snapshot(self.spark, self._root, dict(self._tables), self.notes).read)
 
     def folders(self, names: Iterable[str]) -> list[str]:
         """The folders that hold some tables; those inside the warehouse are relative to it."""
         return [folder for name in names for folder in self._listing(name).folders]
 
-    def partitioning(self, name: str) -> list[str]:
-        """The columns by which a table is split into folders; none if it does not exist."""
-        return self._tables[name].partition_by if name in self else []
+    def layout(self, name: str) -> Layout:
+        """How a table is split; not at all if it does not exist."""
+        table = self._tables.get(name)
+        return Layout(table.partition_by, table.part) if table else Layout()
 
     def stamp(self, names: Iterable[str]) -> str:
         """A value that changes whenever the rows of one of the named tables may have."""
-        editions = " ".join(self._listing(name).edition for name in names)
-        return hashlib.sha256(editions.encode()).hexdigest()
+        return hashlib.sha256(" ".join(self.folders(names)).encode()).hexdigest()
 
     def _listing(self, name: str) -> _Listing:
         if name not in self:
             raise KeyError(f"No table {name!r} in {self._root}")
-        self.tables_read.add(name)
         return self._tables[name]
 
     def _scan(self, table: _Listing, folders: Sequence[str]) -> DataFrame:
-        columns = ", ".join(f"`{column}` {kind}" for column, kind in table.columns.items())
-        reader = self.spark.read.schema(f"{columns}, {_CHANGE_COLUMNS}")
+        reader = self.spark.read.schema(", ".join(f"`{c}` {t}" for c, t in table.columns.items()))
         paths = [folder if ":" in folder else files.join(self._root, folder) for folder in folders]
-        return stack(map(reader.parquet, paths)) if table.partition_by else reader.parquet(*paths)
-
-    def _not_displaced(
-        self,
-        table: _Listing,
-        folders: Sequence[str],
-        others: DataFrame | None = None,
-        keys: Sequence[str] = (),
-    ) -> DataFrame:
-        """The rows of some folders, less those whose key a later upsert has written or deleted."""
-        rows = self._scan(table, folders)
-        if keys:
-            rows = with_keys_in(rows, others, keys)
-        if not table.upsert_keys:
-            return rows
-        upserts = self._scan(table, table.changes).where("_live IS NOT NULL")
-        if keys and set(keys) <= set(table.upsert_keys):
-            upserts = with_keys_in(upserts, others, keys)
-        last = summarise(upserts, table.upsert_keys, _last_write="max(_write)")
-        is_older = "coalesce(_write, 0) < _last_write"
-        return lookup(rows, last, table.upsert_keys, "left_anti", match_nulls=True, where=is_older)
+        rows = stack(map(reader.parquet, paths)) if table.partition_by else reader.parquet(*paths)
+        return project(rows, *table.columns)
 
 
 class Transaction(Snapshot):
@@ -154,90 +117,47 @@ class Transaction(Snapshot):
     may be written side by side.
     """
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole content of a table."""
-        base = self._write(name, rows, partition_by)
-        self._tables[name] = _Listing(dict(rows.dtypes), list(partition_by), base)
-        return self.read(name)
+    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
+        """Make ``rows`` the whole content of a table, which by default keeps its layout."""
+        layout = self.layout(name) if layout is None else layout
+        table = _Listing(dict(rows.dtypes), [], list(layout.partition_by), layout.part)
+        return self._write(name, table, rows)
 
-    def link(self, name: str, path: str, columns: dict[str, str]) -> None:
-        """Make existing Parquet files the content of a table. They are only ever read."""
-        self._tables[name] = _Listing(columns, [], files.full_uri(self.spark, path))
+    def replace_parts(self, name: str, rows: DataFrame, parts: Collection[int]) -> DataFrame:
+        """Put ``rows`` in place of some parts of a table. The others are not touched."""
+        table = self._listing(name)
+        kept = [folder for folder in table.folders if _part(folder) not in parts]
+        return self._write(name, replace(table, folders=kept), rows)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be."""
+    def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
+        """Add rows to a table, creating it with ``layout`` if need be."""
         if name not in self:
-            return self.replace(name, rows)
-        return self._add_change(name, self._aligned(name, rows))
-
-    def upsert(
-        self,
-        name: str,
-        rows: DataFrame,
-        keys: Sequence[str],
-        delete: DataFrame | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Write rows in place of all stored rows whose key occurs in ``rows`` or ``delete``.
-
-        Only the change is written, so the cost does not depend on the size of the table.
-        ``partition_by`` applies if this creates the table.
-        """
-        if name not in self:
-            return self.replace(name, rows, partition_by)
-        if self._tables[name].upsert_keys not in ([], list(keys)):
-            self.compact(name)
-        change = derive(self._aligned(name, rows), _live="true")
-        if delete is not None:
-            change = stack([change, project(delete, *keys, _live="false")])
-        return self._add_change(name, change, keys)
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table as a single folder of plain Parquet."""
-        table = self._listing(name)
-        self.replace(name, self.read(name), table.partition_by)
-        self._tables[name] = replace(self._tables[name], edition=table.edition)
-
-    def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
-        columns = self._tables[name].columns
-        rows = project(rows, *columns)
-        if dict(rows.dtypes) != columns:
-            raise TypeError(f"Table {name!r} holds {columns}, not {dict(rows.dtypes)}")
-        return rows
-
-    def _add_change(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        table = self._tables[name]
-        earlier = table.changes
-        if table.writes and table.writes % CHANGES_PER_FOLDER == 0:
-            latest = earlier[-CHANGES_PER_FOLDER:]
-            gathered = self._not_displaced(replace(table, changes=latest), latest)
-            earlier = [*earlier[: -len(latest)], self._write(name, gathered, table.partition_by)]
-        number = table.writes + 1
-        folder = self._write(name, derive(rows, _write=f"{number}L"), table.partition_by)
-        self._tables[name] = replace(
-            table,
-            changes=[*earlier, folder],
-            writes=number,
-            edition=_unique_name(),
-            upsert_keys=list(keys or table.upsert_keys),
-        )
-        return _live_rows(self._tables[name], self._scan(table, [folder]))
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        folder = files.join(name, _unique_name())
-        rows.write.parquet(files.join(self._root, folder), partitionBy=list(partition_by) or None)
-        return folder
-
-
-def _live_rows(table: _Listing, rows: DataFrame) -> DataFrame:
-    return project(rows.where("_live IS NOT FALSE") if table.upsert_keys else rows, *table.columns)
+            return self.replace(name, rows, layout)
+        return self._write(name, self._tables[name], rows)
+
+    def link(self, name: str, path: str, columns: dict[str, str]) -> None:
+        """Make existing Parquet files the content of a table. They are only ever read."""
+        self._tables[name] = _Listing(columns, [files.full_uri(self.spark, path)])
+
+    def _write(self, name: str, table: _Listing, rows: DataFrame) -> DataFrame:
+        rows = project(rows, *table.columns)
+        if dict(rows.dtypes) != table.columns:
+            raise TypeError(f"Table {name!r} holds {table.columns}, not {dict(rows.dtypes)}")
+        folder = files.join(name, uuid.uuid4().hex)
+        path, written = files.join(self._root, folder), [folder]
+        if table.part:
+            parted = derive(rows, **{_PART: table.part}).hint("rebalance", _PART)
+            parted.write.parquet(path, partitionBy=_PART)
+            found = files.glob(self.spark, files.join(path, f"{_PART}=*"))
+            written = [files.join(folder, f"{_PART}={_part(part)}") for part in found]
+        else:
+            rows.write.parquet(path, partitionBy=table.partition_by or None)
+        self._tables[name] = replace(table, folders=[*table.folders, *written])
+        return self._scan(table, written)
 
 
 class Warehouse:
-    """Stored tables under one root folder, for any number of readers.
-
-    Jobs that use different tables, such as several streams, may run at the same time.
-    """
+    """Stored tables under one root folder, for any number of readers and one writing process."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -256,36 +176,35 @@ class Warehouse:
     def transaction(self) -> Iterator[Transaction]:
         """Commit the changes of a block if it ends without an error.
 
-        Raises ``FileExistsError`` if another job has meanwhile changed what the block used.
+        Raises ``FileExistsError`` rather than undo what another job has meanwhile written.
         """
-        version, tables, notes = self._last_commit()
+        _, tables, notes = self._last_commit()
         new_tables, new_notes = dict(tables), dict(notes)
-        change = Transaction(self.spark, self.root, new_tables, new_notes)
-        yield change
+        yield Transaction(self.spark, self.root, new_tables, new_notes)
         written, noted = _differing(new_tables, tables), _differing(new_notes, notes)
         if not written and not noted:
             return
-        last_tables, last_notes = tables, notes
-        while not self._publish(version + 1, last_tables | written, last_notes | noted):
+        with _committing:
             version, last_tables, last_notes = self._last_commit()
-            theirs = {*_differing(last_tables, tables), *_differing(last_notes, notes)}
-            if clashes := theirs & {*written, *noted, *change.tables_read}:
-                raise FileExistsError(f"Another job has changed {', '.join(sorted(clashes))}")
+            listings = {name: asdict(table) for name, table in (last_tables | written).items()}
+            commit = {"version": version + 1, "tables": listings, "notes": last_notes | noted}
+            path = files.join(self.root, _COMMITS, f"{version + 1:012d}.json")
+            overtaken = written.keys() & _differing(last_tables, tables).keys()
+            if overtaken or not files.publish_text(self.spark, path, json.dumps(commit)):
+                raise FileExistsError(f"Another job is writing to {self.root}")
         log.info("Commit %d wrote %s", version + 1, ", ".join(sorted(written)) or "no table")
 
     def unused_paths(self) -> list[str]:
         """Superseded or uncommitted folders, and old commits; safe to remove while no job runs."""
-        snapshot = self.snapshot()
-        in_use = set(snapshot.folders(snapshot))
-        found = files.glob(self.spark, files.join(self.root, "[a-z]*", "[0-9a-f]" * 32))
-        commits = files.glob(self.spark, files.join(self.root, _COMMITS, "*.json"))
-        return [p for p in found if "/".join(p.split("/")[-2:]) not in in_use] + commits[:-1]
-
-    def _publish(self, version: int, tables: dict[str, _Listing], notes: dict[str, Any]) -> bool:
-        listings = {name: asdict(table) for name, table in tables.items()}
-        text = json.dumps({"version": version, "tables": listings, "notes": notes})
-        path = files.join(self.root, _COMMITS, f"{version:012d}.json")
-        return files.publish_text(self.spark, path, text)
+        snapshot, root = self.snapshot(), files.full_uri(self.spark, self.root)
+        listed = {files.join(root, folder) for folder in snapshot.folders(snapshot)}
+        in_use = listed | {path.partition(f"/{_PART}=")[0] for path in listed}
+        writes = files.join(root, "[a-z]*", "[0-9a-f]" * 32)
+        parts = files.glob(self.spark, files.join(writes, f"{_PART}=*"))
+        found = files.glob(self.spark, writes)
+        found += [part for part in parts if part.rpartition("/")[0] in in_use]
+        commits = files.glob(self.spark, files.join(root, _COMMITS, "*.json"))
+        return [path for path in found if path not in in_use] + commits[:-1]
 
     def _last_commit(self) -> tuple[int, dict[str, _Listing], dict[str, Any]]:
         path = files.last_match(self.spark, files.join(self.root, _COMMITS, "*.json"))
@@ -296,5 +215,9 @@ class Warehouse:
         return commit["version"], tables, commit["notes"]
 
 
+def _part(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _differing(new: dict, old: dict) -> dict:
     return {name: entry for name, entry in new.items() if entry != old.get(name)}

@@ -10,21 +10,23 @@ After ``register``::
         margin_share => 30);
 
 The steps of the offers can be called too: ``target_check``, ``target_visits``, ``offer_group``,
-``cross_sell_sku``, ``group_margin_last_days`` and ``group_margin_last_n``.
+``cross_sell_sku``, ``group_margin_last_days`` and ``group_margin_last_n``. The views
+``customer_recent_store``, ``customer_top_store`` and ``sku_share`` answer single lookups.
 
-All are SQL table functions that Spark inlines into the calling query. They are put together from
+Spark inlines the table functions into the calling query. They are put together from
 the same tests and orderings as the DataFrame operators, and read the views
 ``customer_profile_exact`` and ``groups_exact``, which add the whole numbers behind each ratio.
 """
 
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from tillmark.functions.exact import Rational, cost_sum
-from tillmark.functions.times import day_of, micros_between
+from tillmark.functions.times import day_of, micros_between, moment
 from tillmark.jobs.marts import GROUPS, MARTS, PROFILE, read_mart
-from tillmark.operators import cross_sell, group_offers
-from tillmark.operators.activity import LATEST_FIRST, RECEIPT_TOTALS
+from tillmark.operators import cross_sell, group_offers, stores
+from tillmark.operators.activity import LATEST_FIRST, RECEIPT_TOTALS, owned
 from tillmark.operators.cross_sell import BEST_MARGIN_FIRST, UNIT_MARGIN
 from tillmark.operators.group_offers import BEST_LIKED_FIRST, DEPTH
 from tillmark.operators.margins import MARGIN
@@ -55,14 +57,28 @@ def register(stored: Snapshot, tables: Tables | None = None) -> None:
         read_mart(stored, name).createOrReplaceTempView(name)
     for name in (PROFILE, GROUPS):
         stored.read(name).createOrReplaceTempView(f"{name}_exact")
+    register_lookups(tables)
+    functions = _FUNCTIONS | {"group_margin_last_days": _margin_last_days(tables.analysis_time)}
     statements = (
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({function.parameters})"
         f" RETURNS TABLE ({function.columns}) RETURN {function.body}"
-        for name, function in _FUNCTIONS.items()
+        for name, function in functions.items()
     )
     side_by_side(spark, *(partial(spark.sql, statement) for statement in statements))
 
 
+def register_lookups(tables: Tables) -> None:
+    """Create views of customers' stores and of products' shares, which need no mart."""
+    visits = tables.receipts, owned(tables.cards)
+    views = {
+        "customer_recent_store": stores.recent_stores(stores.recent_visits(*visits)),
+        "customer_top_store": stores.top_stores(stores.store_activity(*visits)),
+        "sku_share": cross_sell.sku_shares(tables),
+    }
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+
+
 def register_other_tables(stored: Snapshot) -> None:
     """Create temporary views of all stored tables but the marts, such as ``quarantine``."""
     for name in set(stored) - set(MARTS):
@@ -77,6 +93,40 @@ def _exact(name: str) -> Rational:
     return Rational(f"({name} * {10**9})", str(10**9))
 
 
+def _latest(rows: str, keys: str, n: str = "n") -> str:
+    """The latest ``n`` rows of each key.
+
+    Spark trims each key before the shuffle only up to a thousand rows. Beyond that a first window
+    trims it in salted parts; below, the salt folds to a constant and costs no shuffle.
+    """
+    salt = "IF(n > 1000, pmod(xxhash64(transaction_id), 1024), 0)"
+    for parts in (f"{keys}, {salt}", keys):
+        rows = f"""
+            SELECT * EXCEPT (place) FROM (
+                SELECT *, row_number() OVER (PARTITION BY {parts} ORDER BY {LATEST_FIRST}) AS place
+                FROM ({rows})
+            )
+            WHERE place <= {n}"""
+    return rows
+
+
+def _margin_last_days(now: datetime | None) -> _TableFunction:
+    """The analysis time is a literal, so that the bound folds to one and reaches the scan."""
+    first_day = f"date_sub({day_of(moment(now))}, IF(days > 1000000, 1000000, days))"
+    return _TableFunction(
+        "days int",
+        _MARGIN_COLUMNS,
+        f"""SELECT customer_id, group_id, {cost_sum(MARGIN)}
+        FROM purchase_history
+        WHERE transaction_datetime >= CAST({first_day} AS timestamp_ntz)
+        GROUP BY customer_id, group_id""",
+    )
+
+
+_OWNED_VISITS = """
+    SELECT * FROM receipts JOIN cards USING (customer_card_id) WHERE customer_id IS NOT NULL"""
+_CHECKED_N = "IF(n < 0, raise_error('The number of purchases is negative'), n)"
+
 _GROUP_LIMITS = ("max_churn", "max_discount_share", "margin_share")
 _SPEND_PARAMETERS = f"method int, first_date date, last_date date, n int, {_numbers('k')}"
 _VISIT_PARAMETERS = "first_date timestamp_ntz, last_date timestamp_ntz, added_visits int"
@@ -99,19 +149,15 @@ _PICKED_GROUPS = f"""
     WHERE place = 1"""
 
 _SPEND_TARGETS = f"""
-    WITH latest AS (
-        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {LATEST_FIRST}) AS place
-        FROM receipts JOIN cards USING (customer_card_id)
-        WHERE customer_id IS NOT NULL
-    ), counted AS (
+    WITH counted AS (
         SELECT customer_id, transaction_summ
         FROM receipts JOIN cards USING (customer_card_id)
         WHERE method = {BY_PERIOD} AND transaction_datetime
             BETWEEN CAST(first_date AS timestamp_ntz) AND CAST(last_date AS timestamp_ntz)
         UNION ALL
         SELECT customer_id, transaction_summ
-        FROM latest
-        WHERE method = {BY_LATEST_RECEIPTS} AND place <= n
+        FROM ({_latest(_OWNED_VISITS, "customer_id")})
+        WHERE method = {BY_LATEST_RECEIPTS}
         UNION ALL
         SELECT customer_id, NULL FROM cards WHERE method = {BY_LATEST_RECEIPTS}
     )
@@ -240,25 +286,11 @@ _FUNCTIONS = {
         unit_margin {MONEY_TOTAL}""",
         f"SELECT * EXCEPT (discount_steps) FROM ({_PICKED_SKUS})",
     ),
-    "group_margin_last_days": _TableFunction(
-        "days int",
-        _MARGIN_COLUMNS,
-        f"""SELECT customer_id, group_id, {cost_sum(MARGIN)}
-        FROM purchase_history
-        WHERE date_add({day_of("transaction_datetime")}, days)
-            >= (SELECT {day_of("min(analysis_formation)")} FROM analysis_dates)
-        GROUP BY customer_id, group_id""",
-    ),
     "group_margin_last_n": _TableFunction(
         "n int",
         _MARGIN_COLUMNS,
-        f"""WITH latest AS (
-            SELECT *, row_number() OVER (
-                PARTITION BY customer_id, group_id ORDER BY {LATEST_FIRST}) AS place
-            FROM purchase_history
-        ), counted AS (
-            SELECT * EXCEPT (place) FROM latest
-            WHERE place <= IF(n < 0, raise_error('The number of purchases is negative'), n)
+        f"""WITH counted AS (
+            {_latest("SELECT * FROM purchase_history", "customer_id, group_id", _CHECKED_N)}
             UNION ALL
             SELECT * FROM purchase_history WHERE n IS NULL
         )

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmark.functions.columns import derive, stack, summarise
 from tillmark.functions.times import moment, within
 from tillmark.jobs.increments import absorb_receipts
+from tillmark.jobs.parts import BY_CUSTOMER, merge, read_for, read_near, upsert
 from tillmark.operators.activity import (
     AVERAGE_CHECK,
     DAYS_PER_VISIT,
@@ -19,6 +20,7 @@ from tillmark.operators.activity import (
 from tillmark.operators.segments import with_churn
 from tillmark.operators.stores import STORE_COLUMNS
 from tillmark.operators.targets import visit_targets
+from tillmark.plans.joins import lookup
 from tillmark.plans.ordered import Frame, Running, in_order_per_key
 from tillmark.session import stage
 from tillmark.sources.tables import Tables
@@ -42,6 +44,7 @@ ACTIVITY_COLUMNS = (
 )
 
 _CUSTOMER = ["customer_id"]
+_TERMS = "visit_goal_terms"
 _GOAL = "required_transaction_count"
 _VISIT_ORDER = ["transaction_datetime", "transaction_id"]
 
@@ -54,16 +57,15 @@ def customer_activity(
     The stored rows carry the exact totals behind ``ACTIVITY_COLUMNS``, and each batch adds to them.
     """
 
-    def apply_batch(change: Transaction, batch: DataFrame) -> None:
-        totals = activity(batch, owned(static.cards))
-        if ACTIVITY in change:
-            totals = stage(totals)
-            stored = change.read_for(ACTIVITY, totals, _CUSTOMER)
-            totals = merge_activity(totals.unionByName(stored.select(*totals.columns)))
+    def measure(totals: DataFrame) -> DataFrame:
         measured = derive(
             totals, customer_average_check=AVERAGE_CHECK, customer_frequency=DAYS_PER_VISIT
         )
-        change.upsert(ACTIVITY, with_churn(measured, moment(static.analysis_time)), _CUSTOMER)
+        return with_churn(measured, moment(static.analysis_time))
+
+    def apply_batch(change: Transaction, batch: DataFrame) -> None:
+        additions = measure(activity(batch, owned(static.cards)))
+        merge(change, ACTIVITY, additions, lambda rows: measure(merge_activity(rows)), BY_CUSTOMER)
 
     return maintain(receipts, warehouse, ACTIVITY, apply_batch, every)
 
@@ -75,15 +77,21 @@ def primary_stores(
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
         summary = absorb_receipts(change, PRIMARY_STORES, batch, owned(cards))
-        change.upsert(PRIMARY_STORES, summary.select(*STORE_COLUMNS), _CUSTOMER)
+        upsert(change, PRIMARY_STORES, summary.select(*STORE_COLUMNS), _CUSTOMER, parts=BY_CUSTOMER)
 
     return maintain(receipts, warehouse, PRIMARY_STORES, apply_batch, every)
 
 
 def set_visit_goals(warehouse: Warehouse, tables: Tables, target: VisitTarget) -> None:
-    """Fix a campaign's goals from the receipts before it. Goals that are set stay as they are."""
+    """Fix a campaign's goals from the receipts before it. Setting them again changes nothing.
+
+    A warehouse tracks one campaign; raises ``ValueError`` if it has goals on other terms.
+    """
+    terms = [target.first.isoformat(), target.last.isoformat(), target.add]
     with warehouse.transaction() as change:
         if VISIT_GOALS in change:
+            if change.notes[_TERMS] != terms:
+                raise ValueError(f"{warehouse.root} tracks the campaign {change.notes[_TERMS]}")
             return
         earlier = tables.receipts.where(f"transaction_datetime < {moment(target.first)}")
         goals = visit_targets(activity(earlier, tables.cards), target, corrected=True)
@@ -94,8 +102,8 @@ def set_visit_goals(warehouse: Warehouse, tables: Tables, target: VisitTarget) -
             reached_transaction_id="CAST(NULL AS bigint)",
             reached_at=moment(None),
         )
-        change.replace(GOAL_PROGRESS, unstarted)
-        change.notes["campaign_period"] = [target.first.isoformat(), target.last.isoformat()]
+        change.replace(GOAL_PROGRESS, unstarted, BY_CUSTOMER.layout(change.spark))
+        change.notes[_TERMS] = terms
 
 
 def visit_goal_progress(
@@ -103,22 +111,24 @@ def visit_goal_progress(
 ) -> StreamingQuery:
     """Count the visits toward the stored goals, and name the receipt that reaches each.
 
-    A late receipt can move that receipt earlier, so the campaign's visits are kept. They are put in
+    A late receipt can move that receipt earlier, so the visits up to it are kept. They are put in
     order only for customers who have just reached their goal or have such a late receipt.
     """
-    period = warehouse.snapshot().notes.get("campaign_period")
-    if period is None:
+    terms = warehouse.snapshot().notes.get(_TERMS)
+    if terms is None:
         raise ValueError(f"No visit goals have been set in {warehouse.root}")
-    start, end = map(datetime.fromisoformat, period)
+    start, end = map(datetime.fromisoformat, terms[:2])
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
-        new = visits(batch, owned(cards)).select("customer_id", *_VISIT_ORDER)
-        new = change.append(CAMPAIGN_VISITS, new)
-        progress = stage(_with_new_visits(change.read_for(GOAL_PROGRESS, new, _CUSTOMER), new))
-        unsettled = progress.where("is_unsettled").select("customer_id", _GOAL)
-        so_far = stage(change.read(CAMPAIGN_VISITS).join(unsettled, "customer_id"))
+        new = stage(visits(batch, owned(cards)).select("customer_id", *_VISIT_ORDER))
+        progress = stage(_with_new_visits(read_for(change, GOAL_PROGRESS, new, _CUSTOMER), new))
+        may_decide = "(transaction_datetime > reached_at) IS NOT TRUE"
+        deciding = lookup(new, progress, _CUSTOMER, "left_semi", where=may_decide)
+        merge(change, CAMPAIGN_VISITS, deciding, lambda rows: rows, BY_CUSTOMER)
+        unsettled = progress.where("is_unsettled").select("customer_id", _GOAL, "visits")
+        so_far = stage(read_near(change, CAMPAIGN_VISITS, unsettled).join(unsettled, "customer_id"))
         updated = stack([progress.where("NOT is_unsettled"), _progress(so_far)])
-        change.upsert(GOAL_PROGRESS, updated, _CUSTOMER)
+        upsert(change, GOAL_PROGRESS, updated, _CUSTOMER)
 
     in_campaign = receipts.where(within("transaction_datetime", start, end))
     return maintain(in_campaign, warehouse, GOAL_PROGRESS, apply_batch, every)
@@ -134,16 +144,15 @@ def _with_new_visits(progress: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _progress(all_visits: DataFrame) -> DataFrame:
-    """Customers' progress from all their visits so far."""
+def _progress(deciding: DataFrame) -> DataFrame:
+    """Customers' progress from all their visits that can decide it."""
     reaches = f"number = {_GOAL}"
-    numbered = in_order_per_key(all_visits, _CUSTOMER, _VISIT_ORDER).running(
+    numbered = in_order_per_key(deciding, _CUSTOMER, _VISIT_ORDER).running(
         number=Running("sum", "1", _CUSTOMER, Frame.THROUGH)
     )
     return summarise(
         numbered.rows(),
-        ["customer_id", _GOAL],
-        visits="count(*)",
+        ["customer_id", _GOAL, "visits"],
         reached_transaction_id=f"max(IF({reaches}, transaction_id, NULL))",
         reached_at=f"max(IF({reaches}, transaction_datetime, NULL))",
     )

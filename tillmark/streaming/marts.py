@@ -5,13 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.functions.columns import derive, stack, summarise
-from tillmark.functions.exact import cost_sum
-from tillmark.jobs.increments import add_to_periods
+from tillmark.functions.columns import derive, stack
+from tillmark.jobs.increments import add_to_history, add_to_periods
 from tillmark.jobs.marts import HISTORY, PERIODS
+from tillmark.jobs.parts import BY_RECEIPT, read_for, read_near, upsert
 from tillmark.operators import purchases
 from tillmark.plans.joins import from_lowest
-from tillmark.schemas import MONEY_TOTAL
 from tillmark.session import side_by_side, stage
 from tillmark.sources.tables import Tables
 from tillmark.sources.warehouse import Transaction, Warehouse
@@ -38,20 +37,19 @@ def purchase_history(
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
         new_receipts = batch.where("is_receipt").select(*receipts.columns)
-        new_receipts = change.append(ARRIVED_RECEIPTS, new_receipts)
-        arrived = change.read(ARRIVED_RECEIPTS)
-        ready = new_lines = batch.where("NOT is_receipt").select(*lines.columns)
+        change.append(ARRIVED_RECEIPTS, new_receipts, BY_RECEIPT.layout(change.spark))
+        offered, woken = batch.where("NOT is_receipt").select(*lines.columns), None
         if WAITING_LINES in change:
-            released = stage(change.read(WAITING_LINES).join(new_receipts, _RECEIPT, "left_semi"))
-            change.upsert(WAITING_LINES, released.limit(0), _RECEIPT, delete=released)
-            ready = new_lines.unionByName(released)
-            arrived = from_lowest(arrived, "transaction_id", ready)
-        matched = purchases.matched_lines(static.replace(receipts=arrived, receipt_lines=ready))
+            woken = stage(read_for(change, WAITING_LINES, batch, _RECEIPT))
+            offered = offered.unionByName(woken)
+        arrived = read_near(change, ARRIVED_RECEIPTS, offered)
+        matched = purchases.matched_lines(static.replace(receipts=arrived, receipt_lines=offered))
         additions = purchases.history_of_lines(matched, static.store_prices)
+        waiting = offered.join(arrived, _RECEIPT, "left_anti")
         side_by_side(
             change.spark,
-            partial(_add_to_history, change, additions),
-            partial(change.append, WAITING_LINES, new_lines.join(arrived, _RECEIPT, "left_anti")),
+            partial(add_to_history, change, additions, BY_RECEIPT),
+            partial(upsert, change, WAITING_LINES, waiting, _RECEIPT, woken, BY_RECEIPT),
         )
 
     require_own_table(warehouse, HISTORY)
@@ -76,17 +74,3 @@ def periods(
 
     require_own_table(warehouse, PERIODS)
     return maintain(lines, warehouse, PERIODS, apply_batch, every)
-
-
-def _add_to_history(change: Transaction, additions: DataFrame) -> None:
-    if HISTORY in change:
-        additions = stage(additions)
-        stored = change.read_for(HISTORY, additions, _RECEIPT)
-        additions = summarise(
-            additions.unionByName(from_lowest(stored, "transaction_id", additions)),
-            ["customer_id", "transaction_id", "transaction_datetime", "group_id"],
-            group_cost=cost_sum("group_cost"),
-            group_summ=f"CAST(sum(group_summ) AS {MONEY_TOTAL})",
-            group_summ_paid=f"CAST(sum(group_summ_paid) AS {MONEY_TOTAL})",
-        )
-    change.upsert(HISTORY, additions, _RECEIPT)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.functions.columns import derive, summarise
 from tillmark.functions.times import day_of, interval
+from tillmark.jobs.parts import BY_RECEIPT, by_day, read_near, upsert
 from tillmark.operators.activity import located, owned, visits
 from tillmark.operators.proximity import (
     SHOPPER,
@@ -25,9 +26,11 @@ CARD_SWIPES = "card_swipes"
 MISUSE_ALERTS = "card_misuse_alerts"
 SHOPPING_TRIPS = "shopping_trips"
 
-# Stored swipes and trips carry the date on which they end, by which Parquet skips old ones.
+# Stored swipes and trips carry the date on which they end, and are stored in parts by it.
 LAST_DAY = "last_day"
 
+_LONGEST_TRIP = "days_of_longest_trip"
+_BY_DAY = by_day(LAST_DAY)
 _CARD = ["customer_card_id"]
 _TIME = "transaction_datetime"
 
@@ -46,16 +49,18 @@ def card_misuse_alerts(
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
         is_first = CARD_SWIPES not in change
-        new = change.append(CARD_SWIPES, derive(batch, **{LAST_DAY: day_of(_TIME)}))
+        new = derive(batch, **{LAST_DAY: day_of(_TIME)})
+        new = change.append(CARD_SWIPES, new, _BY_DAY.layout(change.spark))
         if is_first:
             alerts = card_conflicts(new, max_apart)
         else:
-            around = _around(change.read(CARD_SWIPES), new, _CARD, _TIME, _TIME, max_apart)
+            nearby = read_near(change, CARD_SWIPES, _days_around(new, _TIME, max_apart))
+            around = _around(nearby, new, _CARD, _TIME, _TIME, max_apart)
             # Receipts before a card's first new one are only context; their alerts cannot change.
             firsts = summarise(new, _CARD, first_new=f"min({_TIME})")
             alerts = card_conflicts(stage(around), max_apart)
             alerts = lookup(alerts, firsts, _CARD, "left_semi", where=f"{_TIME} >= first_new")
-        change.upsert(MISUSE_ALERTS, alerts, ["transaction_id"])
+        upsert(change, MISUSE_ALERTS, alerts, ["transaction_id"], parts=BY_RECEIPT)
 
     swipes = located(receipts).where("customer_card_id IS NOT NULL").select(*SWIPE_COLUMNS)
     return maintain(swipes, warehouse, MISUSE_ALERTS, apply_batch, every)
@@ -74,15 +79,27 @@ def shopping_trips(
         trips, reopened = as_trips(visits(batch, owned(cards))), None
         if SHOPPING_TRIPS in change:
             trips = stage(trips)
-            stored = change.read(SHOPPING_TRIPS)
+            days = _days_around(trips, "trip_start", max_gap, change.notes[_LONGEST_TRIP])
+            stored = read_near(change, SHOPPING_TRIPS, days)
             reopened = stage(_around(stored, trips, SHOPPER, "trip_start", "trip_end", max_gap))
-            trips = trips.unionByName(reopened)
+            trips = trips.unionByName(reopened.drop(LAST_DAY))
         merged = derive(merge_trips(trips, max_gap), **{LAST_DAY: day_of("trip_end")})
-        change.upsert(SHOPPING_TRIPS, merged, TRIP, delete=reopened)
+        merged = upsert(change, SHOPPING_TRIPS, merged, TRIP, reopened, _BY_DAY)
+        longest = merged.selectExpr(f"max(datediff({LAST_DAY}, {day_of('trip_start')}))").first()[0]
+        change.notes[_LONGEST_TRIP] = max(longest or 0, change.notes.get(_LONGEST_TRIP, 0))
 
     return maintain(located(receipts), warehouse, SHOPPING_TRIPS, apply_batch, every)
 
 
+def _days_around(new: DataFrame, time: str, margin: timedelta, more_days: int = 0) -> DataFrame:
+    """Every day within ``margin`` of the range of the new rows, and ``more_days`` after it."""
+    reach = interval(margin)
+    first, last = day_of(f"min({time}) - {reach}"), day_of(f"max({time}) + {reach}")
+    bounds = summarise(new, [], low=f"unix_date({first})", high=f"unix_date({last}) + {more_days}")
+    days = bounds.selectExpr("explode(sequence(low, high)) AS day")
+    return derive(days, **{LAST_DAY: "date_from_unix_date(day)"})
+
+
 def _around(
     stored: DataFrame, new: DataFrame, keys: list[str], start: str, end: str, margin: timedelta
 ) -> DataFrame:
@@ -91,4 +108,4 @@ def _around(
     reach = interval(margin)
     touches = f"{end} >= new_from - {reach} AND {start} <= new_to + {reach}"
     recent = from_lowest(stored, LAST_DAY, new, day_of(f"{start} - {reach}"))
-    return lookup(recent, ranges, keys, "left_semi", where=touches).drop(LAST_DAY)
+    return lookup(recent, ranges, keys, "left_semi", where=touches)

@@ -9,6 +9,7 @@ from tillmark.functions.columns import derive, project, stack, summarise
 from tillmark.functions.exact import cents, money, money_total
 from tillmark.functions.fields import TAB
 from tillmark.functions.times import day_of
+from tillmark.jobs.parts import BY_RECEIPT, by_day, read_for, upsert
 from tillmark.operators.conform import conform
 from tillmark.operators.validation import rejects
 from tillmark.plans.joins import from_lowest, lookup
@@ -25,6 +26,7 @@ DAILY_CUSTOMERS = "store_daily_customers"
 UNDATED_RECEIPTS = "undated_receipts"
 
 _STORE_DAY = ["transaction_store_id", "business_date"]
+_BY_DAY = by_day("business_date")
 
 
 def import_receipts(
@@ -58,7 +60,7 @@ def import_receipts(
         changed = stage(changed)
         known = from_lowest(known_receipts, "transaction_id", changed)
         new = changed.join(known, "transaction_id", "left_anti")
-        change.upsert(NEW_RECEIPTS, new, ["transaction_id"])
+        upsert(change, NEW_RECEIPTS, new, ["transaction_id"], parts=BY_RECEIPT)
 
     folder = files.join(warehouse.root, RECEIPT_QUARANTINE)
     quarantine = rejects(checked).writeStream.format("parquet").option("path", folder)
@@ -86,12 +88,13 @@ def store_daily_totals(
         parts = [derive(spending, loyalty_receipts="IF(customer_id IS NULL, 0, receipt_count)")]
         if DAILY_TOTALS in change:
             seen, so_far = (
-                from_lowest(change.read_for(table, spending, _STORE_DAY), "business_date", spending)
+                read_for(change, table, spending, _STORE_DAY)
                 for table in (DAILY_CUSTOMERS, DAILY_TOTALS)
             )
             first_seen = lookup(first_seen, seen, seen.columns, "left_anti", match_nulls=True)
             parts.append(so_far)
-        parts.append(derive(change.append(DAILY_CUSTOMERS, first_seen), customers="1L"))
+        first_seen = change.append(DAILY_CUSTOMERS, first_seen, _BY_DAY.layout(change.spark))
+        parts.append(derive(first_seen, customers="1L"))
         totals = summarise(
             stack(parts),
             _STORE_DAY,
@@ -100,7 +103,7 @@ def store_daily_totals(
             loyalty_receipts="sum(loyalty_receipts)",
             customers="coalesce(sum(customers), 0)",
         )
-        change.upsert(DAILY_TOTALS, totals, _STORE_DAY)
+        upsert(change, DAILY_TOTALS, totals, _STORE_DAY, parts=_BY_DAY)
 
     return maintain(receipts, warehouse, DAILY_TOTALS, apply_batch, every)
 
