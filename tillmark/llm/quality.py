@@ -46,6 +46,8 @@ _FEATURES = (1 << TERM_BITS) + (len(_BYTE_CLASSES) + 2) * len(_STEPS)
 # The L1 penalty: the log-likelihood that each unit of weight must earn.
 _SPARSITY = 0.1
 _ITERATIONS, _LEARNING_RATE, _MOMENTUM = 100, 1.0, 0.8
+# The fit goes through its rows this many at a time, which keeps its temporary arrays small.
+_BLOCK_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -156,30 +158,55 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
+@dataclass(frozen=True)
+class _Block:
+    """Some rated rows as a sparse matrix, and the place of each row's grade among all grades."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    levels: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, column_of: np.ndarray, grades: np.ndarray) -> "_Block":
+        (features, rows), (values, _) = flat(batch["features"]), flat(batch["values"])
+        columns, levels = column_of[features], np.searchsorted(grades, batch["grade"].to_numpy())
+        cells = columns >= 0
+        return cls(rows[cells].astype(np.int16), columns[cells], values[cells], levels)
+
+    def gradient(self, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        """The gradient of the negative log-likelihood in the weights, then in the thresholds."""
+        bounds, levels = np.array([-np.inf, *thresholds, np.inf]), self.levels
+        scores = np.bincount(self.rows, weights.take(self.columns) * self.values, len(levels))
+        reach, exceed = _logistic(scores - bounds[levels]), _logistic(scores - bounds[levels + 1])
+        errors = (reach + exceed - 1).take(self.rows)
+        by_weight = np.bincount(self.columns, errors * self.values, len(weights))
+        # This term grows without bound as two thresholds meet, which keeps them in order.
+        apart = 1 / np.expm1(np.maximum(np.diff(bounds), 1e-3))[levels]
+        by_bound = np.bincount(levels, 1 - reach + apart, len(bounds))
+        by_bound -= np.bincount(levels + 1, exceed + apart, len(bounds))
+        return np.concatenate([by_weight, by_bound[1:-1]])
+
+
 def _fit(examples: pa.Table) -> OrdinalModel:
     """Maximise the likelihood of the grades under an L1 penalty on the weights."""
-    rated = examples["grade"].to_numpy()
-    grades, levels, counts = np.unique(rated, return_inverse=True, return_counts=True)
+    grades, counts = np.unique(examples["grade"].to_numpy(), return_counts=True)
     if len(grades) < 2:
         return OrdinalModel(tuple(grades.tolist()), (), {})
-    (features, rows), values = flat(examples["features"]), flat(examples["values"])[0]
+    batches = examples.to_batches(_BLOCK_ROWS)
+    totals = np.zeros(_FEATURES, np.float32)
+    for batch in batches:
+        np.add.at(totals, flat(batch["features"])[0], flat(batch["values"])[0])
     # A feature whose values sum to less than the penalty can never outweigh it.
-    is_used = np.bincount(features, values, _FEATURES) > _SPARSITY
-    used, cells = np.flatnonzero(is_used), is_used[features]
-    rows, values, columns = rows[cells], values[cells], (np.cumsum(is_used) - 1)[features[cells]]
+    used = np.flatnonzero(totals > _SPARSITY)
+    column_of = np.full(_FEATURES, -1, np.int32)
+    column_of[used] = np.arange(len(used))
+    blocks = [_Block.of(batch, column_of, grades) for batch in batches]
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        weights, bounds = point[: len(used)], np.array([-np.inf, *point[len(used) :], np.inf])
-        scores = np.bincount(rows, weights[columns] * values, len(levels))
-        reach, exceed = _logistic(scores - bounds[levels]), _logistic(scores - bounds[levels + 1])
-        by_weight = np.bincount(columns, (reach + exceed - 1)[rows] * values, len(used))
-        # This term grows without bound as two thresholds meet, which keeps them in order.
-        apart = 1 / np.expm1(np.maximum(np.diff(bounds), 1e-3))[levels]
-        by_bound = np.bincount(levels, 1 - reach + apart, len(bounds))
-        by_bound -= np.bincount(levels + 1, exceed + apart, len(bounds))
-        return np.concatenate([by_weight, by_bound[1:-1]])
+        return sum(block.gradient(*np.split(point, [len(used)])) for block in blocks)
 
-    below = np.cumsum(counts)[:-1] / len(rated)
+    below = np.cumsum(counts)[:-1] / len(examples)
     start = np.concatenate([np.zeros(len(used)), np.log(below / (1 - below))])
     penalty = np.where(np.arange(len(start)) < len(used), _SPARSITY, 0)
     weights, thresholds = np.split(_descend(gradient, start, penalty), [len(used)])
