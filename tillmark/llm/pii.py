@@ -136,13 +136,17 @@ def _mentions(
         (mention.rlike(f"^(?:{kind.pattern})$"), F.when(kind.is_valid(mention), kind.name))
         for kind in FORMATTED_KINDS
     )
-    matches = personal.select(
-        "row", F.posexplode(F.regexp_extract_all(text, F.lit(pattern), 0)).alias("place", "mention")
-    )
     person = F.lit(f"{_START}{_NOT_A_PLAIN_WORD}{_person(given_names)}{_END}")
-    people = personal.withColumn("person", F.explode(F.regexp_extract_all(text, person, 0)))
+    peopled = personal.withColumn("people", F.regexp_extract_all(text, person, 0))
+    matches = peopled.withColumn("has_people", F.size("people") > 0).select(
+        "row",
+        "has_people",
+        F.posexplode(F.regexp_extract_all(text, F.lit(pattern), 0)).alias("place", "mention"),
+    )
+    possible = matches.withColumn("kind", formatted).where("has_people OR kind IS NOT NULL")
+    people = peopled.select("row", F.explode(F.array_distinct("people")).alias("person"))
     names = people.select("row", F.inline(_name_parts(F.col("person"), given_names)))
-    together = stack([matches.withColumn("kind", formatted), names])
+    together = stack([possible.drop("has_people"), names])
     found = together.withColumn("kind", F.min("kind").over(Window.partitionBy("row", "mention")))
     return found.where("place IS NOT NULL AND kind IS NOT NULL").withColumn(
         "identity", _by_kind(kinds, lambda kind: kind.identity(mention))
