@@ -167,7 +167,7 @@ def _shared_shingles(
         return dealt.groupBy("bucket").applyInArrow(step, schema)
 
     sent = texts.mapInArrow(lambda batches: (_send(b, width, buckets) for b in batches), _PARCEL)
-    returned = per_bucket(sent, lambda parcels: _return_repeated(parcels, buckets), _PARCEL)
+    returned = settle(per_bucket(sent, lambda parcels: _return_repeated(parcels, buckets), _PARCEL))
     gathered = per_bucket(returned, _list_by_owner, "node long, shingles array<long>")
     return gathered.join(nodes.select("node", "size"), "node").where(
         _at_least("size(shingles)", bar, "size")
