@@ -27,11 +27,15 @@ TEXTS = {
     "card": "4111 1111 1111 1111 | 4111111111111111 | 3782-822463-10005",
     "iban": "DE89 3704 0044 0532 0130 00 | DE89370400440532013000 | GB82WEST12345698765432",
     "ip": "192.0.2.17 | 198.51.100.4 | 192.0.2.17",
+    "ipv6": "2001:db8::a0:1 | 2001:0DB8:0:0000:0:0:00A0:0001 | 2001:db8:a0::1 | [3fff::7]:443",
+    "street": "221B Quince Street | 7 Old Mill Lane | 221B Quince Street | 222 Quince Street",
     "social": "000-12-3456",
     "latin": "Anna Berger | Ms. Berger | Anna | John F. Berger | Herr Dr. Quirin Moos | The End",
     "cyrillic": "Ольга Соколова | Иван Соколов | Ελένη Μαύρου",
     "elsewhere": "jo.81@mail7.example.com | Anna Berger",
     "clean": "Order 4111111111111112 of 2024-01-05, v1.2.3.4.5, 300.1.1.1, a@b, Apache License 2.0",
+    "no_hosts": "2024:01:05 12:30:45, 2001:db8::/32, 2001::1::2, fe80::2001:1, std::vector",
+    "no_homes": "The 2019 Wall Street Journal, 5 Main Streets, Abbey Road",
 }
 
 
@@ -55,7 +59,7 @@ def new(spark) -> dict[str, list[str]]:
     return {name: text.split(" | ") for name, text in replaced(spark, TEXTS).items()}
 
 
-@pytest.mark.parametrize("kind", ["email", "phone", "card", "iban", "social"])
+@pytest.mark.parametrize("kind", ["email", "phone", "card", "iban", "ipv6", "street", "social"])
 def test_every_mention_changes_and_keeps_its_format(new, kind):
     for before, after in zip(TEXTS[kind].split(" | "), new[kind], strict=True):
         assert after != before and shape(after) == shape(before)
@@ -67,9 +71,16 @@ def test_spellings_of_one_entity_share_a_surrogate_across_documents(new):
     assert digits(new["card"][0]) == new["card"][1]
     assert new["iban"][0].replace(" ", "") == new["iban"][1]
     assert new["ip"][0] == new["ip"][2] != new["ip"][1]
+    assert new["street"][0] == new["street"][2] != new["street"][3]
     assert new["latin"][0] == new["elsewhere"][1]
 
 
+def test_short_and_long_spellings_of_an_ipv6_address_stay_one_global_address(new):
+    short, long, other = map(ipaddress.IPv6Address, new["ipv6"][:3])
+    assert short == long != other
+    assert short in ipaddress.IPv6Network("2000::/3") and new["ipv6"][3].endswith("]:443")
+
+
 def test_surrogates_are_valid_values_of_their_kind(new):
     for card in map(digits, new["card"]):
         worths = (sum(divmod(int(d) * (1 + n % 2), 10)) for n, d in enumerate(reversed(card)))
@@ -78,6 +89,7 @@ def test_surrogates_are_valid_values_of_their_kind(new):
         assert int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97 == 1
     assert all(ipaddress.IPv4Address(ip) and ip not in TEXTS["ip"] for ip in new["ip"])
     assert new["phone"][2].startswith("+44 ") and new["email"][1].endswith(".com")
+    assert new["street"][0].endswith(" Street") and new["street"][1].endswith(" Lane")
 
 
 def test_names_keep_gender_script_and_family(new):
@@ -94,8 +106,9 @@ def test_names_keep_gender_script_and_family(new):
     assert all(re.fullmatch("[Α-Ω][ά-ώ]+", word) for word in greek)
 
 
-def test_lookalikes_are_left_alone(new):
-    assert new["clean"] == [TEXTS["clean"]]
+@pytest.mark.parametrize("name", ["clean", "no_hosts", "no_homes"])
+def test_lookalikes_are_left_alone(new, name):
+    assert new[name] == [TEXTS[name]]
 
 
 def test_the_key_decides_the_surrogates(spark, new):

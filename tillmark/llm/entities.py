@@ -176,6 +176,58 @@ def _draw_ip(_: Column, dice: Dice) -> Column:
     return F.format_string("%d.%d.%d.%d", *network, dice.below(254, 3) + 1)
 
 
+def _ipv6_groups(mention: Column) -> Column:
+    return F.regexp_count(mention, F.lit(r"\w+"))
+
+
+def _is_ipv6(mention: Column) -> Column:
+    """Eight groups, or fewer and one ``::`` that stands for the others."""
+    gaps, groups = F.regexp_count(mention, F.lit("::")), _ipv6_groups(mention)
+    return F.when(gaps == 0, groups == 8).otherwise((gaps == 1) & (groups < 8))
+
+
+def _ipv6_identity(mention: Column) -> Column:
+    """All eight groups in lower case and without leading zeros, so a zero group is empty."""
+    colons = F.repeat(F.lit(":"), 9 - _ipv6_groups(mention))
+    return F.regexp_replace(F.replace(F.lower(mention), F.lit("::"), colons), ":0+", ":")
+
+
+def _draw_ipv6(address: Column, dice: Dice) -> Column:
+    """A global address with the same zero groups, so that every spelling of it keeps its shape."""
+
+    def replace(symbol: Column, place: Column) -> Column:
+        drawn = dice.letter(F.when(symbol <= "9", "123456789").otherwise("abcdef"), place)
+        return F.when((place == 0) | (symbol == ":"), symbol).otherwise(drawn)
+
+    return F.array_join(F.transform(F.split(address, ""), replace), "")
+
+
+def _write_ipv6(mention: Column, address: Column) -> Column:
+    significant = "(?i)[1-9a-f]|(?<=[1-9a-f]0{0,2})0"
+    return _in_case(mention, _in_layout(mention, F.replace(address, F.lit(":")), significant))
+
+
+def _draw_street(address: Column, dice: Dice) -> Column:
+    """A house number as long, a name with vowels in the same places, and the same kind of road."""
+    latin = SCRIPTS[0]
+
+    def replace(symbol: Column, place: Column) -> Column:
+        alphabet = first_of(
+            [
+                (place == 0, F.lit("123456789")),
+                (symbol.rlike(r"\d"), F.lit(string.digits)),
+                (symbol.rlike(f"[{latin.vowels}]"), F.lit(latin.vowels)),
+                (symbol.rlike(r"\p{L}"), F.lit(latin.consonants)),
+            ],
+            symbol,
+        )
+        return let(alphabet, lambda letters: dice.letter(letters, place))
+
+    body = F.split(F.regexp_replace(address, r"\w+$", ""), "")
+    road = F.substring_index(address, " ", -1)
+    return F.concat(F.array_join(F.transform(body, replace), ""), road)
+
+
 def _as_is(mention: Column) -> Column:
     return mention
 
@@ -185,6 +237,7 @@ def _plainly(_: Column, surrogate: Column) -> Column:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_ROAD = "(?:Avenue|Boulevard|Lane|Road|Street)"
 
 # Where two patterns match at one place, the earlier wins.
 FORMATTED_KINDS = (
@@ -212,6 +265,21 @@ FORMATTED_KINDS = (
         lambda mention: _luhn_remainder(_digits(mention)) == 0,
     ),
     Kind("ip", _as_is, _draw_ip, _plainly, rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    Kind(
+        "ipv6",
+        _ipv6_identity,
+        _draw_ipv6,
+        _write_ipv6,
+        r"(?<!::|\b\p{XDigit}{1,4}:)[23]\p{XDigit}{3}(?:::?\p{XDigit}{1,4}){1,7}+(?!::|[:.]\w)",
+        _is_ipv6,
+    ),
+    Kind(
+        "street",
+        F.lower,
+        _draw_street,
+        _in_case,
+        rf"[1-9]\d{{0,4}}[A-Z]? (?:[A-Z][a-z]{{1,30}}+ ){{1,3}}{_ROAD}(?! \p{{Lu}}\p{{Ll}})",
+    ),
     Kind("social_security", _as_is, _draw_social_security, _plainly, r"\d{3}-\d{2}-\d{4}"),
     Kind(
         "phone",

@@ -35,11 +35,12 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add ``n_replaced``, the number of mentions changed.
 
-    Found are email addresses, phone numbers, IPv4 addresses, US social security numbers, card
-    numbers and IBANs with valid check digits, and people: a name after a form of address, or a
-    surname after one of ``given_names``. A person's names are also replaced where they stand alone
-    in the same document. The same key and corpus always give the same result. The key is part of
-    the query plan, so guard the event logs as you guard the key.
+    Found are email addresses, phone numbers, IPv4 and global IPv6 addresses, English street
+    addresses, US social security numbers, card numbers and IBANs with valid check digits, and
+    people: a name after a form of address, or a surname after one of ``given_names``. A person's
+    names are also replaced where they stand alone in the same document. The same key and corpus
+    always give the same result. The key is part of the query plan, so guard the event logs as you
+    guard the key.
 
     - Null and empty texts, and texts without personal data, stay as they are.
     - Long texts are rewritten whole. Null ids and repeated rows are kept.
