@@ -82,6 +82,12 @@ def test_odd_rows_have_their_stated_results(spark):
     assert_rows(kept.select("doc_id", "place"), [(n, "clash") for n in ids])
 
 
+def test_rows_that_tie_in_id_and_text_are_decided_by_their_other_columns(spark):
+    rows = [(n, f"text {n}", source) for n in range(12) for source in "cab"]
+    docs = frame(spark, rows, "doc_id long, text string, source string")
+    assert_rows(drop_near_duplicates(docs), [row for row in rows if row[2] == "a"])
+
+
 def test_an_empty_table_has_no_components(spark):
     assert jaccard_components(frame(spark, [])).count() == 0
 

@@ -111,12 +111,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the lowest id of each component, with all its columns.
 
-    Of several rows with one id, the first by text stays. Rows without an id or without words link
-    with nothing, so they all stay.
+    Of several rows with one id, the first by text stays, and then by its other columns as text.
+    Rows without an id or without words link with nothing, so they all stay.
     """
     kept = jaccard_components(docs, threshold, width).where("kept").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    others = F.col("row").dropFields("text").cast("string")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text", others))
     once = rows.where("doc_id IS NOT NULL").withColumn("place", place).where("place = 1")
     survivors = once.join(kept, "doc_id", "left_semi").select("row.*")
     return survivors.union(docs.where("doc_id IS NULL"))
