@@ -149,7 +149,7 @@ def read_file(
 ) -> DataFrame:
     """The raw records of a file for one table, or of a folder of such files."""
     origin = f"{delivery_id:d}", quoted(file_format), separator_for(file_format, separator)
-    return _raw_records(spark, base_table(table), [current_files(spark, path)], *origin)
+    return _raw_records(spark, base_table(table), current_files(spark, path), *origin)
 
 
 def read_delivery(
@@ -172,10 +172,11 @@ def read_inbox(spark: SparkSession, inbox: str, separator: str = TAB) -> DataFra
     layout = quoted(r"/(\d+)/\w+\.([ct]sv)(/[^/]+)?\z")
     delivery_id = f"regexp_extract(file_path, {layout}, 1)"
     file_format = f"upper(regexp_extract(file_path, {layout}, 2))"
+    patterns = {table: files.join(inbox, "[0-9]*", f"{table}.[ct]sv") for table in BASE_TABLES}
     found = [
-        partial(_raw_records, spark, schema, paths, delivery_id, file_format, separator)
+        partial(_raw_records, spark, schema, patterns[table], delivery_id, file_format, separator)
         for table, schema in BASE_TABLES.items()
-        if (paths := files.glob(spark, files.join(inbox, "[0-9]*", f"{table}.[ct]sv")))
+        if files.last_match(spark, patterns[table])
     ]
     if not found:
         raise FileNotFoundError(f"No delivery in {inbox}")
@@ -185,14 +186,14 @@ def read_inbox(spark: SparkSession, inbox: str, separator: str = TAB) -> DataFra
 def _raw_records(
     spark: SparkSession,
     schema: TableSchema,
-    paths: list[str],
+    path: str,
     delivery_id: str,
     file_format: str,
     separator: str,
 ) -> DataFrame:
     """Rows shaped like ``import_records``. Record ids of different tables never collide."""
     lines = project(
-        spark.read.text(paths, lineSep="\n"),
+        spark.read.text(path, lineSep="\n"),
         record_text="value",
         file_path="_metadata.file_path",
         block="_metadata.file_block_start",
