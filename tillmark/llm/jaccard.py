@@ -3,7 +3,7 @@
 After Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Search" (VLDB 2021).
 
 1. Equal sets become one node. A shingle that only one node holds can add to no overlap, so it
-   leaves the matrix and remains only in the node's size.
+   leaves the matrix and remains only in the node's size. A node with too many cannot link.
 2. Similar nodes are partitioned into groups of bounded size.
 3. Each group's union of shingles is stored: one row of the matrix.
 4. A query's overlap with a union bounds its similarity to every member. The bound is computed
@@ -43,8 +43,8 @@ _ANCHORS = 4
 # Columns of the membership matrices that are multiplied at a time.
 _COLUMNS_PER_STEP = 4096
 
-# Shingles cross the shuffle packed, since a row for each would triple their bytes.
-_PARCEL = "bucket int, repeated boolean, owners binary, shingles binary"
+# Shingles cross the shuffle packed, since a row for each would multiply their bytes.
+_PARCEL = "bucket int, owners binary, counts binary"
 
 
 def jaccard_components(
@@ -85,8 +85,8 @@ def jaccard_components(
         )
     )
     volume = described.selectExpr("coalesce(sum(volume), 0)").first()[0]
-    shared = settle(_shared_shingles(texts, nodes, volume, width, bar))
-    ranked = settle(_rarest_first(shared, bar))
+    linkable = settle(_linkable(texts, nodes, volume, width, bar))
+    ranked = settle(_rarest_first(settle(_whole_sets(texts, linkable, width)), bar))
     members = settle(_partition(ranked, nodes, bar, group_size, tie_crowds=not count_links))
     matrix = settle(_token_group_matrix(members))
     queries = settle(_qualifying_queries(members, matrix, bar))
@@ -156,10 +156,14 @@ def _describe(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _shared_shingles(
+def _linkable(
     texts: DataFrame, nodes: DataFrame, volume: int, width: int, bar: Fraction
 ) -> DataFrame:
-    """Each node's shingles that occur elsewhere too, for nodes with enough of them to link."""
+    """The ids of the nodes that may share enough shingles with other documents to link.
+
+    Buckets count each document's *lone* shingles, which no other holds. Within its bucket a shingle
+    is known by a 32-bit mark. Marks that collide can only lower a count, so no link is lost.
+    """
     tasks = shuffle_width(texts.sparkSession)
     buckets = tasks * max(ceil(volume / tasks / _SHINGLES_PER_BUCKET), 1)
 
@@ -167,89 +171,113 @@ def _shared_shingles(
         dealt = parcels.repartitionById(tasks, "bucket")
         return dealt.groupBy("bucket").applyInArrow(step, schema)
 
-    sent = texts.mapInArrow(lambda batches: (_send(b, width, buckets) for b in batches), _PARCEL)
-    returned = per_bucket(sent, lambda parcels: _return_repeated(parcels, buckets), _PARCEL)
-    gathered = per_bucket(returned, _list_by_owner, "node long, shingles array<long>")
-    return gathered.join(nodes.select("node", "size"), "node").where(
-        _at_least("size(shingles)", bar, "size")
+    sent = texts.mapInArrow(
+        lambda batches: (_send(b, width, buckets) for b in batches), f"{_PARCEL}, marks binary"
     )
+    returned = per_bucket(sent, lambda parcels: _return_lone(parcels, buckets), _PARCEL)
+    counted = per_bucket(returned, _sum_by_owner, "node long, lone long")
+    enough = _at_least("size - coalesce(lone, 0)", bar, "size")
+    return project(nodes.join(counted, "node", "left").where(enough), doc_id="node")
 
 
 def _send(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     """Address a batch's shingles to the buckets that will look for repeats.
 
-    Two holders prove that a shingle repeats, so only two of a batch go to the shingle's bucket.
-    The others are marked and dealt by owner, which keeps a common passage from crowding a bucket.
+    Two holders prove that a shingle repeats, so a batch sends no more than two. That keeps a common
+    passage from crowding a bucket.
     """
-    ids, firsts = np.unique(batch["doc_id"].to_numpy(), return_index=True)
-    sets = _sets(batch.take(firsts), width)
+    sets = _sets(batch, width)
     shingles = np.concatenate([np.empty(0, np.int64), *sets])
-    owners = np.repeat(ids, [len(s) for s in sets])
+    owners = np.repeat(batch["doc_id"].to_numpy(), [len(s) for s in sets])
     order = np.argsort(shingles)
     ascending = shingles[order]
     surplus = order[2:][ascending[2:] == ascending[:-2]]
-    addresses = shingles % buckets * 2
-    addresses[surplus] = _home(owners[surplus], buckets) * 2 + 1
-    return _pack(addresses, owners, shingles)
+    owners, shingles = np.delete(owners, surplus), np.delete(shingles, surplus)
+    return _pack(shingles % buckets, owners, marks=_marks(shingles))
 
 
-def _return_repeated(parcels: pa.Table, buckets: int) -> pa.Table:
-    """Address the shingles of one bucket that have several holders to those holders."""
-    owners, shingles, repeated = _unpack(parcels)
-    order = np.argsort(shingles)
-    again = np.flatnonzero(~run_starts(shingles[order]))
-    repeated[order[again]] = repeated[order[again - 1]] = True
-    owners, shingles = owners[repeated], shingles[repeated]
-    return pa.Table.from_batches([_pack(_home(owners, buckets) * 2 + 1, owners, shingles)])
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> 32).astype(np.int32)
+
 
+def _return_lone(parcels: pa.Table, buckets: int) -> pa.Table:
+    """Address to each owner its number of marks that occur only once in this bucket."""
+    marks = _unpacked(parcels["marks"], np.int32)
+    order = np.argsort(marks)
+    first = run_starts(marks[order])
+    lone = order[first & np.append(first[1:], True)]
+    owners = np.sort(np.repeat(*_runs(parcels))[lone])
+    return pa.Table.from_batches([_pack(_home(owners, buckets), owners)])
 
-def _list_by_owner(parcels: pa.Table) -> pa.Table:
-    owners, shingles, _ = _unpack(parcels)
-    order = np.argsort(owners, kind="stable")
-    starts = np.flatnonzero(run_starts(owners[order]))
-    lists = [distinct(own) for own in np.split(shingles[order], starts)[1:]]
-    return pa.table({"node": owners[order[starts]], "shingles": list_array(lists)})
+
+def _sum_by_owner(parcels: pa.Table) -> pa.Table:
+    runs = pa.table(list(_runs(parcels)), ["node", "count"])
+    sums = runs.group_by("node", use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "lone"})
 
 
 def _home(owners: np.ndarray, buckets: int) -> np.ndarray:
     return (owners.view(np.uint64) * ODD_MULTIPLIER >> 32).view(np.int64) % buckets
 
 
-def _pack(addresses: np.ndarray, owners: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
-    """One parcel per address: twice the bucket, plus one if the shingles are known to repeat."""
-    addresses = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
-    order = np.argsort(addresses, kind="stable")
-    starts = np.flatnonzero(run_starts(addresses[order]))
+def _pack(buckets: np.ndarray, owners: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """One parcel per bucket: its runs of equal owners, their lengths, and all of its ``values``."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    buckets, owners = buckets[order], owners[order]
+    opens = run_starts(buckets)
+    runs = np.flatnonzero(opens | run_starts(owners))
+    return pa.record_batch(
+        {
+            "bucket": buckets[opens].astype(np.int32),
+            "owners": _packed(owners[runs], opens[runs]),
+            "counts": _packed(np.diff(runs, append=len(owners)).astype(np.int32), opens[runs]),
+            **{name: _packed(column[order], opens) for name, column in values.items()},
+        }
+    )
+
 
-    def packed(values: np.ndarray) -> pa.Array:
-        parts = np.split(values[order], starts)[1:]
-        return pa.array([part.tobytes() for part in parts], pa.binary())
+def _packed(values: np.ndarray, opens: np.ndarray) -> pa.Array:
+    """The bytes of the values, cut before each that ``opens`` a parcel."""
+    offsets = np.flatnonzero(np.append(opens, True)).astype(np.int32) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
-    bucket, repeated = np.divmod(addresses[order[starts]].astype(np.int32), 2)
-    columns = [bucket, repeated == 1, packed(owners), packed(shingles)]
-    return pa.record_batch(columns, ["bucket", "repeated", "owners", "shingles"])
 
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def _runs(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return _unpacked(parcels["owners"], np.int64), _unpacked(parcels["counts"], np.int32)
+
+
+def _whole_sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """All shingles of some nodes. Any row of a node's id will do, as they have one set."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list_array(_sets(batch, width))
+            yield pa.record_batch({"node": batch["doc_id"], "shingles": sets})
 
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    owners, shingles = (parcels[name].to_pylist() for name in ("owners", "shingles"))
-    repeated = np.repeat(parcels["repeated"].to_numpy(), [len(part) // 8 for part in owners])
-    return *(np.frombuffer(b"".join(parts), np.int64) for parts in (owners, shingles)), repeated
+    chosen = texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = chosen.mapInArrow(shingle, "node long, shingles array<long>")
+    return derive(sets, size="bigint(size(shingles))")
 
 
-def _rarest_first(shared: DataFrame, bar: Fraction) -> DataFrame:
-    """Order each node's shingles by their number of holders, and find what it has in common.
+def _rarest_first(sets: DataFrame, bar: Fraction) -> DataFrame:
+    """Order each node's shared shingles by their number of holders, and find what it has in common.
 
     Any partner must hold one of the shingles up to the *pivot*. Those about as common as the pivot
     are the text that the node's near copies share, without their own edits and without boilerplate.
     Its lowest hashes are the node's ``anchors``.
     """
-    cells = shared.selectExpr("node", "explode(shingles) AS shingle")
+    cells = sets.selectExpr("node", "explode(shingles) AS shingle")
     counts = summarise(cells, ["shingle"], holders="count(*)").where("holders > 1")
     counted = lookup(cells, counts.hint("merge"), ["shingle"]).repartition("node")
     ordered = summarise(
         counted, ["node"], cells="sort_array(collect_list(struct(holders, shingle)))"
     )
-    sized = ordered.join(shared.select("node", "size"), "node")
+    sized = ordered.join(sets.select("node", "size"), "node")
     pivoted = derive(
         sized.where(_at_least("size(cells)", bar, "size")),
         pivot=f"try_element_at(cells, -int({_rounded_up(bar, 'size')})).holders",
