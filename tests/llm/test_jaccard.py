@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import assert_rows, configured
 from tests.llm.helpers import assert_equals_sql, components, frame, prose, with_clashes, words
-from tillmark.llm import definitions, queries
+from tillmark.llm import definitions, jaccard, queries
 from tillmark.llm.jaccard import drop_near_duplicates, jaccard_components
 
 
@@ -56,6 +56,14 @@ def test_components_and_links_equal_brute_force(spark, percent, width, group_siz
     assert_rows(found, [row[: 4 + count_links] for row in brute_force(docs, percent, width)])
 
 
+def test_colliding_marks_and_more_buckets_than_tasks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_SHINGLES_PER_BUCKET", 500)
+    monkeypatch.setattr(jaccard, "_marks", lambda shingles: (shingles >> 58).astype("int32"))
+    docs = tangled_corpus()
+    rows = frame(spark, [*docs.items(), *list(docs.items())[::3]])
+    assert_rows(jaccard_components(rows, count_links=True), brute_force(docs, 75, 5))
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long_text = prose(random.Random(2), 60_000)
     rows = [
