@@ -44,17 +44,13 @@ def interleave(gaps: Column, fillers: Column) -> Column:
     return F.array_join(F.zip_with(gaps, fillers, lambda gap, fill: F.concat_ws("", gap, fill)), "")
 
 
-def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
-    """The leftmost non-overlapping matches as ``(start, end, value)``, in code points from 0.
-
-    ``group`` picks the part of each match to report, which must end where the match ends.
-    """
+def find_spans(text: Column, pattern: str) -> Column:
+    """The leftmost non-overlapping matches as ``(start, end, value)``, in code points from 0."""
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        spans = F.zip_with(values, running_sums(steps), _span)
+        spans = F.zip_with(matches, running_sums(steps), _span)
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
