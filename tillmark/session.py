@@ -16,6 +16,11 @@ from tillmark.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Session setting: shuffles start with a partition for every so many bytes of the largest table.
+BYTES_PER_PARTITION = "spark.tillmark.bytesPerPartition"
+DEFAULT_BYTES_PER_PARTITION = 2 * 2**20
 
 # These take effect only if they are given before the session starts.
 STARTUP_SETTINGS = {
@@ -30,6 +35,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Ids and amounts compress tenfold, so even a few megabytes of Parquet are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Streaming state grows with the receipts, so it is kept off the heap and saved as changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,6 +44,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_widening = threading.Lock()
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
 _scratch_of_block: ContextVar[str | None] = ContextVar("scratch_of_block", default=None)
@@ -54,8 +62,20 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which one step's work should be spread."""
-    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    return max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def widen_shuffles(spark: SparkSession, *paths: str) -> None:
+    """Give the session's shuffles enough partitions for the table that lies at ``paths``.
+
+    Spark merges small partitions but does not split evenly large ones, so with a fixed number the
+    memory of every task would grow with the table. The number is never lowered.
+    """
+    share = int(spark.conf.get(BYTES_PER_PARTITION, str(DEFAULT_BYTES_PER_PARTITION)))
+    needed = sum(files.size(spark, path) for path in paths) // share
+    with _widening:
+        if needed > _shuffle_partitions(spark):
+            spark.conf.set(INITIAL_PARTITIONS, str(needed))
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -84,6 +104,10 @@ def own_scratch(spark: SparkSession) -> Iterator[None]:
             _scratch_of_block.reset(outer)
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

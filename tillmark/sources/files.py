@@ -40,6 +40,13 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in all files and folders that match a pattern."""
+    system, location = _resolve(spark, pattern)
+    matches = system.globStatus(location) or []
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = _resolve(spark, path)

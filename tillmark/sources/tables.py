@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.functions.times import day_of, moment
 from tillmark.plans.joins import from_lowest
 from tillmark.schemas import ALL_TABLES, base_table
+from tillmark.session import widen_shuffles
 from tillmark.sources import files
 
 
@@ -21,7 +22,9 @@ def parquet_path(folder: str, table: str) -> str:
 
 def read_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one of a folder's Parquet tables with its declared schema."""
-    return spark.read.schema(ALL_TABLES[table].ddl).parquet(parquet_path(folder, table))
+    path = parquet_path(folder, table)
+    widen_shuffles(spark, path)
+    return spark.read.schema(ALL_TABLES[table].ddl).parquet(path)
 
 
 class _Table:

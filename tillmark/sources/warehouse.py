@@ -22,6 +22,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.columns import derive, project, stack
+from tillmark.session import widen_shuffles
 from tillmark.sources import files
 from tillmark.sources.tables import Tables
 
@@ -83,7 +84,7 @@ class Snapshot:
 
     def base_tables(self) -> Tables:
         """The base tables as they are now, whatever is written afterwards."""
-        return Tables(Snapshot(self.spark, self._root, dict(self._tables), self.notes).read)
+        return Tables(Snapshot(self.spark, self._root, dict(self._tables), self.notes)._read_base)
 
     def folders(self, names: Iterable[str]) -> list[str]:
         """The folders that hold some tables; those inside the warehouse are relative to it."""
@@ -103,9 +104,16 @@ class Snapshot:
             raise KeyError(f"No table {name!r} in {self._root}")
         return self._tables[name]
 
+    def _read_base(self, name: str) -> DataFrame:
+        widen_shuffles(self.spark, *self._paths(self.folders([name])))
+        return self.read(name)
+
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [folder if ":" in folder else files.join(self._root, folder) for folder in folders]
+
     def _scan(self, table: _Listing, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(", ".join(f"`{c}` {t}" for c, t in table.columns.items()))
-        paths = [folder if ":" in folder else files.join(self._root, folder) for folder in folders]
+        paths = self._paths(folders)
         rows = stack(map(reader.parquet, paths)) if table.partition_by else reader.parquet(*paths)
         return project(rows, *table.columns)
 
