@@ -12,6 +12,7 @@ from tillmark.session import BYTES_PER_PARTITION, shuffle_width
 
 RUNS = [
     "sql_lookups",
+    "sku_share",
 ]
 
 
