@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillmark.jobs.parts import CUSTOMERS_PER_PART, DAYS_PER_PART, RECEIPTS_PER_PART
+from tillmark.operators.purchases import BROADCAST_PRICES, RECEIPTS_PER_LANE
 from tillmark.plans.ordered import HOT_KEY_ROWS
 from tillmark.queries.definitions import definition
 from tillmark.schemas import ALL_TABLES, ID, MONEY, QUANTITY, TEXT, TIME
@@ -39,6 +40,8 @@ AS_IF_LARGE = {
     CUSTOMERS_PER_PART: "16",
     RECEIPTS_PER_PART: "400",
     DAYS_PER_PART: "90",
+    BROADCAST_PRICES: "0",
+    RECEIPTS_PER_LANE: "100",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.optimizer.windowGroupLimitThreshold": "2",
@@ -70,12 +73,12 @@ def stop_at_write(table: str, after: int = 0):
 
 
 @contextmanager
-def written_plans():
+def written_plans(with_shuffles: bool = False):
     """Collect the physical plan of everything that is staged or stored in a block."""
     write, plans = DataFrameWriter.parquet, []
 
     def note_and_write(writer, *arguments, **keywords):
-        plans.append(physical_plan(writer._df))
+        plans.append(physical_plan(writer._df, with_shuffles))
         write(writer, *arguments, **keywords)
 
     with patch.object(DataFrameWriter, "parquet", note_and_write):
@@ -180,8 +183,9 @@ def assert_as_defined(name: str, data_dir, columns: list[tuple[str, str]], rows)
     assert_rows(rows, result.fetchall())
 
 
-def physical_plan(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().sparkPlan().toString()
+def physical_plan(frame: DataFrame, with_shuffles: bool = False) -> str:
+    execution = frame._jdf.queryExecution()
+    return (execution.executedPlan() if with_shuffles else execution.sparkPlan()).toString()
 
 
 def assert_scalable(plan: str) -> None:

@@ -21,6 +21,7 @@ HISTORY = "purchase_history"
 PERIODS = "periods"
 GROUPS = "groups"
 CORRECTED_GROUPS = "groups_corrected"
+CORRECTABLE_GROUPS = "groups_correctable"
 SEGMENT_HISTORY = "segment_history"
 
 GROUP_MARTS = (HISTORY, PERIODS, GROUPS)
@@ -33,6 +34,7 @@ PUBLIC_COLUMNS = {
     PERIODS: purchases.PERIODS_COLUMNS,
     GROUPS: groups.GROUPS_COLUMNS,
     CORRECTED_GROUPS: groups.GROUPS_COLUMNS,
+    CORRECTABLE_GROUPS: groups.GROUPS_COLUMNS,
 }
 CONTROL_COLUMNS = {
     PROFILE: "customer_segment",
@@ -136,6 +138,7 @@ def _write_marts(
         PERIODS: partial(purchases.periods, tables),
         GROUPS: partial(groups.groups, tables, margin),
         CORRECTED_GROUPS: partial(groups.groups, tables, margin, corrected=True),
+        CORRECTABLE_GROUPS: partial(groups.groups, tables, margin, correctable=True),
     }
     of_lines = [name for name in marts if name != PROFILE]
     shared = of_lines if len(of_lines) > 1 else []
@@ -144,13 +147,14 @@ def _write_marts(
         change.replace(name, build(), layouts.get(name))
 
     def write_from_totals() -> None:
-        totals = stage(purchases.purchase_totals(tables))
+        totals = stage(purchases.purchase_totals(tables).drop("transaction_store_id"))
         of_groups = partial(groups.groups_from_totals, totals, tables.analysis_time, margin)
         builders = {
             HISTORY: partial(purchases.history_of_totals, totals),
             PERIODS: partial(purchases.periods_of_totals, totals),
             GROUPS: of_groups,
             CORRECTED_GROUPS: partial(of_groups, corrected=True),
+            CORRECTABLE_GROUPS: partial(of_groups, correctable=True),
         }
         side_by_side(change.spark, *(partial(write, name, builders[name]) for name in shared))
 

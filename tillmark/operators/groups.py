@@ -18,8 +18,12 @@ offers compare them with thresholds exactly:
 - ``latest_micros``, ``idle_micros``: the latest priced purchase, and the time since
 - ``gaps``, ``gap_deviation``: the gaps between purchases, and how far they stray from the usual one
 - ``list_cents``, ``list_margin``: the value and the margin before discounts
+
+The corrected mart follows the same timelines, counted in receipts. Whatever depends on the counting
+has a twin with the prefix ``receipt_``, and Spark prunes the one that a result does not use.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -64,40 +68,65 @@ DISCOUNT_SHARE = ("discounted_purchases", "purchases")
 
 _CUSTOMER = ("customer_id",)
 
+_COUNTINGS = ("", "receipt_")
+_BY_RECEIPT = {
+    name: f"receipt_{name}"
+    for name in (*AFFINITY, "discounted_purchases", "span_micros", "gap_deviation")
+}
+_RECEIPT_ENTRIES = {
+    "receipt_purchases": "1L",
+    "receipt_span_weight": "IF(leads_receipt, 1L, 0L)",
+    "receipt_discounted_purchases": "least(discounted_purchases, 1L)",
+}
+
 _MERGED_ENTRIES = {
-    **MERGED_LINE_TOTALS,
     "history_rows": "sum(history_rows)",
     "span_weight": "sum(span_weight)",
-    "group_cost": cost_sum("group_cost"),
+    **{name: f"sum({name})" for name in _RECEIPT_ENTRIES},
+    **MERGED_LINE_TOTALS,
     "list_cents": "sum(list_cents)",
     "paid_cents": "sum(paid_cents)",
+    "group_cost": cost_sum("group_cost"),
 }
 
 
 def groups(
-    tables: Tables, margin: MarginWindow = MarginWindow(), corrected: bool = False
+    tables: Tables,
+    margin: MarginWindow = MarginWindow(),
+    corrected: bool = False,
+    correctable: bool = False,
 ) -> DataFrame:
     """The groups mart, straight from the receipt lines.
 
     The programme's formulas count lines as purchases and report the share paid as the "average
     discount". With ``corrected`` they count receipts, and report the share not paid.
+    ``correctable`` adds the columns that ``as_corrected`` needs, for callers that want both marts.
     """
     if margin == MarginWindow():
-        return _as_mart(pair_totals(tables, corrected), tables.analysis_time, corrected)
+        return _as_mart(pair_totals(tables), tables.analysis_time, corrected, correctable)
     totals = stage(purchase_totals(tables))
-    return groups_from_totals(totals, tables.analysis_time, margin, corrected)
+    return groups_from_totals(totals, tables.analysis_time, margin, corrected, correctable)
 
 
 def groups_from_totals(
-    totals: DataFrame, now: datetime | None, margin: MarginWindow, corrected: bool = False
+    totals: DataFrame,
+    now: datetime | None,
+    margin: MarginWindow,
+    corrected: bool = False,
+    correctable: bool = False,
 ) -> DataFrame:
     """The same mart as ``groups``, from stored ``purchase_totals``."""
-    entries = _entries(totals.where("customer_id IS NOT NULL"), corrected)
+    entries = _entries(totals.where("customer_id IS NOT NULL"))
     timelines = in_order_per_key(entries, _CUSTOMER, ["at"], merge_ties=_merge_simultaneous)
-    mart = _as_mart(_follow(timelines), now, corrected)
+    mart = _as_mart(_follow(timelines), now, corrected, correctable)
     return with_margin_window(mart, history_of_totals(totals), margin, now)
 
 
+def as_corrected(mart: DataFrame) -> DataFrame:
+    """The corrected mart from a ``correctable`` one, without another pass over the lines."""
+    return _measured(mart, corrected=True)
+
+
 def groups_without_stability(tables: Tables, corrected: bool = False) -> DataFrame:
     """As much of the mart as group offers need. Leaving stability out saves one of two sorts."""
     return groups(tables, corrected=corrected).drop("group_stability_index", "gap_deviation")
@@ -132,6 +161,7 @@ def groups_from_marts(
         min_discount="IF(group_min_discount != 0, group_min_discount, NULL)",
         history_rows="0L",
         span_weight="0L",
+        **dict.fromkeys(_RECEIPT_ENTRIES, "bigint(NULL)"),
     )
     timelines = in_order_per_key(
         stack([bought, bounds]),
@@ -144,10 +174,10 @@ def groups_from_marts(
     return with_margin_window(mart, history, margin, now)
 
 
-def pair_totals(tables: Tables, corrected: bool = False) -> DataFrame:
+def pair_totals(tables: Tables) -> DataFrame:
     """The whole numbers behind the measures, for every pair of the periods mart."""
     timelines = in_order_per_key(
-        _entries(purchase_totals(tables.replace(cards=owned(tables.cards))), corrected),
+        _entries(purchase_totals(tables.replace(cards=owned(tables.cards)))),
         _CUSTOMER,
         ["at"],
         hot=hot_customers(tables.receipts, tables.cards),
@@ -163,19 +193,11 @@ def with_churn(mart: DataFrame, now: datetime | None) -> DataFrame:
     return derive(idle, group_churn_rate=ratio(*CHURN_RATE))
 
 
-def _entries(totals: DataFrame, corrected: bool) -> DataFrame:
+def _entries(totals: DataFrame) -> DataFrame:
     """One timeline entry per receipt and group."""
     counts = dict.fromkeys(["history_rows", "span_weight"], "IF(in_history, 1L, 0L)")
-    if corrected:
-        place = """row_number() OVER (
-            PARTITION BY customer_id, transaction_id ORDER BY in_history DESC, group_id)"""
-        counts |= {
-            "purchases": "1L",
-            "discounted_purchases": "least(discounted_purchases, 1L)",
-            "span_weight": f"IF(in_history AND {place} = 1, 1L, 0L)",
-        }
-    entries = derive(totals, at=micros("transaction_datetime"), **counts)
-    return entries.select(*PAIR, "at", *_MERGED_ENTRIES)
+    entries = derive(totals, at=micros("transaction_datetime"), **counts, **_RECEIPT_ENTRIES)
+    return entries.select("customer_id", "at", "group_id", *_MERGED_ENTRIES)
 
 
 def _merge_simultaneous(entries: DataFrame) -> DataFrame:
@@ -194,14 +216,19 @@ def _margin_on(value_cents: str) -> str:
 
 def _follow(timelines: Ordered) -> DataFrame:
     """Annotate every entry with its place in time, then total the entries per pair."""
-    dated_weight = "IF(at IS NULL, 0, span_weight)"
-    followed = timelines.running(
-        weight_before=Running("sum", dated_weight, _CUSTOMER, Frame.SMALLER),
-        weight_through=Running("sum", dated_weight, _CUSTOMER, Frame.THROUGH),
+    weights, counts = {}, {}
+    for by in _COUNTINGS:
+        dated_weight = f"IF(at IS NULL, 0, {by}span_weight)"
+        weights[f"{by}weight_before"] = Running("sum", dated_weight, _CUSTOMER, Frame.SMALLER)
+        weights[f"{by}weight_through"] = Running("sum", dated_weight, _CUSTOMER, Frame.THROUGH)
+        counts[f"{by}all_purchases"] = Running("sum", f"{by}purchases", PAIR, Frame.ALL)
+    # Left to itself, Spark would work out every window's argument first and shuffle those too.
+    followed = replace(timelines, whole=timelines.whole.repartition(*_CUSTOMER)).running(
+        **weights,
         previous_at=Running("max", "IF(history_rows > 0, at, NULL)", PAIR, Frame.PRECEDING),
         first_at=Running("min", "at", PAIR, Frame.ALL),
         last_at=Running("max", "at", PAIR, Frame.ALL),
-        all_purchases=Running("sum", "purchases", PAIR, Frame.ALL),
+        **counts,
     )
     return followed.map(_total_per_pair).rows()
 
@@ -217,33 +244,48 @@ def _total_per_pair(entries: DataFrame) -> DataFrame:
         entries.where("group_id IS NOT NULL"),
         gap="IF(history_rows > 0, at - previous_at, NULL)",
     )
-    span = purchase_span("last_at - first_at", "all_purchases")
-    is_long = f"gap > ({span} - 1) DIV all_purchases"
+    counted, deviations = {}, {}
+    for by in _COUNTINGS:
+        span = purchase_span("last_at - first_at", f"{by}all_purchases")
+        is_long = f"gap > ({span} - 1) DIV {by}all_purchases"
+        counted |= {
+            f"{by}span_purchases": f"""coalesce(
+                max({by}weight_through) - min(IF(at IS NULL, NULL, {by}weight_before)), 0)""",
+            f"{by}span_micros": purchase_span("max(at) - min(at)", f"sum({by}purchases)"),
+            f"{by}long_gaps": f"count_if({is_long})",
+            f"{by}long_less_short": f"coalesce(sum(IF({is_long}, gap, -gap)), 0)",
+        }
+        actual = product(f"{by}purchases", f"{by}long_less_short")
+        usual = product(f"{by}span_micros", f"2 * {by}long_gaps - gaps")
+        deviations[f"{by}gap_deviation"] = f"{actual} - {usual}"
     totals = summarise(
         spaced,
         PAIR,
         **_MERGED_ENTRIES,
+        **counted,
         group_margin=_margin_on("paid_cents"),
         list_margin=_margin_on("list_cents"),
-        span_purchases="""coalesce(
-            max(weight_through) - min(IF(at IS NULL, NULL, weight_before)), 0)""",
-        span_micros=purchase_span("max(at) - min(at)", "sum(purchases)"),
         latest_micros="max(IF(history_rows > 0, at, NULL))",
         gaps="greatest(sum(IF(at IS NULL, 0, history_rows)) - 1, 0)",
-        long_gaps=f"count_if({is_long})",
-        long_less_short=f"coalesce(sum(IF({is_long}, gap, -gap)), 0)",
     )
-    usual = product("span_micros", "2 * long_gaps - gaps")
-    return derive(totals, gap_deviation=f"{product('purchases', 'long_less_short')} - {usual}")
+    return derive(totals, **deviations)
+
+
+def _as_mart(
+    totals: DataFrame, now: datetime | None, corrected: bool, correctable: bool = False
+) -> DataFrame:
+    priced = derive(totals.where("history_rows > 0"), group_minimum_discount="min_discount")
+    kept = ["paid_cents", *_BY_RECEIPT.values()] if correctable else []
+    return _measured(with_churn(priced, now), *kept, corrected=corrected)
 
 
-def _as_mart(totals: DataFrame, now: datetime | None, corrected: bool) -> DataFrame:
+def _measured(pairs: DataFrame, *kept: str, corrected: bool) -> DataFrame:
     measured = derive(
-        with_churn(totals.where("history_rows > 0"), now),
+        derive(pairs, **_BY_RECEIPT) if corrected else pairs,
         group_affinity_index=ratio(*AFFINITY),
+        group_churn_rate=ratio(*CHURN_RATE),
         group_stability_index=ratio(*STABILITY),
         group_discount_share=ratio(*DISCOUNT_SHARE),
-        group_minimum_discount="min_discount",
         group_average_discount=ratio(
             "list_cents - paid_cents" if corrected else "paid_cents", "list_cents"
         ),
@@ -261,4 +303,5 @@ def _as_mart(totals: DataFrame, now: datetime | None, corrected: bool) -> DataFr
         "discount_steps",
         "list_cents",
         "list_margin",
+        *kept,
     )

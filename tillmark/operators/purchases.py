@@ -6,7 +6,7 @@ the store has no price for and repeats lines that it has several prices for. Per
 
 from pyspark.sql import DataFrame
 
-from tillmark.functions.columns import derive, project, summarise
+from tillmark.functions.columns import derive, project, stack, summarise
 from tillmark.functions.exact import cents, cost_sum, money, ratio
 from tillmark.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between
 from tillmark.operators.activity import visits
@@ -20,9 +20,15 @@ IS_KNOWN_PAIR = "customer_id IS NOT NULL AND group_id IS NOT NULL"
 # Offers come in steps of 0.05 percent, so a full discount is 2,000 steps.
 STEPS_PER_PERCENT = 20
 
-# Prices compress so well that Spark, which goes by their bytes, would broadcast many millions.
+# Session setting: the most price rows to broadcast. Prices compress so well that Spark, which goes
+# by their bytes, would broadcast many millions.
+BROADCAST_PRICES = "spark.tillmark.broadcastPrices"
 MAX_BROADCAST_PRICES = 1_000_000
 
+# Session setting: a store with more receipts than this is priced in several tasks.
+RECEIPTS_PER_LANE = "spark.tillmark.receiptsPerLane"
+DEFAULT_RECEIPTS_PER_LANE = 50_000
+
 HISTORY_COLUMNS = (
     "customer_id",
     "transaction_id",
@@ -41,6 +47,15 @@ PERIODS_COLUMNS = (
     "group_min_discount",
 )
 
+_STORE = "transaction_store_id"
+_LANE = (_STORE, "lane")
+
+_LINE_CENTS = {
+    "list_cents": cents("sku_summ"),
+    "paid_cents": cents("sku_summ_paid"),
+    "discount_cents": cents("sku_discount"),
+}
+_HAS_RATE = "discount_cents != 0 AND list_cents != 0"
 _LINE_TOTALS = {
     "purchases": "count(*)",
     "discounted_purchases": "count_if(discount_cents > 0)",
@@ -98,47 +113,44 @@ def price_totals(store_prices: DataFrame) -> DataFrame:
 def priced_lines(lines: DataFrame, store_prices: DataFrame, how: str = "inner") -> DataFrame:
     """Matched lines with their ``price_totals``; a left join keeps the unpriced ones."""
     prices = price_totals(store_prices)
-    if store_prices.count() > MAX_BROADCAST_PRICES:
+    if not _may_broadcast(store_prices):
         prices = prices.hint("merge")
     return lookup(lines, prices, ["transaction_store_id", "sku_id"], how)
 
 
-def receipt_groups(priced: DataFrame, *receipt_columns: str) -> DataFrame:
-    """One row per receipt and product group: the history's sums, line counts and discounts.
+def purchase_totals(tables: Tables) -> DataFrame:
+    """One row per receipt and product group, from which all three group marts follow.
 
-    Unpriced lines take part only in the counts and discounts; ``in_history`` tells whether the row
-    has a priced line at all. ``receipt_columns`` are kept besides the customer and the time.
+    It holds the history's sums, line counts and discounts. Unpriced lines take part only in the
+    counts and discounts; ``in_history`` tells whether the row has a priced line at all, and
+    ``leads_receipt`` marks one such row of every receipt.
     """
-    totals = summarise(
-        _with_cents(priced),
-        ["transaction_id", "customer_id", "transaction_datetime", *receipt_columns, "group_id"],
-        group_cost=cost_sum("summed_cost * sku_amount"),
-        list_cents="sum(price_rows * list_cents)",
-        paid_cents=f"sum(price_rows * {cents('sku_summ_paid')})",
-        in_history="count(price_rows) > 0",
-        **_LINE_TOTALS,
-    )
-    return derive(totals, group_summ=money("list_cents"), group_summ_paid=money("paid_cents"))
-
-
-def purchase_totals(tables: Tables) -> DataFrame:
-    """The ``receipt_groups`` of all matched lines, from which all three group marts follow."""
-    return receipt_groups(priced_lines(matched_lines(tables), tables.store_prices, "left"))
+    if _may_broadcast(tables.store_prices):
+        lines, prices = _with_cents(matched_lines(tables)), price_totals(tables.store_prices)
+        priced, till = lookup(lines, prices, [_STORE, "sku_id"], "left"), [_STORE]
+    else:
+        priced, till = _priced_by_store(tables), _LANE
+    place = f"""row_number() OVER (
+        PARTITION BY {", ".join(till)}, customer_id, transaction_id
+        ORDER BY in_history DESC, group_id)"""
+    totals = _receipt_groups(priced, *till)
+    return derive(totals, leads_receipt=f"in_history AND {place} = 1").drop("lane")
 
 
-def history_of_totals(totals: DataFrame) -> DataFrame:
-    """The purchase history from ``purchase_totals``."""
-    return totals.where("in_history").select(*HISTORY_COLUMNS)
+def history_of_totals(totals: DataFrame, *kept: str) -> DataFrame:
+    """The purchase history from ``purchase_totals``, followed by their ``kept`` columns."""
+    sums = derive(totals, group_summ=money("list_cents"), group_summ_paid=money("paid_cents"))
+    return sums.where("in_history").select(*HISTORY_COLUMNS, *kept)
 
 
 def purchase_history(tables: Tables) -> DataFrame:
     """The purchase history mart: cost, list value and paid value per receipt and group."""
-    return history_of_lines(matched_lines(tables), tables.store_prices)
+    return history_of_totals(purchase_totals(tables))
 
 
 def history_of_lines(lines: DataFrame, store_prices: DataFrame) -> DataFrame:
     """The purchase history from matched lines."""
-    return receipt_groups(priced_lines(lines, store_prices)).select(*HISTORY_COLUMNS)
+    return history_of_totals(_receipt_groups(_with_cents(priced_lines(lines, store_prices))))
 
 
 def merge_history(parts: DataFrame) -> DataFrame:
@@ -199,12 +211,65 @@ def merge_periods(parts: DataFrame) -> DataFrame:
     return _as_periods(totals)
 
 
+def _may_broadcast(store_prices: DataFrame) -> bool:
+    most = store_prices.sparkSession.conf.get(BROADCAST_PRICES, str(MAX_BROADCAST_PRICES))
+    return store_prices.count() <= int(most)
+
+
 def _with_cents(lines: DataFrame) -> DataFrame:
-    return derive(
-        lines,
-        list_cents=cents("sku_summ"),
-        discount_cents=cents("sku_discount"),
-        has_rate="sku_discount != 0 AND sku_summ != 0",
+    return derive(derive(lines, **_LINE_CENTS), has_rate=_HAS_RATE)
+
+
+def _priced_by_store(tables: Tables) -> DataFrame:
+    """Matched lines in cents with their ``price_totals``, if any, partitioned by store and lane.
+
+    A join on store and SKU would scatter every receipt, and gathering it would shuffle the lines
+    once more. Here whole receipts meet their store's prices in a window instead. A busy store's
+    receipts are dealt over several lanes, each with a copy of its prices.
+    """
+    conf = tables.receipts.sparkSession.conf
+    per_lane = int(conf.get(RECEIPTS_PER_LANE, str(DEFAULT_RECEIPTS_PER_LANE)))
+    stores = summarise(tables.receipts, [_STORE], lanes=f"ceil(count(*) / {per_lane})")
+    busy = stores.where("lanes > 1").hint("broadcast")
+    receipts = derive(
+        lookup(visits(tables.receipts, tables.cards), busy, [_STORE], "left", match_nulls=True),
+        lane="pmod(xxhash64(transaction_id), coalesce(lanes, 1))",
+    )
+    prices = project(
+        lookup(tables.store_prices.dropna(subset=[_STORE, "sku_id"]), busy, [_STORE], "left"),
+        _STORE,
+        "sku_id",
+        lane="explode(sequence(0, coalesce(lanes, 1) - 1))",
+        price_rows="1",
+        cost_cents=cents("sku_purchase_price"),
+    )
+    # Shuffles compress runs of equal bytes. So the columns that seldom change from line to line
+    # stand together, and the paid value travels as its difference from what was due.
+    due = "(coalesce(list_cents, 0) - coalesce(discount_cents, 0))"
+    figures = ("overpaid_cents", "discount_cents", "sku_amount", "sku_id", "list_cents")
+    lines = derive(_with_cents(tables.receipt_lines), overpaid_cents=f"paid_cents - {due}")
+    sold = lines.select("transaction_id", *figures).join(receipts, "transaction_id")
+    sold = sold.select(*_LANE, "transaction_id", "customer_id", "transaction_datetime", *figures)
+    same_sku = f"OVER (PARTITION BY {', '.join(_LANE)}, sku_id)"
+    priced = derive(
+        stack([sold, prices]).repartition(*_LANE),
+        price_rows=f"sum(price_rows) {same_sku}",
+        summed_cost=money(f"sum(cost_cents) {same_sku}"),
+        paid_cents=f"overpaid_cents + {due}",
+        has_rate=_HAS_RATE,
+    )
+    return with_groups(priced.where("transaction_id IS NOT NULL"), tables.product_grid)
+
+
+def _receipt_groups(priced: DataFrame, *receipt_columns: str) -> DataFrame:
+    return summarise(
+        priced,
+        ["transaction_id", "customer_id", "transaction_datetime", *receipt_columns, "group_id"],
+        group_cost=cost_sum("summed_cost * sku_amount"),
+        list_cents="sum(price_rows * list_cents)",
+        paid_cents="sum(price_rows * paid_cents)",
+        in_history="count(price_rows) > 0",
+        **_LINE_TOTALS,
     )
 
 

@@ -9,7 +9,7 @@ from tillmark.functions.exact import cents, cost_sum, money, product, ratio_is
 from tillmark.functions.times import day_of, month_of
 from tillmark.operators.activity import located, owned, visits
 from tillmark.operators.margins import MARGIN
-from tillmark.operators.purchases import IS_KNOWN_PAIR, matched_lines, priced_lines, receipt_groups
+from tillmark.operators.purchases import IS_KNOWN_PAIR, history_of_totals, purchase_totals
 from tillmark.schemas import COST_TOTAL
 from tillmark.sources.tables import Tables
 
@@ -74,9 +74,8 @@ def store_margin_report(tables: Tables) -> DataFrame:
     levels = [_STORE, "month_start", "group_id"]
     # A receipt has one store and month, so above the groups it is counted by one of its rows.
     history = derive(
-        receipt_groups(priced_lines(matched_lines(tables), tables.store_prices), _STORE),
+        history_of_totals(purchase_totals(tables), _STORE, "leads_receipt"),
         month_start=month_of("transaction_datetime"),
-        leads_receipt="row_number() OVER (PARTITION BY transaction_id ORDER BY group_id) = 1",
     )
     per_customer = history.groupingSets(
         [[*levels[:depth], "customer_id"] for depth in range(len(levels) + 1)],

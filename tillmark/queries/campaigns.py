@@ -5,11 +5,12 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.jobs.marts import GROUPS, PROFILE
+from tillmark.jobs.marts import CORRECTABLE_GROUPS, PROFILE
 from tillmark.jobs.offers import assign_arms, settle_campaigns, write_contact_list
 from tillmark.operators import campaigns, experiments, group_offers, habits
 from tillmark.operators.allocation import allocate_coupons
 from tillmark.operators.cross_sell import cross_sell_offers
+from tillmark.operators.groups import as_corrected
 from tillmark.operators.segments import customer_segments
 from tillmark.operators.sweep import parameter_sweep
 from tillmark.queries.standard import (
@@ -71,12 +72,9 @@ def offer_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the send list: one offer per customer, with the channel and address to reach them."""
-    (tables, marts), corrected = side_by_side(
-        spark,
-        lambda: stored_marts(spark, data_dir, PROFILE, GROUPS),
-        lambda: groups_for_offers(open_tables(spark, data_dir), corrected=True),
-    )
-    profile, groups = map(marts.read, (PROFILE, GROUPS))
+    tables, marts = stored_marts(spark, data_dir, PROFILE, CORRECTABLE_GROUPS)
+    profile, groups = map(marts.read, (PROFILE, CORRECTABLE_GROUPS))
+    corrected = as_corrected(groups)
     offers = {
         "cross_sell": cross_sell_offers(tables, profile, groups, CROSS_SELL_LIMITS),
         "average_check": group_offers.average_check_offers(
