@@ -13,6 +13,7 @@ MANY_PRICES = {BROADCAST_PRICES: "0", RECEIPTS_PER_LANE: "20"}
 
 RUNS = [
     "campaign_contact_list",
+    "offer_formula_impact",
 ]
 
 

@@ -11,6 +11,7 @@ from tillmark.operators import campaigns, experiments, group_offers, habits
 from tillmark.operators.allocation import allocate_coupons
 from tillmark.operators.cross_sell import cross_sell_offers
 from tillmark.operators.groups import as_corrected
+from tillmark.operators.groups import groups as build_groups
 from tillmark.operators.segments import customer_segments
 from tillmark.operators.sweep import parameter_sweep
 from tillmark.queries.standard import (
@@ -28,7 +29,7 @@ from tillmark.queries.standard import (
     run_warehouse,
     stored_marts,
 )
-from tillmark.session import side_by_side
+from tillmark.session import side_by_side, stage
 from tillmark.sources.tables import Tables
 from tillmark.terms import GroupLimits
 
@@ -51,10 +52,8 @@ def offer_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_formula_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who would gain, lose or change their group offer by the corrected formulas."""
-    tables = open_tables(spark, data_dir)
-    marts = side_by_side(
-        spark, lambda: groups_for_offers(tables), lambda: groups_for_offers(tables, corrected=True)
-    )
+    groups = stage(build_groups(open_tables(spark, data_dir), correctable=True))
+    marts = groups, as_corrected(groups)
     return campaigns.pick_changes(*(group_offers.pick_groups(m, GROUP_LIMITS) for m in marts))
 
 
