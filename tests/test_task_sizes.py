@@ -13,6 +13,7 @@ from tillmark.session import BYTES_PER_PARTITION, shuffle_width
 RUNS = [
     "sql_lookups",
     "sku_share",
+    "offer_cross_sell_corrected",
 ]
 
 
