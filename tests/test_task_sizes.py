@@ -14,6 +14,7 @@ RUNS = [
     "sql_lookups",
     "sku_share",
     "offer_cross_sell_corrected",
+    "purchase_reminders",
 ]
 
 
