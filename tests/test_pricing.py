@@ -14,6 +14,7 @@ MANY_PRICES = {BROADCAST_PRICES: "0", RECEIPTS_PER_LANE: "20"}
 RUNS = [
     "campaign_contact_list",
     "offer_formula_impact",
+    "erase_lapsed_customers",
 ]
 
 

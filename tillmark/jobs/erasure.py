@@ -80,7 +80,7 @@ def _erase(change: Transaction, lapsed: DataFrame, mart_names: list[str]) -> Non
     trimmed = [n for n in mart_names if n != marts.PROFILE and marts.is_current(change, n)]
     gone = project(change.read("cards").join(lapsed, _CUSTOMER), "customer_card_id", is_gone="true")
     receipts = derive(
-        lookup(change.read("receipts"), gone, ["customer_card_id"], "left"),
+        lookup(change.read("receipts"), stage(gone), ["customer_card_id"], "left"),
         customer_card_id="IF(is_gone, NULL, customer_card_id)",
     )
     remaining = {"receipts": receipts.drop("is_gone")} | {
