@@ -16,6 +16,7 @@ RUNS = [
     "offer_formula_impact",
     "erase_lapsed_customers",
     "files_to_offers",
+    "sql_surface",
 ]
 
 
