@@ -18,6 +18,7 @@ RUNS = [
     "files_to_offers",
     "sql_surface",
     "materialize_marts",
+    "stream_purchase_history",
 ]
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.functions.fields import TAB
+from tillmark.session import widen_shuffles
 from tillmark.sources.tables import Tables, parquet_path
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming import customers, marts, proximity, receipts
@@ -49,6 +50,7 @@ def start_stream(
         case customers.GOAL_PROGRESS:
             start, inputs = customers.visit_goal_progress, (stream("receipts"), static.cards)
         case marts.HISTORY:
+            widen_shuffles(warehouse.spark, parquet_path(arrivals, "receipt_lines"))
             start = marts.purchase_history
             inputs = stream("receipts"), stream("receipt_lines"), static
         case marts.PERIODS:

@@ -43,9 +43,11 @@ def purchase_history(
             woken = stage(read_for(change, WAITING_LINES, batch, _RECEIPT))
             offered = offered.unionByName(woken)
         arrived = read_near(change, ARRIVED_RECEIPTS, offered)
-        matched = purchases.matched_lines(static.replace(receipts=arrived, receipt_lines=offered))
-        additions = purchases.history_of_lines(matched, static.store_prices)
-        waiting = offered.join(arrived, _RECEIPT, "left_anti")
+        new = static.replace(receipts=arrived, receipt_lines=offered)
+        additions = purchases.purchase_history(new)
+        # Late receipts are few, so once Spark knows their size it need not shuffle the lines.
+        awaited = stage(offered.select(*_RECEIPT).distinct().join(arrived, _RECEIPT, "left_anti"))
+        waiting = offered.join(awaited, _RECEIPT, "left_semi")
         side_by_side(
             change.spark,
             partial(add_to_history, change, additions, BY_RECEIPT),
