@@ -19,6 +19,7 @@ RUNS = [
     "sql_surface",
     "materialize_marts",
     "stream_purchase_history",
+    "offer_visit_frequency_corrected",
 ]
 
 
