@@ -20,6 +20,7 @@ RUNS = [
     "materialize_marts",
     "stream_purchase_history",
     "offer_visit_frequency_corrected",
+    "offer_average_check_corrected",
 ]
 
 
