@@ -21,6 +21,7 @@ RUNS = [
     "stream_purchase_history",
     "offer_visit_frequency_corrected",
     "offer_average_check_corrected",
+    "groups_corrected",
 ]
 
 
