@@ -22,6 +22,7 @@ RUNS = [
     "offer_visit_frequency_corrected",
     "offer_average_check_corrected",
     "groups_corrected",
+    "offer_cross_sell",
 ]
 
 
