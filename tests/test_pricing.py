@@ -23,6 +23,7 @@ RUNS = [
     "offer_average_check_corrected",
     "groups_corrected",
     "offer_cross_sell",
+    "cross_sell_sku",
 ]
 
 
