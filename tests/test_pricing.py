@@ -24,6 +24,7 @@ RUNS = [
     "groups_corrected",
     "offer_cross_sell",
     "cross_sell_sku",
+    "store_margin_report",
 ]
 
 
