@@ -15,6 +15,7 @@ RUNS = [
     "sku_share",
     "offer_cross_sell_corrected",
     "purchase_reminders",
+    "sku_switches",
 ]
 
 
