@@ -12,6 +12,7 @@ from tillmark.sources.tables import Tables
 MANY_PRICES = {BROADCAST_PRICES: "0", RECEIPTS_PER_LANE: "20"}
 
 RUNS = [
+    "refresh_group_marts",
     "campaign_contact_list",
     "offer_formula_impact",
     "erase_lapsed_customers",
