@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillmark.jobs.marts import HISTORY, PERIODS
-from tillmark.jobs.parts import BY_CUSTOMER, Parts, merge, read_for
+from tillmark.jobs.parts import BY_CUSTOMER, Parts, merge, merge_by_key, read_for
 from tillmark.operators import purchases, stores
 from tillmark.operators.activity import LATEST_FIRST, merge_activity
 from tillmark.plans.top import top_n
@@ -17,6 +17,7 @@ from tillmark.session import side_by_side
 from tillmark.sources.warehouse import Transaction
 
 _CUSTOMER = ["customer_id"]
+_RECEIPT = ["transaction_id"]
 
 
 def absorb_receipts(
@@ -48,9 +49,10 @@ def absorb_receipts(
 
 def add_to_periods(change: Transaction, lines: DataFrame) -> None:
     """Merge matched lines that it has not counted yet into the periods mart."""
-    merge(change, PERIODS, purchases.periods_of_lines(lines), purchases.merge_periods, BY_CUSTOMER)
+    additions = purchases.periods_of_lines(lines)
+    merge_by_key(change, PERIODS, additions, purchases.merge_periods, BY_CUSTOMER, purchases.PAIR)
 
 
 def add_to_history(change: Transaction, additions: DataFrame, parts: Parts) -> DataFrame:
     """Add the history of further lines or prices to the stored one; returns the additions."""
-    return merge(change, HISTORY, additions, purchases.merge_history, parts)
+    return merge_by_key(change, HISTORY, additions, purchases.merge_history, parts, _RECEIPT)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.functions.columns import project, stack
+from tillmark.functions.columns import derive, project, stack
 from tillmark.plans.joins import with_keys_in, without_keys_in
 from tillmark.session import stage
 from tillmark.sources.warehouse import Layout, Snapshot, Transaction
@@ -74,6 +74,49 @@ def merge(
     return additions
 
 
+def merge_by_key(
+    change: Transaction,
+    name: str,
+    additions: DataFrame,
+    combine: Callable[..., DataFrame],
+    parts: Parts,
+    keys: Sequence[str],
+) -> DataFrame:
+    """``merge`` in one shuffle instead of two, if ``combine`` only unites rows of equal ``keys``.
+
+    ``combine`` takes the rows and any further columns to group them by.
+    """
+    if not (part := change.layout(name).part):
+        return merge(change, name, additions, combine, parts)
+    additions = stage(additions)
+    if touched := _touched(change, name, [additions]):
+        rows = derive(change.read(name, touched).unionByName(additions), part=part)
+        # Ranges keep a part in few files, and still split a crowded one over several tasks.
+        merged = combine(rows.repartitionByRange("part", *keys), "part")
+        change.replace_parts(name, merged, touched, gathered=True)
+    return additions
+
+
+def replace_for(
+    change: Transaction,
+    name: str,
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    parts: Parts,
+) -> None:
+    """Write rows in place of those that ``read_for`` gives; their keys must occur in ``others``.
+
+    As the keys are known beforehand, the rows need not be staged as for an ``upsert``.
+    """
+
+    def exchange(old: DataFrame) -> DataFrame:
+        return without_keys_in(old, others, keys).unionByName(rows.select(*old.columns))
+
+    if not others.isEmpty():
+        _rewrite(change, name, [others], exchange, parts)
+
+
 def upsert(
     change: Transaction,
     name: str,

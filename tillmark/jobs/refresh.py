@@ -14,7 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillmark.functions.columns import derive, project, stack
+from tillmark.functions.columns import derive, project, stack, summarise
 from tillmark.functions.fields import TAB
 from tillmark.jobs import loading
 from tillmark.jobs.increments import absorb_receipts, add_to_history, add_to_periods
@@ -30,7 +30,7 @@ from tillmark.jobs.marts import (
     stored_margin_window,
     write_stale_marts,
 )
-from tillmark.jobs.parts import BY_CUSTOMER, read_for, upsert
+from tillmark.jobs.parts import BY_CUSTOMER, read_for, replace_for, upsert
 from tillmark.operators import groups, purchases, segments
 from tillmark.plans.joins import from_lowest, lookup, with_keys_in
 from tillmark.schemas import BASE_TABLES
@@ -113,8 +113,18 @@ def _build_missing(change: Transaction, names: Collection[str]) -> None:
 
 
 def _build_unmatched_lines(change: Transaction) -> None:
+    """Few receipts have a waiting line, so they are found first, by one line of each."""
     tables = change.base_tables()
-    _keep_unmatched(change, _try_to_match(tables.receipt_lines, tables))
+    lines = tables.receipt_lines.dropna(subset=["transaction_id", "sku_id"])
+    skus = project(tables.product_grid, "sku_id", has_sku="true")
+    least_known = summarise(
+        lookup(lines, skus, ["sku_id"], "left"),
+        _RECEIPT,
+        sku_id="coalesce(min(IF(has_sku, NULL, sku_id)), min(sku_id))",
+    )
+    waiting = stage(_try_to_match(least_known, tables).where("NOT is_matched").select(*_RECEIPT))
+    doubtful = tables.replace(receipts=tables.receipts.join(waiting, _RECEIPT, "left_semi"))
+    _keep_unmatched(change, _try_to_match(lines.join(waiting, _RECEIPT, "left_semi"), doubtful))
     note_inputs(change, [UNMATCHED_LINES], change.stamp(BASE_TABLES))
 
 
@@ -175,8 +185,8 @@ def _refresh_group_marts(change: Transaction, before: Tables, added: NewRows) ->
     )
     concerned = stage(stack(rows.select(*_CUSTOMER) for rows in (lines, additions)).distinct())
     history, periods = (read_for(change, mart, concerned, _CUSTOMER) for mart in (HISTORY, PERIODS))
-    redone = groups.groups_from_marts(stage(history), periods, now, margin)
-    upsert(change, GROUPS, redone, _CUSTOMER, parts=BY_CUSTOMER)
+    redone = groups.groups_from_marts(history, periods, now, margin)
+    replace_for(change, GROUPS, redone, concerned, _CUSTOMER, BY_CUSTOMER)
     if "analysis_dates" not in added or now == before.analysis_time:
         return
     if margin.method == "last_days":

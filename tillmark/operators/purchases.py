@@ -153,11 +153,11 @@ def history_of_lines(lines: DataFrame, store_prices: DataFrame) -> DataFrame:
     return history_of_totals(_receipt_groups(_with_cents(priced_lines(lines, store_prices))))
 
 
-def merge_history(parts: DataFrame) -> DataFrame:
+def merge_history(parts: DataFrame, *also_by: str) -> DataFrame:
     """Combine histories that were computed from disjoint sets of lines or of price rows."""
     return summarise(
         parts,
-        ["customer_id", "transaction_id", "transaction_datetime", "group_id"],
+        [*also_by, "customer_id", "transaction_id", "transaction_datetime", "group_id"],
         group_cost=cost_sum("group_cost"),
         group_summ=f"CAST(sum(group_summ) AS {MONEY_TOTAL})",
         group_summ_paid=f"CAST(sum(group_summ_paid) AS {MONEY_TOTAL})",
@@ -196,11 +196,11 @@ def periods_of_totals(totals: DataFrame) -> DataFrame:
     return _as_periods(per_pair)
 
 
-def merge_periods(parts: DataFrame) -> DataFrame:
+def merge_periods(parts: DataFrame, *also_by: str) -> DataFrame:
     """Combine periods that were computed from disjoint sets of lines."""
     totals = summarise(
         parts,
-        PAIR,
+        [*also_by, *PAIR],
         first_group_purchase_date="min(first_group_purchase_date)",
         last_group_purchase_date="max(last_group_purchase_date)",
         purchases="sum(group_purchase)",

@@ -131,11 +131,16 @@ class Transaction(Snapshot):
         table = _Listing(dict(rows.dtypes), [], list(layout.partition_by), layout.part)
         return self._write(name, table, rows)
 
-    def replace_parts(self, name: str, rows: DataFrame, parts: Collection[int]) -> DataFrame:
-        """Put ``rows`` in place of some parts of a table. The others are not touched."""
+    def replace_parts(
+        self, name: str, rows: DataFrame, parts: Collection[int], gathered: bool = False
+    ) -> DataFrame:
+        """Put ``rows`` in place of some parts of a table. The others are not touched.
+
+        Rows that are ``gathered`` by part already are written without another shuffle.
+        """
         table = self._listing(name)
         kept = [folder for folder in table.folders if _part(folder) not in parts]
-        return self._write(name, replace(table, folders=kept), rows)
+        return self._write(name, replace(table, folders=kept), rows, gathered)
 
     def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Add rows to a table, creating it with ``layout`` if need be."""
@@ -147,14 +152,18 @@ class Transaction(Snapshot):
         """Make existing Parquet files the content of a table. They are only ever read."""
         self._tables[name] = _Listing(columns, [files.full_uri(self.spark, path)])
 
-    def _write(self, name: str, table: _Listing, rows: DataFrame) -> DataFrame:
+    def _write(
+        self, name: str, table: _Listing, rows: DataFrame, gathered: bool = False
+    ) -> DataFrame:
         rows = project(rows, *table.columns)
         if dict(rows.dtypes) != table.columns:
             raise TypeError(f"Table {name!r} holds {table.columns}, not {dict(rows.dtypes)}")
         folder = files.join(name, uuid.uuid4().hex)
         path, written = files.join(self._root, folder), [folder]
         if table.part:
-            parted = derive(rows, **{_PART: table.part}).hint("rebalance", _PART)
+            parted = derive(rows, **{_PART: table.part})
+            if not gathered:
+                parted = parted.hint("rebalance", _PART)
             parted.write.parquet(path, partitionBy=_PART)
             found = files.glob(self.spark, files.join(path, f"{_PART}=*"))
             written = [files.join(folder, f"{_PART}={_part(part)}") for part in found]
