@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import configured
+from tests.helpers import configured, physical_plan, written_plans
 from tillmark.queries.catalog import QUERIES
 from tillmark.queries.standard import stored_tables
 from tillmark.session import BYTES_PER_PARTITION, shuffle_width
@@ -38,3 +38,17 @@ def test_stored_tables_widen_shuffles_and_never_narrow_them(spark, awkward_dir):
     tables = stored_tables(session, awkward_dir).snapshot().base_tables()
     for name in ("receipt_lines", "sku_groups"):
         assert shuffle_width(tables[name].sparkSession) == wanted
+
+
+@pytest.mark.parametrize(
+    "name, key",
+    [
+        ("sku_share", "transaction_id"),
+    ],
+)
+def test_tasks_that_hold_their_lines_are_never_merged(spark, awkward_dir, name, key):
+    wanted = shuffle_width(configured(spark, {})) + 5
+    with written_plans(with_shuffles=True) as plans:
+        result = QUERIES[name](with_lines_worth(spark, awkward_dir, wanted), awkward_dir)
+    plans.append(physical_plan(result, with_shuffles=True))
+    assert re.search(rf"hashpartitioning\({key}#.*, {wanted}\), REPARTITION_BY_NUM", "".join(plans))

@@ -15,7 +15,7 @@ from tillmark.operators.group_offers import (
     depth_is_affordable,
 )
 from tillmark.operators.groups import STABILITY
-from tillmark.operators.purchases import IS_KNOWN_PAIR, PAIR, matched_lines, with_groups
+from tillmark.operators.purchases import IS_KNOWN_PAIR, PAIR, lines_by_receipt, with_groups
 from tillmark.plans.joins import lookup, numbered_copies
 from tillmark.plans.top import top_n
 from tillmark.schemas import MONEY_TOTAL
@@ -52,8 +52,8 @@ def group_sizes(product_grid: DataFrame) -> DataFrame:
 
 def sku_receipt_counts(tables: Tables) -> DataFrame:
     """Per customer and SKU: their receipts with the SKU, and with any SKU of its group."""
-    # Joined first, the lines stay partitioned by receipt for the two steps that follow.
-    lines = matched_lines(tables).where(IS_KNOWN_PAIR)
+    # The lines stay partitioned by receipt for the two steps that follow.
+    lines = lines_by_receipt(tables).where(IS_KNOWN_PAIR)
     # One SKU of each receipt and group stands for the group, so one count serves both levels.
     bought = derive(
         lines.select("transaction_id", *PAIR, "sku_id").distinct(),

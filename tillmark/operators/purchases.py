@@ -12,6 +12,7 @@ from tillmark.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_b
 from tillmark.operators.activity import visits
 from tillmark.plans.joins import lookup
 from tillmark.schemas import MONEY_TOTAL
+from tillmark.session import spread
 from tillmark.sources.tables import Tables
 
 PAIR = ("customer_id", "group_id")
@@ -97,6 +98,12 @@ def matched_lines(tables: Tables) -> DataFrame:
     return lines.join(visits(tables.receipts, tables.cards), "transaction_id")
 
 
+def lines_by_receipt(tables: Tables) -> DataFrame:
+    """``matched_lines`` in small tasks of whole receipts, for steps that hold a task's lines."""
+    lines = spread(with_groups(tables.receipt_lines, tables.product_grid), "transaction_id")
+    return lines.join(visits(tables.receipts, tables.cards), "transaction_id")
+
+
 def price_totals(store_prices: DataFrame) -> DataFrame:
     """Per store and SKU, the number of price rows and their summed cost.
 

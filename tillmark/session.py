@@ -79,6 +79,15 @@ def widen_shuffles(spark: SparkSession, *paths: str) -> None:
             spark.conf.set(INITIAL_PARTITIONS, str(needed))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows by some keys into ``shuffle_width`` partitions that Spark does not merge.
+
+    Spark merges partitions by their compressed bytes. In a chain of sorts and aggregations, ids
+    and amounts take some fifty times as much memory.
+    """
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new path under ``spark.checkpoint.dir``.
 
