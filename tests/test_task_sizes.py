@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import configured, physical_plan, written_plans
+from tillmark.operators.purchases import BROADCAST_PRICES, purchase_totals
 from tillmark.queries.catalog import QUERIES
-from tillmark.queries.standard import stored_tables
+from tillmark.queries.standard import open_tables, stored_tables
 from tillmark.session import BYTES_PER_PARTITION, shuffle_width
 
 RUNS = [
@@ -44,6 +45,7 @@ def test_stored_tables_widen_shuffles_and_never_narrow_them(spark, awkward_dir):
     "name, key",
     [
         ("sku_share", "transaction_id"),
+        ("offer_cross_sell_corrected", "transaction_id"),
     ],
 )
 def test_tasks_that_hold_their_lines_are_never_merged(spark, awkward_dir, name, key):
@@ -52,3 +54,11 @@ def test_tasks_that_hold_their_lines_are_never_merged(spark, awkward_dir, name,
         result = QUERIES[name](with_lines_worth(spark, awkward_dir, wanted), awkward_dir)
     plans.append(physical_plan(result, with_shuffles=True))
     assert re.search(rf"hashpartitioning\({key}#.*, {wanted}\), REPARTITION_BY_NUM", "".join(plans))
+
+
+def test_pricing_tasks_stay_small_in_a_session_that_asks_for_large_ones(spark, awkward_dir):
+    wanted = shuffle_width(configured(spark, {})) + 5
+    session = with_lines_worth(spark, awkward_dir, wanted)
+    session.conf.set(BROADCAST_PRICES, "0")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
+    assert purchase_totals(open_tables(session, awkward_dir)).rdd.getNumPartitions() == wanted

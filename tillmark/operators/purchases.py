@@ -259,7 +259,7 @@ def _priced_by_store(tables: Tables) -> DataFrame:
     sold = sold.select(*_LANE, "transaction_id", "customer_id", "transaction_datetime", *figures)
     same_sku = f"OVER (PARTITION BY {', '.join(_LANE)}, sku_id)"
     priced = derive(
-        stack([sold, prices]).repartition(*_LANE),
+        spread(stack([sold, prices]), *_LANE),
         price_rows=f"sum(price_rows) {same_sku}",
         summed_cost=money(f"sum(cost_cents) {same_sku}"),
         paid_cents=f"overpaid_cents + {due}",
