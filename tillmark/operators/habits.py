@@ -8,7 +8,7 @@ from tillmark.functions.columns import derive, project, summarise
 from tillmark.functions.exact import Number, product, ratio, ratio_is
 from tillmark.functions.times import MICROS_PER_DAY, day_of, duration_micros, micros, moment
 from tillmark.operators.activity import dated, hot_customers
-from tillmark.operators.purchases import IS_KNOWN_PAIR, PAIR, matched_lines
+from tillmark.operators.purchases import IS_KNOWN_PAIR, PAIR, lines_by_receipt, matched_lines
 from tillmark.plans.ordered import Frame, Running, in_order_per_key
 from tillmark.sources.tables import Tables
 
@@ -25,11 +25,15 @@ def purchases_due(tables: Tables, horizon: timedelta, max_deviation: Number) ->
     priced or not, and the next is due one mean gap after the last. A group is steady if its gaps
     differ from their mean, on average, by less than ``max_deviation`` of it.
     """
-    lines = matched_lines(tables.replace(receipts=dated(tables.receipts))).where(IS_KNOWN_PAIR)
-    bought = project(lines, "transaction_id", *PAIR, at=micros(_TIME)).distinct()
-    followed = in_order_per_key(
-        bought, PAIR, ["at"], hot=hot_customers(tables.receipts, tables.cards), is_stored=False
-    ).running(
+    lines = lines_by_receipt(tables.replace(receipts=dated(tables.receipts))).where(IS_KNOWN_PAIR)
+    bought = in_order_per_key(
+        project(lines, "transaction_id", *PAIR, at=micros(_TIME)).distinct().drop("transaction_id"),
+        PAIR,
+        ["at"],
+        hot=hot_customers(tables.receipts, tables.cards),
+        is_stored=False,
+    )
+    followed = bought.spread(*PAIR).running(
         previous_at=Running("max", "at", PAIR, Frame.PRECEDING),
         first_at=Running("min", "at", PAIR, Frame.ALL),
         last_at=Running("max", "at", PAIR, Frame.ALL),

@@ -15,7 +15,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, named, stack, summarise
-from tillmark.session import shuffle_width, stage
+from tillmark.session import shuffle_width, spread, stage
 
 SLICE = "_slice"
 
@@ -70,6 +70,10 @@ class Ordered:
             sliced=None if self.sliced is None else step(self.sliced),
         )
 
+    def spread(self, *keys: str) -> Ordered:
+        """Deal the whole sequences over small tasks, as the slices of the others are."""
+        return self if self.whole is None else replace(self, whole=spread(self.whole, *keys))
+
     def running(self, **measures: Running) -> Ordered:
         """Add one column per measure."""
         return replace(
