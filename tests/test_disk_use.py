@@ -82,3 +82,8 @@ def test_packed_amounts_come_back_exactly(spark):
 def test_purchases_travel_to_their_customer_packed(spark, awkward_dir, name):
     packed = r"Exchange hashpartitioning\(customer_id#\w+, \d+\), REPARTITION.*\n.* AS cost_rest#"
     assert re.search(packed, plans_of(spark, awkward_dir, name))
+
+
+@pytest.mark.parametrize("name", ["sql_surface"])
+def test_totals_that_several_marts_share_are_staged_packed(spark, awkward_dir, name):
+    assert re.search(r"FileScan parquet \[[^\]]*cost_rest#", plans_of(spark, awkward_dir, name))
