@@ -84,6 +84,6 @@ def test_purchases_travel_to_their_customer_packed(spark, awkward_dir, name):
     assert re.search(packed, plans_of(spark, awkward_dir, name))
 
 
-@pytest.mark.parametrize("name", ["sql_surface"])
+@pytest.mark.parametrize("name", ["sql_surface", "materialize_marts"])
 def test_totals_that_several_marts_share_are_staged_packed(spark, awkward_dir, name):
     assert re.search(r"FileScan parquet \[[^\]]*cost_rest#", plans_of(spark, awkward_dir, name))
