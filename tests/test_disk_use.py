@@ -87,3 +87,10 @@ def test_purchases_travel_to_their_customer_packed(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", ["sql_surface", "materialize_marts"])
 def test_totals_that_several_marts_share_are_staged_packed(spark, awkward_dir, name):
     assert re.search(r"FileScan parquet \[[^\]]*cost_rest#", plans_of(spark, awkward_dir, name))
+
+
+@pytest.mark.parametrize("name", ["offer_visit_frequency_corrected"])
+def test_a_single_offer_works_out_only_the_measures_that_it_tests(spark, awkward_dir, name):
+    with written_plans() as staged:
+        result = QUERIES[name](configured(spark, WHOLE_PLANS), awkward_dir)
+    assert not staged and "group_average_discount#" not in physical_plan(result)

@@ -7,6 +7,7 @@ from tillmark.jobs.marts import CORRECTED_GROUPS, GROUPS, MARTS, PROFILE
 from tillmark.jobs.offers import deliveries_to_offers
 from tillmark.operators import cross_sell, group_offers, targets
 from tillmark.operators.activity import activity
+from tillmark.operators.groups import groups_without_stability
 from tillmark.queries.standard import (
     CAMPAIGN,
     CORRECTED_CROSS_SELL_LIMITS,
@@ -122,7 +123,7 @@ def offer_visit_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_visit_frequency_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers to visit more often, with the dates in order and a target that can be met."""
     tables = open_tables(spark, data_dir)
-    groups = groups_for_offers(tables, corrected=True)
+    groups = groups_without_stability(tables, corrected=True)
     totals = activity(tables.receipts, tables.cards)
     return group_offers.visit_frequency_offers(
         tables, totals, groups, VISIT_TARGET, GROUP_LIMITS, corrected=True
