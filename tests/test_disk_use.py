@@ -89,7 +89,9 @@ def test_totals_that_several_marts_share_are_staged_packed(spark, awkward_dir, n
     assert re.search(r"FileScan parquet \[[^\]]*cost_rest#", plans_of(spark, awkward_dir, name))
 
 
-@pytest.mark.parametrize("name", ["offer_visit_frequency_corrected"])
+@pytest.mark.parametrize(
+    "name", ["offer_visit_frequency_corrected", "offer_average_check_corrected"]
+)
 def test_a_single_offer_works_out_only_the_measures_that_it_tests(spark, awkward_dir, name):
     with written_plans() as staged:
         result = QUERIES[name](configured(spark, WHOLE_PLANS), awkward_dir)
