@@ -77,6 +77,7 @@ def test_packed_amounts_come_back_exactly(spark):
     "name",
     [
         "files_to_offers",
+        "groups_corrected",
     ],
 )
 def test_purchases_travel_to_their_customer_packed(spark, awkward_dir, name):
