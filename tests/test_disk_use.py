@@ -78,6 +78,7 @@ def test_packed_amounts_come_back_exactly(spark):
     [
         "files_to_offers",
         "groups_corrected",
+        "offer_cross_sell",
     ],
 )
 def test_purchases_travel_to_their_customer_packed(spark, awkward_dir, name):
