@@ -79,6 +79,7 @@ def test_packed_amounts_come_back_exactly(spark):
         "files_to_offers",
         "groups_corrected",
         "offer_cross_sell",
+        "cross_sell_sku",
     ],
 )
 def test_purchases_travel_to_their_customer_packed(spark, awkward_dir, name):
