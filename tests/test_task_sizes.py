@@ -48,6 +48,8 @@ def test_stored_tables_widen_shuffles_and_never_narrow_them(spark, awkward_dir):
         ("offer_cross_sell_corrected", "transaction_id"),
         ("purchase_reminders", "transaction_id"),
         ("purchase_reminders", "customer_id"),
+        ("sku_switches", "transaction_id"),
+        ("sku_switches", "customer_id"),
     ],
 )
 def test_tasks_that_hold_their_lines_are_never_merged(spark, awkward_dir, name, key):

@@ -8,7 +8,7 @@ from tillmark.functions.columns import derive, project, summarise
 from tillmark.functions.exact import Number, product, ratio, ratio_is
 from tillmark.functions.times import MICROS_PER_DAY, day_of, duration_micros, micros, moment
 from tillmark.operators.activity import dated, hot_customers
-from tillmark.operators.purchases import IS_KNOWN_PAIR, PAIR, lines_by_receipt, matched_lines
+from tillmark.operators.purchases import IS_KNOWN_PAIR, PAIR, lines_by_receipt
 from tillmark.plans.ordered import Frame, Running, in_order_per_key
 from tillmark.sources.tables import Tables
 
@@ -63,16 +63,17 @@ def sku_switches(tables: Tables) -> DataFrame:
     them. Only purchases of a single product of the group are compared, each with the customer's
     previous such purchase. ``share`` adds up to 1 over all that followed ``sku_id``.
     """
-    lines = matched_lines(tables.replace(receipts=dated(tables.receipts)))
+    lines = lines_by_receipt(tables.replace(receipts=dated(tables.receipts)))
     choices = in_order_per_key(
         _single_choices(lines.where(f"{IS_KNOWN_PAIR} AND sku_amount > 0")),
         PAIR,
         [_TIME],
         hot=hot_customers(tables.receipts, tables.cards),
         is_stored=False,
-    ).running(previous=Running("max", f"struct({_TIME}, choice)", PAIR, Frame.PRECEDING))
+    )
+    previous = Running("max", f"struct({_TIME}, choice)", PAIR, Frame.PRECEDING)
     moves = project(
-        choices.rows().where("previous IS NOT NULL"),
+        choices.spread(*PAIR).running(previous=previous).rows().where("previous IS NOT NULL"),
         "group_id",
         sku_id="previous.choice",
         next_sku_id="choice",
