@@ -15,6 +15,7 @@ from tillmark.queries.catalog import QUERIES
 from tillmark.schemas import COST_TOTAL, RAW_INPUTS
 
 WHOLE_PLANS = {"spark.sql.debug.maxToStringFields": "1000"}
+MANY_PRICES = {purchases.BROADCAST_PRICES: "0"}
 
 
 @pytest.fixture
@@ -22,9 +23,9 @@ def shop(spark, tmp_path):
     return make_tables(configured(spark, WHOLE_PLANS), tmp_path, **SMALL_SHOP)
 
 
-def plans_of(spark, data_dir: str, name: str) -> str:
+def plans_of(spark, data_dir: str, name: str, **settings: str) -> str:
     with written_plans(with_shuffles=True) as plans:
-        result = QUERIES[name](configured(spark, WHOLE_PLANS), data_dir)
+        result = QUERIES[name](configured(spark, WHOLE_PLANS | settings), data_dir)
     return "".join([*plans, physical_plan(result, with_shuffles=True)])
 
 
@@ -100,3 +101,9 @@ def test_a_single_offer_works_out_only_the_measures_that_it_tests(spark, awkward
     with written_plans() as staged:
         result = QUERIES[name](configured(spark, WHOLE_PLANS), awkward_dir)
     assert not staged and "group_average_discount#" not in physical_plan(result)
+
+
+def test_a_rebuild_packs_its_lines_and_stages_no_implied_discount(spark, awkward_dir):
+    plans = plans_of(spark, awkward_dir, "materialize_marts", **MANY_PRICES)
+    assert re.search(r"Exchange hashpartitioning\(transaction_id#.*\n.* AS figures#", plans)
+    assert re.search(r"FileScan parquet \[[^\]]*is_implied#", plans)

@@ -147,8 +147,8 @@ def _write_marts(
         change.replace(name, build(), layouts.get(name))
 
     def write_from_totals() -> None:
-        packed = purchases.pack_amounts(purchases.purchase_totals(tables))
-        totals = purchases.unpack_amounts(stage(packed.drop("transaction_store_id")))
+        packed = purchases.pack_totals(purchases.purchase_totals(tables))
+        totals = purchases.unpack_totals(stage(packed.drop("transaction_store_id")))
         of_groups = partial(groups.groups_from_totals, totals, tables.analysis_time, margin)
         builders = {
             HISTORY: partial(purchases.history_of_totals, totals),

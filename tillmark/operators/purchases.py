@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, project, stack, summarise
 from tillmark.functions.exact import cents, cost_sum, money, ratio
+from tillmark.functions.packing import Word, pack, unpack
 from tillmark.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between
 from tillmark.operators.activity import visits
 from tillmark.plans.joins import lookup
-from tillmark.schemas import COST_TOTAL, MONEY_TOTAL
+from tillmark.schemas import COST_TOTAL, MONEY_TOTAL, QUANTITY
 from tillmark.session import spread
 from tillmark.sources.tables import Tables
 
@@ -57,6 +58,16 @@ _LINE_CENTS = {
     "discount_cents": cents("sku_discount"),
 }
 _HAS_RATE = "discount_cents != 0 AND list_cents != 0"
+_DUE_CENTS = "(coalesce(list_cents, 0) - coalesce(discount_cents, 0))"
+
+# A quantity has nine decimals, of which scales seldom fill more than three.
+_PARTS_PER_PIECE = 10**9
+_LINE_FIGURES = Word(
+    "figures",
+    bits={"parts": 10, "discount_cents": 20, "pieces": 4, "list_cents": 20},
+    units={"parts": 10**6},
+)
+
 _LINE_TOTALS = {
     "purchases": "count(*)",
     "discounted_purchases": "count_if(discount_cents > 0)",
@@ -73,6 +84,13 @@ MERGED_LINE_TOTALS = {
     "discount_steps": "min(discount_steps)",
 }
 
+# The discount of totals that stand for a single line, or for lines without a discount.
+_UNPAID = "nullif(double(list_cents) - paid_cents, 0)"
+_IMPLIED_DISCOUNT = {
+    "min_discount": f"try_divide({_UNPAID}, list_cents)",
+    "discount_steps": f"floor(try_divide({100 * STEPS_PER_PERCENT} * {_UNPAID}, list_cents))",
+}
+
 
 def depth_of(steps: str) -> str:
     """A number of discount steps in percent."""
@@ -170,6 +188,19 @@ def unpack_amounts(packed: DataFrame) -> DataFrame:
     ).drop("unpaid_cents", "cost_rest", "cost_cents")
 
 
+def pack_totals(totals: DataFrame) -> DataFrame:
+    """``pack_amounts``, with the discount figures left out wherever the amounts imply them."""
+    is_implied = " AND ".join(f"{name} <=> {sql}" for name, sql in _IMPLIED_DISCOUNT.items())
+    stated = {name: f"IF(is_implied, NULL, {name})" for name in _IMPLIED_DISCOUNT}
+    return pack_amounts(derive(derive(totals, is_implied=is_implied), **stated))
+
+
+def unpack_totals(packed: DataFrame) -> DataFrame:
+    """The totals that ``pack_totals`` was given."""
+    discount = {name: f"IF(is_implied, {sql}, {name})" for name, sql in _IMPLIED_DISCOUNT.items()}
+    return derive(unpack_amounts(packed), **discount).drop("is_implied")
+
+
 def history_of_totals(totals: DataFrame, *kept: str) -> DataFrame:
     """The purchase history from ``purchase_totals``, followed by their ``kept`` columns."""
     sums = derive(totals, group_summ=money("list_cents"), group_summ_paid=money("paid_cents"))
@@ -276,22 +307,41 @@ def _priced_by_store(tables: Tables) -> DataFrame:
         price_rows="1",
         cost_cents=cents("sku_purchase_price"),
     )
-    # Shuffles compress runs of equal bytes. So the columns that seldom change from line to line
-    # stand together, and the paid value travels as its difference from what was due.
-    due = "(coalesce(list_cents, 0) - coalesce(discount_cents, 0))"
-    figures = ("overpaid_cents", "discount_cents", "sku_amount", "sku_id", "list_cents")
-    lines = derive(_with_cents(tables.receipt_lines), overpaid_cents=f"paid_cents - {due}")
-    sold = lines.select("transaction_id", *figures).join(receipts, "transaction_id")
-    sold = sold.select(*_LANE, "transaction_id", "customer_id", "transaction_datetime", *figures)
+    # Shuffles compress runs of equal bytes, so what the lines of a receipt share stands together.
+    shared = ("transaction_datetime", "transaction_id", "customer_id", *_LANE)
+    lines = spread(_pack_lines(tables.receipt_lines), "transaction_id")
+    sold = lines.join(spread(receipts.select(*shared), "transaction_id"), "transaction_id")
+    sold = sold.select(*sold.drop(*shared).columns, *shared)
     same_sku = f"OVER (PARTITION BY {', '.join(_LANE)}, sku_id)"
     priced = derive(
         spread(stack([sold, prices]), *_LANE),
         price_rows=f"sum(price_rows) {same_sku}",
         summed_cost=money(f"sum(cost_cents) {same_sku}"),
-        paid_cents=f"overpaid_cents + {due}",
+    ).where("transaction_id IS NOT NULL")
+    return with_groups(_unpack_lines(priced), tables.product_grid)
+
+
+def _pack_lines(lines: DataFrame) -> DataFrame:
+    """Lines as they are shuffled; the paid value travels as its difference from what was due."""
+    counted = derive(_with_cents(lines), parts=f"bigint(sku_amount * {_PARTS_PER_PIECE})")
+    figures = project(
+        counted,
+        *("sku_id", "transaction_id", "list_cents", "discount_cents"),
+        overpaid_cents=f"paid_cents - {_DUE_CENTS}",
+        pieces=f"parts DIV {_PARTS_PER_PIECE}",
+        parts=f"parts % {_PARTS_PER_PIECE}",
+    )
+    return pack(figures, _LINE_FIGURES)
+
+
+def _unpack_lines(packed: DataFrame) -> DataFrame:
+    parts = f"CAST(pieces * {_PARTS_PER_PIECE} + parts AS decimal(18,0))"
+    return derive(
+        unpack(packed, _LINE_FIGURES),
+        sku_amount=f"CAST({parts} * {1 / _PARTS_PER_PIECE}BD AS {QUANTITY})",
+        paid_cents=f"overpaid_cents + {_DUE_CENTS}",
         has_rate=_HAS_RATE,
     )
-    return with_groups(priced.where("transaction_id IS NOT NULL"), tables.product_grid)
 
 
 def _receipt_groups(priced: DataFrame, *receipt_columns: str) -> DataFrame:
