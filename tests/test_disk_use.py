@@ -107,3 +107,9 @@ def test_a_rebuild_packs_its_lines_and_stages_no_implied_discount(spark, awkward
     plans = plans_of(spark, awkward_dir, "materialize_marts", **MANY_PRICES)
     assert re.search(r"Exchange hashpartitioning\(transaction_id#.*\n.* AS figures#", plans)
     assert re.search(r"FileScan parquet \[[^\]]*is_implied#", plans)
+
+
+def test_purchases_reach_their_customer_in_two_words_and_small_tasks(spark, awkward_dir):
+    by_customer = r"Exchange hashpartitioning\(customer_id#\w+, \d+\), REPARTITION_BY_NUM.*\n"
+    plans = plans_of(spark, awkward_dir, "groups_corrected")
+    assert re.search(rf"{by_customer}.* AS amounts#.* AS occasion#", plans)

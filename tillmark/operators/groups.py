@@ -29,22 +29,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, project, stack, summarise
-from tillmark.functions.exact import cents, cost_sum, money, product, ratio
-from tillmark.functions.times import micros, moment
+from tillmark.functions.exact import COST_UNITS_PER_CENT, cents, cost_sum, money, product, ratio
+from tillmark.functions.packing import Word, pack, unpack
+from tillmark.functions.times import MICROS_PER_SECOND, micros, moment
 from tillmark.operators.activity import hot_customers, owned
 from tillmark.operators.margins import with_margin_window
 from tillmark.operators.purchases import (
     MERGED_LINE_TOTALS,
     PAIR,
     history_of_totals,
-    pack_amounts,
+    pack_totals,
     purchase_span,
     purchase_totals,
-    unpack_amounts,
+    unpack_totals,
 )
 from tillmark.plans.ordered import Frame, Ordered, Running, hot_keys, in_order_per_key
 from tillmark.schemas import COST_TOTAL
-from tillmark.session import stage
+from tillmark.session import spread, stage
 from tillmark.sources.tables import Tables
 from tillmark.terms import MarginWindow
 
@@ -91,6 +92,25 @@ _MERGED_ENTRIES = {
     "group_cost": cost_sum("group_cost"),
 }
 
+# What an entry's numbers are shuffled in, once it has passed ``pack_totals``.
+_AMOUNTS = Word(
+    "amounts",
+    bits={"cost_rest": 10, "unpaid_cents": 16, "cost_cents": 19, "list_cents": 19},
+    units={"cost_rest": COST_UNITS_PER_CENT // 1000},
+)
+_OCCASION = Word(
+    "occasion",
+    bits={
+        "receipt_span_weight": 1,
+        "receipt_discounted_purchases": 1,
+        "discounted_purchases": 3,
+        "purchases": 3,
+        "group_id": 24,
+        "at": 32,
+    },
+    units={"at": MICROS_PER_SECOND},
+)
+
 
 def groups(
     tables: Tables,
@@ -225,7 +245,8 @@ def _follow(timelines: Ordered) -> DataFrame:
         weights[f"{by}weight_through"] = Running("sum", dated_weight, _CUSTOMER, Frame.THROUGH)
         counts[f"{by}all_purchases"] = Running("sum", f"{by}purchases", PAIR, Frame.ALL)
     # Left to itself, Spark would work out every window's argument first and shuffle those too.
-    whole = unpack_amounts(pack_amounts(timelines.whole).repartition(*_CUSTOMER))
+    gathered = spread(pack(pack_totals(timelines.whole), _AMOUNTS, _OCCASION), *_CUSTOMER)
+    whole = unpack_totals(unpack(gathered, _AMOUNTS, _OCCASION))
     followed = replace(timelines, whole=whole).running(
         **weights,
         previous_at=Running("max", "IF(history_rows > 0, at, NULL)", PAIR, Frame.PRECEDING),

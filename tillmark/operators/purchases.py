@@ -7,7 +7,7 @@ the store has no price for and repeats lines that it has several prices for. Per
 from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import derive, project, stack, summarise
-from tillmark.functions.exact import cents, cost_sum, money, ratio
+from tillmark.functions.exact import COST_UNITS_PER_CENT, cents, cost_sum, money, ratio
 from tillmark.functions.packing import Word, pack, unpack
 from tillmark.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between
 from tillmark.operators.activity import visits
@@ -169,11 +169,12 @@ def pack_amounts(totals: DataFrame) -> DataFrame:
     a rest. Both remainders are zero for goods that are sold by the piece at the list price.
     """
     cost_cents = cents("group_cost")
+    below_a_cent = f"CAST(group_cost - {money(cost_cents)} AS decimal(11,11))"
     return project(
         totals,
         *totals.drop("list_cents", "paid_cents", "group_cost").columns,
         unpaid_cents="coalesce(list_cents, 0) - paid_cents",
-        cost_rest=f"CAST(group_cost - {money(cost_cents)} AS decimal(11,11))",
+        cost_rest=f"bigint({below_a_cent} * {100 * COST_UNITS_PER_CENT})",
         list_cents="list_cents",
         cost_cents=cost_cents,
     )
@@ -181,10 +182,11 @@ def pack_amounts(totals: DataFrame) -> DataFrame:
 
 def unpack_amounts(packed: DataFrame) -> DataFrame:
     """The totals that ``pack_amounts`` was given."""
+    below_a_cent = f"int(cost_rest) * {1 / (100 * COST_UNITS_PER_CENT)}BD"
     return derive(
         packed,
         paid_cents="coalesce(list_cents, 0) - unpaid_cents",
-        group_cost=f"CAST({money('cost_cents')} + cost_rest AS {COST_TOTAL})",
+        group_cost=f"CAST({money('cost_cents')} + {below_a_cent} AS {COST_TOTAL})",
     ).drop("unpaid_cents", "cost_rest", "cost_cents")
 
 
