@@ -11,11 +11,13 @@ from tests.small_shop import SMALL_SHOP
 from tillmark.jobs import increments, loading, marts, refresh
 from tillmark.jobs.parts import BY_CUSTOMER
 from tillmark.operators import purchases
+from tillmark.plans.ordered import HOT_KEY_ROWS
 from tillmark.queries.catalog import QUERIES
 from tillmark.schemas import COST_TOTAL, RAW_INPUTS
 
 WHOLE_PLANS = {"spark.sql.debug.maxToStringFields": "1000"}
 MANY_PRICES = {purchases.BROADCAST_PRICES: "0"}
+HOT_CUSTOMER = {HOT_KEY_ROWS: "40"}
 
 
 @pytest.fixture
@@ -113,3 +115,9 @@ def test_purchases_reach_their_customer_in_two_words_and_small_tasks(spark, awkw
     by_customer = r"Exchange hashpartitioning\(customer_id#\w+, \d+\), REPARTITION_BY_NUM.*\n"
     plans = plans_of(spark, awkward_dir, "groups_corrected")
     assert re.search(rf"{by_customer}.* AS amounts#.* AS occasion#", plans)
+
+
+def test_purchases_are_staged_packed_to_set_a_hot_customer_apart(spark, awkward_dir):
+    plans = plans_of(spark, awkward_dir, "offer_cross_sell", **HOT_CUSTOMER)
+    staged = "".join(re.findall(r"FileScan parquet \[[^\]]*_hot#", plans))
+    assert "cost_rest#" in staged and "is_implied#" in staged and "group_cost#" not in staged

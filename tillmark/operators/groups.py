@@ -92,7 +92,7 @@ _MERGED_ENTRIES = {
     "group_cost": cost_sum("group_cost"),
 }
 
-# What an entry's numbers are shuffled in, once it has passed ``pack_totals``.
+# What an entry's numbers are shuffled in.
 _AMOUNTS = Word(
     "amounts",
     bits={"cost_rest": 10, "unpaid_cents": 16, "cost_cents": 19, "list_cents": 19},
@@ -186,7 +186,7 @@ def groups_from_marts(
         **dict.fromkeys(_RECEIPT_ENTRIES, "bigint(NULL)"),
     )
     timelines = in_order_per_key(
-        stack([bought, bounds]),
+        pack_totals(stack([bought, bounds])),
         _CUSTOMER,
         ["at"],
         hot=hot_keys(history, "customer_id"),
@@ -216,17 +216,18 @@ def with_churn(mart: DataFrame, now: datetime | None) -> DataFrame:
 
 
 def _entries(totals: DataFrame) -> DataFrame:
-    """One timeline entry per receipt and group."""
+    """One timeline entry per receipt and group. Entries stay packed until they are totalled."""
     counts = dict.fromkeys(["history_rows", "span_weight"], "IF(in_history, 1L, 0L)")
     entries = derive(totals, at=micros("transaction_datetime"), **counts, **_RECEIPT_ENTRIES)
-    return entries.select("customer_id", "at", "group_id", *_MERGED_ENTRIES)
+    return pack_totals(entries.select("customer_id", "at", "group_id", *_MERGED_ENTRIES))
 
 
 def _merge_simultaneous(entries: DataFrame) -> DataFrame:
     """Entries that lack different amounts stay apart, as a margin skips those that lack one."""
     lacks = "struct(group_cost IS NULL, list_cents IS NULL, paid_cents IS NULL)"
-    merged = summarise(derive(entries, lacks=lacks), [*PAIR, "at", "lacks"], **_MERGED_ENTRIES)
-    return merged.drop("lacks")
+    entries = derive(unpack_totals(entries), lacks=lacks)
+    merged = summarise(entries, [*PAIR, "at", "lacks"], **_MERGED_ENTRIES)
+    return pack_totals(merged.drop("lacks"))
 
 
 def _margin_on(value_cents: str) -> str:
@@ -245,8 +246,8 @@ def _follow(timelines: Ordered) -> DataFrame:
         weights[f"{by}weight_through"] = Running("sum", dated_weight, _CUSTOMER, Frame.THROUGH)
         counts[f"{by}all_purchases"] = Running("sum", f"{by}purchases", PAIR, Frame.ALL)
     # Left to itself, Spark would work out every window's argument first and shuffle those too.
-    gathered = spread(pack(pack_totals(timelines.whole), _AMOUNTS, _OCCASION), *_CUSTOMER)
-    whole = unpack_totals(unpack(gathered, _AMOUNTS, _OCCASION))
+    gathered = spread(pack(timelines.whole, _AMOUNTS, _OCCASION), *_CUSTOMER)
+    whole = unpack(gathered, _AMOUNTS, _OCCASION)
     followed = replace(timelines, whole=whole).running(
         **weights,
         previous_at=Running("max", "IF(history_rows > 0, at, NULL)", PAIR, Frame.PRECEDING),
@@ -254,7 +255,7 @@ def _follow(timelines: Ordered) -> DataFrame:
         last_at=Running("max", "at", PAIR, Frame.ALL),
         **counts,
     )
-    return followed.map(_total_per_pair).rows()
+    return followed.map(unpack_totals).map(_total_per_pair).rows()
 
 
 def _total_per_pair(entries: DataFrame) -> DataFrame:
