@@ -121,3 +121,9 @@ def test_purchases_are_staged_packed_to_set_a_hot_customer_apart(spark, awkward_
     plans = plans_of(spark, awkward_dir, "offer_cross_sell", **HOT_CUSTOMER)
     staged = "".join(re.findall(r"FileScan parquet \[[^\]]*_hot#", plans))
     assert "cost_rest#" in staged and "is_implied#" in staged and "group_cost#" not in staged
+
+
+def test_a_hot_customers_purchases_are_sliced_with_their_amounts_in_one_word(spark, awkward_dir):
+    plans = plans_of(spark, awkward_dir, "cross_sell_sku", **HOT_CUSTOMER)
+    sliced = "".join(re.findall(r"FileScan parquet \[[^\]]*_slice#", plans))
+    assert "amounts#" in sliced and "list_cents#" not in sliced

@@ -223,11 +223,14 @@ def _entries(totals: DataFrame) -> DataFrame:
 
 
 def _merge_simultaneous(entries: DataFrame) -> DataFrame:
-    """Entries that lack different amounts stay apart, as a margin skips those that lack one."""
+    """A hot customer's entries as they are sliced, with their amounts in one word.
+
+    Entries that lack different amounts stay apart, as a margin skips those that lack one.
+    """
     lacks = "struct(group_cost IS NULL, list_cents IS NULL, paid_cents IS NULL)"
     entries = derive(unpack_totals(entries), lacks=lacks)
-    merged = summarise(entries, [*PAIR, "at", "lacks"], **_MERGED_ENTRIES)
-    return pack_totals(merged.drop("lacks"))
+    merged = summarise(entries, ["group_id", "at", *_CUSTOMER, "lacks"], **_MERGED_ENTRIES)
+    return pack(pack_totals(merged.drop("lacks")), _AMOUNTS)
 
 
 def _margin_on(value_cents: str) -> str:
@@ -247,15 +250,14 @@ def _follow(timelines: Ordered) -> DataFrame:
         counts[f"{by}all_purchases"] = Running("sum", f"{by}purchases", PAIR, Frame.ALL)
     # Left to itself, Spark would work out every window's argument first and shuffle those too.
     gathered = spread(pack(timelines.whole, _AMOUNTS, _OCCASION), *_CUSTOMER)
-    whole = unpack(gathered, _AMOUNTS, _OCCASION)
-    followed = replace(timelines, whole=whole).running(
+    followed = replace(timelines, whole=unpack(gathered, _OCCASION)).running(
         **weights,
         previous_at=Running("max", "IF(history_rows > 0, at, NULL)", PAIR, Frame.PRECEDING),
         first_at=Running("min", "at", PAIR, Frame.ALL),
         last_at=Running("max", "at", PAIR, Frame.ALL),
         **counts,
     )
-    return followed.map(unpack_totals).map(_total_per_pair).rows()
+    return followed.map(_total_per_pair).rows()
 
 
 def _total_per_pair(entries: DataFrame) -> DataFrame:
@@ -266,7 +268,7 @@ def _total_per_pair(entries: DataFrame) -> DataFrame:
     deviation exactly while products of that size are formed just once per pair.
     """
     spaced = derive(
-        entries.where("group_id IS NOT NULL"),
+        unpack_totals(unpack(entries.where("group_id IS NOT NULL"), _AMOUNTS)),
         gap="IF(history_rows > 0, at - previous_at, NULL)",
     )
     counted, deviations = {}, {}
