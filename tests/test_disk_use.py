@@ -6,7 +6,14 @@ from itertools import product
 
 import pytest
 
-from tests.helpers import assert_rows, configured, make_tables, physical_plan, written_plans
+from tests.helpers import (
+    assert_rows,
+    configured,
+    defined_tuples,
+    make_tables,
+    physical_plan,
+    written_plans,
+)
 from tests.small_shop import SMALL_SHOP
 from tillmark.jobs import increments, loading, marts, refresh
 from tillmark.jobs.parts import BY_CUSTOMER
@@ -127,3 +134,13 @@ def test_a_hot_customers_purchases_are_sliced_with_their_amounts_in_one_word(spa
     plans = plans_of(spark, awkward_dir, "cross_sell_sku", **HOT_CUSTOMER)
     sliced = "".join(re.findall(r"FileScan parquet \[[^\]]*_slice#", plans))
     assert "amounts#" in sliced and "list_cents#" not in sliced
+
+
+@pytest.mark.parametrize("receipts_per_lane", ["20", "1000000"])
+def test_stores_are_totalled_where_they_are_priced(spark, awkward_dir, receipts_per_lane):
+    session = configured(spark, MANY_PRICES | {purchases.RECEIPTS_PER_LANE: receipts_per_lane})
+    with written_plans(with_shuffles=True) as staged:
+        report = QUERIES["store_margin_report"](session, awkward_dir)
+    assert len(staged) == 1 and "lane#" in re.search(r"Exchange hash.*", staged[0])[0]
+    assert not re.search(r"Exchange hash.*month_start#", staged[0])
+    assert_rows(report, defined_tuples("store_margin_report", awkward_dir))

@@ -143,23 +143,27 @@ def priced_lines(lines: DataFrame, store_prices: DataFrame, how: str = "inner")
     return lookup(lines, prices, ["transaction_store_id", "sku_id"], how)
 
 
-def purchase_totals(tables: Tables) -> DataFrame:
+def purchase_totals(tables: Tables, with_lane: bool = False) -> DataFrame:
     """One row per receipt and product group, from which all three group marts follow.
 
     It holds the history's sums, line counts and discounts. Unpriced lines take part only in the
     counts and discounts; ``in_history`` tells whether the row has a priced line at all, and
     ``leads_receipt`` marks one such row of every receipt.
+
+    ``with_lane`` adds the ``lane`` in which a receipt was priced; lane 0 holds all receipts of its
+    store. After pricing by store, steps that keep stores and lanes apart need no shuffle.
     """
     if _may_broadcast(tables.store_prices):
         lines, prices = _with_cents(matched_lines(tables)), price_totals(tables.store_prices)
-        priced, till = lookup(lines, prices, [_STORE, "sku_id"], "left"), [_STORE]
+        priced, till, lane = lookup(lines, prices, [_STORE, "sku_id"], "left"), [_STORE], "0L"
     else:
-        priced, till = _priced_by_store(tables), _LANE
+        priced, till, lane = _priced_by_store(tables), _LANE, "lane"
     place = f"""row_number() OVER (
         PARTITION BY {", ".join(till)}, customer_id, transaction_id
         ORDER BY in_history DESC, group_id)"""
     totals = _receipt_groups(priced, *till)
-    return derive(totals, leads_receipt=f"in_history AND {place} = 1").drop("lane")
+    totals = derive(totals, leads_receipt=f"in_history AND {place} = 1", lane=lane)
+    return totals if with_lane else totals.drop("lane")
 
 
 def pack_amounts(totals: DataFrame) -> DataFrame:
@@ -299,13 +303,13 @@ def _priced_by_store(tables: Tables) -> DataFrame:
     busy = stores.where("lanes > 1").hint("broadcast")
     receipts = derive(
         lookup(visits(tables.receipts, tables.cards), busy, [_STORE], "left", match_nulls=True),
-        lane="pmod(xxhash64(transaction_id), coalesce(lanes, 1))",
+        lane="coalesce(1 + pmod(xxhash64(transaction_id), lanes), 0)",
     )
     prices = project(
         lookup(tables.store_prices.dropna(subset=[_STORE, "sku_id"]), busy, [_STORE], "left"),
         _STORE,
         "sku_id",
-        lane="explode(sequence(0, coalesce(lanes, 1) - 1))",
+        lane="explode(coalesce(sequence(1, lanes), array(0L)))",
         price_rows="1",
         cost_cents=cents("sku_purchase_price"),
     )

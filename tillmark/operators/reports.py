@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillmark.functions.columns import derive, named, project, summarise
+from tillmark.functions.columns import derive, named, project, quoted, stack, summarise
 from tillmark.functions.exact import cents, cost_sum, money, product, ratio_is
 from tillmark.functions.times import day_of, month_of
 from tillmark.operators.activity import located, owned, visits
 from tillmark.operators.margins import MARGIN
 from tillmark.operators.purchases import IS_KNOWN_PAIR, history_of_totals, purchase_totals
 from tillmark.schemas import COST_TOTAL
+from tillmark.session import stage
 from tillmark.sources.tables import Tables
 
 # A product is in class A, or B, while the better-selling ones make up less than this percentage.
@@ -70,37 +71,46 @@ def rolling_active_customers(tables: Tables, spans: Sequence[int] = (1, 7, 30))
 
 
 def store_margin_report(tables: Tables) -> DataFrame:
-    """Loyalty revenue and margin by store, month and group, with subtotals up to the chain."""
-    levels = [_STORE, "month_start", "group_id"]
-    # A receipt has one store and month, so above the groups it is counted by one of its rows.
+    """Loyalty revenue and margin by store, month and group, with subtotals up to the chain.
+
+    A store's months and groups are totalled in the task that priced it. Rows per customer are
+    shuffled only where a customer can recur: across stores, and across a busy store's lanes.
+    """
+    cell = ["report_level", _STORE, "month_start", "group_id"]
+    sums = {"receipts": "sum(receipts)", "paid": "sum(paid)", "margin": cost_sum("margin")}
     history = derive(
-        history_of_totals(purchase_totals(tables), _STORE, "leads_receipt"),
+        history_of_totals(purchase_totals(tables, with_lane=True), _STORE, "lane", "leads_receipt"),
         month_start=month_of("transaction_datetime"),
+        paid=cents("group_summ_paid"),
+        margin=MARGIN,
     )
-    per_customer = history.groupingSets(
-        [[*levels[:depth], "customer_id"] for depth in range(len(levels) + 1)],
-        *levels,
-        "customer_id",
-    ).agg(
-        *named(
-            report_level=f"""CASE
-                WHEN grouping({_STORE}) = 1 THEN 'chain'
-                WHEN grouping(month_start) = 1 THEN 'store'
-                WHEN grouping(group_id) = 1 THEN 'store_month'
-                ELSE 'store_month_group'
-            END""",
-            receipts="IF(grouping(group_id) = 1, count_if(leads_receipt), count(*))",
-            paid=f"sum({cents('group_summ_paid')})",
-            margin=cost_sum(MARGIN),
-        )
+    # A receipt has one store and month, so above the groups it is counted by one of its rows.
+    levels = derive(
+        derive(history, report_level="explode(array('store', 'store_month', 'store_month_group'))"),
+        month_start="IF(report_level = 'store', NULL, month_start)",
+        group_id="IF(report_level = 'store_month_group', group_id, NULL)",
+        receipts="IF(report_level = 'store_month_group' OR leads_receipt, 1, 0)",
+    )
+    may_recur = "lane != 0 OR report_level = 'store'"
+    per_customer = derive(
+        summarise(levels, [*cell, "lane", "customer_id"], **sums),
+        buyer=f"IF({may_recur}, customer_id, NULL)",
+    )
+    per_lane = stage(
+        summarise(per_customer, [*cell, "lane", "buyer"], **sums, customers="count(customer_id)")
     )
-    return summarise(
-        per_customer,
-        ["report_level", *levels],
-        receipt_count="sum(receipts)",
-        customers="count(customer_id)",
-        total_paid=money("coalesce(sum(paid), 0)"),
-        total_margin=f"CAST(coalesce(sum(margin), 0) AS {COST_TOTAL})",
+    chain = derive(
+        per_lane.where("report_level = 'store'").drop(_STORE), report_level=quoted("chain")
+    )
+    per_buyer = summarise(stack([per_lane.where(may_recur), chain]), [*cell, "buyer"], **sums)
+    merged = summarise(per_buyer, cell, **sums, customers="count(buyer)")
+    return project(
+        stack([per_lane.where(f"NOT ({may_recur})"), merged]),
+        *cell,
+        receipt_count="receipts",
+        customers="customers",
+        total_paid=money("coalesce(paid, 0)"),
+        total_margin=f"CAST(coalesce(margin, 0) AS {COST_TOTAL})",
     )
 
 
