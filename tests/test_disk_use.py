@@ -144,3 +144,9 @@ def test_stores_are_totalled_where_they_are_priced(spark, awkward_dir, receipts_
     assert len(staged) == 1 and "lane#" in re.search(r"Exchange hash.*", staged[0])[0]
     assert not re.search(r"Exchange hash.*month_start#", staged[0])
     assert_rows(report, defined_tuples("store_margin_report", awkward_dir))
+
+
+def test_prices_travel_to_their_store_in_the_columns_of_the_lines(spark, awkward_dir):
+    plans = plans_of(spark, awkward_dir, "offer_visit_frequency", **MANY_PRICES)
+    assert plans.count(" AS figures#") == 2
+    assert not re.search(r"null AS (figures|price_rows|cost_cents)#", plans)

@@ -305,13 +305,14 @@ def _priced_by_store(tables: Tables) -> DataFrame:
         lookup(visits(tables.receipts, tables.cards), busy, [_STORE], "left", match_nulls=True),
         lane="coalesce(1 + pmod(xxhash64(transaction_id), lanes), 0)",
     )
+    # A price travels as a line without a receipt, whose list value is the cost.
     prices = project(
         lookup(tables.store_prices.dropna(subset=[_STORE, "sku_id"]), busy, [_STORE], "left"),
         _STORE,
         "sku_id",
         lane="explode(coalesce(sequence(1, lanes), array(0L)))",
-        price_rows="1",
-        cost_cents=cents("sku_purchase_price"),
+        list_cents=cents("sku_purchase_price"),
+        **dict.fromkeys(["parts", "discount_cents", "pieces"], "0L"),
     )
     # Shuffles compress runs of equal bytes, so what the lines of a receipt share stands together.
     shared = ("transaction_datetime", "transaction_id", "customer_id", *_LANE)
@@ -320,11 +321,11 @@ def _priced_by_store(tables: Tables) -> DataFrame:
     sold = sold.select(*sold.drop(*shared).columns, *shared)
     same_sku = f"OVER (PARTITION BY {', '.join(_LANE)}, sku_id)"
     priced = derive(
-        spread(stack([sold, prices]), *_LANE),
-        price_rows=f"sum(price_rows) {same_sku}",
-        summed_cost=money(f"sum(cost_cents) {same_sku}"),
+        unpack(spread(stack([sold, pack(prices, _LINE_FIGURES)]), *_LANE), _LINE_FIGURES),
+        price_rows=f"sum(IF(transaction_id IS NULL, 1, NULL)) {same_sku}",
+        summed_cost=money(f"sum(IF(transaction_id IS NULL, list_cents, NULL)) {same_sku}"),
     ).where("transaction_id IS NOT NULL")
-    return with_groups(_unpack_lines(priced), tables.product_grid)
+    return with_groups(_restore_lines(priced), tables.product_grid)
 
 
 def _pack_lines(lines: DataFrame) -> DataFrame:
@@ -340,10 +341,11 @@ def _pack_lines(lines: DataFrame) -> DataFrame:
     return pack(figures, _LINE_FIGURES)
 
 
-def _unpack_lines(packed: DataFrame) -> DataFrame:
+def _restore_lines(figures: DataFrame) -> DataFrame:
+    """Lines in cents, from the unpacked figures of ``_pack_lines``."""
     parts = f"CAST(pieces * {_PARTS_PER_PIECE} + parts AS decimal(18,0))"
     return derive(
-        unpack(packed, _LINE_FIGURES),
+        figures,
         sku_amount=f"CAST({parts} * {1 / _PARTS_PER_PIECE}BD AS {QUANTITY})",
         paid_cents=f"overpaid_cents + {_DUE_CENTS}",
         has_rate=_HAS_RATE,
